@@ -26,6 +26,11 @@ def seconds_between(first: str, last: str) -> Column:
     return (F.col(last) - F.col(first)).cast("bigint")
 
 
+def month_number(moment: Column | str) -> Column:
+    """A number that grows by one from each calendar month to the next."""
+    return F.year(moment) * 12 + F.month(moment)
+
+
 def add_months(day: date, months: int) -> date:
     """The first day of the month that lies `months` after the month of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)

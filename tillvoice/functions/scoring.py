@@ -56,6 +56,11 @@ def sum_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in COUNTS]
 
 
+def counts_or_zero() -> list[Column]:
+    """`COUNTS` after an outer join, with zero where it found no row."""
+    return [F.coalesce(name, F.lit(0)).alias(name) for name in COUNTS]
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` per hundred of `whole`, and null where `whole` is zero."""
     part = F.col(part) if isinstance(part, str) else part

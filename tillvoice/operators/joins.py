@@ -1,8 +1,12 @@
-"""Joins in which one key, or the null key, may hold a large share of the left side."""
+"""Joins in which one key, or the null key, may hold a large share of the rows.
+
+Adaptive execution cannot be left to split such keys: it does not split a join that reads straight
+from an aggregate, as most lookup tables do, nor ever the right side of a left join.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A hot key is cut into pieces of at most this fraction of an average shuffle partition.
@@ -23,12 +27,11 @@ def lookup(
     how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to each of `tables` on the same key without sending a hot key to one task.
+    """Join `rows` to `tables` that have few rows per key, without sending a hot key to one task.
 
     Tables that pass Spark's size check are joined as they are, which broadcasts them and leaves
     `rows` in place. Otherwise the rows of each hot key are salted, and only those keys' table rows
-    are replicated. Adaptive execution cannot be left to do this: it does not split a join that
-    reads straight from an aggregate, as most lookup tables do.
+    are replicated. All `tables` share one shuffle of `rows`.
 
     Args:
         on: the key columns, named alike on both sides. Null keys match nothing.
@@ -44,33 +47,76 @@ def lookup(
             rows = rows.join(table, keys, how)
         return rows
 
-    hot = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, keys))
+    hot = _hot_keys(rows if keys_like is None else keys_like, keys)
     spread = F.xxhash64(*_as_list(spread_by))
-    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    pieces = F.coalesce("_pieces", F.lit(1))
     # Rows without a key match nothing, so they may go anywhere.
-    salt = F.when(has_key, F.pmod(spread, pieces)).otherwise(spread)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
-
+    salt = F.when(_has_key(keys), _one_piece(spread)).otherwise(spread)
     joined = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
     for table in tables:
-        replicated = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_pieces")
-        joined = joined.join(replicated, [*keys, "_salt"], how)
+        replicated = table.join(hot, keys, "left").withColumn("_salt", _every_piece())
+        joined = joined.join(replicated.drop("_pieces"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
+def fan_out(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str | Sequence[str],
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup` in a `table` of distinct rows, any number of which may share one key.
+
+    The table's own hot keys are cut into parts, and a row with such a key visits each part.
+    """
+    keys = _as_list(on)
+    if fits_broadcast(table):
+        return rows.join(table, keys, "left")
+
+    table = table.where(_has_key(keys))
+    hot = _hot_keys(table, keys)
+    parts = table.join(hot, keys, "left").select(
+        *table.columns,
+        _one_piece(F.xxhash64(*table.columns)).alias("_part"),
+        F.lit(True).alias("_matched"),
+    )
+
+    def visiting(frame: DataFrame) -> DataFrame:
+        return frame.join(hot, keys, "left").select(
+            *frame.columns, _every_piece().alias("_part"), F.isnull("_pieces").alias("_whole")
+        )
+
+    visits_like = None if keys_like is None else visiting(keys_like)
+    joined = lookup(
+        visiting(rows), parts, on=[*keys, "_part"], spread_by=spread_by, keys_like=visits_like
+    )
+    # A key that was cut has matches, so a part that happens to be empty must not add a null row.
+    return joined.where(F.col("_whole") | F.col("_matched")).drop("_part", "_whole", "_matched")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more rows than one piece may hold, and how many `_pieces` each needs.
 
-    Fewer than `most` keys can each exceed 1/`most` of all rows, so the size of the result
+    Fewer than `most` keys can each exceed 1/`most` of all rows, so the size of this broadcast
     depends on the number of shuffle partitions and not on the data.
     """
     most = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes = rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
     piece_size = sizes.select(F.ceil(F.sum("_rows") / most)).scalar()
-    return sizes.select(*keys, F.ceil(F.col("_rows") / piece_size).alias("_pieces")).where(
-        F.col("_pieces") > 1
-    )
+    pieces = sizes.select(*keys, F.ceil(F.col("_rows") / piece_size).alias("_pieces"))
+    return F.broadcast(pieces.where(F.col("_pieces") > 1))
+
+
+def _one_piece(spread: Column) -> Column:
+    return F.pmod(spread, F.coalesce("_pieces", F.lit(1)))
+
+
+def _every_piece() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_pieces", F.lit(1)) - 1))
+
+
+def _has_key(keys: list[str]) -> Column:
+    return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.dates import wall_time
 from tillvoice.functions.identifiers import line_tax_id
-from tillvoice.operators.joins import lookup
+from tillvoice.operators.joins import fan_out
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 
@@ -50,6 +50,12 @@ def trailing_spend(lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def spend_by_customer(lines: DataFrame, settings: Settings, *columns: str) -> DataFrame:
+    """`columns` of `trailing_spend`, under the name `customer_tax_id` that responses use."""
+    spend = trailing_spend(lines, settings).where(F.col("tax_id").isNotNull())
+    return spend.select(F.col("tax_id").alias("customer_tax_id"), *columns)
+
+
 def order_times(lines: DataFrame) -> DataFrame:
     """The distinct times, null included, on the lines of each order."""
     return lines.where(F.col("order_id").isNotNull()).select("order_id", "order_date").distinct()
@@ -102,7 +108,7 @@ def orders_with_accounts(lines: DataFrame) -> DataFrame:
     bought = lines.select(
         "order_id", F.col("order_date").alias("order_datetime"), line_tax_id().alias("tax_id")
     )
-    return lookup(
+    return fan_out(
         bought.distinct(),
         accounts_by_tax_id(lines),
         on="tax_id",

@@ -54,17 +54,22 @@ def current(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_traits(profiles: DataFrame, settings: Settings) -> DataFrame:
+    """The gender and age of each current profile, under the `customer_tax_id` of responses."""
+    return current(profiles).select(
+        F.col("tax_id").alias("customer_tax_id"),
+        "customer_gender",
+        age_in(settings.run_date).alias("age"),
+    )
+
+
 def demographics(profiles: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct genders and ages that each `customer_tax_id` has in the current profiles.
+    """The distinct `profile_traits`.
 
     `tax_id` repeats the key, so that after a left join it is null where no profile matched.
     """
-    return (
-        current(profiles)
-        .select("tax_id", "customer_gender", age_in(settings.run_date).alias("age"))
-        .distinct()
-        .withColumn("customer_tax_id", F.col("tax_id"))
-    )
+    traits = profile_traits(profiles, settings).distinct()
+    return traits.withColumn("tax_id", F.col("customer_tax_id"))
 
 
 def age_columns() -> dict[str, Column]:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of, wall_time
 from tillvoice.functions.scoring import CLASSES, band, band_order, class_value, is_class
-from tillvoice.operators.joins import lookup
-from tillvoice.plans.core.orders import order_times, trailing_spend
+from tillvoice.operators.joins import fan_out, lookup
+from tillvoice.plans.core.orders import order_times, spend_by_customer
 from tillvoice.plans.core.profiles import age_columns, demographics
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standardise
 from tillvoice.plans.core.responses import clean, in_report_range
@@ -27,9 +27,7 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
     and the wide rows, comments included, are never grouped.
     """
     responses = in_report_range(responses, settings)
-    spend = trailing_spend(sources.lines, settings).select(
-        F.col("tax_id").alias("customer_tax_id"), "avg_ticket", "spending"
-    )
+    spend = spend_by_customer(sources.lines, settings, "avg_ticket", "spending")
     times = order_times(sources.lines).withColumn("external_id", F.col("order_id"))
 
     rows = with_store(standardise(responses, sources.mapping, settings), sources.stores)
@@ -41,7 +39,7 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
         spread_by="response_id",
         keys_like=responses,
     )
-    rows = lookup(rows, times, on="external_id", spread_by="response_id", keys_like=responses)
+    rows = fan_out(rows, times, on="external_id", spread_by="response_id", keys_like=responses)
     return _report_columns(rows.withColumns(age_columns()), settings)
 
 

@@ -20,6 +20,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -12,7 +12,7 @@ deleted or changed in place. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,50 +60,78 @@ class Table:
         commit = self.latest()
         if commit is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(commit.schema).add(WRITE_ID, "string")
-        if commit.folders:
-            reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
-            rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in commit.folders))
-        else:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            rows = self.spark.range(0).select(*nulls)
-        return rows.select(*(schema.names if with_write_id else schema.names[:-1]))
-
-    def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self._commit(self.latest(), rows, [], note)
-        return self.read()
-
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
+        return self._rows_of(commit, with_write_id)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        note: dict | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        `audit` sees the stored rows before any reader does, and keeps them back by raising.
+        """
+        commit = self._write(self.latest(), rows, [], note)
+        stored = self._rows_of(commit)
+        if audit:
+            audit(stored)
+        self._publish(commit)
+        return stored
+
+    def append(self, rows: DataFrame, note: dict | None = None) -> Commit:
         """Add `rows` to the table."""
         previous = self.latest()
-        self._commit(previous, rows, previous.folders if previous else [], note)
+        kept = previous.folders if previous else []
+        return self._publish(self._write(previous, rows, kept, note))
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable, note: dict | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable) -> Commit:
         """Make the partitions `values` hold just their share of `rows`, and leave all others."""
         values = list(values)
         previous = self.latest()
         replaced = tuple(f"/{self.partition_by}={value}" for value in values)
         kept = [f for f in previous.folders if not f.endswith(replaced)] if previous else []
-        self._commit(previous, rows.where(F.col(self.partition_by).isin(values)), kept, note)
+        rows = rows.where(F.col(self.partition_by).isin(values))
+        return self._publish(self._write(previous, rows, kept, None))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and failed writes, for a retention job to clear away."""
+        commit = self.latest()
+        used = {folder.partition("/")[0] for folder in commit.folders} if commit else set()
+        written = self._data.names(f"{WRITE_ID}=*")
+        return [f"{self._data.uri}/{folder}" for folder in written if folder not in used]
+
+    def _rows_of(self, commit: Commit, with_write_id: bool = False) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add(WRITE_ID, "string")
+        if commit.folders:
+            reader = self.spark.read.schema(schema).option("basePath", self._data.uri)
+            rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in commit.folders))
+        else:
+            rows = no_rows(self.spark, schema)
+        return rows.select(*(schema.names if with_write_id else schema.names[:-1]))
 
-    def _commit(
+    def _write(
         self, previous: Commit | None, rows: DataFrame, kept: list[str], note: dict | None
-    ) -> None:
+    ) -> Commit:
         version = previous.version + 1 if previous else 1
-        written = self._write(rows, f"{WRITE_ID}={version:08d}-{uuid.uuid4().hex[:8]}")
-        commit = Commit(version, kept + written, rows.schema.jsonValue(), note or {})
-        (self._commits / f"{version:08d}.json").create_text(json.dumps(asdict(commit), indent=1))
-
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        folder = f"{WRITE_ID}={version:08d}-{uuid.uuid4().hex[:8]}"
         target = self._data / folder
         if self.partition_by is None:
             rows.write.parquet(target.uri)
-            return [folder]
-        # Rebalancing splits large partitions over tasks and spares small ones a file per task.
-        rows.hint("rebalance", self.partition_by).write.parquet(
-            target.uri, partitionBy=self.partition_by
-        )
-        return [f"{folder}/{name}" for name in target.names(f"{self.partition_by}=*")]
+            written = [folder]
+        else:
+            # Rebalancing splits large partitions over tasks and spares small ones a file per task.
+            balanced = rows.hint("rebalance", self.partition_by)
+            balanced.write.parquet(target.uri, partitionBy=self.partition_by)
+            written = [f"{folder}/{name}" for name in target.names(f"{self.partition_by}=*")]
+        return Commit(version, kept + written, rows.schema.jsonValue(), note or {})
+
+    def _publish(self, commit: Commit) -> Commit:
+        file = self._commits / f"{commit.version:08d}.json"
+        file.create_text(json.dumps(asdict(commit), indent=1))
+        return commit
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame with the columns of `schema`."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

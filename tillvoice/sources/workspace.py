@@ -1,7 +1,6 @@
 """Room for intermediate and unnamed results in the folder that all executors share."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,24 +13,29 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillvoice-"))
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until the application ends."""
+    return Location(spark, shared_folder(spark)).new_scratch("tillvoice").uri
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """`output_dir`, or a new folder in the shared one if the caller named none."""
-    return str(output_dir or f"{shared_folder(spark)}/tillvoice-output-{uuid.uuid4().hex}")
+    """`output_dir`, or a `scratch_folder` if the caller does not want to keep the tables."""
+    return str(output_dir or scratch_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, and read them from there.
 
     Unlike a cache this cuts the lineage, outlives any executor, and gives the planner a true
     size for its broadcast decisions.
     """
     spark = rows.sparkSession
-    path = (Location(spark, shared_folder(spark)).new_scratch("tillvoice-scratch") / "rows").uri
-    rows.write.parquet(path)
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
