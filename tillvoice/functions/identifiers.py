@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The digits in a person's tax id (cpf) and in a company's (cnpj).
 TAX_ID_WIDTH = 11
+COMPANY_ID_WIDTH = 14
 # Where an order line may carry a tax id, in order of precedence.
 LINE_TAX_ID_COLUMNS = (
     "customer_cpf",

@@ -38,6 +38,13 @@ def class_value() -> Column:
     )
 
 
+def class_of_score() -> Column:
+    """The class that a row's score belongs to; null for a score out of range."""
+    return F.coalesce(
+        *(F.when(F.col("score").between(*scores), name) for name, scores in CLASS_SCORES.items())
+    )
+
+
 def class_score_band() -> Column:
     """The scores of a row's class as text, such as ``0-6``; null outside the classes."""
     return F.coalesce(

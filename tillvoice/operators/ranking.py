@@ -25,6 +25,12 @@ def first_per_key(
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
+def commonest(value: Column | str, count: Column | str) -> Column:
+    """An aggregate for the non-null `value` with the highest `count`; the least one on a tie."""
+    value, count = (F.col(c) if isinstance(c, str) else c for c in (value, count))
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(-count, value)))
+
+
 def descending(*columns: str) -> list[Column]:
     """An order that puts the greatest values first and nulls last."""
     return [F.desc_nulls_last(column) for column in columns]

@@ -10,7 +10,7 @@ from tillvoice.operators.joins import fan_out, lookup
 from tillvoice.plans.core.orders import order_times, spend_by_customer
 from tillvoice.plans.core.profiles import age_columns, demographics
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standardise
-from tillvoice.plans.core.responses import clean, in_report_range
+from tillvoice.plans.core.responses import clean, in_report_range, raw_keys
 from tillvoice.plans.core.stores import with_store
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
@@ -29,6 +29,7 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
     responses = in_report_range(responses, settings)
     spend = spend_by_customer(sources.lines, settings, "avg_ticket", "spending")
     times = order_times(sources.lines).withColumn("external_id", F.col("order_id"))
+    keys = raw_keys(sources.survey)
 
     rows = with_store(standardise(responses, sources.mapping, settings), sources.stores)
     rows = lookup(
@@ -37,9 +38,9 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
         spend,
         on="customer_tax_id",
         spread_by="response_id",
-        keys_like=responses,
+        keys_like=keys,
     )
-    rows = fan_out(rows, times, on="external_id", spread_by="response_id", keys_like=responses)
+    rows = fan_out(rows, times, on="external_id", spread_by="response_id", keys_like=keys)
     return _report_columns(rows.withColumns(age_columns()), settings)
 
 

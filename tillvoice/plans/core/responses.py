@@ -22,6 +22,8 @@ from tillvoice.sources.raw import Sources
 
 # A missing reason is deduplicated as if it were this text.
 NO_REASON = "no_reason"
+# The columns of `keyed_responses` that say which order and reason an answer is about.
+QUESTION = ("external_id", "reason_key")
 # Among the answers for one order and reason, the greatest in these columns is the valid one.
 RECENCY = ("survey_answered_at", "id")
 
@@ -109,6 +111,14 @@ def dated_responses(answers: DataFrame, settings: Settings) -> DataFrame:
     return answers.where(passes_date_rules(settings)).select(*response_columns(settings))
 
 
+def keyed_responses(answers: DataFrame, settings: Settings) -> DataFrame:
+    """The deduplicated raw `answers` as responses with their `QUESTION`, before the date rules.
+
+    A stored table needs the late ones too, as they remove the answers that they displace.
+    """
+    return answers.select(*response_columns(settings), reason_key().alias("reason_key"))
+
+
 def clean(survey: DataFrame, settings: Settings) -> DataFrame:
     """One valid store response per order and reason. It takes one shuffle."""
     return dated_responses(latest_answers(store_rows(survey, settings)), settings)
@@ -129,6 +139,15 @@ def reported(survey: DataFrame, settings: Settings) -> DataFrame:
     return in_report_range(rated(survey, settings), settings)
 
 
+def raw_keys(survey: DataFrame) -> DataFrame:
+    """The join keys of the raw rows, in which a join can find its hot keys without the cleaning."""
+    return survey.select(
+        "external_id",
+        response_store_id().alias("store_id"),
+        response_tax_id().alias("customer_tax_id"),
+    )
+
+
 def each_id_once(survey: DataFrame, *columns: Column | str) -> DataFrame:
     """`response_id` and `columns` of the raw rows, with repeated deliveries removed.
 
