@@ -19,3 +19,9 @@ def age_band(age: Column) -> Column:
     """The band of `age`; a missing or negative age is in `UNKNOWN_AGE_BAND`."""
     oldest_first = (F.when(age >= lowest, name) for name, lowest in reversed(AGE_BANDS.items()))
     return F.coalesce(*oldest_first, F.lit(UNKNOWN_AGE_BAND))
+
+
+def gender_group() -> Column:
+    """A profile's gender as ``F``, ``M`` or, for any other spelling and for none, ``other``."""
+    gender = F.col("customer_gender")
+    return F.when(gender.isin("F", "M"), gender).otherwise("other")

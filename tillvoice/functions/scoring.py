@@ -12,7 +12,8 @@ CLASS_SCORES = {"promoter": (9, 10), "neutral": (7, 8), "detractor": (0, 6)}
 CLASSES = tuple(CLASS_SCORES)
 SCORE_RANGE = (0, 10)
 COUNTS = ("promoters", "neutrals", "detractors", "responses")
-BANDS = ("Critical", "Quality", "Excellence")
+CRITICAL = "Critical"
+BANDS = (CRITICAL, "Quality", "Excellence")
 QUALITY_RANGE = (0, 50)
 
 

@@ -67,12 +67,13 @@ class Table:
         rows: DataFrame,
         note: dict | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        rows_per_file: int = 0,
     ) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
 
         `audit` sees the stored rows before any reader does, and keeps them back by raising.
         """
-        commit = self._write(self.latest(), rows, [], note)
+        commit = self._write(self.latest(), rows, [], note, rows_per_file)
         stored = self._rows_of(commit)
         if audit:
             audit(stored)
@@ -94,6 +95,11 @@ class Table:
         rows = rows.where(F.col(self.partition_by).isin(values))
         return self._publish(self._write(previous, rows, kept, None))
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current version, for readers other than this class."""
+        commit = self.latest()
+        return [f"{self._data.uri}/{folder}" for folder in commit.folders] if commit else []
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes, for a retention job to clear away."""
         commit = self.latest()
@@ -111,13 +117,18 @@ class Table:
         return rows.select(*(schema.names if with_write_id else schema.names[:-1]))
 
     def _write(
-        self, previous: Commit | None, rows: DataFrame, kept: list[str], note: dict | None
+        self,
+        previous: Commit | None,
+        rows: DataFrame,
+        kept: list[str],
+        note: dict | None,
+        rows_per_file: int = 0,
     ) -> Commit:
         version = previous.version + 1 if previous else 1
         folder = f"{WRITE_ID}={version:08d}-{uuid.uuid4().hex[:8]}"
         target = self._data / folder
         if self.partition_by is None:
-            rows.write.parquet(target.uri)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target.uri)
             written = [folder]
         else:
             # Rebalancing splits large partitions over tasks and spares small ones a file per task.
