@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.sources.workspace import materialize
@@ -20,8 +20,8 @@ def conjugate_gradient(
 ) -> DataFrame:
     """Solve a symmetric, positive definite system by diagonally preconditioned conjugate gradients.
 
-    Each step is one product with the matrix, stored in the shared folder. The dot products are
-    observed while it is written, so only four numbers per step leave the executors.
+    Each step is one product with the matrix, stored in the shared folder. All its dot products are
+    taken in one pass, and only those four numbers leave the executors.
 
     Args:
         system: one row per unknown, with the matrix's `diagonal` and the right side, `target`.
@@ -38,19 +38,13 @@ def conjugate_gradient(
         {"solution": F.lit(0.0), "residual": target, "direction": target / diagonal}
     )
     for _ in range(max_steps):
-        dots = Observation()
-        state = materialize(
-            multiply(state).observe(
-                dots,
-                F.sum(residual * residual / diagonal).alias("error"),
-                F.sum(direction * product).alias("curvature"),
-                F.sum(residual * product / diagonal).alias("mixed"),
-                F.sum(product * product / diagonal).alias("squared"),
-            )
-        )
-        error, curvature, mixed, squared = (
-            dots.get[name] for name in ("error", "curvature", "mixed", "squared")
-        )
+        state = materialize(multiply(state))
+        error, curvature, mixed, squared = state.select(
+            F.sum(residual * residual / diagonal),
+            F.sum(direction * product),
+            F.sum(residual * product / diagonal),
+            F.sum(product * product / diagonal),
+        ).first()
         if not error:
             return state.select(*system.columns, "solution")
         step = error / curvature

@@ -84,7 +84,8 @@ class Timeline:
             {name: m.aggregate(m.value).over(passed_rows) for name, m in measures.items()}
         )
         if self.cut_keys is None:
-            return replace(self, sliced=scanned)
+            alone = {name: m.merge(F.col(name), F.lit(None)) for name, m in measures.items()}
+            return replace(self, sliced=scanned.withColumns(alone))
 
         same_key = F.col(self.key).eqNullSafe(F.col("_key"))
         passed_slices = _passed([self.key], [direction(_SLICE)])

@@ -139,6 +139,11 @@ def reported(survey: DataFrame, settings: Settings) -> DataFrame:
     return in_report_range(rated(survey, settings), settings)
 
 
+def survey_unit() -> list[Column]:
+    """What the cleaned responses of one survey share. One without an order stands alone."""
+    return [F.col("external_id"), F.when(F.isnull("external_id"), F.col("response_id"))]
+
+
 def raw_keys(survey: DataFrame) -> DataFrame:
     """The join keys of the raw rows, in which a join can find its hot keys without the cleaning."""
     return survey.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.scoring import class_value
-from tillvoice.plans.core.responses import rated
+from tillvoice.plans.core.responses import rated, survey_unit
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 
@@ -25,9 +25,8 @@ def survey_kinds(responses: DataFrame) -> DataFrame:
 
     A unit is the responses about one order, or a single response without an order.
     """
-    own_unit = F.when(F.isnull("external_id"), F.col("response_id"))
     return (
-        responses.groupBy("month", "external_id", own_unit)
+        responses.groupBy("month", *survey_unit())
         .agg(F.count("*").alias("responses"), F.sum(class_value()).alias("points"))
         .groupBy("month", "responses", "points")
         .agg(F.count("*").alias("units"))
