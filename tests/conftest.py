@@ -6,10 +6,15 @@ import pytest
 
 from tests.support.odd_tables import write_odd_tables
 from tests.support.rows import write_sources
+from tillvoice.operators.skew import HOT_KEY_ROWS
 from tillvoice.session import build_session
 from tillvoice.sources.raw import Sources
 
-BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS: "1",
+}
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +59,10 @@ def sources_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Makes every table count as large, so that joins take the path that they take at scale."""
-    spark.conf.set(BROADCAST_THRESHOLD, "-1")
+def at_scale(spark):
+    """Makes every table count as large and any key as worth cutting, as they would at scale."""
+    for key, value in AT_SCALE.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(BROADCAST_THRESHOLD)
+    for key in AT_SCALE:
+        spark.conf.unset(key)

@@ -19,7 +19,7 @@ def test_on_sample_tables(spark, name, sample_dir):
     assert assert_agrees(spark, name, sample_dir).num_rows > 0
 
 
-def test_on_odd_tables_without_broadcasts(spark, name, odd_dir, no_broadcast):
+def test_on_odd_tables_planned_as_at_scale(spark, name, odd_dir, at_scale):
     assert assert_agrees(spark, name, odd_dir).num_rows > 0
 
 

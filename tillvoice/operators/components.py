@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # From the smallest renaming back to the largest, so that each is read once.
     components = renamings.pop()
     for renaming in reversed(renamings):
-        components = materialize(_rename(renaming, "component", components, spread_by="node"))
-    return components
+        components = _rename(renaming, "component", components, spread_by="node")
+    return materialize(components)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "neighbour")
     is_loop = F.col("node") == F.col("neighbour")
     lowest = F.min(F.when(~is_loop, ranked("neighbour")))["node"]
-    steps = both_ways.groupBy("node").agg(F.coalesce(lowest, "node").alias("component"))
+    first_step = F.coalesce(lowest, "node").alias("component")
+    steps = materialize(both_ways.groupBy("node").agg(first_step))
     two_steps = _rename(steps.withColumn("second", F.col("component")), "second", steps, "node")
     return two_steps.select(
         "node", F.least(ranked("component"), ranked("second"))["node"].alias("component")

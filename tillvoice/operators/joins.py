@@ -6,17 +6,10 @@ from an aggregate, as most lookup tables do, nor ever the right side of a left j
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A hot key is cut into pieces of at most this fraction of an average shuffle partition.
-_PIECES_PER_PARTITION = 8
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for `table` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+from tillvoice.operators.skew import HotKeys, fits_broadcast
 
 
 def lookup(
@@ -35,27 +28,20 @@ def lookup(
 
     Args:
         on: the key columns, named alike on both sides. Null keys match nothing.
-        spread_by: columns of `rows` that vary within a key. The salt is their hash, so a task
-            that is run again after a lost executor routes its rows the same way.
+        spread_by: columns of `rows` that vary within a key, from which the salt is computed.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         keys_like: a frame with about the key frequencies of `rows` that is cheaper to compute.
-            It only decides what is salted, never what matches.
     """
     keys = _as_list(on)
-    if all(fits_broadcast(table) for table in tables):
-        for table in tables:
-            rows = rows.join(table, keys, how)
-        return rows
-
-    hot = _hot_keys(rows if keys_like is None else keys_like, keys)
-    spread = F.xxhash64(*_as_list(spread_by))
-    # Rows without a key match nothing, so they may go anywhere.
-    salt = F.when(_has_key(keys), _one_piece(spread)).otherwise(spread)
-    joined = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
+    hot = None if all(map(fits_broadcast, tables)) else HotKeys.of(rows, keys, keys_like)
+    if hot:
+        rows = rows.withColumn("_salt", hot.one_piece(_as_list(spread_by)))
+        tables = [table.withColumn("_salt", hot.every_piece()) for table in tables]
+        keys = [*keys, "_salt"]
     for table in tables:
-        replicated = table.join(hot, keys, "left").withColumn("_salt", _every_piece())
-        joined = joined.join(replicated.drop("_pieces"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+        _check_key_types(rows, table, keys)
+        rows = rows.join(table, keys, how)
+    return rows.drop("_salt") if hot else rows
 
 
 def fan_out(
@@ -70,53 +56,25 @@ def fan_out(
     The table's own hot keys are cut into parts, and a row with such a key visits each part.
     """
     keys = _as_list(on)
-    if fits_broadcast(table):
-        return rows.join(table, keys, "left")
-
-    table = table.where(_has_key(keys))
-    hot = _hot_keys(table, keys)
-    parts = table.join(hot, keys, "left").select(
-        *table.columns,
-        _one_piece(F.xxhash64(*table.columns)).alias("_part"),
-        F.lit(True).alias("_matched"),
-    )
-
-    def visiting(frame: DataFrame) -> DataFrame:
-        return frame.join(hot, keys, "left").select(
-            *frame.columns, _every_piece().alias("_part"), F.isnull("_pieces").alias("_whole")
-        )
-
-    visits_like = None if keys_like is None else visiting(keys_like)
-    joined = lookup(
-        visiting(rows), parts, on=[*keys, "_part"], spread_by=spread_by, keys_like=visits_like
-    )
+    table = table.dropna(subset=keys)
+    hot = HotKeys.of_distinct(table, keys)
+    if not hot:
+        return lookup(rows, table, on=keys, spread_by=spread_by, keys_like=keys_like)
+
+    parts = table.withColumns({"_part": hot.one_piece(table.columns), "_matched": F.lit(True)})
+    visits = rows.withColumn("_part", hot.every_piece())
+    visits_like = None if keys_like is None else keys_like.withColumn("_part", hot.every_piece())
+    joined = lookup(visits, parts, on=[*keys, "_part"], spread_by=spread_by, keys_like=visits_like)
     # A key that was cut has matches, so a part that happens to be empty must not add a null row.
-    return joined.where(F.col("_whole") | F.col("_matched")).drop("_part", "_whole", "_matched")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one piece may hold, and how many `_pieces` each needs.
-
-    Fewer than `most` keys can each exceed 1/`most` of all rows, so the size of this broadcast
-    depends on the number of shuffle partitions and not on the data.
-    """
-    most = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    piece_size = sizes.select(F.ceil(F.sum("_rows") / most)).scalar()
-    pieces = sizes.select(*keys, F.ceil(F.col("_rows") / piece_size).alias("_pieces"))
-    return F.broadcast(pieces.where(F.col("_pieces") > 1))
-
-
-def _one_piece(spread: Column) -> Column:
-    return F.pmod(spread, F.coalesce("_pieces", F.lit(1)))
-
-
-def _every_piece() -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_pieces", F.lit(1)) - 1))
+    return joined.where(F.col("_matched") | ~hot.is_hot()).drop("_part", "_matched")
 
 
-def _has_key(keys: list[str]) -> Column:
-    return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+def _check_key_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
+    """Equal numbers of different types hash differently, so only one side would find them hot."""
+    left, right = dict(rows.dtypes), dict(table.dtypes)
+    for key in keys:
+        if left[key] != right[key]:
+            raise TypeError(f"{key} is {left[key]} in the rows but {right[key]} in the table")
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

@@ -1,16 +1,17 @@
 """Running figures along each key's rows in order, however the rows divide over keys and time.
 
-A window partitioned by key sorts a hot key in one task. Here all rows are cut into even slices of
-their sort order instead. Windows run within a slice, and the few keys that reach across slices get
-the figure of their other slices added.
+A window partitioned by key serves ordinary keys, but would sort a hot key in one task. The rows of
+hot keys are cut into even slices of their sort order instead. Windows run within a slice, and start
+from the figure that the key's other slices add up to.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillvoice.operators.skew import HotKeys
 from tillvoice.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -42,33 +43,39 @@ def least(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in slices, ready for any number of running figures. Start with `Timeline.of`."""
+    """Rows that are ready for any number of running figures. Start with `Timeline.of`."""
 
-    sliced: DataFrame
     key: str
     order: Sequence[str]
-    # The keys that lie in several slices, at most one per cut; None if there is no such key.
-    cut_keys: DataFrame | None
+    ordinary: DataFrame
+    # The rows of the hot keys, if there are any, with their slice.
+    sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
-        """Slice `rows`. Rows that tie in `order` come in any order, and null is a key."""
-        ranged = rows.repartitionByRange(key, *order, F.xxhash64(*rows.columns))
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], keys_like: DataFrame | None = None
+    ) -> "Timeline":
+        """Rows that tie in `order` come in any order, and null is a key.
+
+        `keys_like` is a frame with about the key frequencies of `rows` that is cheaper to compute.
+        """
+        hot = HotKeys.of(rows, [key], keys_like)
+        if not hot:
+            return cls(key, order, rows)
+        ranged = rows.where(hot.is_hot()).repartitionByRange(key, *order, F.hash(*rows.columns))
         # Spark draws the range bounds anew for each action, so the slices must be stored.
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        ends = sliced.groupBy(_SLICE).agg(
-            F.array(F.min(F.struct(key)), F.max(F.struct(key))).alias("ends")
-        )
-        slices_of_key = ends.select(F.inline(F.array_distinct("ends"))).groupBy(key).count()
-        cut_keys = materialize(slices_of_key.where(F.col("count") > 1).select(key).toDF("_key"))
-        return cls(sliced, key, order, None if cut_keys.isEmpty() else cut_keys)
+        return cls(key, order, rows.where(~hot.is_hot()), sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> "Timeline":
-        return replace(self, sliced=self.sliced.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def look_back(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the earlier rows of the same key."""
@@ -79,36 +86,35 @@ class Timeline:
         return self._scan(F.desc, measures)
 
     def _scan(self, direction: Callable[[str], Column], measures: dict[str, Measure]) -> "Timeline":
-        passed_rows = _passed([self.key, _SLICE], [direction(column) for column in self.order])
-        scanned = self.sliced.withColumns(
-            {name: m.aggregate(m.value).over(passed_rows) for name, m in measures.items()}
-        )
-        if self.cut_keys is None:
-            alone = {name: m.merge(F.col(name), F.lit(None)) for name, m in measures.items()}
-            return replace(self, sliced=scanned.withColumns(alone))
+        def running(keys: list[str], start: Callable[[str], Column]) -> dict[str, Column]:
+            passed_rows = _passed(keys, [direction(column) for column in self.order])
+            return {
+                name: measure.merge(measure.aggregate(measure.value).over(passed_rows), start(name))
+                for name, measure in measures.items()
+            }
+
+        ordinary = self.ordinary.withColumns(running([self.key], lambda _: F.lit(None)))
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
 
-        same_key = F.col(self.key).eqNullSafe(F.col("_key"))
         passed_slices = _passed([self.key], [direction(_SLICE)])
-        # Only its first and last key reach beyond a slice, so this has at most two rows per slice.
+        carry = (m.aggregate(name).over(passed_slices).alias(name) for name, m in measures.items())
+        place = F.struct(self.key, _SLICE)
         carried = (
-            self.sliced.join(F.broadcast(self.cut_keys), same_key, "left_semi")
-            .groupBy(self.key, _SLICE)
+            self.sliced.groupBy(self.key, _SLICE)
             .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-            .select(
-                F.col(self.key).alias("_key"),
-                F.col(_SLICE).alias("_into"),
-                F.struct(
-                    *(m.aggregate(n).over(passed_slices).alias(n) for n, m in measures.items())
-                ).alias("_carried"),
-            )
+            .select(place.alias("_into"), F.struct(*carry).alias("_carried"))
+        )
+        # Slices follow the keys' order, so the broadcast has one row per hot key and per cut.
+        sliced = (
+            self.sliced.join(F.broadcast(carried), place == F.col("_into"))
+            .withColumns(running([self.key, _SLICE], F.col("_carried").getField))
+            .drop("_into", "_carried")
         )
-        merged = {n: m.merge(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
-        same_slice = F.col(_SLICE) == F.col("_into")
-        joined = scanned.join(F.broadcast(carried), same_key & same_slice, "left")
-        return replace(self, sliced=joined.withColumns(merged).select(*scanned.columns))
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
 
-def _passed(keys: list[str], order: list[Column]):
+def _passed(keys: list[str], order: list[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -121,6 +127,7 @@ def summarise_between(
     time: Column,
     latest: Sequence[str],
     sums: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Summarise for each probe its key's events from `start` to `end`, both included.
 
@@ -132,6 +139,7 @@ def summarise_between(
         events: rows with the key `on`, on which `time` is evaluated.
         latest: event columns to take from the latest event; their greatest values break ties.
         sums: event columns to add up. They should be exact numbers, not doubles.
+        keys_like: a cheap frame with about the key frequencies of probes and events together.
 
     Returns:
         `probes` with the number of `events`, the `sums` (zero without events) and the `latest`
@@ -152,15 +160,14 @@ def summarise_between(
     )
     amounts = ["events", *sums]
     timed_event = F.when(F.col("_side") == event, F.struct("_time", "_event"))
-    timeline = Timeline.of(
-        marks.unionByName(happenings, allowMissingColumns=True), on, ["_time", "_side"]
-    ).look_back(
+    entries = marks.unionByName(happenings, allowMissingColumns=True)
+    timeline = Timeline.of(entries, on, ["_time", "_side"], keys_like).look_back(
         _latest=greatest(timed_event), **{name: total(F.col("_amounts")[name]) for name in amounts}
     )
     latest_event = F.when(F.col("events") > 0, F.col("_latest._event"))
     return (
         timeline.rows.where(F.col("_side") != event)
-        .groupBy("_probe")
+        .groupBy(on, "_probe")
         .agg(
             *(F.sum(F.col("_side") * F.col(name)).alias(name) for name in amounts),
             F.max("_latest").alias("_latest"),

@@ -81,19 +81,29 @@ def purchases(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per order. Several times or buyers show that its lines disagree."""
+    """One row per order. Several times or buyers show that its lines disagree.
+
+    Lines are first rolled up by order and time, and beside that by order and buyer. The distinct
+    counts are then plain counts, which are combined before the shuffle however large an order is.
+    """
+    by_time = F.grouping("buyer") == 1
+    sets = [["order_id", "order_date"], ["order_id", "buyer"]]
     return (
         lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "order_date", line_buyer().alias("buyer"))
-        .agg(F.count("*").alias("line_count"), F.sum(VALUE).alias("total"))
+        .withColumn("buyer", line_buyer())
+        .groupingSets(sets, "order_id", "order_date", "buyer")
+        .agg(
+            F.when(by_time, F.count("*")).alias("line_count"),
+            F.when(by_time, F.sum(VALUE)).alias("total"),
+        )
         .groupBy("order_id")
         .agg(
             F.min("order_date").alias("ordered_at"),
-            F.count_distinct("order_date").alias("distinct_times"),
+            F.count("order_date").alias("distinct_times"),
             F.sum("line_count").alias("line_count"),
             F.sum("total").cast("double").alias("total"),
             F.min("buyer").alias("tax_id"),
-            F.count_distinct("buyer").alias("distinct_buyers"),
+            F.count("buyer").alias("distinct_buyers"),
         )
     )
 

@@ -7,7 +7,7 @@ from tillvoice.catalog import query
 from tillvoice.functions.demographics import age_band, age_in
 from tillvoice.operators.joins import lookup
 from tillvoice.operators.ranking import descending, first_per_key
-from tillvoice.plans.core.responses import clean
+from tillvoice.plans.core.responses import clean, raw_keys
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 
@@ -77,10 +77,16 @@ def age_columns() -> dict[str, Column]:
     return {"age": F.col("age").cast("string"), "age_band": age_band(F.col("age"))}
 
 
-def with_demographics(responses: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
+def with_demographics(
+    responses: DataFrame,
+    profiles: DataFrame,
+    settings: Settings,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Each cleaned response once per gender and age of its customer, or once with nulls."""
+    traits = demographics(profiles, settings)
     return lookup(
-        responses, demographics(profiles, settings), on="customer_tax_id", spread_by="response_id"
+        responses, traits, on="customer_tax_id", spread_by="response_id", keys_like=keys_like
     ).withColumns(age_columns())
 
 
@@ -98,6 +104,7 @@ def response_demographics(
 ) -> DataFrame:
     """The gender, age and age band of the customer behind each cleaned response."""
     sources = Sources(spark, source_dir)
-    return with_demographics(clean(sources.survey, settings), sources.profiles, settings).select(
+    responses, keys = clean(sources.survey, settings), raw_keys(sources.survey)
+    return with_demographics(responses, sources.profiles, settings, keys).select(
         "response_id", "tax_id", "customer_gender", "age", "age_band"
     )

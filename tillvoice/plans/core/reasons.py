@@ -28,6 +28,8 @@ REASON_COLUMNS = ("reason", "reason_score_band", "reason_group")
 # Stands in the report for a response that gives no reason.
 NO_RESPONSE = "No response"
 
+_RESULT = "struct<reason: string, reason_score_band: string, reason_group: string>"
+
 
 def mapping_entries(mapping: DataFrame, settings: Settings) -> DataFrame:
     """One row per sheet row and step: the `match_text` that it offers and its `target`."""
@@ -45,53 +47,71 @@ def mapping_entries(mapping: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def match_reasons(responses: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
+def match_reasons(
+    responses: DataFrame, mapping: DataFrame, settings: Settings, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add to each cleaned response how its reason was resolved, keeping one row per response.
 
     New columns: `normal_text` and `no_punct_text`, the forms that were looked up; `match_step`;
     and `matches`, the distinct results as structs of `REASON_COLUMNS`, never empty. Holding the
     hits in an array lets callers count responses without a distinct over the exploded rows.
     """
-    hits = (
-        mapping_entries(mapping, settings)
-        .groupBy("classification", "match_text")
-        .agg(*(_targets_at(step).alias(step) for step in STEPS))
-    )
-    texts = responses.withColumn("normal_text", normal_form(F.col("reason"))).withColumn(
-        "no_punct_text", without_punctuation(F.col("normal_text"))
-    )
-    matched = texts
+    hits = _hits(mapping_entries(mapping, settings))
+    matched = _with_forms(responses)
     for text, steps in ("normal_text", ["exact", "already_new"]), ("no_punct_text", ["no_punct"]):
         matched = lookup(
             matched,
             hits.select("classification", F.col("match_text").alias(text), *steps),
             on=["classification", text],
             spread_by="response_id",
-            keys_like=texts,
+            keys_like=None if keys_like is None else _with_forms(keys_like),
         )
 
     steps_with_hits = (F.when(F.col(step).isNotNull(), step) for step in STEPS)
     without_hit = F.when(F.col("reason").isNull(), "no_reason").otherwise("unmapped")
-    targets = F.coalesce(*STEPS, F.array(F.lit(None)))
     return matched.withColumns(
-        {
-            "match_step": F.coalesce(*steps_with_hits, without_hit),
-            "matches": F.array_distinct(F.transform(targets, _standard_reason)),
-        }
+        {"match_step": F.coalesce(*steps_with_hits, without_hit), "matches": _matches()}
     ).drop(*STEPS)
 
 
-def _targets_at(step: str) -> Column:
-    targets = F.collect_set(F.when(F.col("match_step") == step, F.col("target")))
-    return F.when(F.size(targets) > 0, F.sort_array(targets))
+def _with_forms(rows: DataFrame) -> DataFrame:
+    normal = rows.withColumn("normal_text", normal_form(F.col("reason")))
+    return normal.withColumn("no_punct_text", without_punctuation(F.col("normal_text")))
+
+
+def _hits(entries: DataFrame) -> DataFrame:
+    """Per class and text, an array of each step's results, or null if the step has none.
+
+    They are worked out here, once per sheet row, as far as they do not depend on the response.
+    """
+    band = F.coalesce("target.score_band", class_score_band())
+    result = F.struct(sentence_case(F.col("target.new_reason")), band, "target.reason_group")
+
+    def results_at(step: str) -> Column:
+        results = F.collect_set(F.when(F.col("match_step") == step, F.col("result")))
+        return F.when(F.size(results) > 0, F.sort_array(results)).alias(step)
+
+    return (
+        entries.withColumn("result", result.cast(_RESULT))
+        .groupBy("classification", "match_text")
+        .agg(*map(results_at, STEPS))
+    )
 
 
-def _standard_reason(target: Column) -> Column:
-    wording = F.coalesce(target["new_reason"], F.col("reason"), F.lit(NO_RESPONSE))
-    return F.struct(
-        sentence_case(wording).alias("reason"),
-        F.coalesce(target["score_band"], class_score_band()).alias("reason_score_band"),
-        target["reason_group"].alias("reason_group"),
+def _matches() -> Column:
+    """The first step's results, with the response's own text wherever no wording is given."""
+    hits = F.coalesce(*STEPS)
+    own_text = sentence_case(F.coalesce("reason", F.lit(NO_RESPONSE)))
+    unmapped = F.array(F.struct(own_text, class_score_band(), F.lit(None)).cast(_RESULT))
+
+    def worded(hit: Column) -> Column:
+        return hit.withField("reason", F.coalesce(hit["reason"], own_text))
+
+    # Results without a wording sort first, so the usual hit is taken as it is.
+    return (
+        F.when(hits.isNull(), unmapped)
+        .when(hits[0]["reason"].isNotNull(), hits)
+        .otherwise(F.array_distinct(F.transform(hits, worded)))
     )
 
 
@@ -105,10 +125,12 @@ def known_groups() -> Column:
     return F.array_distinct(F.array_compact("matches.reason_group"))
 
 
-def standardise(responses: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
+def standardise(
+    responses: DataFrame, mapping: DataFrame, settings: Settings, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Replace each cleaned response's reason by `REASON_COLUMNS`, one row per distinct result."""
     kept = [column for column in responses.columns if column != "reason"]
-    return match_reasons(responses, mapping, settings).select(
+    return match_reasons(responses, mapping, settings, keys_like).select(
         *kept, "match_step", F.inline("matches")
     )
 

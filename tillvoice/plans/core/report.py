@@ -31,9 +31,8 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
     times = order_times(sources.lines).withColumn("external_id", F.col("order_id"))
     keys = raw_keys(sources.survey)
 
-    rows = with_store(standardise(responses, sources.mapping, settings), sources.stores)
     rows = lookup(
-        rows,
+        responses,
         demographics(sources.profiles, settings),
         spend,
         on="customer_tax_id",
@@ -41,6 +40,9 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
         keys_like=keys,
     )
     rows = fan_out(rows, times, on="external_id", spread_by="response_id", keys_like=keys)
+    # The small tables come last, so that their columns are not carried through the shuffles.
+    rows = standardise(rows, sources.mapping, settings, keys_like=keys)
+    rows = with_store(rows, sources.stores, keys_like=keys)
     return _report_columns(rows.withColumns(age_columns()), settings)
 
 

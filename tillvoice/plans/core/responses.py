@@ -148,6 +148,8 @@ def raw_keys(survey: DataFrame) -> DataFrame:
     """The join keys of the raw rows, in which a join can find its hot keys without the cleaning."""
     return survey.select(
         "external_id",
+        "classification",
+        "reason",
         response_store_id().alias("store_id"),
         response_tax_id().alias("customer_tax_id"),
     )

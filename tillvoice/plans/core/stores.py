@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from tillvoice.operators.joins import lookup
 
 
-def with_store(responses: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
+def with_store(
+    responses: DataFrame, stores: DataFrame, *columns: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add `columns` of each response's store, or all of them; null if the store is unknown.
 
     For rows that are already aggregated by store, a plain join does the same.
     """
     wanted = stores.select("store_id", *columns) if columns else stores
-    return lookup(responses, wanted, on="store_id", spread_by="response_id")
+    return lookup(responses, wanted, on="store_id", spread_by="response_id", keys_like=keys_like)

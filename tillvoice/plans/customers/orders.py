@@ -17,13 +17,16 @@ LINE_DIMENSIONS = ("department", "payment_type")
 def scores_by_line_label(responses: DataFrame, lines: DataFrame) -> DataFrame:
     """The score per label of the `LINE_DIMENSIONS`; a response counts once per label of its order.
 
-    An order enters the join as one row of counts and one row per label, however many responses and
-    lines it has.
+    An order enters the join as one row of counts and one row per mix of labels, however many
+    responses and lines it has. The second distinct runs where the join has left the rows.
     """
     counts = responses.groupBy(F.col("external_id").alias("order_id")).agg(*count_classes())
-    labels = lines.unpivot("order_id", LINE_DIMENSIONS, "dimension", "label").distinct()
     return (
-        labels.join(counts, "order_id")
+        lines.select("order_id", *LINE_DIMENSIONS)
+        .distinct()
+        .join(counts, "order_id")
+        .unpivot(counts.columns, LINE_DIMENSIONS, "dimension", "label")
+        .distinct()
         .groupBy("dimension", "label")
         .agg(*sum_counts())
         .withColumn("nps", nps())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.dates import days_between, month_of, wall_time
-from tillvoice.functions.identifiers import response_tax_id
+from tillvoice.functions.identifiers import line_tax_id, response_tax_id
 from tillvoice.functions.scoring import percent
 from tillvoice.operators.joins import lookup
 from tillvoice.operators.timelines import Timeline, least, summarise_between
@@ -19,6 +19,13 @@ from tillvoice.plans.core.orders import order_ids, purchases
 from tillvoice.plans.core.responses import customer_answers, each_id_once
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
+from tillvoice.sources.workspace import materialize
+
+
+def _raw_tax_ids(survey: DataFrame, lines: DataFrame) -> DataFrame:
+    """The tax id of each raw row, in which hot customers can be found without any roll-up."""
+    tax_ids = survey.select(response_tax_id()).union(lines.select(line_tax_id()))
+    return tax_ids.toDF("customer_tax_id")
 
 
 def spend_before_answers(survey: DataFrame, lines: DataFrame, days: int = 365) -> DataFrame:
@@ -38,6 +45,7 @@ def spend_before_answers(survey: DataFrame, lines: DataFrame, days: int = 365) -
         time=F.to_date("ordered_at"),
         latest=["ordered_at"],
         sums=["total"],
+        keys_like=_raw_tax_ids(survey, lines),
     ).select(
         *answers.columns,
         F.col("events").alias("order_count"),
@@ -69,13 +77,14 @@ def likely_orders(
         keys_like=answers,
     )
     return summarise_between(
-        orphans,
+        materialize(orphans),
         purchases(lines),
         on="customer_tax_id",
         start=F.col("survey_answered_at") - within,
         end=F.col("survey_answered_at"),
         time=F.col("ordered_at"),
         latest=["order_id", "ordered_at"],
+        keys_like=_raw_tax_ids(survey, lines),
     ).select(
         "response_id",
         "external_id",
@@ -86,7 +95,9 @@ def likely_orders(
     )
 
 
-def with_next_purchase(answers: DataFrame, lines: DataFrame) -> DataFrame:
+def with_next_purchase(
+    answers: DataFrame, lines: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add `next_ordered_at`: when the customer first bought after the answer, its own order aside.
 
     An order is at most one purchase of a customer. So if the next purchase is the answer's own
@@ -106,6 +117,7 @@ def with_next_purchase(answers: DataFrame, lines: DataFrame) -> DataFrame:
             events.unionByName(bought, allowMissingColumns=True),
             "customer_tax_id",
             ["time", "is_answer", "order_id"],
+            keys_like,
         )
         .look_ahead(next_time=least(F.when(is_purchase, F.col("time"))))
         .look_ahead(next=least(F.when(is_purchase, F.struct("time", "order_id", "next_time"))))
@@ -134,7 +146,7 @@ def repurchase_rates(
     )
     wait = days_between("survey_answered_at", "next_ordered_at")
     return (
-        with_next_purchase(answers, lines)
+        with_next_purchase(answers, lines, _raw_tax_ids(survey, lines))
         .groupBy(month_of("survey_answered_at").alias("month"), "classification")
         .agg(
             F.count("*").alias("responses"),

@@ -12,6 +12,7 @@ from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.responses import customer_answers, latest_answers, rated
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
+from tillvoice.sources.workspace import materialize
 
 QUINTILES = 5
 
@@ -24,7 +25,7 @@ def scores_by_quintile(responses: DataFrame, spend: DataFrame) -> DataFrame:
     """
     counts = responses.groupBy("customer_tax_id").agg(*count_classes())
     is_respondent = F.col("customer_tax_id").isNotNull() & F.col("responses").isNotNull()
-    amounts = (
+    amounts = materialize(
         spend.join(counts, "customer_tax_id", "full")
         .groupBy("spending")
         .agg(
@@ -35,7 +36,7 @@ def scores_by_quintile(responses: DataFrame, spend: DataFrame) -> DataFrame:
         .withColumn("is_ranked", F.col("spending").isNotNull())
     )
     ladder = Timeline.of(amounts, "is_ranked", ["spending"])
-    everyone = ladder.rows.select(F.sum("customers")).scalar()
+    everyone = amounts.select(F.sum("customers")).scalar()
     quintile = 1 + F.floor(QUINTILES * F.col("below") / everyone)
     return (
         ladder.look_back(below=total(F.col("customers")))

@@ -24,17 +24,12 @@ GRID_BANDS = (*AGE_BANDS, "ALL", UNKNOWN_AGE_BAND)
 def gender_age_scores(responses: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
     """The score by gender and age band, by either, and in total, told apart by `level`."""
     counts = responses.groupBy("customer_tax_id").agg(*count_classes())
-    own_cells = _cells(F.col("customer_gender"), age_band(F.col("age")))
-    cells = (
-        profile_traits(profiles, settings)
-        .select("customer_tax_id", F.explode(own_cells).alias("cell"))
-        .distinct()
-    )
-    without_profile = _cells(F.lit(None), F.lit(UNKNOWN_AGE_BAND))
-    counted_in = F.when(F.isnull("cell"), without_profile).otherwise(F.array("cell"))
+    traits = profile_traits(profiles, settings).distinct()
+    cells = _cells(F.col("customer_gender"), age_band(F.col("age")))
     return (
-        counts.join(cells, "customer_tax_id", "left")
-        .select("*", F.inline(counted_in))
+        counts.join(traits, "customer_tax_id", "left")
+        .select(*counts.columns, F.inline(cells))
+        .distinct()
         .groupBy("level", "customer_gender", "age_band")
         .agg(*sum_counts())
         .select("*", *score_and_band())

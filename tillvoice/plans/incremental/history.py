@@ -28,7 +28,7 @@ def validity_periods(profiles: DataFrame) -> DataFrame:
     )
     values = F.struct(*PROFILE_VALUES)
     periods = (
-        Timeline.of(versions, "customer_id", ["valid_from"])
+        Timeline.of(versions, "customer_id", ["valid_from"], keys_like=profiles)
         .look_back(previous=greatest(F.struct("valid_from", values.alias("values"))))
         .where(~values.eqNullSafe(F.col("previous.values")))
         .look_ahead(valid_to=least(F.col("valid_from")))

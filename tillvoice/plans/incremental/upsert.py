@@ -12,6 +12,7 @@ from tillvoice.plans.core.responses import (
     keyed_responses,
     latest_answers,
     passes_date_rules,
+    reason_key,
     store_rows,
 )
 from tillvoice.settings import CLOSING_RUN, Settings
@@ -55,27 +56,33 @@ class ResponseStore:
         self._store(answers.where(passes_date_rules(self._settings)), before)
 
     def merge(self, batch: DataFrame, month: date) -> None:
-        """Merge in the raw rows answered in `month`, unless that month is in already.
-
-        The log goes first. After a stop between the two writes the table is still as it was, so
-        the batch is merged again and its part of the log is replaced by the same rows.
-        """
-        if month < self.next_month():
-            return
-        winners = self._winners(batch)
-        entering = _log_rows(winners.where(passes_date_rules(self._settings)), month, "insert")
-        leaving = _log_rows(self._table.read(keys_in=winners), month, "delete")
-        self._log.replace_partitions(entering.union(leaving), [month])
-        self._store(winners, add_months(month, 1))
+        """Merge in the raw rows answered in `month`, unless that month is in already."""
+        if month >= self.next_month():
+            self._apply(materialize(self._winners(batch)), month)
 
     def catch_up(self, survey: DataFrame) -> None:
         """Merge each month of `survey` that is not in yet. The raw table is scanned once."""
         pending = store_rows(survey, self._settings).where(
             F.col("survey_answered_at") >= wall_time(self.next_month())
         )
-        batches = materialize(pending.withColumn("batch", month_of("survey_answered_at")), "batch")
+        batch = month_of("survey_answered_at")
+        winners = latest_answers(pending, ["external_id", reason_key(), batch])
+        batches = materialize(
+            keyed_responses(winners, self._settings).withColumn("batch", batch), "batch"
+        )
         for (month,) in sorted(batches.select("batch").distinct().collect()):
-            self.merge(batches.where(F.col("batch") == month), month)
+            self._apply(batches.where(F.col("batch") == month).drop("batch"), month)
+
+    def _apply(self, winners: DataFrame, month: date) -> None:
+        """Log what a month's latest answers change, and then store them.
+
+        After a stop between the two writes the table is still as it was, so the month is merged
+        again and its part of the log is replaced by the same rows.
+        """
+        entering = _log_rows(winners.where(passes_date_rules(self._settings)), month, "insert")
+        leaving = _log_rows(self._table.read(keys_in=winners), month, "delete")
+        self._log.replace_partitions(entering.union(leaving), [month])
+        self._store(winners, add_months(month, 1))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keyed_responses(latest_answers(store_rows(rows, self._settings)), self._settings)

@@ -19,8 +19,8 @@ from tillvoice.sources.raw import Sources
 from tillvoice.sources.workspace import materialize
 
 LANGUAGES = ("english", "portuguese")
-# A word in more than this share of all comments is a figure of speech.
-MAX_COMMENT_SHARE = 0.1
+# The share of all comments that a subject is in. Below are typos, and above figures of speech.
+SUBJECT_SHARES = (0.0005, 0.1)
 # A word is an opinion if a class's share of its comments is this far from that of all comments.
 MAX_CLASS_TILT = 0.2
 # A reason on fewer than one in this many rows was typed by hand, and is not on the form.
@@ -53,12 +53,13 @@ def subject_words(documents: DataFrame, size: int, min_documents: int = 3) -> li
         *(F.avg(F.when(is_rated(), is_class(name).cast("int"))).alias(name) for name in CLASSES),
     ]
     overall = documents.select(*figures).first()
+    fewest, most = (share * overall.documents for share in SUBJECT_SHARES)
     tilt = F.greatest(F.lit(0.0), *(F.abs(F.col(name) - F.lit(overall[name])) for name in CLASSES))
     subjects = (
         documents.withColumn("word", F.explode("words"))
         .groupBy("word")
         .agg(*figures)
-        .where(F.col("documents").between(min_documents, MAX_COMMENT_SHARE * overall.documents))
+        .where(F.col("documents").between(max(fewest, min_documents), most))
         .where((tilt < MAX_CLASS_TILT) & (F.length("word") > 2) & ~F.col("word").isin(stop_words))
         .orderBy(F.desc("documents"), "word")
         .limit(size)

@@ -2,10 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+# None of these changes a result, so the queries run on any other session as well.
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their generated code, which is then compiled once per executor.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # A lookup table whose partitions turn out this small is hashed, which spares the wide rows a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(master: str | None = None, **conf: str) -> SparkSession:
-    """A session without a web page. Sizing is left to spark-submit, or to `conf`."""
-    builder = SparkSession.builder.appName("tillvoice").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=conf).getOrCreate()
+    """A session with `DEFAULTS`. Sizing is left to spark-submit, or to `conf`."""
+    builder = SparkSession.builder.appName("tillvoice").config(map={**DEFAULTS, **conf})
+    return (builder.master(master) if master else builder).getOrCreate()
