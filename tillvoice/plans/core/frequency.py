@@ -7,7 +7,9 @@ from tillvoice.catalog import query
 from tillvoice.functions.scoring import is_rated
 from tillvoice.operators.ranking import descending, first_per_key
 from tillvoice.plans.core.orders import trailing_spend
+from tillvoice.plans.core.profiles import current
 from tillvoice.plans.core.report import publish_report, report_table
+from tillvoice.plans.core.responses import clean, in_report_range
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 from tillvoice.sources.tables import Table
@@ -82,3 +84,19 @@ def purchase_frequency(
     sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
     publish_report(sources, output_dir, settings)
     return publish_frequency(sources, output_dir, settings)
+
+
+@query
+def customer_frequency_bands(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """The customers behind the frequency table, each with their latest class and their orders.
+
+    Reasons, stores and order times only repeat a response's report rows, so they are not looked up.
+    """
+    sources = Sources(spark, source_dir)
+    responses = in_report_range(clean(sources.survey, settings), settings).withColumnsRenamed(
+        {"customer_tax_id": "tax_id", "ref_date": "date_modified"}
+    )
+    customers = customer_frequencies(responses, sources.lines, settings)
+    return customers.join(current(sources.profiles).select("tax_id").distinct(), "tax_id", "semi")

@@ -127,6 +127,15 @@ def orders_with_accounts(lines: DataFrame) -> DataFrame:
     ).select("order_id", "order_datetime", "tax_id", F.col("customer_id").cast("string"))
 
 
+def account_usage(lines: DataFrame) -> DataFrame:
+    """The `accounts_by_tax_id`, with how much and from when to when each pair was used."""
+    return lines.groupBy(line_tax_id().alias("tax_id"), "customer_id").agg(
+        F.count("*").alias("line_count"),
+        F.min("order_date").alias("first_used_at"),
+        F.max("order_date").alias("last_used_at"),
+    )
+
+
 @query
 def customer_spend_12m(
     spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
@@ -135,6 +144,14 @@ def customer_spend_12m(
     return trailing_spend(Sources(spark, source_dir).lines, settings)
 
 
+@query
+def customer_accounts(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """The accounts that each tax id has bought with, to tell its own from a borrowed one."""
+    return account_usage(Sources(spark, source_dir).lines)
+
+
 @query
 def customer_orders(
     spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN

@@ -56,13 +56,16 @@ def before_cutover(settings: Settings) -> Column:
     return F.col("survey_answered_at") < wall_time(settings.cutover_date)
 
 
-def within_cutoff(settings: Settings) -> Column:
-    """Whether an answer came at most `cutoff_days` after the first day of its order's month.
+def cutoff_day(settings: Settings) -> Column:
+    """The last day for an answer: `cutoff_days` after the first day of its order's month.
 
     With 37 days that is the 7th of the next month after a long month, and up to the 10th.
     """
-    last_day = F.date_add(month_of("order_created_at"), settings.cutoff_days)
-    return F.to_date("survey_answered_at") <= last_day
+    return F.date_add(month_of("order_created_at"), settings.cutoff_days)
+
+
+def within_cutoff(settings: Settings) -> Column:
+    return F.to_date("survey_answered_at") <= cutoff_day(settings)
 
 
 def passes_date_rules(settings: Settings) -> Column:

@@ -102,6 +102,17 @@ def regional_scores(counts: DataFrame) -> DataFrame:
     )
 
 
+def region_months(months: DataFrame) -> DataFrame:
+    """The `store_months` summed by region, with the change since the region's last earlier month."""
+    previous = F.lag("nps").over(Window.partitionBy("region_id").orderBy("month"))
+    return (
+        months.groupBy("region_id", "month")
+        .agg(F.count("store_id").alias("stores"), *sum_counts())
+        .select("*", *score_and_band())
+        .withColumn("nps_change", F.col("nps") - previous)
+    )
+
+
 def _reported_counts(sources: Sources, settings: Settings) -> DataFrame:
     return store_counts(reported(sources.survey, settings), sources.stores)
 
@@ -136,6 +147,15 @@ def nps_variance(
     return Table(spark, f"{output_dir}/nps_variance").replace(month_over_month(months))
 
 
+@query
+def nps_by_region_month(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """The score and band of each region in each month, and how it changed."""
+    sources = Sources(spark, source_dir)
+    return region_months(store_months(reported(sources.survey, settings), sources.stores))
+
+
 @query
 def top_bottom_stores(
     spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN

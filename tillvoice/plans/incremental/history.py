@@ -7,6 +7,7 @@ from tillvoice.catalog import query
 from tillvoice.operators.ranking import descending, first_per_key
 from tillvoice.operators.timelines import Timeline, greatest, least
 from tillvoice.plans.core.profiles import PROFILE_VALUES, version_time
+from tillvoice.plans.core.responses import clean, raw_keys
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 from tillvoice.sources.tables import Table
@@ -42,6 +43,38 @@ def validity_periods(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profiles_when_answered(survey: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
+    """Each cleaned response with the version last saved under its cpf by the time of the answer.
+
+    This is an as-of join. Versions saved at the same time are told apart by the greatest account
+    and then the greatest values. The columns of the version are null if there was none yet.
+    """
+    responses = clean(survey, settings).select(
+        "response_id", "customer_tax_id", F.col("survey_answered_at").alias("time")
+    )
+    values = ["customer_id", "brand", "customer_gender"]
+    versions = profiles.select(
+        F.col("customer_cpf").alias("customer_tax_id"),
+        version_time().alias("time"),
+        F.struct(version_time().alias("version_time"), *values, "customer_birth_date").alias("saved"),
+    ).dropna()
+    entries = responses.unionByName(versions.distinct(), allowMissingColumns=True)
+    keys = raw_keys(survey).unionByName(versions, allowMissingColumns=True)
+    # A version has no response id, so it sorts ahead of an answer of the same moment.
+    timeline = Timeline.of(entries, "customer_tax_id", ["time", "response_id"], keys_like=keys)
+    return (
+        timeline.look_back(version=greatest(F.col("saved")))
+        .rows.where(F.col("response_id").isNotNull())
+        .select(
+            "response_id",
+            "customer_tax_id",
+            F.col("time").alias("survey_answered_at"),
+            *(f"version.{name}" for name in ("version_time", *values)),
+            (F.year("time") - F.year("version.customer_birth_date")).alias("age"),
+        )
+    )
+
+
 @query
 def profile_history(
     spark: SparkSession,
@@ -52,3 +85,12 @@ def profile_history(
     """Publish each account's periods of validity, to read a response against its day's profile."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/profile_history")
     return table.replace(validity_periods(Sources(spark, source_dir).profiles))
+
+
+@query
+def profile_at_response(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """Each respondent's gender and age as they stood when answering, rather than at the run."""
+    sources = Sources(spark, source_dir)
+    return profiles_when_answered(sources.survey, sources.profiles, settings)

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
@@ -11,12 +11,14 @@ from tillvoice.functions.scoring import class_value, is_rated, percent
 from tillvoice.plans.core.responses import (
     RECENCY,
     before_cutover,
+    cutoff_day,
     dated_responses,
     each_id_once,
     is_store_journey,
     latest_answers,
     passes_date_rules,
     reason_key,
+    ref_date,
     store_rows,
     within_cutoff,
 )
@@ -43,6 +45,23 @@ def journeys_by_month(survey: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def date_rule_trace(survey: DataFrame, settings: Settings) -> DataFrame:
+    """Each deduplicated answer with every date that the date rules read or derive."""
+    by_answer = before_cutover(settings)
+    return latest_answers(store_rows(survey, settings)).select(
+        F.col("id").alias("response_id"),
+        "classification",
+        F.to_date("survey_answered_at").alias("answer_date"),
+        F.to_date("order_created_at").alias("order_date"),
+        F.when(by_answer, "answer").otherwise("order").alias("date_basis"),
+        ref_date(settings).alias("ref_date"),
+        F.year(ref_date(settings)).alias("ref_year"),
+        F.month(ref_date(settings)).alias("ref_month"),
+        F.when(by_answer, None).otherwise(cutoff_day(settings)).alias("last_accepted_day"),
+        F.coalesce(passes_date_rules(settings), F.lit(False)).alias("counted"),
+    )
+
+
 def cutoff_effects(survey: DataFrame, settings: Settings) -> DataFrame:
     """Per order month, the deduplicated answers that the cutoff accepts and those it finds late.
 
@@ -81,7 +100,7 @@ def scores_by_dedup_key(survey: DataFrame, settings: Settings) -> DataFrame:
         for key, columns in keys.items()
     )
 
-    def gap(column: str):
+    def gap(column: str) -> Column:
         in_report = F.when(F.col("dedup_key") == "order_reason", F.col(column))
         return F.col(column) - F.max(in_report).over(Window.partitionBy("month"))
 
@@ -102,6 +121,14 @@ def journey_audit(
     return journeys_by_month(Sources(spark, source_dir).survey, settings)
 
 
+@query
+def answer_dating(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """Why each answer is reported in its month, or not at all, for when a store disputes one."""
+    return date_rule_trace(Sources(spark, source_dir).survey, settings)
+
+
 @query
 def cutoff_impact(
     spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN

@@ -44,23 +44,22 @@ def step_coverage(matched: DataFrame) -> DataFrame:
     )
 
 
-def ambiguous_entries(matched: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
-    """The texts that the sheet sends to several targets, and the responses resolved by each."""
+def entry_usage(matched: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
+    """Each text that the sheet offers at a step, its `targets`, and the responses resolved by it."""
     entry = ["match_step", "classification", "match_text"]
-    conflicts = (
+    offers = (
         mapping_entries(mapping, settings)
         .groupBy(*entry)
         .agg(F.count_distinct("target").alias("targets"), F.count("*").alias("mapping_rows"))
-        .where(F.col("targets") > 1)
     )
     stripped = F.when(F.col("match_step") == "no_punct", F.col("no_punct_text"))
     uses = (
         matched.where(F.col("match_step").isin(*STEPS))
         .withColumn("match_text", stripped.otherwise(F.col("normal_text")))
         .groupBy(*entry)
-        .agg(F.count("*").alias("responses"))
+        .agg(F.count("*").alias("responses"), F.max("ref_date").alias("last_used"))
     )
-    return conflicts.join(uses, entry, "left").fillna({"responses": 0})
+    return offers.join(uses, entry, "left").fillna({"responses": 0})
 
 
 def closest_wordings(
@@ -124,7 +123,17 @@ def mapping_conflicts(
 ) -> DataFrame:
     """The mapping entries that send one reason to several targets, and the responses they touch."""
     sources = Sources(spark, source_dir)
-    return ambiguous_entries(_matched(sources, settings), sources.mapping, settings)
+    entries = entry_usage(_matched(sources, settings), sources.mapping, settings)
+    return entries.where(F.col("targets") > 1).drop("last_used")
+
+
+@query
+def mapping_usage(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """How often and how recently each mapping entry was used, to find those that can be retired."""
+    sources = Sources(spark, source_dir)
+    return entry_usage(_matched(sources, settings), sources.mapping, settings).drop("targets")
 
 
 @query

@@ -1,12 +1,13 @@
-"""The state of the free-text store references."""
+"""The state of the free-text store references, and which stores they reach."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
+from tillvoice.functions.dates import month_number
 from tillvoice.functions.identifiers import response_store_id
 from tillvoice.operators.ranking import commonest
-from tillvoice.plans.core.responses import is_placeholder_store
+from tillvoice.plans.core.responses import clean, in_report_range, is_placeholder_store
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 
@@ -73,6 +74,32 @@ def spellings_by_store(survey: DataFrame, stores: DataFrame) -> DataFrame:
     return _with_known(per_store, stores)
 
 
+def responses_by_store(responses: DataFrame, stores: DataFrame, settings: Settings) -> DataFrame:
+    """Each store that is `known` or has cleaned `responses`, with the report months that lack any."""
+    first, last = (month_number(F.lit(day)) for day in (settings.report_start, settings.report_end))
+    heard = (
+        in_report_range(responses, settings)
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_distinct(month_number("ref_date")).alias("months"),
+            F.max("ref_date").alias("last_response"),
+        )
+    )
+    return (
+        stores.withColumn("known", F.lit(True))
+        .join(heard.where(F.col("store_id").isNotNull()), "store_id", "full")
+        .fillna({"known": False, "responses": 0, "months": 0})
+        .select(
+            *stores.columns,
+            "known",
+            "responses",
+            (last - first + 1 - F.col("months")).alias("silent_months"),
+            "last_response",
+        )
+    )
+
+
 @query
 def store_ref_profile(
     spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
@@ -89,3 +116,12 @@ def store_ref_encodings(
     """How many different spellings each store has in the raw responses."""
     sources = Sources(spark, source_dir)
     return spellings_by_store(sources.survey, sources.stores)
+
+
+@query
+def store_coverage(
+    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+) -> DataFrame:
+    """Which stores the report hears little or nothing from, and which it names but does not know."""
+    sources = Sources(spark, source_dir)
+    return responses_by_store(clean(sources.survey, settings), sources.stores, settings)

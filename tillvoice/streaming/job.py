@@ -1,5 +1,6 @@
 """What all streaming jobs share: their feeds, their checkpoint and exactly-once storing."""
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillvoice.operators.skew import HotKeys
 from tillvoice.sources.files import Location
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import SCHEMAS, SourceError, Sources
@@ -70,6 +72,16 @@ class StreamJob:
         (folder,) = parts.folders()
         return Location(self.spark, folder)
 
+    def hot_keys(self, backlog: DataFrame, key: str) -> HotKeys:
+        """The values of `key` that were hot in `backlog` when the job first ran.
+
+        State is stored under the salted keys, so a restart must find the same ones.
+        """
+        file = Location(self.spark, f"{self.path}/hot_keys/{key}.json")
+        if not file.exists():
+            file.create_text(json.dumps(list(HotKeys.of(backlog, [key]).hashes.items())))
+        return HotKeys([key], dict(json.loads(file.read_text())))
+
     def maintain(
         self,
         table: Table | KeyedTable,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of, seconds_between
 from tillvoice.functions.identifiers import line_tax_id
+from tillvoice.operators.skew import HotKeys
 from tillvoice.plans.core.orders import VALUE
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.keyed import KeyedTable
@@ -43,23 +44,30 @@ def monthly_spend(lines: DataFrame) -> DataFrame:
     )
 
 
-def answer_order_pairs(survey: DataFrame, lines: DataFrame, within_days: int = 38) -> DataFrame:
-    """Each answer with each time of its order that lies at most `within_days` before it.
+def order_answers(survey: DataFrame) -> DataFrame:
+    """The raw rows that are dated and name an order."""
+    return survey.dropna(subset=["external_id", "survey_answered_at"]).select(
+        F.col("id").alias("response_id"),
+        F.col("external_id").alias("order_id"),
+        "survey_answered_at",
+        "classification",
+    )
+
+
+def answer_order_pairs(
+    answered: DataFrame, lines: DataFrame, hot_orders: HotKeys, within_days: int = 38
+) -> DataFrame:
+    """Each of the `order_answers` with each time of its order at most `within_days` before it.
 
     Both sides are deduplicated first, so a pair is emitted once. The join is keyed by a period of
     that many days as well as by the order, which spreads an order id that is used over and over.
-    An answer looks in its own period and the one before, so no pair is lost.
+    An answer looks in its own period and the one before, so no pair is lost. The answers about
+    `hot_orders` are salted on top of that.
     """
 
     def period(moment: str) -> Column:
         return F.floor(F.unix_date(F.to_date(moment)) / within_days)
 
-    answered = survey.dropna(subset=["external_id", "survey_answered_at"]).select(
-        F.col("id").alias("response_id"),
-        F.col("external_id").alias("order_id"),
-        "survey_answered_at",
-        "classification",
-    )
     own_period = period("survey_answered_at")
     answers = first_deliveries(answered, "response_id").withColumn(
         "period", F.explode(F.array(own_period, own_period - 1))
@@ -68,7 +76,8 @@ def answer_order_pairs(survey: DataFrame, lines: DataFrame, within_days: int = 3
     times = first_deliveries(ordered, *ordered.columns).withColumn("period", period("order_date"))
     ordered_at = F.col("order_date")
     return (
-        answers.join(times, ["order_id", "period"])
+        answers.withColumn("salt", hot_orders.one_piece(["response_id"]))
+        .join(times.withColumn("salt", hot_orders.every_piece()), ["order_id", "period", "salt"])
         .where(F.col("survey_answered_at").between(ordered_at, ordered_at + timedelta(within_days)))
         .select(
             "response_id",
@@ -105,7 +114,11 @@ def stream_response_order_match(
 ) -> DataFrame:
     """Pair answers with their orders while both arrive as streams, whichever comes first."""
     job = StreamJob(spark, source_dir, output_dir, "stream_response_order_match", pace)
-    pairs = answer_order_pairs(job.feed("survey_responses"), job.feed("order_lines"))
+    pairs = answer_order_pairs(
+        order_answers(job.feed("survey_responses")),
+        job.feed("order_lines"),
+        job.hot_keys(order_answers(job.sources.survey), "order_id"),
+    )
     # Rows are only ever added, which Spark's own file sink does exactly once.
     path = f"{job.path}/pairs"
     job.run(pairs.writeStream.format("parquet").option("path", path))
