@@ -10,12 +10,6 @@ from tillvoice.operators.skew import HOT_KEY_ROWS
 from tillvoice.session import build_session
 from tillvoice.sources.raw import Sources
 
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_ROWS: "1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         **{
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -35,6 +29,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    """A session in which every table counts as large and any key as worth cutting."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(HOT_KEY_ROWS, "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at their middle size."""
@@ -42,13 +46,18 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
     """Small tables that are dense with nulls, copies, ties, boundary dates and hot keys."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
@@ -59,10 +68,6 @@ def sources_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def at_scale(spark):
-    """Makes every table count as large and any key as worth cutting, as they would at scale."""
-    for key, value in AT_SCALE.items():
-        spark.conf.set(key, value)
-    yield
-    for key in AT_SCALE:
-        spark.conf.unset(key)
+def run_on(spark, sources_of):
+    """Runs a query on lists of rows, given by table name."""
+    return lambda query, **tables: query(spark, sources_of(**tables).folder)

@@ -3,9 +3,11 @@
 import math
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillvoice.catalog import standalone_sql
 from tillvoice.sources.raw import SCHEMAS
 
 
@@ -16,14 +18,35 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def relation(name: str, source_dir: str) -> pd.DataFrame:
+    """What one of the library's SQL files returns, as input to a brute-force computation."""
+    return run_sql(standalone_sql(name), source_dir).to_pandas()
+
+
+def frame(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """The `value` of each `key`, which must not repeat."""
+    pairs = tuples(rows, key, value)
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it stands before the query runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or just their `columns`, in a fixed order."""
     return _ordered((rows.select(*columns) if columns else rows).toArrow())
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and bag of rows; doubles may differ in the last digits."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_ordered(found), _ordered(expected)):

@@ -77,6 +77,11 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def read_sources(folder: str) -> dict[str, list[dict]]:
+    """The rows of all five raw tables, in the form that `write_sources` takes."""
+    return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SCHEMAS}
+
+
 def write_sources(folder: Path, **tables: list[dict]) -> str:
     """Write all five raw tables to `folder`; those not given are empty."""
     for table in SCHEMAS:

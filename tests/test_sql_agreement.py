@@ -1,27 +1,48 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
 from tillvoice.catalog import all_queries, sql_files, standalone_sql
 
 QUERIES = all_queries()
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
 
 
-def assert_agrees(spark, name, source_dir):
-    expected = run_sql(standalone_sql(name), source_dir)
-    assert_same_rows(QUERIES[name](spark, source_dir), expected)
-    return expected
+@pytest.fixture(scope="module")
+def inputs(spark, at_scale, sample_dir, odd_dir, empty_dir):
+    return {"sample": (spark, sample_dir), "odd": (at_scale, odd_dir), "empty": (spark, empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """The selected cases, run side by side, since one small query leaves most cores idle."""
 
+    def compute(name, tables):
+        return QUERIES[name](*inputs[tables]).toArrow()
 
-def test_on_sample_tables(spark, name, sample_dir):
-    assert assert_agrees(spark, name, sample_dir).num_rows > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, futures, has_streamed = ThreadPoolExecutor(6), {}, False
+    for case in (item.callspec.params for item in selected):
+        futures[case["name"], case["tables"]] = future = pool.submit(compute, **case)
+        # The first stream of a session sets up its way back to Python, which two must not race for.
+        if case["name"].startswith("stream_") and not has_streamed:
+            has_streamed = bool(wait([future]))
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_odd_tables_planned_as_at_scale(spark, name, odd_dir, at_scale):
-    assert assert_agrees(spark, name, odd_dir).num_rows > 0
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_agrees_with_sql(results, inputs, name, tables):
+    _, folder = inputs[tables]
+    expected = run_sql(standalone_sql(name), folder)
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    assert_agrees(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in sql_files()])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_others_return_nothing_for_nothing(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -39,10 +39,10 @@ def segment(habits: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """
     habits = materialize(habits)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in HABITS]
-    customers, means, spreads = habits.select(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if not customers:
+    # Rounding gives a constant habit a spread of exactly zero.
+    deviations = (F.round(F.stddev_pop(log), 12) for log in logs)
+    means, spreads = habits.select(F.array(*map(F.avg, logs)), F.array(*deviations)).first()
+    if not any(spreads):
         return habits.withColumn("segment", F.lit(0))
 
     scaled = ((log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads))
