@@ -25,6 +25,7 @@ REASONS = [
 COMMENTS = ["Great café, great team!", "slow, SLOW queue", "👍 100", "", "fine\n'fine'", "Não sei"]
 CLASSES = ["promoter"] * 4 + ["neutral"] * 2 + ["detractor"] * 4 + ["Promoter", "unrated"]
 JOURNEYS = ["physical_store"] * 6 + ["post_transactional", "Physical", "digital", "in_store_visit"]
+VALUES = [Decimal(value) for value in ("0", "-5.1", "0.1", "5.1", "80")]
 # Days on which some rule changes its answer.
 EDGES = [
     *("2024-12-31", "2025-01-01", "2025-12-30", "2025-12-31", "2026-03-08", "2026-06-18"),
@@ -103,7 +104,7 @@ def _line(draw: _Draw, orders: list) -> dict:
         "customer_cpf": draw.maybe(tax_id, 0.15),
         "customer_cnpj": draw.pick(COMPANIES + ["12"], 0.9),
         "exclusive_physical": draw.maybe(till, 0.5),
-        "order_line_total_value": draw.pick([Decimal(v) for v in ("0", "-5.1", "0.1", "5.1", "80")]),
+        "order_line_total_value": draw.pick(VALUES),
         "department": draw.pick(["toys", "Toys", "food"]),
         "payment_type": draw.pick(["cash", "card"]),
     }

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -15,9 +16,12 @@ from tillvoice.streaming.job import Pace
 FOLDERS = ["--source-dir", "raw", "--output-dir", "out"]
 
 
-def test_the_help_describes_every_query():
+def test_the_help_and_the_docs_describe_every_query():
     text = build_parser().format_help()
-    assert all(name in text and query.__doc__ for name, query in all_queries().items())
+    docs = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert name in text and f"`{name}`" in docs
+        assert query.__doc__.splitlines()[0] in docs
 
 
 def test_a_querys_own_parameters_become_options():
@@ -36,6 +40,10 @@ def test_a_job_publishes_to_its_output_folder(spark, sources_of, tmp_path, capsy
     stored = report_table(spark, str(tmp_path)).read()
     assert tuples(stored, "response_id", "refreshed_at") == [(1, datetime(2026, 4, 1, 6, 30))]
 
+    main(["dashboard_extract", *folders, "--reuse-report"])
+    assert report_table(spark, str(tmp_path)).latest().version == 1
+    assert tuples(Table(spark, f"{tmp_path}/dashboard_extract").read(), "responses") == [(1,)]
+
 
 def test_settings_come_from_a_file_and_a_result_can_be_saved(spark, sources_of, tmp_path):
     raw = sources_of(survey_responses=[answer(1), answer(2, journey="in_store_visit")]).folder

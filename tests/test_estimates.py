@@ -111,7 +111,8 @@ def test_raking_equals_raking_respondent_by_respondent(spark, folder):
 
 def test_the_comment_sample_fills_each_stratum_and_favours_no_ids(spark, folder):
     rows = relation("survey_rows", folder).dropna(subset=["answer_date", "class_value", "comment"])
-    rows = rows[rows.comment.map(lambda text: any(map(str.isalpha, text)))].set_index("id", drop=False)
+    rows = rows[rows.comment.map(lambda text: any(map(str.isalpha, text)))]
+    rows = rows.set_index("id", drop=False)
     strata = rows.id.groupby([month_of(rows.answer_date), rows.classification])
     sample = frame(comment_review_sample(spark, folder)).set_index("response_id")
     assert sample.index.is_unique and len(sample) == strata.size().clip(upper=10).sum()

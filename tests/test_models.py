@@ -58,8 +58,8 @@ def test_comment_classes_beat_guessing_and_the_saved_model_scores_new_rows(
     assert accuracy > labelled.classification.value_counts(normalize=True).max() + 0.2
     assert labelled.confidence.mean() == pytest.approx(accuracy, abs=0.05)
 
-    # These comments are made up for the test. The telling words of the last are at its very end.
-    comments = ["Awful, a mess in the straße", "AWFUL, A MESS IN THE STRASSE", "zz " * 9000 + "awful"]
+    # These comments are made up for the test. The telling word of the last is at its very end.
+    comments = ["Awful, a mess: straße", "AWFUL, A MESS: STRASSE", "zz " * 9000 + "awful"]
     new = sources_of(survey_responses=[answer(id, comment=c) for id, c in enumerate(comments)])
     model = Model.load(spark, f"{tmp_path}/comment_class_model")
     scored = frame(predict_classes(model, new.survey)).set_index("response_id")
@@ -88,11 +88,15 @@ def test_comment_reasons_beat_guessing(spark, sample_dir):
     assert share_right(pairs.predicted_group) > share_right(pairs.reason_group.mode()[0]) + 0.25
 
 
-def test_detractor_risk_ranks_and_is_calibrated(spark, sample_dir):
-    found = frame(detractor_risk_model(spark, sample_dir))
+def test_detractor_risk_ranks_is_calibrated_and_can_be_reused(spark, sample_dir, tmp_path):
+    found = frame(detractor_risk_model(spark, sample_dir, output_dir=str(tmp_path)))
     assert area_under_roc(found.is_detractor, found.risk) > 0.7
     assert found.risk.mean() == pytest.approx(found.is_detractor.mean(), abs=0.03)
 
+    again = detractor_risk_model(spark, sample_dir, output_dir=str(tmp_path), reuse_model=True)
+    assert by_key(again, "response_id", "risk") == dict(zip(found.response_id, found.risk))
+    assert len(list(tmp_path.glob("*/versions/*"))) == 1
+
 
 def test_detractor_risk_covers_every_later_answer_without_reading_it(spark, odd_dir, run_on):
     rows = relation("survey_rows", odd_dir).dropna(subset="class_value")
@@ -119,7 +123,9 @@ def test_lapse_is_labelled_from_later_rows_but_not_predicted_from_them(spark, od
     assert set(found.index[found.lapsed]) == set(before.tax_id) - set(after.tax_id)
 
     tables = with_other_later_answers(read_sources(odd_dir))
-    tables["order_lines"] = [row for row in tables["order_lines"] if not is_later(row["order_date"])]
+    tables["order_lines"] = [
+        row for row in tables["order_lines"] if not is_later(row["order_date"])
+    ]
     changed = by_key(run_on(lapse_model, **tables), "tax_id", "lapse_probability")
     assert changed == pytest.approx(found.lapse_probability.to_dict(), abs=1e-9)
 

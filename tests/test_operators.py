@@ -86,7 +86,10 @@ def test_a_fan_out_spreads_a_hot_key_of_the_table(wide):
 
 
 def test_running_figures_carry_across_slices(at_scale, draw):
-    rows = [(draw.choice([0, 0, None, time % 40]), time, draw.choice([None, 1, 5])) for time in range(300)]
+    rows = [
+        (draw.choice([0, 0, None, time % 40]), time, draw.choice([None, 1, 5]))
+        for time in range(300)
+    ]
     frame = at_scale.createDataFrame(rows, "key int, time int, value int")
     timeline = Timeline.of(frame, "key", ["time"])
     assert timeline.sliced is not None

@@ -2,15 +2,18 @@
 
 from datetime import date, datetime
 
-from tests.support.compare import by_key, tuples
+from tests.support.compare import assert_same_rows, by_key, run_sql, tuples
 from tests.support.rows import TAX_ID, answer, line, mapped, profile
+from tillvoice.catalog import standalone_sql
 from tillvoice.plans.core.frequency import purchase_frequency
 from tillvoice.plans.core.orders import customer_orders, customer_spend_12m
 from tillvoice.plans.core.profiles import current_profiles, response_demographics
 from tillvoice.plans.core.report import consolidated_report
 from tillvoice.plans.dashboard.demographics import spine_coverage
+from tillvoice.plans.dashboard.refresh import dashboard_refresh
 from tillvoice.plans.dashboard.stores import nps_by_store_month, nps_variance
 from tillvoice.plans.quality.enrichment import date_basis_reconciliation, report_fanout_audit
+from tillvoice.sources.tables import Table
 
 
 def tax_id(number: int) -> str:
@@ -115,9 +118,10 @@ def test_lookups_multiply_a_response_and_the_audit_says_which(spark, sources_of)
 def test_frequency_uses_the_latest_class_and_puts_no_orders_in_the_last_band(run_on):
     orders = {1: 0, 2: 1, 3: 3, 4: 4, 5: 7, 6: 2}
     rows = [answer(n, customer_ref=str(n)) for n in orders]
+    rows.append(answer(9, "2026-01-01", customer_ref="1", classification="neutral"))
     found = run_on(
         purchase_frequency,
-        survey_responses=[*rows, answer(0, "2026-01-01", customer_ref="1", classification="neutral")],
+        survey_responses=rows,
         customer_profiles=[profile(n, customer_cpf=tax_id(n)) for n in orders],
         order_lines=[
             line(f"{n}-{k}", customer_cpf=tax_id(n)) for n in orders for k in range(orders[n])
@@ -175,3 +179,10 @@ def test_the_two_date_bases_are_bridged(run_on):
         (date(2026, 2, 1), 0, 1, 0, 0, 1, -1),
         (date(2026, 3, 1), 3, 1, 1, 1, 0, 2),
     ]
+
+
+def test_one_refresh_publishes_what_the_single_figures_give(spark, odd_dir, tmp_path):
+    published = tuples(dashboard_refresh(spark, odd_dir, output_dir=str(tmp_path)), "table_name")
+    for (name,) in published:
+        stored = Table(spark, f"{tmp_path}/{name}").read()
+        assert_same_rows(stored, run_sql(standalone_sql(name), odd_dir))

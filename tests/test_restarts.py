@@ -1,8 +1,6 @@
 """The jobs that maintain tables can be stopped, repeated and resumed."""
 
-from dataclasses import replace
 from datetime import date, timedelta
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -18,7 +16,7 @@ from tillvoice.plans.incremental.upsert import ResponseStore
 from tillvoice.plans.quality.quarantine import ReconciliationError, publish_quarantine
 from tillvoice.settings import CLOSING_RUN, chain_clock
 from tillvoice.sources.keyed import KeyedTable
-from tillvoice.sources.raw import SourceError
+from tillvoice.sources.raw import SourceError, Sources
 
 OCTOBER, NOVEMBER, DECEMBER = (date(2026, month, 1) for month in (10, 11, 12))
 
@@ -27,8 +25,8 @@ class Stopped(Exception):
     """Stands for whatever ends a run early."""
 
 
-def test_a_rebuild_writes_nothing_if_a_source_is_unusable(sources_of, tmp_path):
-    sources = replace(sources_of(), folder=str(tmp_path / "nowhere"))
+def test_a_rebuild_writes_nothing_if_a_source_is_unusable(spark, tmp_path):
+    sources = Sources(spark, str(tmp_path / "nowhere"))
     with pytest.raises(SourceError):
         rebuild(sources, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
@@ -81,34 +79,39 @@ def test_a_backfill_touches_no_file_of_another_month(spark, sources_of, tmp_path
     assert before and october_files() == before
 
 
-def test_a_merge_survives_a_stop_and_a_repeat(spark, sources_of, tmp_path):
+def test_a_merge_survives_a_stop_a_repeat_and_a_month_that_fills(spark, sources_of, tmp_path):
     def survey(*rows):
         return sources_of(survey_responses=list(rows)).survey
 
     store = ResponseStore(spark, str(tmp_path), CLOSING_RUN)
     store.load(survey(answer(1, "2026-09-02", "2026-09-01", external_id="a")), before=OCTOBER)
-    october = survey(
-        answer(2, "2026-10-30", "2026-09-01", external_id="a"), answer(3, "2026-10-02", "2026-10-01")
-    )
+    so_far = [
+        answer(2, "2026-11-03", "2026-09-01", external_id="a"),
+        answer(3, "2026-11-02", "2026-11-01", external_id="b"),
+    ]
     with patch.object(KeyedTable, "upsert", side_effect=Stopped), pytest.raises(Stopped):
-        store.merge(october, OCTOBER)
-    assert (store.next_month(), tuples(store.responses(), "response_id")) == (OCTOBER, [(1,)])
+        store.merge(survey(*so_far), NOVEMBER)
+    assert (store.open_month(), tuples(store.responses(), "response_id")) == (OCTOBER, [(1,)])
 
     for _ in range(2):
-        store.merge(october, OCTOBER)
+        store.merge(survey(*so_far), NOVEMBER)
         assert tuples(store.responses(), "response_id") == [(3,)]
         assert tuples(store.changes(), "response_id", "change") == [(1, "delete"), (3, "insert")]
 
+    store.catch_up(survey(*so_far, answer(4, "2026-11-20", "2026-11-01", external_id="b")))
+    assert tuples(store.responses(), "response_id") == [(4,)]
+    assert tuples(store.changes(), "response_id", "change") == [(1, "delete"), (4, "insert")]
+
 
-def test_merging_every_month_ends_in_the_cleaned_responses(spark, sources_of, odd_dir, tmp_path):
-    survey = replace(sources_of(), folder=odd_dir).survey
+def test_merging_every_month_ends_in_the_cleaned_responses(spark, sample_dir, tmp_path):
+    survey = Sources(spark, sample_dir).survey
     store = ResponseStore(spark, str(tmp_path), CLOSING_RUN)
-    store.load(survey, before=date(2027, 11, 1))
+    store.load(survey, before=OCTOBER)
     store.catch_up(survey)
-    assert_same_rows(store.responses(), run_sql(standalone_sql("clean_responses"), odd_dir))
+    assert_same_rows(store.responses(), run_sql(standalone_sql("clean_responses"), sample_dir))
 
 
-def test_a_quarantine_that_does_not_add_up_is_not_published(sources_of, tmp_path: Path):
+def test_a_quarantine_that_does_not_add_up_is_not_published(sources_of, tmp_path):
     survey = sources_of(survey_responses=[answer(1), answer(2, journey="digital")]).survey
     with patch("tillvoice.plans.quality.quarantine.clean", return_value=survey):
         with pytest.raises(ReconciliationError, match="2 kept and 1 dropped"):

@@ -12,7 +12,7 @@ from tests.support.compare import tuples
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import SourceError, Sources
 from tillvoice.sources.tables import Table
-from tillvoice.sources.workspace import materialize, shared_folder
+from tillvoice.sources.workspace import materialize, materialized, shared_folder
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
 
@@ -23,7 +23,7 @@ def test_every_missing_column_and_wrong_type_is_named(sources_of):
     stores = pq.read_table(sources.path("dim_store"))
     broken = stores.drop_columns("state").set_column(0, "store_id", stores["store_name"])
     pq.write_table(broken, sources.path("dim_store"))
-    with pytest.raises(SourceError, match="store_id must be bigint but is string.*state .* missing"):
+    with pytest.raises(SourceError, match="store_id must be bigint but is string.*state.*missing"):
         sources.check()
 
 
@@ -39,7 +39,7 @@ def test_a_replaced_table_shows_only_new_rows_and_old_readers_go_on(spark, tmp_p
     old = table.replace(spark.range(2))
     table.replace(old.select((F.col("id") + 10).alias("id")))
     assert tuples(table.read()) == [(10,), (11,)]
-    assert tuples(old) == [(0,), (1,)]
+    assert tuples(old) == tuples(table.read(version=1)) == [(0,), (1,)]
     assert tuples(spark.read.parquet(*table.unused_folders())) == [(0,), (1,)]
 
 
@@ -84,6 +84,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_block_removes_its_own_intermediate_result_and_nothing_else(spark):
+    shared, lasting = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(1))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+    assert set(shared.iterdir()) == before and lasting.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

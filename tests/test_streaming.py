@@ -36,7 +36,7 @@ class Inbox:
             write_rows(self.folder / f"{table}.parquet/{self.deliveries}.parquet", table, rows)
 
     def run(self, job):
-        return job(self.spark, str(self.folder), output_dir=str(self.folder / "out"), pace=ONE_BATCH)
+        return job(self.spark, str(self.folder), output_dir=f"{self.folder}/out", pace=ONE_BATCH)
 
 
 @pytest.fixture

@@ -18,13 +18,14 @@ from tillvoice.streaming.job import Pace
 
 # How a query's parameter of each type is read from the command line.
 _OPTION_TYPES = {
+    bool: {"action": "store_true", "help": "use the one in the output folder"},
     int: {"type": int, "help": "default: %(default)s"},
     date: {"type": date.fromisoformat, "metavar": "DATE", "help": "default: %(default)s"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+"},
     Pace: {
         "type": lambda interval: Pace(interval=interval),
         "metavar": "INTERVAL",
-        "help": "such as '5 minutes', to keep polling; by default the job ends when it has caught up",
+        "help": "such as '5 minutes', to keep polling; by default the job ends once caught up",
     },
 }
 

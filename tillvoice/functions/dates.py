@@ -35,3 +35,10 @@ def add_months(day: date, months: int) -> date:
     """The first day of the month that lies `months` after the month of `day`."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     return date(year, month + 1, 1)
+
+
+def checked_month(month: date) -> date:
+    """`month`, provided that it is a first day, as months are written everywhere."""
+    if month.day != 1:
+        raise ValueError(f"a month must be given as its first day, not as {month}")
+    return month

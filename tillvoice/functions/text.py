@@ -26,7 +26,7 @@ def normal_form(text: Column) -> Column:
     """The form in which reasons are compared: visible characters, single blanks, upper case."""
     visible = F.regexp_replace(text, f"[{INVISIBLE}]", "")
     tidied = trimmed(F.regexp_replace(visible, r"[ \t\r\n\f]+", " "))
-    # Most texts are printable ASCII with single blanks, and testing that costs far less than tidying.
+    # Most texts are printable ASCII with single blanks, which is far quicker to test than tidy.
     is_plain = text.rlike(r"\A[ -~]*+\z") & ~text.contains("  ")
     return F.upper(F.when(is_plain, F.trim(text)).otherwise(tidied))
 

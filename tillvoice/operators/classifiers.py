@@ -23,7 +23,7 @@ WORD_BUCKETS = 2**15
 def fit_probability(examples: DataFrame, outcome: str, features: Sequence[str]) -> PipelineModel:
     """Learn the probability of the boolean `outcome`.
 
-    Text and boolean `features` are categories, numbers are taken as they are, and nulls add nothing.
+    Text and boolean `features` are categories, numbers stay numbers, and nulls add nothing.
     """
     examples = materialize(examples.select(*features, F.col(outcome).cast("double").alias("label")))
     size = examples.count()
@@ -72,12 +72,17 @@ def with_text_label(model: PipelineModel, rows: DataFrame, text: str, name: str)
 
 
 def _terms(text: str) -> Column:
-    # Going through upper case also unites letters, such as the sharp s, that lower case keeps apart.
+    # Going through upper case unites spellings, such as ß and ss, that lower case keeps apart.
     return words(F.upper(text)).alias("terms")
 
 
 def _regression(examples: int, prior_precision: float) -> LogisticRegression:
     """A regression with a fixed normal prior on its weights, whose pull fades as examples grow."""
     return LogisticRegression(
-        regParam=prior_precision / examples, standardization=False, maxIter=30, tol=1e-4
+        regParam=prior_precision / examples,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
+        # A gradient can take megabytes, so those of many tasks are summed in several steps.
+        aggregationDepth=3,
     )

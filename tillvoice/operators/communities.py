@@ -41,7 +41,7 @@ def word_communities(
 
 
 def _by_modularity(links: np.ndarray) -> list[list[int]]:
-    """Newman's greedy method: merge the two groups whose link most exceeds chance, while any does."""
+    """Newman's method: merge the two groups whose link most exceeds chance, while any does."""
     degrees = links.sum(axis=1)
     surplus = links - np.outer(degrees, degrees) / max(degrees.sum(), 1)
     np.fill_diagonal(surplus, -np.inf)

@@ -38,7 +38,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> "HotKeys":
-        """The hot keys of `rows`, judged by `like` if that has similar keys and is cheaper to read."""
+        """The hot keys of `rows`, judged by `like` if that has similar keys and is cheaper."""
         if fits_broadcast(rows):
             return cls(keys, {})
         sample = (rows if like is None else like).select(*keys).sample(_share(rows), seed=0)

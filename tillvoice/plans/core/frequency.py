@@ -56,7 +56,9 @@ def frequency_distribution(customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("customer_count"))
         .withColumn("total_customers_by_classification", class_total)
         .withColumn("customer_pct", F.round(share, 1))
-        .orderBy("classification", "frequency_band")
+        # There are twelve rows at most, and one file keeps them in order for any reader.
+        .coalesce(1)
+        .sortWithinPartitions("classification", "frequency_band")
     )
 
 
@@ -79,10 +81,12 @@ def purchase_frequency(
     source_dir: str,
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
+    reuse_report: bool = False,
 ) -> DataFrame:
     """Publish the report, then how often each class of customer bought in the last 12 months."""
     sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
-    publish_report(sources, output_dir, settings)
+    if not reuse_report:
+        publish_report(sources, output_dir, settings)
     return publish_frequency(sources, output_dir, settings)
 
 

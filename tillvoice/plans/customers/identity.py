@@ -42,7 +42,7 @@ def identifier_links(rows: DataFrame, tax_columns: Sequence[str], settings: Sett
 
 
 def identity_groups(lines: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
-    """Each identifier with its group: all that it is tied to through rows, in chains of any length."""
+    """Each identifier with its group: all that rows tie it to, in chains of any length."""
     links = identifier_links(lines, LINE_TAX_ID_COLUMNS, settings).union(
         identifier_links(profiles, ["customer_cpf", "customer_cnpj"], settings)
     )

@@ -50,8 +50,10 @@ def dashboard_extract(
     source_dir: str,
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
+    reuse_report: bool = False,
 ) -> DataFrame:
     """Publish the report, then an extract to filter by month, region, tier, gender and age."""
     output_dir = output_folder(spark, output_dir)
-    publish_report(Sources(spark, source_dir), output_dir, settings)
+    if not reuse_report:
+        publish_report(Sources(spark, source_dir), output_dir, settings)
     return publish_extract(spark, output_dir)

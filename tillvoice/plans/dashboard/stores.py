@@ -103,7 +103,7 @@ def regional_scores(counts: DataFrame) -> DataFrame:
 
 
 def region_months(months: DataFrame) -> DataFrame:
-    """The `store_months` summed by region, with the change since the region's last earlier month."""
+    """The `store_months` summed by region, with the change since the region's previous one."""
     previous = F.lag("nps").over(Window.partitionBy("region_id").orderBy("month"))
     return (
         months.groupBy("region_id", "month")

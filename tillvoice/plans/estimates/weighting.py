@@ -24,7 +24,7 @@ def _cell() -> list[Column]:
 
 
 def respondent_cells(responses: DataFrame, traits: DataFrame) -> DataFrame:
-    """Per month and cell, the respondents, their `points`, and the size of each margin's category."""
+    """Per month and cell, the respondents, their `points`, and each margin's target."""
     population = (
         traits.groupBy(*_cell())
         .count()
@@ -74,6 +74,6 @@ def raked_scores(responses: DataFrame, profiles: DataFrame, settings: Settings)
 
 @query
 def raked_nps(spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN) -> DataFrame:
-    """The monthly score corrected for who answers, by weighting to the customers' gender and age."""
+    """The monthly score corrected for who answers, weighted to the customers' gender and age."""
     sources = Sources(spark, source_dir)
     return raked_scores(rated(sources.survey, settings), sources.profiles, settings)

@@ -23,14 +23,17 @@ def _one_row_per(matched: DataFrame, values: Column, name: str) -> DataFrame:
     return exploded.withColumn("is_first", F.col("place") == 0)
 
 
-def leading_reasons(matched: DataFrame, ranks: int = 10) -> DataFrame:
-    """Each class's reasons with its `ranks` highest counts; equal counts share a rank.
+def leading_reasons(
+    responses: DataFrame, mapping: DataFrame, settings: Settings, ranks: int = 10
+) -> DataFrame:
+    """Promoters' and detractors' reasons with the `ranks` highest counts; ties share a rank.
 
     Unmapped free text makes the reasons countless, so it is their distinct counts that are ranked.
     Counts that add up to n take fewer than sqrt(2n) values.
     """
+    outspoken = responses.where(is_class("promoter") | is_class("detractor"))
     counts = materialize(
-        _one_row_per(matched, distinct_reasons(), "reason")
+        _one_row_per(match_reasons(outspoken, mapping, settings), distinct_reasons(), "reason")
         .groupBy("classification", "reason")
         .agg(F.count("*").alias("responses"), F.count_if("is_first").alias("firsts"))
     )
@@ -140,8 +143,7 @@ def top_reasons(
 ) -> DataFrame:
     """The ten reasons that promoters, and that detractors, give most often in the report range."""
     sources = Sources(spark, source_dir)
-    outspoken = reported(sources.survey, settings).where(~is_class("neutral"))
-    return leading_reasons(match_reasons(outspoken, sources.mapping, settings))
+    return leading_reasons(reported(sources.survey, settings), sources.mapping, settings)
 
 
 @query

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
-from tillvoice.functions.dates import month_of, wall_time
+from tillvoice.functions.dates import checked_month, month_of, wall_time
 from tillvoice.plans.core.report import report_rows, report_table
 from tillvoice.plans.core.responses import clean
 from tillvoice.settings import CLOSING_RUN, Settings
@@ -28,8 +28,7 @@ def backfill(sources: Sources, output_dir: str, months: Sequence[date], settings
     All answers are deduplicated before the months are picked, since an answer that is reported in
     another month may have displaced one of these.
     """
-    if any(month.day != 1 for month in months):
-        raise ValueError(f"months must be given as their first days, not as {list(months)}")
+    months = [checked_month(month) for month in months]
     responses = clean(sources.survey, settings).where(month_of("ref_date").isin(*months))
     rows = report_rows(responses, sources, settings)
     report_table(sources.spark, output_dir).replace_partitions(rows, months)

@@ -53,10 +53,11 @@ def profiles_when_answered(survey: DataFrame, profiles: DataFrame, settings: Set
         "response_id", "customer_tax_id", F.col("survey_answered_at").alias("time")
     )
     values = ["customer_id", "brand", "customer_gender"]
+    saved = F.struct(version_time().alias("version_time"), *values, "customer_birth_date")
     versions = profiles.select(
         F.col("customer_cpf").alias("customer_tax_id"),
         version_time().alias("time"),
-        F.struct(version_time().alias("version_time"), *values, "customer_birth_date").alias("saved"),
+        saved.alias("saved"),
     ).dropna()
     entries = responses.unionByName(versions.distinct(), allowMissingColumns=True)
     keys = raw_keys(survey).unionByName(versions, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
-from tillvoice.functions.dates import add_months, month_of, wall_time
+from tillvoice.functions.dates import checked_month, month_of, wall_time
 from tillvoice.plans.core.responses import (
     QUESTION,
     keyed_responses,
@@ -25,9 +25,11 @@ from tillvoice.sources.workspace import materialize, output_folder
 class ResponseStore:
     """The cleaned responses in `output_dir`, with a log of what each batch changed.
 
-    Batches are calendar months of the answer time, and come in order. An answer in a batch is
-    therefore newer than any stored one, and replaces it without a comparison. The table notes, in
-    the same commit as its rows, the first month that it has yet to take in.
+    A batch is all answers of one calendar month so far, and batches come in order. Its latest
+    answer is therefore at least as new as any stored one, and replaces it without a comparison.
+
+    The last month that was merged stays open, so that it can be merged again as it fills. In the
+    same commit as its rows, the table notes that month and the version from before it.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings):
@@ -42,28 +44,29 @@ class ResponseStore:
         """The responses that entered (``insert``) and left (``delete``) with each batch."""
         return self._log.read()
 
-    def next_month(self) -> date | None:
-        """The first month that is not merged yet; None before the starting load."""
-        month = self._table.note().get("next_month")
-        return month and date.fromisoformat(month)
+    def open_month(self) -> date | None:
+        """The earliest month that can still be merged; None before the starting load."""
+        month = self._table.note().get("open_month")
+        return date.fromisoformat(month) if month else None
 
     def load(self, survey: DataFrame, before: date) -> None:
         """Start the table from the answers before the month `before`, unless it exists."""
-        if self.next_month():
+        if self.open_month():
             return
-        answers = self._winners(survey.where(F.col("survey_answered_at") < wall_time(before)))
+        earlier = F.col("survey_answered_at") < wall_time(checked_month(before))
+        answers = self._winners(survey.where(earlier)).where(passes_date_rules(self._settings))
         self._log.replace(_log_rows(answers.limit(0), before, "insert"))
-        self._store(answers.where(passes_date_rules(self._settings)), before)
+        self._table.upsert(answers, {"open_month": before.isoformat(), "version_before": 1})
 
     def merge(self, batch: DataFrame, month: date) -> None:
-        """Merge in the raw rows answered in `month`, unless that month is in already."""
-        if month >= self.next_month():
+        """Merge in the raw rows answered in `month`, unless a later month is in already."""
+        if checked_month(month) >= self.open_month():
             self._apply(materialize(self._winners(batch)), month)
 
     def catch_up(self, survey: DataFrame) -> None:
-        """Merge each month of `survey` that is not in yet. The raw table is scanned once."""
+        """Merge each month of `survey` from the open one on. The raw table is scanned once."""
         pending = store_rows(survey, self._settings).where(
-            F.col("survey_answered_at") >= wall_time(self.next_month())
+            F.col("survey_answered_at") >= wall_time(self.open_month())
         )
         batch = month_of("survey_answered_at")
         winners = latest_answers(pending, ["external_id", reason_key(), batch])
@@ -73,23 +76,23 @@ class ResponseStore:
         for (month,) in sorted(batches.select("batch").distinct().collect()):
             self._apply(batches.where(F.col("batch") == month).drop("batch"), month)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keyed_responses(latest_answers(store_rows(rows, self._settings)), self._settings)
+
     def _apply(self, winners: DataFrame, month: date) -> None:
         """Log what a month's latest answers change, and then store them.
 
         After a stop between the two writes the table is still as it was, so the month is merged
         again and its part of the log is replaced by the same rows.
         """
-        entering = _log_rows(winners.where(passes_date_rules(self._settings)), month, "insert")
-        leaving = _log_rows(self._table.read(keys_in=winners), month, "delete")
-        self._log.replace_partitions(entering.union(leaving), [month])
-        self._store(winners, add_months(month, 1))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return keyed_responses(latest_answers(store_rows(rows, self._settings)), self._settings)
-
-    def _store(self, winners: DataFrame, next_month: date) -> None:
-        note = {"next_month": next_month.isoformat()}
-        self._table.upsert(winners, note, keep=passes_date_rules(self._settings))
+        note = self._table.note()
+        if month != self.open_month():
+            note = {"open_month": month.isoformat(), "version_before": self._table.version()}
+        counts = passes_date_rules(self._settings)
+        entering = _log_rows(winners.where(counts), month, "insert")
+        displaced = self._table.read(note["version_before"], keys_in=winners)
+        self._log.replace_partitions(entering.union(_log_rows(displaced, month, "delete")), [month])
+        self._table.upsert(winners, note, keep=counts)
 
 
 def _log_rows(responses: DataFrame, month: date, change: str) -> DataFrame:

@@ -35,7 +35,7 @@ def predict_classes(model: Model, survey: DataFrame) -> DataFrame:
 
 
 def grouped_comments(responses: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
-    """The cleaned `responses` with a worded comment, and the `groups` that the mapping gives them."""
+    """The cleaned `responses` with a worded comment, and their `groups` by the mapping."""
     worded = responses.where(has_letter(F.col("comment")))
     return match_reasons(worded, mapping, settings).select(
         "response_id", "ref_date", "comment", known_groups().alias("groups")
@@ -43,7 +43,7 @@ def grouped_comments(responses: DataFrame, mapping: DataFrame, settings: Setting
 
 
 def fit_groups(comments: DataFrame) -> Model:
-    """Learn reason groups from `grouped_comments`. A comment is an example of each of its groups."""
+    """Learn reason groups from `grouped_comments`. A comment teaches each of its groups."""
     examples = comments.select("comment", F.explode("groups").alias("reason_group"))
     return Model(fit_text_labels(examples, "comment", "reason_group"))
 
@@ -62,12 +62,15 @@ def comment_class_model(
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn classes from comments and label later ones, to fill in or question their class."""
     survey = Sources(spark, source_dir).survey
     is_past = F.col("survey_answered_at") < wall_time(train_before)
     path = f"{output_folder(spark, output_dir)}/comment_class_model"
-    model = fit_classes(survey.where(is_past)).publish(spark, path)
+    if not reuse_model:
+        fit_classes(survey.where(is_past)).publish(spark, path)
+    model = Model.load(spark, path)
     return predict_classes(model, survey.where(~is_past))
 
 
@@ -78,6 +81,7 @@ def comment_reason_model(
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn reason groups from comments, and assign one to later and to ungrouped responses."""
     sources = Sources(spark, source_dir)
@@ -86,5 +90,7 @@ def comment_reason_model(
     )
     is_example = (F.size("groups") > 0) & (F.col("ref_date") < train_before)
     path = f"{output_folder(spark, output_dir)}/comment_reason_model"
-    model = fit_groups(comments.where(is_example)).publish(spark, path)
+    if not reuse_model:
+        fit_groups(comments.where(is_example)).publish(spark, path)
+    model = Model.load(spark, path)
     return predict_groups(model, comments.where(~is_example))

@@ -73,15 +73,17 @@ def store_effects(visits: DataFrame, penalty: float = 5.0) -> DataFrame:
     def multiply(stores: DataFrame) -> DataFrame:
         # Only customers of several stores tie stores together.
         ties = visits.where(roams).select("store_id", "customer_tax_id", "responses", "share")
+        directions = stores.select("store_id", "direction")
         pull = responses * F.col("direction")
         from_others = (
-            lookup(ties, stores["store_id", "direction"], on="store_id", spread_by="customer_tax_id")
+            lookup(ties, directions, on="store_id", spread_by="customer_tax_id")
             .select("store_id", (share * (F.sum(pull).over(customer) - pull)).alias("tie"))
             .groupBy("store_id")
             .agg(F.sum("tie").alias("tie"))
         )
         product = F.col("diagonal") * F.col("direction") - F.coalesce("tie", F.lit(0.0))
-        return stores.join(from_others, "store_id", "left").withColumn("product", product).drop("tie")
+        tied = stores.join(from_others, "store_id", "left")
+        return tied.select(*stores.columns, product.alias("product"))
 
     return conjugate_gradient(system, multiply).select(
         "store_id",

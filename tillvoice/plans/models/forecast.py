@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
-from tillvoice.functions.dates import add_months, days_between
+from tillvoice.functions.dates import add_months, checked_month, days_between
 from tillvoice.functions.scoring import class_value
 from tillvoice.plans.core.responses import rated, survey_unit
 from tillvoice.settings import CLOSING_RUN, Settings
@@ -95,7 +95,8 @@ def store_nps_forecast(
 ) -> DataFrame:
     """A forecast of each store's score for a quarter, fair even to stores with few answers."""
     sources = Sources(spark, source_dir)
-    histories = store_histories(rated(sources.survey, settings), quarter, add_months(quarter, 3))
+    end = add_months(checked_month(quarter), 3)
+    histories = store_histories(rated(sources.survey, settings), quarter, end)
     return forecast_scores(histories, sources.stores).select(
         "store_id", "history_responses", "forecast_nps", "actual_responses", "actual_nps"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
-from tillvoice.functions.dates import add_months, days_between, wall_time
+from tillvoice.functions.dates import add_months, checked_month, days_between, wall_time
 from tillvoice.operators.classifiers import fit_probability, with_probability
 from tillvoice.plans.core.orders import VALUE, line_buyer
 from tillvoice.plans.core.responses import customer_answers, latest_answers
@@ -25,16 +25,14 @@ HORIZON_MONTHS = 6
 
 
 def _in_months(moment: str, month: date, first: int, end: int) -> Column:
-    """Whether `moment` is from `first` months after `month` up to, but not in, `end` months after."""
+    """Whether `moment` is at least `first` and less than `end` months after `month` began."""
     start, stop = (wall_time(add_months(month, offset)) for offset in (first, end))
     return (F.col(moment) >= start) & (F.col(moment) < stop)
 
 
 def customers_at(lines: DataFrame, survey: DataFrame, month: date) -> DataFrame:
     """The customers as they stood when `month` began. Only `lapsed` looks beyond that day."""
-    if month.day != 1:
-        raise ValueError(f"a month must be given as its first day, not as {month}")
-    is_past = F.col("order_date") < wall_time(month)
+    is_past = F.col("order_date") < wall_time(checked_month(month))
     purchases = (
         lines.where(_in_months("order_date", month, -LOOKBACK_MONTHS, HORIZON_MONTHS))
         .where((F.col(VALUE) > 0) & line_buyer().isNotNull())
@@ -94,13 +92,16 @@ def lapse_model(
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from purchases and answers who stops buying, and score the customers of the day."""
     sources = Sources(spark, source_dir)
     earlier = add_months(train_before, -HORIZON_MONTHS)
     customers = customers_at(sources.lines, sources.survey, train_before)
     path = f"{output_folder(spark, output_dir)}/lapse_model"
-    model = fit_lapse(customers_at(sources.lines, sources.survey, earlier)).publish(spark, path)
+    if not reuse_model:
+        fit_lapse(customers_at(sources.lines, sources.survey, earlier)).publish(spark, path)
+    model = Model.load(spark, path)
     return predict_lapse(model, customers).select(
         "tax_id", "recent_orders", "lapsed", "lapse_probability"
     )

@@ -34,7 +34,7 @@ FEATURES = (
 
 
 def rated_answers(survey: DataFrame) -> DataFrame:
-    """Each rated raw id once, with its keys and its outcome. The rows of a survey share a `fold`."""
+    """Each rated raw id once, with its keys and its outcome. A survey's rows share a `fold`."""
     survey_key = F.coalesce("external_id", F.col("id").cast("string"))
     return each_id_once(
         survey.where(is_rated()),
@@ -63,7 +63,7 @@ def with_context(answers: DataFrame, sources: Sources) -> DataFrame:
         F.log1p(F.abs(F.sum(VALUE))).alias("log_total"),
     )
     rows = answers
-    for key, table in {"store_id": stores, "customer_tax_id": births, "external_id": orders}.items():
+    for key, table in ("store_id", stores), ("customer_tax_id", births), ("external_id", orders):
         rows = lookup(rows, table, on=key, spread_by="response_id", keys_like=answers)
     return rows.withColumn("age_band", age_band(F.year("survey_answered_at") - F.col("birth_year")))
 
@@ -118,11 +118,15 @@ def detractor_risk_model(
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from purchase, store and past answers who turns detractor, and score later answers."""
     sources = Sources(spark, source_dir)
     answers = materialize(with_context(rated_answers(sources.survey), sources))
     is_past = F.col("survey_answered_at") < wall_time(train_before)
     path = f"{output_folder(spark, output_dir)}/detractor_risk_model"
-    model = fit_risk(answers.where(is_past)).publish(spark, path)
-    return predict_risk(model, answers.where(~is_past)).select("response_id", "is_detractor", "risk")
+    if not reuse_model:
+        fit_risk(answers.where(is_past)).publish(spark, path)
+    model = Model.load(spark, path)
+    scored = predict_risk(model, answers.where(~is_past))
+    return scored.select("response_id", "is_detractor", "risk")

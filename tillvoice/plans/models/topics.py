@@ -47,7 +47,7 @@ def comment_documents(survey: DataFrame) -> DataFrame:
 
 def subject_words(documents: DataFrame, size: int, min_documents: int = 3) -> list[str]:
     """The `size` commonest words that name a subject, in that order."""
-    stop_words = [w for language in LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(language)]
+    stop_words = set().union(*map(StopWordsRemover.loadDefaultStopWords, LANGUAGES))
     figures = [
         F.count("*").alias("documents"),
         *(F.avg(F.when(is_rated(), is_class(name).cast("int"))).alias(name) for name in CLASSES),

@@ -45,7 +45,7 @@ def step_coverage(matched: DataFrame) -> DataFrame:
 
 
 def entry_usage(matched: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
-    """Each text that the sheet offers at a step, its `targets`, and the responses resolved by it."""
+    """Each text that the sheet offers at a step, its `targets`, and the responses it resolves."""
     entry = ["match_step", "classification", "match_text"]
     offers = (
         mapping_entries(mapping, settings)

@@ -75,7 +75,7 @@ def spellings_by_store(survey: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def responses_by_store(responses: DataFrame, stores: DataFrame, settings: Settings) -> DataFrame:
-    """Each store that is `known` or has cleaned `responses`, with the report months that lack any."""
+    """Each store that is `known` or has cleaned `responses`, and its report months without any."""
     first, last = (month_number(F.lit(day)) for day in (settings.report_start, settings.report_end))
     heard = (
         in_report_range(responses, settings)
@@ -122,6 +122,6 @@ def store_ref_encodings(
 def store_coverage(
     spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
 ) -> DataFrame:
-    """Which stores the report hears little or nothing from, and which it names but does not know."""
+    """The stores that the report hears little from, and those that it names but does not know."""
     sources = Sources(spark, source_dir)
     return responses_by_store(clean(sources.survey, settings), sources.stores, settings)

@@ -5,13 +5,11 @@ from pyspark.sql import SparkSession
 # None of these changes a result, so the queries run on any other session as well.
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    # Recording the Python call site of every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their generated code, which is then compiled once per executor.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # A lookup table whose partitions turn out this small is hashed, which spares the wide rows a sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -1,5 +1,6 @@
 """Small operations on the file system that Spark itself uses for a path: local, HDFS or cloud."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,12 +60,39 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def new_scratch(self, name: str) -> "Location":
-        """Make a new folder in this one, which is removed again when the application ends."""
-        scratch = self / f"{name}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(scratch._path)
-        self._fs.deleteOnExit(scratch._path)
-        return scratch
-
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+
+
+class Scratch(Location):
+    """A folder that is newly made in `parent`, and removed by the time the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillvoice-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+class CommitLog:
+    """Small JSON files in `folder`, numbered from 1, each of which describes one version."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Location(spark, folder)
+
+    def read(self, version: int | None = None) -> dict | None:
+        """The entry of `version`, or else the last one; None if there is none yet."""
+        name = self._folder.last_name("*.json") if version is None else f"{version:08d}.json"
+        return json.loads((self._folder / name).read_text()) if name else None
+
+    def add(self, entry: dict) -> None:
+        """Publish `entry` under its ``version``. Raises if another writer has taken that number."""
+        (self._folder / f"{entry['version']:08d}.json").create_text(json.dumps(entry, indent=1))
+
+
+def unique_name(version: int) -> str:
+    """A folder name for one attempt at writing `version`. Later versions' names sort after it."""
+    return f"{version:08d}-{uuid.uuid4().hex[:8]}"

@@ -29,9 +29,14 @@ class KeyedTable:
         """What the writer of the last change noted."""
         return self._table.note()
 
-    def read(self, keys_in: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `keys_in`."""
-        changes = self._table.read(with_write_id=True)
+    def version(self) -> int:
+        """The number of the current version, and 0 before the first write."""
+        commit = self._table.latest()
+        return commit.version if commit else 0
+
+    def read(self, version: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
+        """The rows of the current or an earlier `version`, or those with a key in `keys_in`."""
+        changes = self._table.read(version, with_write_id=True)
         if keys_in is not None:
             wanted = keys_in.select(F.struct(*self.keys).alias("_wanted"))
             same_key = [F.col(key).eqNullSafe(F.col("_wanted")[key]) for key in self.keys]

@@ -1,13 +1,11 @@
 """Fitted models, saved so that new rows can be scored without training again."""
 
-import json
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillvoice.sources.files import Location
+from tillvoice.sources.files import CommitLog, unique_name
 
 
 @dataclass(frozen=True)
@@ -20,26 +18,23 @@ class Model:
     pipeline: PipelineModel
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
-    def publish(self, spark: SparkSession, path: str) -> "Model":
-        """Make this the current version at `path`, and return it as it is loaded from there."""
-        commits = Location(spark, f"{path}/commits")
-        version = len(commits.names("*.json")) + 1
-        folder = f"versions/{version:08d}-{uuid.uuid4().hex[:8]}"
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """Make this the current version at `path`."""
+        commits = CommitLog(spark, f"{path}/commits")
+        previous = commits.read()
+        version = previous["version"] + 1 if previous else 1
+        folder = f"versions/{unique_name(version)}"
         self.pipeline.save(f"{path}/{folder}/pipeline")
         for name, rows in self.tables.items():
             rows.write.parquet(f"{path}/{folder}/{name}")
-        commit = {"folder": folder, "tables": list(self.tables)}
-        (commits / f"{version:08d}.json").create_text(json.dumps(commit))
-        return self.load(spark, path)
+        commits.add({"version": version, "folder": folder, "tables": list(self.tables)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
-        """The version that was saved last."""
-        commits = Location(spark, f"{path}/commits")
-        name = commits.last_name("*.json")
-        if name is None:
-            raise FileNotFoundError(f"no model has been saved at {path}")
-        commit = json.loads((commits / name).read_text())
+        """The version that was published last."""
+        commit = CommitLog(spark, f"{path}/commits").read()
+        if commit is None:
+            raise FileNotFoundError(f"no model has been published at {path}")
         folder = f"{path}/{commit['folder']}"
         tables = {table: spark.read.parquet(f"{folder}/{table}") for table in commit["tables"]}
         return cls(PipelineModel.load(f"{folder}/pipeline"), tables)

@@ -10,8 +10,6 @@ A write that fails leaves no commit, so the previous version stays readable. Not
 deleted or changed in place. A table takes one writer at a time.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillvoice.sources.files import Location
+from tillvoice.sources.files import CommitLog, Location, unique_name
 
 # Names the write that a row came from; later writes have greater values.
 WRITE_ID = "write_id"
@@ -43,24 +41,24 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._data = Location(spark, f"{path}/data")
-        self._commits = Location(spark, f"{path}/commits")
+        self._commits = CommitLog(spark, f"{path}/commits")
 
     def latest(self) -> Commit | None:
         """The current version, or None before the first write."""
-        name = self._commits.last_name("*.json")
-        return Commit(**json.loads((self._commits / name).read_text())) if name else None
+        entry = self._commits.read()
+        return Commit(**entry) if entry else None
 
     def note(self) -> dict:
         """What the writer of the current version noted; it is committed together with the rows."""
         commit = self.latest()
         return commit.note if commit else {}
 
-    def read(self, with_write_id: bool = False) -> DataFrame:
-        """The rows of the current version. Later writes do not affect the returned frame."""
-        commit = self.latest()
-        if commit is None:
+    def read(self, version: int | None = None, with_write_id: bool = False) -> DataFrame:
+        """The rows of the current or an earlier `version`. Later writes do not affect them."""
+        entry = self._commits.read(version)
+        if entry is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._rows_of(commit, with_write_id)
+        return self._rows_of(Commit(**entry), with_write_id)
 
     def replace(
         self,
@@ -125,7 +123,7 @@ class Table:
         rows_per_file: int = 0,
     ) -> Commit:
         version = previous.version + 1 if previous else 1
-        folder = f"{WRITE_ID}={version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{WRITE_ID}={unique_name(version)}"
         target = self._data / folder
         if self.partition_by is None:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target.uri)
@@ -138,8 +136,7 @@ class Table:
         return Commit(version, kept + written, rows.schema.jsonValue(), note or {})
 
     def _publish(self, commit: Commit) -> Commit:
-        file = self._commits / f"{commit.version:08d}.json"
-        file.create_text(json.dumps(asdict(commit), indent=1))
+        self._commits.add(asdict(commit))
         return commit
 
 

@@ -1,10 +1,12 @@
 """Room for intermediate and unnamed results in the folder that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillvoice.sources.files import Location
+from tillvoice.sources.files import Scratch
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,23 +21,35 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared one, which lasts until the application ends."""
-    return Location(spark, shared_folder(spark)).new_scratch("tillvoice").uri
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """`output_dir`, or a `scratch_folder` if the caller does not want to keep the tables."""
-    return str(output_dir or scratch_folder(spark))
+    """`output_dir`, or a `Scratch` folder if the caller does not want to keep the tables."""
+    return str(output_dir or _scratch(spark).uri)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, and read them from there.
 
     Unlike a cache this cuts the lineage, outlives any executor, and gives the planner a true
-    size for its broadcast decisions.
+    size for its broadcast decisions. The files last until the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(rows, _scratch(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for applications that never end."""
+    scratch = _scratch(rows.sparkSession)
+    try:
+        yield _stored(rows, scratch)
+    finally:
+        scratch.discard()
+
+
+def _scratch(spark: SparkSession) -> Scratch:
+    return Scratch(spark, shared_folder(spark))
+
+
+def _stored(rows: DataFrame, scratch: Scratch, partition_by: str | None = None) -> DataFrame:
+    path = f"{scratch.uri}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

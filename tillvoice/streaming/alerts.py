@@ -12,7 +12,7 @@ from tillvoice.plans.core.responses import is_store_journey
 from tillvoice.plans.core.stores import with_store
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.tables import Table
-from tillvoice.sources.workspace import materialize
+from tillvoice.sources.workspace import materialize, materialized
 from tillvoice.streaming.deduplication import first_deliveries
 from tillvoice.streaming.job import CATCH_UP, Pace, StreamJob
 
@@ -68,6 +68,7 @@ def stream_detractor_alerts(
 
     def store(batch: DataFrame, note: dict) -> None:
         # The lookups read the batch more than once, and its stateful step should run only once.
-        alerts.append(alert_rows(materialize(batch), job.sources.stores, spend), note)
+        with materialized(batch) as detractors:
+            alerts.append(alert_rows(detractors, job.sources.stores, spend), note)
 
     return job.maintain(alerts, new_detractors(job.feed("survey_responses"), settings), store)

@@ -127,6 +127,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the state's rows, for a metric alone, costs a read with every write.
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         # Stateful stages are never coalesced, so Spark's fixed default suits no size of cluster.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }

@@ -93,7 +93,7 @@ def stream_detractor_bursts(
         store_answers(job.feed("survey_responses"), settings)
         .groupBy("store_id", F.window("survey_answered_at", BURST_WINDOW, "1 day"))
         .agg(F.count("*").alias("responses"), F.count_if(is_class("detractor")).alias("detractors"))
-        # Counts only grow, so a window below the minimum has no warning that could need withdrawing.
+        # Counts only grow, so a window below the minimum has no warning to withdraw.
         .where(F.col("detractors") >= BURST_MIN_DETRACTORS)
         .select(
             "store_id", F.to_date("window.start").alias("window_start"), "responses", "detractors"
@@ -112,7 +112,7 @@ def stream_journey_monitor(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Watch the share of each week's answers that the journey filter drops, to catch a new label."""
+    """Watch how much of each week the journey filter drops, to catch a renamed label."""
     job = StreamJob(spark, source_dir, output_dir, "stream_journey_monitor", pace)
     week_start = F.trunc(F.to_date("survey_answered_at"), "week").alias("week_start")
     answers = job.feed("survey_responses").select("id", week_start, "journey")
