@@ -36,6 +36,7 @@ def at_scale(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set(HOT_KEY_ROWS, "1")
     return session
 

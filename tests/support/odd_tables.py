@@ -18,7 +18,7 @@ STORE_REFS = [
     *("77", "l2", "\xa05", "MALL", "", "9" * 23, "0" * 22 + "3", "٣", " Delivery\xa0", "PHYSICAL"),
 ]
 REASONS = [
-    *("Price", "price ", "PRI​CE️", "\xa0Price　", "Staff / Team", "Staff  Team"),
+    *("Price", "price ", "PRI\u200bCE\ufe0f", "\xa0Price\u3000", "Staff / Team", "Staff  Team"),
     *("staff\t/\nteam", "Staff Team", "Queue", "Wait (long)", "wait long", "Good deals", "Pirce"),
     *("Gift", "gift", "Café", "CAFE", "Qu😀ue", "no_reason", "", "No response", "Something else"),
 ]
@@ -139,7 +139,7 @@ def _store(draw: _Draw, store_id: int) -> dict:
 def _mapping(draw: _Draw) -> list[dict]:
     entries = [
         ("Price", "Good deals", "Pricing"),
-        ("price⁠", "good DEALS", "Pricing"),
+        ("price\u2060", "good DEALS", "Pricing"),
         ("Staff / Team", "kind team", "Staff"),
         ("Staff / Team", "kind team", "Service"),
         ("Wait (long)", "Queue", "Checkout"),

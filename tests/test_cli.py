@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from tests.support.rows import answer
 from tillvoice.catalog import all_queries
 from tillvoice.cli import build_parser, main
 from tillvoice.plans.core.report import report_table
+from tillvoice.settings import Settings
 from tillvoice.sources.tables import Table
 from tillvoice.streaming.job import Pace
 
@@ -53,6 +54,15 @@ def test_settings_come_from_a_file_and_a_result_can_be_saved(spark, sources_of,
     assert tuples(Table(spark, table).read(), "response_id", "ref_date") == [(2, date(2026, 3, 9))]
 
 
+@pytest.mark.parametrize(
+    "name, value",
+    [("run_time", datetime.now(UTC)), ("report_start", date.max), ("journey_markers", ())],
+)
+def test_senseless_settings_are_refused(name, value):
+    with pytest.raises(ValueError, match=name):
+        Settings(**{name: value})
+
+
 def test_unusable_sources_end_the_run_with_one_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="tillvoice: unusable sources"):
         main(["full_rebuild", "--source-dir", str(tmp_path), "--output-dir", str(tmp_path)])

@@ -1,5 +1,7 @@
 """Models beat their baselines on held-out rows, never see the future, and solve exactly."""
 
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import numpy as np
@@ -7,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import by_key, frame, relation, tuples
-from tests.support.rows import answer, line, read_sources
+from tests.support.rows import answer, line, mapped, read_sources
 from tillvoice.plans.models.comments import (
     comment_class_model,
     comment_reason_model,
@@ -75,6 +77,36 @@ def test_comment_classes_with_one_or_no_class_to_learn(run_on):
     assert tuples(found) == [(2, None, "promoter", 1.0)]
 
 
+def test_comment_classes_cover_every_later_comment_and_ignore_its_label(spark, odd_dir, run_on):
+    tables = read_sources(odd_dir)
+    later = [row for row in tables["survey_responses"] if is_later(row["survey_answered_at"])]
+    found = by_key(comment_class_model(spark, odd_dir), "response_id", "confidence")
+    assert set(found) == {row["id"] for row in later if any(map(str.isalpha, row["comment"] or ""))}
+    for row in later:
+        row.update(classification="neutral", score=7)
+    relabelled = run_on(comment_class_model, **tables)
+    assert by_key(relabelled, "response_id", "confidence") == pytest.approx(found, abs=1e-9)
+
+
+def test_comment_reasons_go_to_later_and_to_ungrouped_responses(run_on):
+    def later(id, **changes):
+        return answer(id, "2026-08-02", "2026-08-01", **changes)
+
+    # These comments are made up for the test.
+    rows = [
+        *(answer(id, comment="a cheap offer") for id in range(5)),
+        *(answer(id, comment="a kind cashier", reason="Staff") for id in range(5, 9)),
+        answer(10, comment="So CHEAP!", reason=None),
+        answer(11, comment="👍 10", reason=None),
+        later(12, comment="kind\ncashier"),
+        later(13, comment="never seen before", reason="Parking"),
+        later(14, comment=None),
+    ]
+    sheet = [mapped(name, name, name) for name in ("Price", "Staff", "Parking")]
+    found = run_on(comment_reason_model, survey_responses=rows * 2, reason_mapping=sheet)
+    assert tuples(found) == [(10, False, "Price"), (12, True, "Staff"), (13, True, "Price")]
+
+
 def test_comment_reasons_beat_guessing(spark, sample_dir):
     found = frame(comment_reason_model(spark, sample_dir))
     known = relation("standard_reasons", sample_dir).dropna(subset="reason_group")
@@ -151,6 +183,16 @@ def test_segments_are_tight_and_summarised(spark, sample_dir, tmp_path):
     assert summary.nps.to_dict() == pytest.approx(scores.to_dict())
 
 
+def test_segments_cover_every_buyer_of_the_odd_tables(spark, odd_dir):
+    lines = relation("keyed_lines", odd_dir).dropna(subset=["line_value", "tax_id"])
+    buyers = lines[lines.order_date >= "2025-12-31"].groupby("tax_id")
+    idle = (pd.Timestamp("2026-12-31") - buyers.order_date.max().dt.normalize()).dt.days
+    found = frame(customer_segments(spark, odd_dir)).set_index("tax_id")
+    assert found.recency_days.to_dict() == idle.clip(lower=0).to_dict()
+    assert found.spending.to_dict() == buyers.line_value.sum().map(float).to_dict()
+    assert set(found.segment) == {0, 1, 2, 3, 4}
+
+
 def test_equal_customers_share_a_segment_even_if_there_are_no_others(run_on):
     found = run_on(customer_segments, order_lines=[line("a"), line("b", customer_cpf="7")])
     assert tuples(found, "recency_days", "segment") == [(297, 0), (297, 0)]
@@ -173,6 +215,17 @@ def test_the_forecast_beats_the_chain_average(spark, request, tables, error_rati
     assert error(found.forecast_nps) < error_ratio * error(history.class_value.mean())
 
 
+def test_the_forecast_does_not_read_its_quarter(spark, odd_dir, run_on):
+    forecasts = by_key(store_nps_forecast(spark, odd_dir), "store_id", "forecast_nps")
+    tables = read_sources(odd_dir)
+    for row in tables["survey_responses"]:
+        if row["classification"] and (row["order_created_at"] or SPLIT) >= datetime(2026, 10, 1):
+            row["classification"] = "promoter"
+    changed = run_on(store_nps_forecast, **tables)
+    assert by_key(changed, "store_id", "forecast_nps") == pytest.approx(forecasts)
+    assert set(tuples(changed, "actual_nps")) == {(100.0,)}
+
+
 def test_a_single_answer_is_its_own_forecast(run_on):
     rows = [answer(1), answer(2, "2026-10-02", "2026-10-01", classification="detractor")]
     assert tuples(run_on(store_nps_forecast, survey_responses=rows)) == [
@@ -230,3 +283,22 @@ def test_topics_gather_subjects_and_leave_out_opinions(spark, large_dir):
     assert not {"excellent", "awful", "the", "honestly"} & set(topic_of)
     new_words = set(", ".join(themes.new_words).split(", "))
     assert "trolley" in new_words and "queue" not in new_words
+
+
+def test_planted_themes_are_found_and_counted_once_per_survey(run_on):
+    # The comments are made up for the test: two words of one theme each, or nothing of note.
+    themes = [["parking", "barrier", "garage"], ["prices", "coupon", "sale"]]
+    draw, rows, expected = random.Random(1), [], Counter()
+    for id in range(0, 1200, 2):
+        answered = draw.choice(["2026-01-01", "2026-02-01", None])
+        comment = draw.choice(["whatever", "whatever", "the", "👍", None])
+        if id < 100:
+            theme = draw.choice(themes)
+            comment = "The {} and the {}!".format(*draw.sample(theme, 2))
+            expected[frozenset(theme), answered and date.fromisoformat(answered)] += 1
+        rows += [answer(id + n, answered, external_id=str(id), comment=comment) for n in (0, 1, 1)]
+
+    found = frame(run_on(comment_topics, survey_responses=rows))
+    words = found.typical_words.str.split(", ").map(frozenset)
+    assert dict(zip(zip(words, found.month), found.comments)) == expected
+    assert set(", ".join(found.new_words).split(", ")) == {*themes[0], "coupon", "sale"}

@@ -15,6 +15,7 @@ from tillvoice.operators.communities import word_communities
 from tillvoice.operators.components import connected_components
 from tillvoice.operators.joins import fan_out, lookup
 from tillvoice.operators.linear import ConvergenceError, conjugate_gradient
+from tillvoice.operators.ranking import greatest_per_key
 from tillvoice.operators.skew import HotKeys
 from tillvoice.operators.timelines import Timeline, least, summarise_between, total
 
@@ -85,6 +86,13 @@ def test_a_fan_out_spreads_a_hot_key_of_the_table(wide):
     assert largest_task_share(fan_out(rows, table, on="key", spread_by="id")) < 1 / 3
 
 
+def test_a_huge_tie_for_the_greatest_value_is_kept_whole_and_spread(wide):
+    rows = skewed(wide).withColumn("value", F.expr("CASE WHEN id > 2 THEN least(id, 30) END"))
+    kept = greatest_per_key(rows, ["key"], by="value", spread_by="id")
+    assert largest_task_share(kept) < 1 / 4
+    assert (kept.where("key = 0").count(), kept.count()) == (100_000 - 10, 200_000 - 11)
+
+
 def test_running_figures_carry_across_slices(at_scale, draw):
     rows = [
         (draw.choice([0, 0, None, time % 40]), time, draw.choice([None, 1, 5]))

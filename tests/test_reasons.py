@@ -14,8 +14,8 @@ def test_normal_form_ignores_case_spacing_and_invisible_characters(run_on):
     forms = {
         " low price ": "LOW PRICE",
         "low \t\n price": "LOW PRICE",
-        "low ​ pri⁠ce️": "LOW PRICE",
-        "\xa0café　": "CAFÉ",
+        "low \u200b pri\u2060ce\ufe0f": "LOW PRICE",
+        "\xa0café\u3000": "CAFÉ",
         "low\xa0price": "LOW\xa0PRICE",
         "low\vprice": "LOW\vPRICE",
         "price\n": "PRICE",

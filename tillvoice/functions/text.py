@@ -3,14 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property; Spark's own trim knows only the blank.
-WHITE_SPACE = (
-    "\t\n\v\f\r \N{NEXT LINE}\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}"
-    "\N{EN QUAD}\N{EM QUAD}\N{EN SPACE}\N{EM SPACE}\N{THREE-PER-EM SPACE}\N{FOUR-PER-EM SPACE}"
-    "\N{SIX-PER-EM SPACE}\N{FIGURE SPACE}\N{PUNCTUATION SPACE}\N{THIN SPACE}\N{HAIR SPACE}"
-    "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
-    "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
-)
 # Zero-width characters that come with pasted text and emoji.
 INVISIBLE = "\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{VARIATION SELECTOR-16}"
 # Punctuation that varies between spellings of the same reason.
@@ -18,8 +10,9 @@ PUNCTUATION = "/,()"
 
 
 def trimmed(text: Column) -> Column:
-    """`text` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """`text` without Unicode white space at either end; Spark's own trim knows only the blank."""
+    # The look-behind tries each inner run once, where a plain pattern would take quadratic time.
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
 
 
 def normal_form(text: Column) -> Column:

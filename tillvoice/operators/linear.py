@@ -34,7 +34,7 @@ def conjugate_gradient(
     """
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     diagonal, target = F.col("diagonal"), F.col("target")
-    state = system.withColumns(
+    state = materialize(system).withColumns(
         {"solution": F.lit(0.0), "residual": target, "direction": target / diagonal}
     )
     for _ in range(max_steps):

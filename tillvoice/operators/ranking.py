@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillvoice.operators.joins import lookup
+from tillvoice.operators.skew import HotKeys
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int
@@ -25,6 +28,30 @@ def first_per_key(
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
+def greatest_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    by: str,
+    spread_by: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Every row that has its key's greatest `by`. Rows with a null in either are left out.
+
+    A limit on a rank cuts nothing from a tie, so where very many rows tie they are instead held
+    against their key's maximum in a `lookup`, which explains the last two arguments.
+    """
+    tie = [*keys, by]
+    rows = rows.dropna(subset=tie)
+    keys_like = None if keys_like is None else keys_like.dropna(subset=tie)
+    if HotKeys.of(rows, tie, keys_like):
+        best = rows.groupBy(*keys).agg(F.max(by).alias(by))
+        kept = lookup(rows, best, on=tie, spread_by=spread_by, how="left_semi", keys_like=keys_like)
+    else:
+        rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(by)))
+        kept = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
+    return kept.select(*rows.columns)
+
+
 def commonest(value: Column | str, count: Column | str) -> Column:
     """An aggregate for the non-null `value` with the highest `count`; the least one on a tie."""
     value, count = (F.col(c) if isinstance(c, str) else c for c in (value, count))

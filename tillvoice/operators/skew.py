@@ -15,8 +15,8 @@ HOT_KEY_ROWS = "spark.tillvoice.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = "20000"
 # How many of those rows the sample should hold.
 _ROWS_SEEN = 40
-# Beyond that size, a piece is at most this fraction of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+# Beyond that size, a piece is at most this share of an average shuffle partition.
+_PIECE = 0.25
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,12 +37,18 @@ class HotKeys:
     hashes: dict[int, list[int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> "HotKeys":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        like: DataFrame | None = None,
+        piece: float = _PIECE,
+    ) -> "HotKeys":
         """The hot keys of `rows`, judged by `like` if that has similar keys and is cheaper."""
         if fits_broadcast(rows):
             return cls(keys, {})
         sample = (rows if like is None else like).select(*keys).sample(_share(rows), seed=0)
-        return cls._in_sample(sample, keys)
+        return cls._in_sample(sample, keys, piece)
 
     @classmethod
     def of_distinct(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -53,15 +59,15 @@ class HotKeys:
         if fits_broadcast(rows):
             return cls(keys, {})
         lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-        return cls._in_sample(rows.where(lot <= _share(rows)), keys)
+        return cls._in_sample(rows.where(lot <= _share(rows)), keys, _PIECE)
 
     @classmethod
-    def _in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def _in_sample(cls, sample: DataFrame, keys: Sequence[str], piece: float) -> "HotKeys":
         partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        even_piece = sizes.select(F.sum("count") / (_PIECES_PER_PARTITION * partitions)).scalar()
-        piece = F.greatest(even_piece, F.lit(_least_rows(sample) * _share(sample)))
-        hot = sizes.select("hash", F.ceil(F.log2(F.col("count") / piece)).alias("halvings"))
+        even_piece = sizes.select(F.sum("count") / partitions * piece).scalar()
+        most = F.greatest(even_piece, F.lit(_least_rows(sample) * _share(sample)))
+        hot = sizes.select("hash", F.ceil(F.log2(F.col("count") / most)).alias("halvings"))
         hashes: dict[int, list[int]] = {}
         for key_hash, halvings in sorted(hot.where(F.col("halvings") > 0).collect()):
             hashes.setdefault(2**halvings, []).append(key_hash)

@@ -59,7 +59,8 @@ class Timeline:
 
         `keys_like` is a frame with about the key frequencies of `rows` that is cheaper to compute.
         """
-        hot = HotKeys.of(rows, [key], keys_like)
+        # Slicing takes a second pass, which pays only for a key that would fill a task by itself.
+        hot = HotKeys.of(rows, [key], keys_like, piece=1.0)
         if not hot:
             return cls(key, order, rows)
         ranged = rows.where(hot.is_hot()).repartitionByRange(key, *order, F.hash(*rows.columns))

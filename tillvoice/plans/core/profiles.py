@@ -1,12 +1,12 @@
 """Who a tax id is today: the current profile, and the gender and age that it gives a response."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.demographics import age_band, age_in
 from tillvoice.operators.joins import lookup
-from tillvoice.operators.ranking import descending, first_per_key
+from tillvoice.operators.ranking import descending, first_per_key, greatest_per_key
 from tillvoice.plans.core.responses import clean, raw_keys
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
@@ -36,21 +36,21 @@ def current(profiles: DataFrame) -> DataFrame:
         "customer_id", *PROFILE_VALUES, "customer_last_modification", "customer_registration_date"
     )
     per_cpf = first_per_key(profiles, ["customer_cpf"], [version_time().desc(), *tie_breaks])
-    recency = F.rank().over(Window.partitionBy("brand", "tax_id").orderBy(F.desc("last_modified")))
-    return (
-        per_cpf.select(
-            "customer_cpf",
-            F.coalesce("customer_cnpj", "customer_cpf").alias("tax_id"),
-            "brand",
-            "customer_id",
-            "customer_gender",
-            "customer_birth_date",
-            F.col("customer_last_modification").alias("last_modified"),
-        )
-        .dropna(subset=["brand", "tax_id", "last_modified"])
-        .withColumn("recency", recency)
-        .where(F.col("recency") == 1)
-        .drop("recency")
+    columns = [
+        "customer_cpf",
+        F.coalesce("customer_cnpj", "customer_cpf").alias("tax_id"),
+        "brand",
+        "customer_id",
+        "customer_gender",
+        "customer_birth_date",
+        F.col("customer_last_modification").alias("last_modified"),
+    ]
+    return greatest_per_key(
+        per_cpf.select(*columns),
+        ["brand", "tax_id"],
+        by="last_modified",
+        spread_by="customer_cpf",
+        keys_like=profiles.select(*columns),
     )
 
 

@@ -1,8 +1,10 @@
 """Ridge regressions that explain the 0 to 10 score by store and customer, and by reason group."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
@@ -41,57 +43,63 @@ def store_effects(visits: DataFrame, penalty: float = 5.0) -> DataFrame:
 
     A score is the overall mean plus a store's and a customer's effect, and the squares of all
     effects are penalised. Given the stores' effects, a customer's is a shrunken mean of what they
-    leave over. Putting that in leaves a system in the stores alone. Its matrix is never formed:
-    multiplying by it is one pass over the `visits`, in which a customer has one row per store.
+    leave over, in which each store has a `share`. Putting that in leaves a system in the stores
+    alone. Its matrix is never formed: multiplying by it is one pass over the `visits`, in which
+    even the walk-in id has only one row per store.
     """
-    customer = Window.partitionBy("customer_tax_id")
-    responses, share = F.col("responses"), F.col("share")
-    visits = materialize(
-        visits.select(
-            "*",
-            (responses / (F.sum(responses).over(customer) + penalty)).alias("share"),
-            F.sum(responses).over(customer).alias("own_responses"),
-            F.sum("points").over(customer).alias("own_points"),
-        )
+    own = {f"own_{name}": F.sum(name).over(_same_customer()) for name in ("responses", "points")}
+    share = F.col("responses") / (F.col("own_responses") + penalty)
+    visits = materialize(visits.withColumns(own).withColumn("share", share))
+    # Only customers of several stores tie stores together. Cached by customer, they are shuffled
+    # once for all steps, and a lost part of the cache is read again from the stored visits.
+    ties = (
+        visits.where(F.col("own_responses") > F.col("responses"))
+        .select("store_id", "customer_tax_id", "responses", "share")
+        .repartition("customer_tax_id")
+        .sortWithinPartitions("customer_tax_id")
+        .persist()
     )
-    roams = F.col("own_responses") > responses
-    mean = visits.select(F.sum("points") / F.sum(responses)).scalar()
-    system = (
+    try:
+        solved = conjugate_gradient(_store_system(visits, penalty), partial(_multiply, ties))
+    finally:
+        ties.unpersist()
+    adjusted = (F.col("mean") + F.col("solution")).alias("adjusted_score")
+    return solved.select("store_id", "responses", "customers", "raw_score", adjusted)
+
+
+def _same_customer() -> WindowSpec:
+    return Window.partitionBy("customer_tax_id")
+
+
+def _store_system(visits: DataFrame, penalty: float) -> DataFrame:
+    responses, points, share = F.col("responses"), F.col("points"), F.col("share")
+    return (
         visits.groupBy("store_id")
         .agg(
             F.sum(responses).alias("responses"),
             F.count("*").alias("customers"),
-            (F.sum("points") / F.sum(responses)).alias("raw_score"),
+            (F.sum(points) / F.sum(responses)).alias("raw_score"),
             (F.sum(responses * (1 - share)) + penalty).alias("diagonal"),
-            F.sum(F.col("points") - share * F.col("own_points")).alias("net_points"),
+            F.sum(points - share * F.col("own_points")).alias("net_points"),
             F.sum(responses - share * F.col("own_responses")).alias("net_responses"),
         )
-        .withColumn("mean", mean)
+        .withColumn("mean", visits.select(F.sum(points) / F.sum(responses)).scalar())
         .withColumn("target", F.col("net_points") - F.col("mean") * F.col("net_responses"))
     )
 
-    def multiply(stores: DataFrame) -> DataFrame:
-        # Only customers of several stores tie stores together.
-        ties = visits.where(roams).select("store_id", "customer_tax_id", "responses", "share")
-        directions = stores.select("store_id", "direction")
-        pull = responses * F.col("direction")
-        from_others = (
-            lookup(ties, directions, on="store_id", spread_by="customer_tax_id")
-            .select("store_id", (share * (F.sum(pull).over(customer) - pull)).alias("tie"))
-            .groupBy("store_id")
-            .agg(F.sum("tie").alias("tie"))
-        )
-        product = F.col("diagonal") * F.col("direction") - F.coalesce("tie", F.lit(0.0))
-        tied = stores.join(from_others, "store_id", "left")
-        return tied.select(*stores.columns, product.alias("product"))
-
-    return conjugate_gradient(system, multiply).select(
-        "store_id",
-        "responses",
-        "customers",
-        "raw_score",
-        (F.col("mean") + F.col("solution")).alias("adjusted_score"),
+
+def _multiply(ties: DataFrame, stores: DataFrame) -> DataFrame:
+    directions = stores.select("store_id", "direction")
+    pull = F.col("responses") * F.col("direction")
+    from_others = (
+        lookup(ties, directions, on="store_id", spread_by="customer_tax_id")
+        .withColumn("tie", F.col("share") * (F.sum(pull).over(_same_customer()) - pull))
+        .groupBy("store_id")
+        .agg(F.sum("tie").alias("tie"))
     )
+    product = F.col("diagonal") * F.col("direction") - F.coalesce("tie", F.lit(0.0))
+    tied = stores.join(from_others, "store_id", "left")
+    return tied.select(*stores.columns, product.alias("product"))
 
 
 def order_observations(responses: DataFrame, sources: Sources, settings: Settings) -> DataFrame:

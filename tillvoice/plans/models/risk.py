@@ -42,7 +42,7 @@ def rated_answers(survey: DataFrame) -> DataFrame:
         "external_id",
         response_store_id().alias("store_id"),
         response_tax_id().alias("customer_tax_id"),
-        F.pmod(F.xxhash64(survey_key), F.lit(FOLDS)).alias("fold"),
+        F.pmod(F.hash(survey_key), F.lit(FOLDS)).alias("fold"),
         is_class("detractor").alias("is_detractor"),
         (class_value() / 100).alias("warmth"),
     )
@@ -68,46 +68,42 @@ def with_context(answers: DataFrame, sources: Sources) -> DataFrame:
     return rows.withColumn("age_band", age_band(F.year("survey_answered_at") - F.col("birth_year")))
 
 
-def track_records(answers: DataFrame, key: str) -> DataFrame:
-    """Per `key` and fold, the number of `answers` and by how much they were warmer than usual."""
-    usual = answers.select(F.avg("warmth")).scalar()
-    fold = F.struct("fold", "answers", (F.col("warmth") - F.col("answers") * usual).alias("excess"))
-    return (
-        answers.where(F.col(key).isNotNull())
-        .groupBy(key, "fold")
-        .agg(F.count("*").alias("answers"), F.sum("warmth").alias("warmth"))
-        .select(key, fold.alias("fold"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list("fold")).alias("folds"))
-    )
+def track_records(answers: DataFrame, key: str, usual_warmth: float) -> DataFrame:
+    """Per `key`, by how much its answers were warmer than usual, shrunk towards zero.
+
+    `records` holds that figure without each of the folds in turn, and lastly with all of them.
+    """
 
+    def without(fold: int) -> Column:
+        excess = F.when(F.col("fold") != fold, F.col("warmth") - usual_warmth)
+        return F.sum(excess) / (F.count(excess) + RECORD_KEYS[key])
 
-def _with_records(answers: DataFrame, records: dict[str, DataFrame], own_fold: Column) -> DataFrame:
-    others = F.filter("folds", lambda fold: ~fold["fold"].eqNullSafe(own_fold))
+    records = F.array(*map(without, range(FOLDS + 1))).alias("records")
+    return answers.where(F.col(key).isNotNull()).groupBy(key).agg(records)
 
-    def total(name: str) -> Column:
-        return F.aggregate(others, F.lit(0.0), lambda so_far, fold: so_far + fold[name])
 
+def _with_records(answers: DataFrame, records: dict[str, DataFrame], fold: Column) -> DataFrame:
     rows = answers
-    for key, halfway in RECORD_KEYS.items():
+    for key, table in records.items():
         rows = (
-            lookup(rows, records[key], on=key, spread_by="response_id", keys_like=answers)
-            .withColumn(f"{key}_record", total("excess") / (total("answers") + halfway))
-            .drop("folds")
+            lookup(rows, table, on=key, spread_by="response_id", keys_like=answers)
+            .withColumn(f"{key}_record", F.col("records")[fold])
+            .drop("records")
         )
     return rows
 
 
 def fit_risk(answers: DataFrame) -> Model:
     """Learn the risk from answers `with_context`. The track records are part of the model."""
-    records = {key: materialize(track_records(answers, key)) for key in RECORD_KEYS}
-    examples = _with_records(answers, records, own_fold=F.col("fold"))
+    usual_warmth = answers.select(F.avg("warmth")).first()[0] or 0.0
+    records = {key: materialize(track_records(answers, key, usual_warmth)) for key in RECORD_KEYS}
+    examples = _with_records(answers, records, F.col("fold"))
     return Model(fit_probability(examples, "is_detractor", FEATURES), records)
 
 
 def predict_risk(model: Model, answers: DataFrame) -> DataFrame:
     """Add the `risk` to answers `with_context`. Their own outcome plays no part in it."""
-    rows = _with_records(answers, model.tables, own_fold=F.lit(None))
+    rows = _with_records(answers, model.tables, F.lit(FOLDS))
     return with_probability(model.pipeline, rows, "risk").select(*answers.columns, "risk")
 
 

@@ -45,6 +45,14 @@ class Settings:
     mapping_channel: str = "Physical Store"
     walk_in_tax_id: str = "99999999999"
 
+    def __post_init__(self) -> None:
+        if self.run_time.tzinfo is not None:
+            raise ValueError("run_time is read on the chain's wall clock, so it must have no zone")
+        if self.report_start > self.report_end:
+            raise ValueError("report_start must not be after report_end")
+        if not self.journey_markers:
+            raise ValueError("journey_markers must name at least one kind of store survey")
+
     @property
     def run_date(self) -> date:
         return self.run_time.date()
