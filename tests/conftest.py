@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

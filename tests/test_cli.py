@@ -36,9 +36,9 @@ def test_a_querys_own_parameters_become_options():
 def test_a_job_publishes_to_its_output_folder(spark, sources_of, tmp_path, capsys):
     raw = sources_of(survey_responses=[answer(1)]).folder
     folders = ["--source-dir", raw, "--output-dir", str(tmp_path)]
-    main(["full_rebuild", *folders, "--run-time", "2026-04-01 06:30"])
+    main(["full_rebuild", *folders, "--run-time", "2026-04-01 06:30", "--database", "default"])
     assert "purchase_frequency" in capsys.readouterr().out
-    stored = report_table(spark, str(tmp_path)).read()
+    stored = spark.table("default.consolidated_report")
     assert tuples(stored, "response_id", "refreshed_at") == [(1, datetime(2026, 4, 1, 6, 30))]
 
     main(["dashboard_extract", *folders, "--reuse-report"])

@@ -129,27 +129,25 @@ def test_a_range_summary_equals_the_range_join(request, session, draw):
 
     session = request.getfixturevalue(session)
     probes = [(id, key(), time(), time()) for id in range(120)]
-    events = [(key(), time(), tag, draw.choice([None, 2, 7])) for tag in range(150)]
+    events = [(key(), time(), tag) for tag in range(150)]
     found = summarise_between(
         session.createDataFrame(probes, "id int, key string, start int, end int"),
-        session.createDataFrame(events, "key string, time int, tag int, value int"),
+        session.createDataFrame(events, "key string, time int, tag int"),
         on="key",
         start=F.col("start"),
         end=F.col("end"),
         time=F.col("time"),
         latest=["tag"],
-        sums=["value"],
     )
     expected = []
     for id, own, start, end in probes:
         hits = [
-            (at, tag, value or 0)
-            for other, at, tag, value in events
+            (at, tag)
+            for other, at, tag in events
             if None not in (own, start, end, at) and other == own and start <= at <= end
         ]
-        latest = max(hits)[1] if hits else None
-        expected.append((id, len(hits), sum(value for *_, value in hits), latest))
-    assert tuples(found, "id", "events", "value", "tag") == expected
+        expected.append((id, len(hits), max(hits)[1] if hits else None))
+    assert tuples(found, "id", "events", "tag") == expected
 
 
 def test_components_follow_long_chains_hubs_and_lone_nodes(spark, draw):

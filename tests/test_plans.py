@@ -8,9 +8,10 @@ from tests.support.compare import plan_of
 from tillvoice.plans.core.orders import customer_spend_12m
 from tillvoice.plans.core.report import report_rows
 from tillvoice.plans.core.responses import clean, clean_responses
-from tillvoice.plans.customers.purchases import repurchase_after_response, spend_at_response
+from tillvoice.plans.customers.purchases import orphan_response_match, spend_at_response
 from tillvoice.plans.dashboard.demographics import spine_coverage
 from tillvoice.plans.dashboard.stores import nps_by_store_type
+from tillvoice.plans.incremental.history import profile_at_response
 from tillvoice.plans.quality.mapping import unmapped_reason_suggestions
 from tillvoice.settings import CLOSING_RUN
 from tillvoice.sources.raw import Sources
@@ -58,7 +59,7 @@ def test_the_report_broadcasts_nothing_that_fails_the_size_check(at_scale, odd_d
     assert "Broadcast" not in plan and "_salt" in plan
 
 
-@pytest.mark.parametrize("query", [spend_at_response, repurchase_after_response])
+@pytest.mark.parametrize("query", [orphan_response_match, profile_at_response])
 def test_the_walk_in_customer_is_cut_into_slices(at_scale, odd_dir, query):
     assert "_slice" in plan_of(query(at_scale, odd_dir))
 

@@ -32,6 +32,17 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Sources(spark, str(tmp_path)).check()
 
 
+def test_a_raw_table_can_come_from_the_catalog(spark, sources_of):
+    stores = sources_of(dim_store=[{"store_id": 7}]).stores
+    sources = Sources(spark, sources_of().folder, catalog={"dim_store": "shops"})
+    stores.select(F.lit(1).alias("extra"), "*").createOrReplaceTempView("shops")
+    sources.check()
+    assert tuples(sources.stores) == tuples(stores) and sources.fingerprint() is None
+    stores.drop("state").createOrReplaceTempView("shops")
+    with pytest.raises(SourceError, match="dim_store.state"):
+        sources.check()
+
+
 def test_a_replaced_table_shows_only_new_rows_and_old_readers_go_on(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -62,6 +73,12 @@ def test_replacing_partitions_keeps_the_others_and_drops_emptied_ones(spark, tmp
     table.replace_partitions(rows(JANUARY, FEBRUARY, value=2), [FEBRUARY, MARCH])
     assert tuples(table.read()) == [(JANUARY, 1), (FEBRUARY, 2)]
 
+    table.expose("months")
+    assert tuples(spark.table("months")) == tuples(table.read())
+    table.replace(rows(value=3))
+    table.expose("months")
+    assert spark.table("months").isEmpty() and spark.table("months").dtypes == table.read().dtypes
+
 
 def test_a_keyed_table_inserts_replaces_deletes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)

@@ -16,9 +16,11 @@ from tillvoice.sources.raw import SourceError
 from tillvoice.sources.tables import Table
 from tillvoice.streaming.job import Pace
 
-# How a query's parameter of each type is read from the command line.
+_COMMON_PARAMETERS = ("spark", "source_dir", "settings", "output_dir")
+# How a query's further parameter of each type is read from the command line.
 _OPTION_TYPES = {
     bool: {"action": "store_true", "help": "use the one in the output folder"},
+    str: {"metavar": "NAME"},
     int: {"type": int, "help": "default: %(default)s"},
     date: {"type": date.fromisoformat, "metavar": "DATE", "help": "default: %(default)s"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "DATE", "nargs": "+"},
@@ -58,7 +60,8 @@ def _add_options(command: argparse.ArgumentParser, function: Query) -> None:
         "--run-time", type=datetime.fromisoformat, help="default: now, on the chain's clock"
     )
     for name, parameter in parameters.items():
-        if option := _OPTION_TYPES.get(parameter.annotation):
+        if name not in _COMMON_PARAMETERS:
+            option = _OPTION_TYPES[parameter.annotation]
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **option)
 
 

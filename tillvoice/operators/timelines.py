@@ -127,51 +127,43 @@ def summarise_between(
     end: Column,
     time: Column,
     latest: Sequence[str],
-    sums: Sequence[str] = (),
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Summarise for each probe its key's events from `start` to `end`, both included.
 
-    This is a range join followed by a grouping, but it never forms the pairs: each figure is the
-    difference of a running total between the two ends. Null keys and times match nothing.
+    This is a range join followed by a grouping, but it never forms the pairs: the count is the
+    difference of a running count between the two ends. Null keys and times match nothing.
 
     Args:
         probes: distinct rows, on which `start` and `end` are evaluated.
-        events: rows with the key `on`, on which `time` is evaluated.
+        events: rows on which `time` is evaluated. They share only the key `on` with `probes`.
         latest: event columns to take from the latest event; their greatest values break ties.
-        sums: event columns to add up. They should be exact numbers, not doubles.
         keys_like: a cheap frame with about the key frequencies of probes and events together.
 
     Returns:
-        `probes` with the number of `events`, the `sums` (zero without events) and the `latest`
-        columns (null without events).
+        `probes` with the number of `events` and the `latest` columns, which are null without any.
     """
     opens, event, closes = -1, 0, 1
+    side = F.col("_side")
     bounds = (
-        F.struct(F.when(start <= end, bound).alias("_time"), F.lit(side).alias("_side"))
-        for bound, side in ((start, opens), (end, closes))
+        F.struct(F.when(start <= end, bound).alias("_time"), F.lit(sign).alias("_side"))
+        for bound, sign in ((start, opens), (end, closes))
     )
-    marks = probes.select(on, F.struct(*probes.columns).alias("_probe"), F.inline(F.array(*bounds)))
+    marks = probes.select("*", F.inline(F.array(*bounds)))
     happenings = events.where(F.col(on).isNotNull() & time.isNotNull()).select(
-        on,
-        time.alias("_time"),
-        F.lit(event).alias("_side"),
-        F.struct(F.lit(1).alias("events"), *sums).alias("_amounts"),
-        F.struct(*latest).alias("_event"),
+        on, time.alias("_time"), F.lit(event).alias("_side"), *latest
     )
-    amounts = ["events", *sums]
-    timed_event = F.when(F.col("_side") == event, F.struct("_time", "_event"))
     entries = marks.unionByName(happenings, allowMissingColumns=True)
     timeline = Timeline.of(entries, on, ["_time", "_side"], keys_like).look_back(
-        _latest=greatest(timed_event), **{name: total(F.col("_amounts")[name]) for name in amounts}
+        _count=total((side == event).cast("int")),
+        _latest=greatest(F.when(side == event, F.struct("_time", *latest))),
     )
-    latest_event = F.when(F.col("events") > 0, F.col("_latest._event"))
     return (
-        timeline.rows.where(F.col("_side") != event)
-        .groupBy(on, "_probe")
+        timeline.rows.where(side != event)
+        .groupBy(*probes.columns)
         .agg(
-            *(F.sum(F.col("_side") * F.col(name)).alias(name) for name in amounts),
-            F.max("_latest").alias("_latest"),
+            F.sum(side * F.col("_count")).alias("events"),
+            *(F.max(F.when(side == closes, F.col("_latest")[name])).alias(name) for name in latest),
         )
-        .select("_probe.*", *amounts, *(latest_event[name].alias(name) for name in latest))
+        .withColumns({name: F.when(F.col("events") > 0, F.col(name)) for name in latest})
     )

@@ -8,8 +8,7 @@ from tillvoice.functions.scoring import is_rated
 from tillvoice.plans.core.frequency import frequency_table, publish_frequency
 from tillvoice.plans.core.report import publish_report, report_table
 from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.files import Location
-from tillvoice.sources.raw import SCHEMAS, Sources
+from tillvoice.sources.raw import Sources
 from tillvoice.sources.workspace import output_folder
 
 
@@ -24,17 +23,12 @@ def rebuild(sources: Sources, output_dir: str, settings: Settings | None = None)
     sources.check()
     spark = sources.spark
     report, frequency = report_table(spark, output_dir), frequency_table(spark, output_dir)
-    run = {
-        "settings": repr(settings),
-        "sources": {
-            sources.path(table): Location(spark, sources.path(table)).fingerprint()
-            for table in SCHEMAS
-        },
-    }
+    run = {"settings": repr(settings), "sources": sources.fingerprint()}
 
     published = report.latest()
     stopped_halfway = (
         published is not None
+        and run["sources"] is not None
         and published.note == run
         and frequency.note().get("report_version") != published.version
     )
@@ -66,6 +60,15 @@ def full_rebuild(
     source_dir: str,
     settings: Settings = CLOSING_RUN,
     output_dir: str | None = None,
+    database: str = "",
 ) -> DataFrame:
-    """Check the sources, publish the report and the frequency table, and give control totals."""
-    return rebuild(Sources(spark, source_dir), output_folder(spark, output_dir), settings)
+    """Check the sources, publish the report and the frequency table, and give control totals.
+
+    If a `database` is named, both tables can afterwards be read there under their own names.
+    """
+    output_dir = output_folder(spark, output_dir)
+    totals = rebuild(Sources(spark, source_dir), output_dir, settings)
+    if database:
+        report_table(spark, output_dir).expose(f"{database}.consolidated_report")
+        frequency_table(spark, output_dir).expose(f"{database}.purchase_frequency")
+    return totals

@@ -1,57 +1,82 @@
 """The purchases that a customer made shortly before or after an answer.
 
 Joining answers to purchases by tax id would pair each of the walk-in id's answers with each of its
-purchases. Instead both are laid on one timeline per customer, which is read once.
+purchases. Where the question is one of days, both are instead reduced to a few rows per customer
+and day, which bounds any customer's window by the calendar. Otherwise they go on a `Timeline`.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
-from tillvoice.functions.dates import days_between, month_of, wall_time
+from tillvoice.functions.dates import days_between, month_of
 from tillvoice.functions.identifiers import line_tax_id, response_tax_id
-from tillvoice.functions.scoring import percent
+from tillvoice.functions.scoring import is_rated, percent
 from tillvoice.operators.joins import lookup
-from tillvoice.operators.timelines import Timeline, least, summarise_between
+from tillvoice.operators.ranking import descending, top_per_key
+from tillvoice.operators.timelines import summarise_between
 from tillvoice.plans.core.orders import order_ids, purchases
-from tillvoice.plans.core.responses import customer_answers, each_id_once
 from tillvoice.settings import CLOSING_RUN, Settings
 from tillvoice.sources.raw import Sources
 from tillvoice.sources.workspace import materialize
 
+CUSTOMER_DAY = ("customer_tax_id", "day")
 
-def _raw_tax_ids(survey: DataFrame, lines: DataFrame) -> DataFrame:
-    """The tax id of each raw row, in which hot customers can be found without any roll-up."""
-    tax_ids = survey.select(response_tax_id()).union(lines.select(line_tax_id()))
-    return tax_ids.toDF("customer_tax_id")
+
+def _dated_answers(survey: DataFrame, *columns: str) -> DataFrame:
+    """`response_id`, `CUSTOMER_DAY` and `columns` of the raw rows that have one, copies too."""
+    return survey.dropna(subset=["customer_ref", "survey_answered_at"]).select(
+        F.col("id").alias("response_id"),
+        response_tax_id().alias("customer_tax_id"),
+        F.to_date("survey_answered_at").alias("day"),
+        *columns,
+    )
+
+
+def _dated_purchases(lines: DataFrame) -> DataFrame:
+    return purchases(lines).withColumn("day", F.to_date("ordered_at"))
+
+
+def _with_day_figures(answers: DataFrame, days: DataFrame) -> DataFrame:
+    """Each of the `_dated_answers` once, with its row of `days`."""
+    once = answers.distinct()
+    return lookup(once, days, on=CUSTOMER_DAY, spread_by="response_id", keys_like=answers)
 
 
 def spend_before_answers(survey: DataFrame, lines: DataFrame, days: int = 365) -> DataFrame:
     """For each dated answer of a customer, the purchases on the `days` before the answer's date."""
-    answers = each_id_once(
-        survey.dropna(subset=["customer_ref", "survey_answered_at"]),
-        response_tax_id().alias("customer_tax_id"),
-        F.to_date("survey_answered_at").alias("answer_date"),
+    answers = _dated_answers(survey)
+    by_day = Window.partitionBy("customer_tax_id").orderBy(F.unix_date("day"))
+    before = by_day.rangeBetween(-days, -1)
+    figures = (
+        _dated_purchases(lines)
+        .unionByName(answers, allowMissingColumns=True)
+        .groupBy(*CUSTOMER_DAY)
+        .agg(
+            F.count("response_id").alias("answers"),
+            F.count("ordered_at").alias("orders"),
+            F.sum("total").alias("total"),
+            F.max("ordered_at").alias("ordered_at"),
+        )
+        .select(
+            *CUSTOMER_DAY,
+            "answers",
+            F.zeroifnull(F.sum("orders").over(before)).alias("order_count"),
+            F.zeroifnull(F.sum("total").over(before)).cast("double").alias("spending"),
+            F.max("ordered_at").over(before).alias("last_order"),
+        )
+        .where(F.col("answers") > 0)
     )
-    spending = F.col("total").cast("double")
-    return summarise_between(
-        answers,
-        purchases(lines),
-        on="customer_tax_id",
-        start=F.date_sub("answer_date", days),
-        end=F.date_sub("answer_date", 1),
-        time=F.to_date("ordered_at"),
-        latest=["ordered_at"],
-        sums=["total"],
-        keys_like=_raw_tax_ids(survey, lines),
-    ).select(
-        *answers.columns,
-        F.col("events").alias("order_count"),
-        spending.alias("spending"),
-        F.try_divide(spending, "events").alias("avg_ticket"),
-        days_between("ordered_at", "answer_date").alias("days_since_last_order"),
+    return _with_day_figures(answers, figures).select(
+        "response_id",
+        "customer_tax_id",
+        F.col("day").alias("answer_date"),
+        "order_count",
+        "spending",
+        F.try_divide("spending", "order_count").alias("avg_ticket"),
+        days_between("last_order", "day").alias("days_since_last_order"),
     )
 
 
@@ -76,15 +101,16 @@ def likely_orders(
         how="left_anti",
         keys_like=answers,
     )
+    orphans = materialize(orphans)
     return summarise_between(
-        materialize(orphans),
+        orphans,
         purchases(lines),
         on="customer_tax_id",
         start=F.col("survey_answered_at") - within,
         end=F.col("survey_answered_at"),
         time=F.col("ordered_at"),
         latest=["order_id", "ordered_at"],
-        keys_like=_raw_tax_ids(survey, lines),
+        keys_like=orphans.select("customer_tax_id").union(lines.select(line_tax_id())),
     ).select(
         "response_id",
         "external_id",
@@ -95,39 +121,33 @@ def likely_orders(
     )
 
 
-def with_next_purchase(
-    answers: DataFrame, lines: DataFrame, keys_like: DataFrame | None = None
-) -> DataFrame:
-    """Add `next_ordered_at`: when the customer first bought after the answer, its own order aside.
+def _with_wait(answers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add `wait`: the days until the customer first bought after the answer, its own order aside.
 
-    An order is at most one purchase of a customer. So if the next purchase is the answer's own
-    order, the one after that is not.
+    The own order is at most one purchase. So if any purchase of a day qualifies, one of the day's
+    last two does, and of those an answer needs to see only four: its own day's and the next two.
     """
-    events = answers.withColumns({"time": F.col("survey_answered_at"), "is_answer": F.lit(True)})
-    bought = purchases(lines).select(
-        "customer_tax_id",
-        "order_id",
-        F.col("ordered_at").alias("time"),
-        F.lit(False).alias("is_answer"),
+    latest_first = descending("ordered_at", "order_id")
+    last_two = top_per_key(_dated_purchases(lines), CUSTOMER_DAY, latest_first, 2).select(
+        *CUSTOMER_DAY, F.struct("ordered_at", "order_id").alias("purchase")
     )
-    is_purchase = ~F.col("is_answer")
-    # A purchase in the very moment of an answer sorts before it, and so does not follow it.
-    timeline = (
-        Timeline.of(
-            events.unionByName(bought, allowMissingColumns=True),
-            "customer_tax_id",
-            ["time", "is_answer", "order_id"],
-            keys_like,
-        )
-        .look_ahead(next_time=least(F.when(is_purchase, F.col("time"))))
-        .look_ahead(next=least(F.when(is_purchase, F.struct("time", "order_id", "next_time"))))
-    )
-    is_own_order = F.col("next.order_id") == F.col("external_id")
-    next_time = F.when(is_own_order, F.col("next.next_time")).otherwise(F.col("next.time"))
-    return timeline.rows.where("is_answer").select(
-        *answers.columns, next_time.alias("next_ordered_at")
+    # A day with answers enters as a row without a purchase, which sorts ahead of that day's own.
+    in_order = Window.partitionBy("customer_tax_id").orderBy("day", "purchase")
+    upcoming = (F.expr(f"lead(purchase, {n}) IGNORE NULLS").over(in_order) for n in (1, 2, 3, 4))
+    days = (
+        last_two.unionByName(answers.select(*CUSTOMER_DAY).distinct(), allowMissingColumns=True)
+        .withColumn("upcoming", F.array(*upcoming))
+        .where(F.isnull("purchase"))
     )
 
+    def wait_for(purchase: Column) -> Column:
+        is_other = ~purchase["order_id"].eqNullSafe(F.col("external_id"))
+        is_later = purchase["ordered_at"] > F.col("survey_answered_at")
+        return F.when(is_other & is_later, days_between("day", purchase["ordered_at"]))
+
+    wait = F.least(*(wait_for(F.col("upcoming")[place]) for place in range(4)))
+    return _with_day_figures(answers, days).select(*answers.columns, wait.alias("wait"))
+
 
 def repurchase_rates(
     survey: DataFrame, lines: DataFrame, settings: Settings, days: int = 90
@@ -136,18 +156,13 @@ def repurchase_rates(
 
     Answers that are too recent for those days to have passed by the run date are left out.
     """
-    too_recent = wall_time(settings.run_date - timedelta(days=days - 1))
-    answers = each_id_once(
-        customer_answers(survey).where(F.col("survey_answered_at") < too_recent),
-        "customer_tax_id",
-        "survey_answered_at",
-        "external_id",
-        "classification",
+    answers = _dated_answers(survey, "survey_answered_at", "external_id", "classification").where(
+        is_rated() & (F.col("day") <= settings.run_date - timedelta(days))
     )
-    wait = days_between("survey_answered_at", "next_ordered_at")
+    wait = F.col("wait")
     return (
-        with_next_purchase(answers, lines, _raw_tax_ids(survey, lines))
-        .groupBy(month_of("survey_answered_at").alias("month"), "classification")
+        _with_wait(answers, lines)
+        .groupBy(month_of("day").alias("month"), "classification")
         .agg(
             F.count("*").alias("responses"),
             F.count_if(wait <= days).alias("returned"),

@@ -86,11 +86,13 @@ def _singular(word: Column) -> Column:
 
 
 def find_themes(documents: DataFrame, survey: DataFrame, vocabulary_size: int) -> DataFrame:
-    """One row per `word` of the vocabulary, with its theme's number and description.
+    """One row per `word` of each theme, with the theme's number and description.
 
     `typical_words` are the theme's commonest, and `new_words` those of them that the form lacks.
     """
-    themes = word_communities(documents, subject_words(documents, vocabulary_size))
+    groups = word_communities(documents, subject_words(documents, vocabulary_size))
+    # A word that goes with no other subject belongs to a stock phrase, such as "nothing to add".
+    themes = [group for group in groups if len(group) > 1]
     on_form = words_on_form(survey, [word for theme in themes for word in theme[:TYPICAL_WORDS]])
     rows = []
     for topic, theme in enumerate(themes, start=1):
@@ -106,7 +108,7 @@ def monthly_topics(survey: DataFrame, vocabulary_size: int = 1500) -> DataFrame:
     themes = find_themes(documents, survey, vocabulary_size)
     theme = ["topic", "typical_words", "new_words"]
     totals = documents.groupBy(F.col("month").alias("of_month")).count()
-    # The broadcasts have one row per word of the vocabulary, and one per month.
+    # The broadcasts have at most one row per word of the vocabulary, or one per month.
     return (
         documents.withColumn("word", F.explode("words"))
         .join(F.broadcast(themes.select("word", "topic")), "word")

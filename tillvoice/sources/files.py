@@ -10,10 +10,11 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = str(uri)
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._fs.makeQualified(path)
+        self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")

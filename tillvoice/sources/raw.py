@@ -1,11 +1,14 @@
 """The five raw tables, read with declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
+from tillvoice.sources.files import Location
+
 SCHEMAS = {
     "survey_responses": """
         id bigint, survey_answered_at timestamp_ntz, order_created_at timestamp_ntz,
@@ -35,17 +38,31 @@ class SourceError(ValueError):
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder that holds each raw table as ``NAME.parquet``, be that a file or a directory."""
+    """Where the raw tables are.
+
+    Attributes:
+        folder: holds each table as ``NAME.parquet``, be that a file or a directory.
+        catalog: for tables that are in the session's catalog instead, their names there.
+    """
 
     spark: SparkSession
     folder: str
+    catalog: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if table in self.catalog:
+            return self._as_stored(table).select(*DataType.fromDDL(SCHEMAS[table]).names)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def fingerprint(self) -> dict[str, str] | None:
+        """A value that changes with the tables' files; None if the catalog hides some of them."""
+        if self.catalog:
+            return None
+        return {path: Location(self.spark, path).fingerprint() for path in map(self.path, SCHEMAS)}
+
     @property
     def survey(self) -> DataFrame:
         """One row per reason ticked in an answer. Rows with the same id are identical copies."""
@@ -81,9 +98,14 @@ class Sources:
         if problems:
             raise SourceError(f"unusable sources in {self.folder}: " + "; ".join(problems))
 
+    def _as_stored(self, table: str) -> DataFrame:
+        if table in self.catalog:
+            return self.spark.table(self.catalog[table])
+        return self.spark.read.parquet(self.path(table))
+
     def _problems(self, table: str) -> list[str]:
         try:
-            stored = _leaf_types(self.spark.read.parquet(self.path(table)).schema)
+            stored = _leaf_types(self._as_stored(table).schema)
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
         return [

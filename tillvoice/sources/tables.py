@@ -55,10 +55,7 @@ class Table:
 
     def read(self, version: int | None = None, with_write_id: bool = False) -> DataFrame:
         """The rows of the current or an earlier `version`. Later writes do not affect them."""
-        entry = self._commits.read(version)
-        if entry is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._rows_of(Commit(**entry), with_write_id)
+        return self._rows_of(self._published(version), with_write_id)
 
     def replace(
         self,
@@ -93,6 +90,22 @@ class Table:
         rows = rows.where(F.col(self.partition_by).isin(values))
         return self._publish(self._write(previous, rows, kept, None))
 
+    def expose(self, view: str) -> None:
+        """Point the catalog's `view` at the current version, for SQL and dashboard tools."""
+        commit = self._published()
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(commit.schema)}
+
+        def select(constants: dict[str, str]) -> str:
+            values = {name: f"`{name}`" for name in types} | constants
+            return "SELECT " + ", ".join(f"CAST({values[n]} AS {types[n]}) `{n}`" for n in types)
+
+        parts = [f"{select(dict.fromkeys(types, 'NULL'))} WHERE false"]
+        for folder in commit.folders:
+            column, _, value = folder.rpartition("/")[2].partition("=")
+            source = f"parquet.`{self._data.uri}/{folder}`"
+            parts.append(f"{select({column: repr(value)})} FROM {source}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+
     def folders(self) -> list[str]:
         """The folders that hold the current version, for readers other than this class."""
         commit = self.latest()
@@ -105,6 +118,12 @@ class Table:
         written = self._data.names(f"{WRITE_ID}=*")
         return [f"{self._data.uri}/{folder}" for folder in written if folder not in used]
 
+    def _published(self, version: int | None = None) -> Commit:
+        entry = self._commits.read(version)
+        if entry is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return Commit(**entry)
+
     def _rows_of(self, commit: Commit, with_write_id: bool = False) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(WRITE_ID, "string")
         if commit.folders:
