@@ -1,6 +1,7 @@
 """Streams end in the same table however their rows arrive, and wherever they are stopped."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import answer, read_sources, write_rows
+from tests.support.rows import answer, profile, read_sources, write_rows
 from tillvoice.catalog import all_queries, standalone_sql
 from tillvoice.sources.raw import SCHEMAS, SourceError
 from tillvoice.sources.tables import Table
@@ -33,7 +34,10 @@ class Inbox:
     def deliver(self, **tables: list[dict]) -> None:
         self.deliveries += 1
         for table, rows in tables.items():
-            write_rows(self.folder / f"{table}.parquet/{self.deliveries}.parquet", table, rows)
+            # Spark skips hidden files, so a running job never sees a half-written one.
+            hidden = self.folder / f"{table}.parquet" / ".incoming"
+            write_rows(hidden, table, rows)
+            hidden.rename(hidden.with_name(f"{self.deliveries}.parquet"))
 
     def run(self, job):
         return job(self.spark, str(self.folder), output_dir=f"{self.folder}/out", pace=ONE_BATCH)
@@ -101,6 +105,30 @@ def test_an_alert_is_not_repeated_after_a_stop_just_behind_its_write(inbox):
     assert tuples(inbox.run(stream_detractor_alerts), "response_id") == [(1,), (2,)]
 
 
+def test_a_polling_job_picks_up_new_files_until_it_is_stopped(spark, inbox):
+    options = {"output_dir": f"{inbox.folder}/out", "pace": Pace(interval="1 second")}
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_latest_profiles, spark, str(inbox.folder), **options)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (running,) = spark.streams.active
+        try:
+            running.processAllAvailable()
+            inbox.deliver(customer_profiles=[profile(1)])
+            # The first call may return for a look at the folder that began before the delivery.
+            running.processAllAvailable()
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    assert tuples(job.result(), "customer_id") == [(1,)]
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, inbox):
+    Table(spark, f"{inbox.folder}/out/stream_latest_profiles").replace(spark.range(1), {"batch": 5})
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        inbox.run(stream_latest_profiles)
+
+
 def test_a_single_file_is_taken_in_several_batches_and_must_not_change(spark, odd_dir, tmp_path):
     file, out = tmp_path / "customer_profiles.parquet", str(tmp_path / "out")
     write_rows(file, "customer_profiles", read_sources(odd_dir)["customer_profiles"])

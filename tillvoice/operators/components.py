@@ -2,8 +2,10 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass
 the nodes are ranked by a fresh hash, and each takes the name of a low-ranked node nearby. The graph
-shrinks by a constant factor, so a chain of any length needs a logarithmic number of passes, and
-finished components cost nothing further.
+shrinks by a constant factor, so a chain of any length needs a logarithmic number of passes.
+
+A leaf, a node with one neighbour, simply follows that neighbour. Most nodes of real graphs are
+leaves, so the tables that are joined in stay small, and a hub sheds all its leaves in one pass.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,58 +21,63 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after any one of its nodes. A node without neighbours takes part by a link
     to itself. Nodes must not be null.
     """
-    renamings: list[DataFrame] = []
-    links = materialize(_distinct_links(links))
-    while not (renamings and links.isEmpty()):
-        renamings.append(materialize(_new_names(links, seed=len(renamings))))
-        links = materialize(_contract(links, renamings[-1]))
+    return materialize(_components(materialize(_distinct_links(links)), seed=0))
+
 
-    # From the smallest renaming back to the largest, so that each is read once.
-    components = renamings.pop()
-    for renaming in reversed(renamings):
-        components = _rename(renaming, "component", components, spread_by="node")
-    return materialize(components)
+def _components(links: DataFrame, seed: int) -> DataFrame:
+    nodes = materialize(_lowest_neighbours(links, seed))
+    names = materialize(_new_names(nodes.where("is_inner"), seed))
+    contracted = materialize(_contract(links, names))
+    if not contracted.isEmpty():
+        merged = _with_name(names, "component", _components(contracted, seed + 1))
+        names = materialize(merged.select("node", F.coalesce("name", "component").alias("name")))
+
+    leader = F.when(F.col("is_inner"), F.col("node")).otherwise(F.col("neighbour"))
+    # What follows no inner node is alone, or one of two leaves that have only each other.
+    component = F.coalesce("name", F.least("node", "neighbour")).alias("component")
+    return _with_name(nodes.withColumn("leader", leader), "leader", names).select("node", component)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    """Name each node after its lowest neighbour or that one's lowest, whichever ranks lower.
+def _ranked(column: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("node"))
 
-    Looking two steps far folds a hub and all its leaves into one node in a single pass.
-    """
-
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("node"))
 
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "neighbour")
-    is_loop = F.col("node") == F.col("neighbour")
-    lowest = F.min(F.when(~is_loop, ranked("neighbour")))["node"]
-    first_step = F.coalesce(lowest, "node").alias("component")
-    steps = materialize(both_ways.groupBy("node").agg(first_step))
-    two_steps = _rename(steps.withColumn("second", F.col("component")), "second", steps, "node")
-    return two_steps.select(
-        "node", F.least(ranked("component"), ranked("second"))["node"].alias("component")
+    neighbour = F.when(F.col("node") != F.col("neighbour"), _ranked("neighbour", seed))
+    return both_ways.groupBy("node").agg(
+        F.min(neighbour)["node"].alias("neighbour"), (F.count(neighbour) > 1).alias("is_inner")
     )
 
 
+def _new_names(inner: DataFrame, seed: int) -> DataFrame:
+    """Name each inner node after its lowest neighbour or that one's lowest, whichever is lower."""
+    steps = inner.select("node", "neighbour")
+    # From a leaf, which is not in the table, the second step leads back.
+    two_steps = _with_name(steps, "neighbour", steps).withColumn("name", F.coalesce("name", "node"))
+    lower = F.least(_ranked("neighbour", seed), _ranked("name", seed))
+    return two_steps.select("node", lower["node"].alias("component"))
+
+
 def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = links.withColumn("link", F.xxhash64("a", "b"))
+    """The links between inner nodes of different names, under those names."""
+    named = links
     for end in "a", "b":
-        renamed = _rename(renamed, end, names, spread_by="link", keys_like=links)
-    return _distinct_links(renamed.where(F.col("a") != F.col("b")))
+        named = _with_name(named, end, names, "inner", links).withColumnRenamed("name", f"of_{end}")
+    return _distinct_links(named.select("of_a", "of_b").toDF("a", "b").where("a != b"))
 
 
-def _rename(
+def _with_name(
     rows: DataFrame,
     column: str,
     names: DataFrame,
-    spread_by: str,
+    how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the nodes in `column` by their `component` in `names`, where they have one."""
-    table = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    found = lookup(rows, table, on=column, spread_by=spread_by, keys_like=keys_like)
-    return found.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
+    """Add the `name` of the node in `column`, out of a table of nodes and their names."""
+    table = names.toDF(column, "name")
+    return lookup(rows, table, on=column, spread_by=rows.columns, how=how, keys_like=keys_like)

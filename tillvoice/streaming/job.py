@@ -48,6 +48,7 @@ class StreamJob:
         self.spark = spark
         self.sources = Sources(spark, source_dir)
         self.path = f"{output_folder(spark, output_dir)}/{name}"
+        self._checkpoint = Location(spark, f"{self.path}/checkpoint")
         self._pace = pace
 
     def feed(self, table: str) -> DataFrame:
@@ -95,6 +96,9 @@ class StreamJob:
         runs again after a stop is recognised by that note. `then` follows every batch, repeated
         ones too, and so must be safe to repeat.
         """
+        if table.note() and not self._checkpoint.exists():
+            # Batches would be numbered from zero again, and be taken for ones already stored.
+            raise FileNotFoundError(f"{self._checkpoint.uri} is gone; start in a new output folder")
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > table.note().get("batch", -1):
@@ -112,7 +116,7 @@ class StreamJob:
         """Run the query from its checkpoint, for as long as the pace says."""
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint.uri)
         with _state_defaults(self.spark):
             running = writer.start()
         try:
