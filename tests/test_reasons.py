@@ -1,5 +1,8 @@
 """The translation of reasons. The texts, corrupted ones included, are made up for the tests."""
 
+import random
+import re
+
 from tests.support.compare import by_key, tuples
 from tests.support.rows import answer, mapped
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standard_reasons
@@ -26,6 +29,21 @@ def test_normal_form_ignores_case_spacing_and_invisible_characters(run_on):
     assert by_key(found, "reason", "normal_text") == forms
 
 
+def test_normal_form_equals_plain_string_operations_on_random_texts(run_on):
+    blanks = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x3001))))
+    invisible = "\u200b\u200d\u2060\ufe0f"
+    draw = random.Random(2)
+    alphabets = ["ab  ", f"aé\x1f/   {blanks}{invisible}"]
+    texts = {"".join(draw.choices(draw.choice(alphabets), k=n % 9)) for n in range(3000)}
+
+    def by_hand(text: str) -> str:
+        visible = "".join(c for c in text if c not in invisible)
+        return " ".join(re.split("[ \t\r\n\f]+", visible)).strip(blanks).upper()
+
+    found = run_on(reason_normal_forms, survey_responses=answers_with(*texts))
+    assert by_key(found, "reason", "normal_text") == {text: by_hand(text) for text in texts}
+
+
 def test_the_first_step_with_a_hit_decides(run_on):
     sheet = [
         mapped("Wait (long)", "slow TILL"),

@@ -80,6 +80,15 @@ def test_replacing_partitions_keeps_the_others_and_drops_emptied_ones(spark, tmp
     assert spark.table("months").isEmpty() and spark.table("months").dtypes == table.read().dtypes
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(0, 200_000, numPartitions=8).withColumn("part", F.least("id", F.lit(1)))
+    Table(session, str(tmp_path), partition_by="part").replace(rows)
+    small, large = (len(list(tmp_path.rglob(f"part={n}/*.parquet"))) for n in (0, 1))
+    assert small == 1 and large > 3
+
+
 def test_a_keyed_table_inserts_replaces_deletes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
     steps = [

@@ -9,7 +9,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their generated code, which is then compiled once per executor.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -99,8 +99,10 @@ class Table:
             values = {name: f"`{name}`" for name in types} | constants
             return "SELECT " + ", ".join(f"CAST({values[n]} AS {types[n]}) `{n}`" for n in types)
 
+        # The first part has no rows, and gives the view its columns when the table has no folder.
         parts = [f"{select(dict.fromkeys(types, 'NULL'))} WHERE false"]
         for folder in commit.folders:
+            # A partition's value is in the name of its folder, and not in its files.
             column, _, value = folder.rpartition("/")[2].partition("=")
             source = f"parquet.`{self._data.uri}/{folder}`"
             parts.append(f"{select({column: repr(value)})} FROM {source}")
