@@ -63,6 +63,13 @@ def test_senseless_settings_are_refused(name, value):
         Settings(**{name: value})
 
 
+def test_a_misspelt_setting_is_named(tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("cutof_days = 40\n")
+    with pytest.raises(SystemExit):
+        main(["full_rebuild", *FOLDERS, "--settings", str(tmp_path / "rules.toml")])
+    assert "cutof_days" in capsys.readouterr().err
+
+
 def test_unusable_sources_end_the_run_with_one_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="tillvoice: unusable sources"):
         main(["full_rebuild", "--source-dir", str(tmp_path), "--output-dir", str(tmp_path)])

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Sequence
 from dataclasses import replace
@@ -34,9 +35,12 @@ _OPTION_TYPES = {
 
 def read_settings(path: str) -> Settings:
     """`Settings` from a TOML file that names only the ones to change."""
-    with open(path, "rb") as file:
-        given = tomllib.load(file)
-    return Settings(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
+    try:
+        with open(path, "rb") as file:
+            given = tomllib.load(file)
+        return Settings(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -81,6 +85,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillvoice").setLevel(logging.INFO)
     try:
         run(build_session(), arguments)
     except SourceError as error:

@@ -4,12 +4,15 @@ Like Spark's own range partitioner, this looks at a sample. What it finds decide
 are sent, never which rows there are, so results are the same whichever keys count as hot.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The session setting for the number of rows up to which a key is never worth cutting.
 HOT_KEY_ROWS = "spark.tillvoice.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = "20000"
@@ -44,7 +47,10 @@ class HotKeys:
         like: DataFrame | None = None,
         piece: float = _PIECE,
     ) -> "HotKeys":
-        """The hot keys of `rows`, judged by `like` if that has similar keys and is cheaper."""
+        """The hot keys of `rows`, judged by `like` if that has similar keys and is cheaper.
+
+        A key is hot if it has more rows than the share `piece` of an average shuffle partition.
+        """
         if fits_broadcast(rows):
             return cls(keys, {})
         sample = (rows if like is None else like).select(*keys).sample(_share(rows), seed=0)
@@ -71,6 +77,8 @@ class HotKeys:
         hashes: dict[int, list[int]] = {}
         for key_hash, halvings in sorted(hot.where(F.col("halvings") > 0).collect()):
             hashes.setdefault(2**halvings, []).append(key_hash)
+        if hashes:
+            log.info("cutting hot values of %s into up to %d pieces", list(keys), max(hashes))
         return cls(keys, hashes)
 
     def __bool__(self) -> bool:

@@ -6,7 +6,7 @@ part, or the groups would be moods and manners of speech.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
@@ -67,22 +67,12 @@ def subject_words(documents: DataFrame, size: int, min_documents: int = 3) -> li
     return [row.word for row in subjects.collect()]
 
 
-def words_on_form(survey: DataFrame, candidates: list[str]) -> set[str]:
-    """The `candidates` that occur, in singular or plural, in a reason that the form offers."""
-    reasons = survey.groupBy("reason").count()
+def form_words(survey: DataFrame) -> set[str]:
+    """The words, without any plural s, of the at most `FORM_REASON_ONE_IN` reasons on the form."""
+    reasons = survey.where(F.col("reason").isNotNull()).groupBy("reason").count()
     offered = F.col("count") * FORM_REASON_ONE_IN >= reasons.select(F.sum("count")).scalar()
-    found = (
-        reasons.where(offered)
-        .select(F.explode(F.transform(words(F.col("reason")), _singular)).alias("word"))
-        .where(F.col("word").isin([word.removesuffix("s") for word in candidates]))
-        .distinct()
-    )
-    on_form = {row.word for row in found.collect()}
-    return {word for word in candidates if word.removesuffix("s") in on_form}
-
-
-def _singular(word: Column) -> Column:
-    return F.regexp_replace(word, "s$", "")
+    texts = reasons.where(offered).select(words(F.col("reason"))).collect()
+    return {word.removesuffix("s") for (text,) in texts for word in text}
 
 
 def find_themes(documents: DataFrame, survey: DataFrame, vocabulary_size: int) -> DataFrame:
@@ -93,11 +83,11 @@ def find_themes(documents: DataFrame, survey: DataFrame, vocabulary_size: int) -
     groups = word_communities(documents, subject_words(documents, vocabulary_size))
     # A word that goes with no other subject belongs to a stock phrase, such as "nothing to add".
     themes = [group for group in groups if len(group) > 1]
-    on_form = words_on_form(survey, [word for theme in themes for word in theme[:TYPICAL_WORDS]])
+    on_form = form_words(survey)
     rows = []
     for topic, theme in enumerate(themes, start=1):
         typical = theme[:TYPICAL_WORDS]
-        new = [word for word in typical if word not in on_form]
+        new = [word for word in typical if word.removesuffix("s") not in on_form]
         rows += [(topic, ", ".join(typical), ", ".join(new), word) for word in theme]
     return survey.sparkSession.createDataFrame(rows, _THEMES)
 

@@ -1,10 +1,13 @@
 """Small operations on the file system that Spark itself uses for a path: local, HDFS or cloud."""
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -92,6 +95,7 @@ class CommitLog:
     def add(self, entry: dict) -> None:
         """Publish `entry` under its ``version``. Raises if another writer has taken that number."""
         (self._folder / f"{entry['version']:08d}.json").create_text(json.dumps(entry, indent=1))
+        log.info("published version %d in %s", entry["version"], self._folder.uri)
 
 
 def unique_name(version: int) -> str:
