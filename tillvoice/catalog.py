@@ -26,9 +26,9 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_DIR)], f"{__package__}."):
-        if not module.name.endswith(".__main__"):
+    """Every survey query of the library, by name."""
+    for part in "plans", "streaming":
+        for module in pkgutil.walk_packages([str(_PACKAGE_DIR / part)], f"{__package__}.{part}."):
             importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items()))
 

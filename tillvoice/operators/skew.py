@@ -22,10 +22,15 @@ _ROWS_SEEN = 40
 _PIECE = 0.25
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of `table`, which for stored rows is that of their files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for `table` is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def make_folder(self) -> "Location":
+        self._fs.mkdirs(self._path)
+        return self
+
     def file_count(self) -> int:
         return self._fs.getContentSummary(self._path).getFileCount()
 
@@ -73,7 +77,7 @@ class Scratch(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/tillvoice-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:

@@ -45,6 +45,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         scratch.discard()
 
 
+class Passes:
+    """`materialize` for an iteration in which each pass reads only the one before it."""
+
+    def __init__(self):
+        self._held: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store this pass's `rows`, and release the files of the previous pass."""
+        scratch = _scratch(rows.sparkSession)
+        stored = _stored(rows, scratch)
+        if self._held:
+            self._held.discard()
+        self._held = scratch
+        return stored
+
+
 def _scratch(spark: SparkSession) -> Scratch:
     return Scratch(spark, shared_folder(spark))
 
