@@ -69,3 +69,11 @@ class SpanHasher:
         if length > len(self._powers):
             self._powers = np.cumprod(np.full(length + length // 4, GOLDEN))
             self._inverse_powers = np.cumprod(np.full(len(self._powers), _GOLDEN_INVERSE))
+
+
+def ngram_hashes(symbols: np.ndarray, longest: int) -> np.ndarray:
+    """A hash of every run of 1 to `longest` consecutive `symbols`."""
+    orders = [(symbols + GOLDEN) * GOLDEN]
+    for length in range(2, longest + 1):
+        orders.append((orders[-1][:-1] + symbols[length - 1 :]) * GOLDEN)
+    return np.concatenate(orders)

@@ -37,6 +37,19 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*map(values_of, batch.columns))
 
 
+def in_groups(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
+    """Lists of consecutive `items`, each ending once their sizes add up to `limit`."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def per_text(function: Callable, result_type: str, *others: Column) -> Column:
     """A column of `function` applied to each text's bytes and to the row's `others`."""
     spark_type = DataType.fromDDL(result_type)

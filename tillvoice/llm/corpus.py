@@ -48,17 +48,31 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs` that `verdicts` mark as `kept`, by `key`, and each of them once.
+def text_bytes(texts: DataFrame) -> int:
+    return texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
+    """About `size` of the `total` rows and never more: those with the lowest `lot`."""
+    return rows.where(F.col("lot") <= size / max(total, 1)).orderBy("lot").limit(size)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs` but those whose `key` is in `dropped`.
 
-    `verdicts` has one row per row of `docs`. The texts stay where they are as long as the keys to
-    drop pass Spark's size check for a broadcast and no document was delivered twice.
+    The texts stay where they are as long as the keys pass Spark's size check for a broadcast.
     """
+    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return keyed.join(dropped.select("key"), "key", "left_anti").select("row.*")
+
+
+def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The `docs` that `verdicts`, one for each row, mark as `kept` by `key`; each of them once."""
     keys = verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     keys = materialize(keys.where(~F.col("kept") | (F.col("rows") > 1)))
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(keys.where(~F.col("kept")).select("key"), "key", "left_anti")
-    if not keys.where("kept").isEmpty():
-        delivery = F.row_number().over(Window.partitionBy("key").orderBy(F.hash(F.to_json("row"))))
-        kept = kept.withColumn("delivery", delivery).where("delivery = 1")
-    return kept.select("row.*")
+    kept = without(docs, keys.where(~F.col("kept")))
+    if keys.where("kept").isEmpty():
+        return kept
+    # Only now are the texts grouped. Which delivery stays must not depend on the order of tasks.
+    row = F.struct(*(kept[place] for place in range(len(kept.columns))))
+    return kept.groupBy(document_key()).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")

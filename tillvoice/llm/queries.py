@@ -8,16 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvoice.llm import spans
-from tillvoice.llm.corpus import read_table
+from tillvoice.llm import pii_patterns, spans
+from tillvoice.llm.corpus import document_key, is_held_out, read_table
+from tillvoice.llm.decontamination import find_leaks
 from tillvoice.llm.digests import DigestIndex
+from tillvoice.llm.language import language_of, train_language_model
 from tillvoice.llm.packing import pack
+from tillvoice.llm.pii import personal_data, train_pii_model
+from tillvoice.llm.pii_examples import weak_annotations
+from tillvoice.llm.quality import PASS_MARK, quality_of, train_quality_model
 from tillvoice.llm.secret_scan import BASE_RULES, find_secrets
 from tillvoice.llm.simhash import near_duplicate_groups
 from tillvoice.llm.substrings import remove_repeats
 from tillvoice.llm.tokens import default_tokenizer, token_pieces
 from tillvoice.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
-from tillvoice.sources.workspace import output_folder
+from tillvoice.sources.workspace import materialize, output_folder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -44,11 +49,51 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen those that are held out."""
+    docs = read_table(spark, source_dir, "documents")
+    guess = language_of(train_language_model(docs.where(~is_held_out())))
+    guessed = docs.select("doc_id", is_held_out().alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+
+
+def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one that it holds most of."""
+    docs = read_table(spark, source_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark"))
+    evidence = F.struct("lcs_share", "answer_found", "cosine", "item_id")
+    worst = leaks.groupBy("key", "item_id").agg(F.max(evidence).alias("worst"))
+    worst = worst.groupBy("key").agg(F.count("*").alias("n_items"), F.max("worst").alias("worst"))
+    keys = docs.select("doc_id", document_key().alias("key"))
+    return keys.join(materialize(worst), "key", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        "worst.*",
+    )
+
+
+def quality_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen those that are held out."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    score = quality_of(train_quality_model(docs.where(~is_held_out()), labels))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
+
+
 def url_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or else by its host's standing."""
     return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
 
 
+def pii_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of what the patterns find."""
+    docs = read_table(spark, source_dir, "documents")
+    found = personal_data(train_pii_model(weak_annotations(docs)))
+    found = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    return _span_report(found, F.col("base"), pii_patterns.KINDS)
+
+
 def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The credentials in each document, with counts and a digest of the three base kinds."""
     found = find_secrets(read_table(spark, source_dir, "documents"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.llm.batches import decoded, per_text, utf8_text
-from tillvoice.llm.corpus import document_key, lot
+from tillvoice.llm.corpus import document_key, lot, text_bytes
 from tillvoice.llm.superkmers import WindowRouter
 
 # How often the sample should show a phrase that is just common enough to crowd a bucket.
@@ -46,8 +46,7 @@ def repeated_spans(docs: DataFrame, window: int, phrase: int, bucket_bytes: int)
     """The words `start` to `end`, of the document `key`, that repeat. Spans may overlap."""
     if not 1 <= phrase <= window:
         raise ValueError("phrase must be from 1 to the length of the window")
-    text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed_bytes = text_bytes * (1 + 2 * (window - 1) / (window - phrase + 2))
+    packed_bytes = text_bytes(docs) * (1 + 2 * (window - 1) / (window - phrase + 2))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(packed_bytes / bucket_bytes), 2 * partitions)
     router = WindowRouter(window, phrase, buckets)

@@ -6,7 +6,7 @@ as one string: about three words are sent per word of text, instead of one per w
 After Deorowicz et al., "KMC 2: fast and resource-frugal k-mer counting" (2015).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from tillvoice.llm.arrays import SpanHasher, differs_from_previous, mixed, ranges, top_bits
-from tillvoice.llm.batches import Batches, rows_of
+from tillvoice.llm.batches import Batches, in_groups, rows_of
 
 # A super-k-mer's document, first word and number of windows.
 _RUN = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("windows", "<i4")])
@@ -71,7 +71,7 @@ class WindowRouter:
         is_common = np.zeros(1 << _COMMON_BITS, bool)
         is_common[top_bits(self.common.view(np.uint64), _COMMON_BITS)] = True
         cut = (self._super_kmers(*chunk, is_common) for chunk in self._chunks(docs))
-        for parts in _grouped(cut, lambda part: part[2].nbytes, _PACKED_BYTES_PER_DISPATCH):
+        for parts in in_groups(cut, lambda part: part[2].nbytes, _PACKED_BYTES_PER_DISPATCH):
             runs, routes, strings = zip(*parts)
             yield self._parcels(np.concatenate(runs), np.concatenate(routes), strings)
 
@@ -86,7 +86,7 @@ class WindowRouter:
     def _chunks(self, docs: Batches) -> Iterator[tuple[np.ndarray, _Words]]:
         """A few documents at a time, each as one run of all its windows, and their words."""
         hasher = SpanHasher()
-        for rows in _grouped(rows_of(docs), lambda row: len(row[2]) + 1, _TEXT_BYTES_AT_ONCE):
+        for rows in in_groups(rows_of(docs), lambda row: len(row[2]) + 1, _TEXT_BYTES_AT_ONCE):
             whole, texts = [], []
             for doc_id, text_hash, text in rows:
                 if len(words := text.split()) >= self.window:
@@ -187,19 +187,6 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _grouped(items: Iterable, size_of, limit: int) -> Iterator[list]:
-    """Lists of consecutive `items`, each ending once their sizes add up to `limit`."""
-    group, size = [], 0
-    for item in items:
-        group.append(item)
-        size += size_of(item)
-        if size >= limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _joined(strings: pa.Array) -> bytes:
     as_one_list = pa.LargeListArray.from_arrays([0, len(strings)], strings)
     return pc.binary_join(as_one_list, pa.scalar(b"", strings.type))[0].as_py()
