@@ -5,12 +5,26 @@ import os
 import pytest
 
 from tests.support.odd_tables import write_odd_tables
-from tests.support.rows import write_sources
+from tests.support.rows import CLOSING_RUN, write_sources
 from tillvoice.operators.skew import HOT_KEY_ROWS
 from tillvoice.session import build_session
+from tillvoice.settings import RUN_TIME_VARIABLE
 from tillvoice.sources.raw import Sources
 
 
+def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_run_time():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, CLOSING_RUN.run_time.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on."""
@@ -45,12 +59,12 @@ def at_scale(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at their middle size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

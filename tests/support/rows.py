@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tillvoice.settings import Settings
 from tillvoice.sources.raw import SCHEMAS
 
 TAX_ID = "00000000042"
+# The run that closes the report range, as of which all tests and SQL statements are written.
+CLOSING_RUN = Settings(run_time=datetime(2026, 12, 31, 12))
 
 
 def at(text: str | None) -> datetime | None:

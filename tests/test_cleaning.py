@@ -4,11 +4,10 @@ from dataclasses import replace
 from datetime import date
 
 from tests.support.compare import by_key, tuples
-from tests.support.rows import answer
+from tests.support.rows import CLOSING_RUN, answer
 from tillvoice.plans.core.responses import clean, clean_responses
 from tillvoice.plans.quality.cleaning import cutoff_impact, journey_audit
 from tillvoice.plans.quality.quarantine import response_quarantine
-from tillvoice.settings import CLOSING_RUN
 
 
 def kept_ids(responses) -> list[int]:

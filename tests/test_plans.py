@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support.compare import plan_of
+from tests.support.rows import CLOSING_RUN
 from tillvoice.plans.core.orders import customer_spend_12m
 from tillvoice.plans.core.report import report_rows
 from tillvoice.plans.core.responses import clean, clean_responses
@@ -13,7 +14,6 @@ from tillvoice.plans.dashboard.demographics import spine_coverage
 from tillvoice.plans.dashboard.stores import nps_by_store_type
 from tillvoice.plans.incremental.history import profile_at_response
 from tillvoice.plans.quality.mapping import unmapped_reason_suggestions
-from tillvoice.settings import CLOSING_RUN
 from tillvoice.sources.raw import Sources
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition"

@@ -6,15 +6,15 @@ from unittest.mock import patch
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import answer, line, profile
+from tests.support.rows import CLOSING_RUN, answer, line, profile
 from tillvoice.catalog import standalone_sql
 from tillvoice.plans.core.frequency import frequency_table
 from tillvoice.plans.core.rebuild import rebuild
-from tillvoice.plans.core.report import publish_report, report_table
+from tillvoice.plans.core.report import consolidated_report, publish_report, report_table
 from tillvoice.plans.incremental.backfill import backfill, publish_report_as_of
 from tillvoice.plans.incremental.upsert import ResponseStore
 from tillvoice.plans.quality.quarantine import ReconciliationError, publish_quarantine
-from tillvoice.settings import CLOSING_RUN, chain_clock
+from tillvoice.settings import RUN_TIME_VARIABLE, chain_clock
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import SourceError, Sources
 
@@ -50,11 +50,15 @@ def test_a_rebuild_that_stopped_between_its_tables_is_finished(spark, sources_of
     assert tuples(summary) == [("consolidated_report", 1, 1, 1), ("purchase_frequency", 1, None, 1)]
 
 
-def test_the_report_is_stamped_with_the_chains_clock_by_default(sources_of, tmp_path):
-    start = chain_clock()
-    report = publish_report(sources_of(survey_responses=[answer(1)]), str(tmp_path))
-    ((stamp,),) = tuples(report, "refreshed_at")
-    assert timedelta(0) <= stamp - start < timedelta(minutes=1) and stamp.microsecond == 0
+def test_the_report_is_stamped_with_the_chains_clock_by_default(sources_of, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    sources, start = sources_of(survey_responses=[answer(1)]), chain_clock()
+    for report in (
+        publish_report(sources, str(tmp_path)),
+        consolidated_report(sources.spark, sources.folder),
+    ):
+        ((stamp,),) = tuples(report, "refreshed_at")
+        assert timedelta(0) <= stamp - start < timedelta(minutes=1) and stamp.microsecond == 0
 
 
 def test_a_backfill_touches_no_file_of_another_month(spark, sources_of, tmp_path):

@@ -1,6 +1,6 @@
 """The named queries, and the SQL that states what they return.
 
-A query is a function of a session and a source folder. Many have a ``NAME.sql`` file beside
+A query is a function of a session and a source of raw tables. Many have a ``NAME.sql`` file beside
 their module: a plain statement of the same result in DuckDB's dialect, which tests compare with.
 """
 
@@ -8,11 +8,13 @@ import importlib
 import pkgutil
 import re
 from collections.abc import Callable
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tillvoice.settings import AS_OF_NOW, Settings
+
 Query = Callable[..., DataFrame]
 
 _PACKAGE_DIR = Path(__file__).parent
@@ -20,9 +22,15 @@ _QUERIES: dict[str, Query] = {}
 
 
 def query(function: Query) -> Query:
-    """List a function under its own name, so that the command line can run it."""
-    _QUERIES[function.__name__] = function
-    return function
+    """List a function under its own name, and have it run as of each call by default."""
+
+    @wraps(function)
+    def run(spark, source, settings=AS_OF_NOW, *more, **options) -> DataFrame:
+        settings = Settings() if settings is AS_OF_NOW else settings
+        return function(spark, source, settings, *more, **options)
+
+    _QUERIES[function.__name__] = run
+    return run
 
 
 def all_queries() -> dict[str, Query]:

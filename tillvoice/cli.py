@@ -13,14 +13,14 @@ from pyspark.sql import SparkSession
 from tillvoice.catalog import Query, all_queries
 from tillvoice.session import build_session
 from tillvoice.settings import Settings
-from tillvoice.sources.raw import SourceError
+from tillvoice.sources.raw import SCHEMAS, SourceError, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.streaming.job import Pace
 
-_COMMON_PARAMETERS = ("spark", "source_dir", "settings", "output_dir")
+_COMMON_PARAMETERS = ("spark", "source", "settings", "output_dir")
 # How a query's further parameter of each type is read from the command line.
 _OPTION_TYPES = {
-    bool: {"action": "store_true", "help": "use the one in the output folder"},
+    bool: {"action": "store_true"},
     str: {"metavar": "NAME"},
     int: {"type": int, "help": "default: %(default)s"},
     date: {"type": date.fromisoformat, "metavar": "DATE", "help": "default: %(default)s"},
@@ -43,6 +43,13 @@ def read_settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def read_table_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in SCHEMAS or not name:
+        raise argparse.ArgumentTypeError(f"must be RAW=NAME, with RAW one of {', '.join(SCHEMAS)}")
+    return table, name
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillvoice", description="Net promoter analytics.")
     commands = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
@@ -55,7 +62,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, function: Query) -> None:
     parameters = inspect.signature(function).parameters
-    command.add_argument("--source-dir", required=True, help="the folder with the raw tables")
+    command.add_argument("--source-dir", help="the folder with the raw tables")
+    command.add_argument(
+        "--table",
+        type=read_table_name,
+        action="append",
+        default=[],
+        metavar="RAW=NAME",
+        help="read a raw table from the catalog instead, such as order_lines=pos.lines",
+    )
     if "output_dir" in parameters:
         command.add_argument("--output-dir", required=True, help="where the job keeps its tables")
     command.add_argument("--save", metavar="TABLE", help="store the result instead of showing it")
@@ -76,7 +91,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = options.pop("settings") or Settings()
     if run_time:
         settings = replace(settings, run_time=run_time)
-    result = all_queries()[name](spark, settings=settings, **options)
+    sources = Sources(spark, options.pop("source_dir"), dict(options.pop("table")), strict=True)
+    result = all_queries()[name](spark, sources, settings, **options)
     if table:
         Table(spark, table).replace(result)
     else:

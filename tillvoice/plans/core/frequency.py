@@ -10,8 +10,8 @@ from tillvoice.plans.core.orders import trailing_spend
 from tillvoice.plans.core.profiles import current
 from tillvoice.plans.core.report import publish_report, report_table
 from tillvoice.plans.core.responses import clean, in_report_range
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -71,20 +71,21 @@ def publish_frequency(
 ) -> DataFrame:
     """Replace the frequency table by one built from the stored report, and return it."""
     report = report_table(sources.spark, output_dir).read()
-    rows = frequency_distribution(customer_frequencies(report, sources.lines, settings))
+    lines = Sources.checked(sources.spark, sources).lines
+    rows = frequency_distribution(customer_frequencies(report, lines, settings))
     return frequency_table(sources.spark, output_dir).replace(rows, note)
 
 
 @query
 def purchase_frequency(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     reuse_report: bool = False,
 ) -> DataFrame:
     """Publish the report, then how often each class of customer bought in the last 12 months."""
-    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     if not reuse_report:
         publish_report(sources, output_dir, settings)
     return publish_frequency(sources, output_dir, settings)
@@ -92,13 +93,13 @@ def purchase_frequency(
 
 @query
 def customer_frequency_bands(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The customers behind the frequency table, each with their latest class and their orders.
 
     Reasons, stores and order times only repeat a response's report rows, so they are not looked up.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     responses = in_report_range(clean(sources.survey, settings), settings).withColumnsRenamed(
         {"customer_tax_id": "tax_id", "ref_date": "date_modified"}
     )

@@ -11,8 +11,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import wall_time
 from tillvoice.functions.identifiers import line_tax_id
 from tillvoice.operators.joins import fan_out
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 VALUE = "order_line_total_value"
 
@@ -138,31 +138,31 @@ def account_usage(lines: DataFrame) -> DataFrame:
 
 @query
 def customer_spend_12m(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each customer's spending, number of orders and average ticket over the last twelve months."""
-    return trailing_spend(Sources(spark, source_dir).lines, settings)
+    return trailing_spend(Sources.of(spark, source).lines, settings)
 
 
 @query
 def customer_accounts(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The accounts that each tax id has bought with, to tell its own from a borrowed one."""
-    return account_usage(Sources(spark, source_dir).lines)
+    return account_usage(Sources.of(spark, source).lines)
 
 
 @query
 def customer_orders(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each order with its buyer's tax id and every account that this tax id has used."""
-    return orders_with_accounts(Sources(spark, source_dir).lines)
+    return orders_with_accounts(Sources.of(spark, source).lines)
 
 
 @query
 def order_headers(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """One row per order, showing where its lines disagree on the time or the buyer."""
-    return headers(Sources(spark, source_dir).lines)
+    return headers(Sources.of(spark, source).lines)

@@ -8,8 +8,8 @@ from tillvoice.functions.demographics import age_band, age_in
 from tillvoice.operators.joins import lookup
 from tillvoice.operators.ranking import descending, first_per_key, greatest_per_key
 from tillvoice.plans.core.responses import clean, raw_keys
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 # What a saved version says about its account, in the order that breaks ties between versions.
 PROFILE_VALUES = (
@@ -92,18 +92,18 @@ def with_demographics(
 
 @query
 def current_profiles(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The current profile of each tax id and brand, out of all saved account versions."""
-    return current(Sources(spark, source_dir).profiles)
+    return current(Sources.of(spark, source).profiles)
 
 
 @query
 def response_demographics(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The gender, age and age band of the customer behind each cleaned response."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     responses, keys = clean(sources.survey, settings), raw_keys(sources.survey)
     return with_demographics(responses, sources.profiles, settings, keys).select(
         "response_id", "tax_id", "customer_gender", "age", "age_band"

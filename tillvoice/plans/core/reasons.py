@@ -20,8 +20,8 @@ from tillvoice.functions.scoring import class_score_band
 from tillvoice.functions.text import normal_form, sentence_case, without_punctuation
 from tillvoice.operators.joins import lookup
 from tillvoice.plans.core.responses import clean
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 STEPS = ("exact", "no_punct", "already_new")
 REASON_COLUMNS = ("reason", "reason_score_band", "reason_group")
@@ -137,10 +137,10 @@ def standardise(
 
 @query
 def standard_reasons(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each response's reason in the current wording, with its score band and reason group."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return standardise(clean(sources.survey, settings), sources.mapping, settings).select(
         "response_id", "classification", "match_step", *REASON_COLUMNS
     )

@@ -7,8 +7,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.scoring import is_rated
 from tillvoice.plans.core.frequency import frequency_table, publish_frequency
 from tillvoice.plans.core.report import publish_report, report_table
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import output_folder
 
 
@@ -57,8 +57,8 @@ def table_summary(report: DataFrame, frequency: DataFrame) -> DataFrame:
 @query
 def full_rebuild(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     database: str = "",
 ) -> DataFrame:
@@ -67,7 +67,7 @@ def full_rebuild(
     If a `database` is named, both tables can afterwards be read there under their own names.
     """
     output_dir = output_folder(spark, output_dir)
-    totals = rebuild(Sources(spark, source_dir), output_dir, settings)
+    totals = rebuild(Sources.checked(spark, source), output_dir, settings)
     if database:
         report_table(spark, output_dir).expose(f"{database}.consolidated_report")
         frequency_table(spark, output_dir).expose(f"{database}.purchase_frequency")

@@ -12,8 +12,8 @@ from tillvoice.plans.core.profiles import age_columns, demographics
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standardise
 from tillvoice.plans.core.responses import clean, in_report_range, raw_keys
 from tillvoice.plans.core.stores import with_store
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -92,7 +92,7 @@ def publish_report(
     sources: Sources, output_dir: str, settings: Settings | None = None, note: dict | None = None
 ) -> DataFrame:
     """Replace the stored report and return it. Without `settings`, the run time is now."""
-    settings = settings or Settings()
+    sources, settings = Sources.checked(sources.spark, sources), settings or Settings()
     rows = report_rows(clean(sources.survey, settings), sources, settings)
     return report_table(sources.spark, output_dir).replace(rows, note)
 
@@ -100,9 +100,9 @@ def publish_report(
 @query
 def consolidated_report(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the report: cleaned answers with reason, store, profile, order and spending."""
-    return publish_report(Sources(spark, source_dir), output_folder(spark, output_dir), settings)
+    return publish_report(Sources.of(spark, source), output_folder(spark, output_dir), settings)

@@ -17,8 +17,8 @@ from tillvoice.functions.identifiers import response_store_id, response_tax_id
 from tillvoice.functions.scoring import is_rated
 from tillvoice.functions.text import trimmed
 from tillvoice.operators.ranking import descending, first_per_key
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 # A missing reason is deduplicated as if it were this text.
 NO_REASON = "no_reason"
@@ -176,7 +176,7 @@ def customer_answers(survey: DataFrame) -> DataFrame:
 
 @query
 def clean_responses(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """One valid store response per order and reason, with its report date, store and tax id."""
-    return clean(Sources(spark, source_dir).survey, settings)
+    return clean(Sources.of(spark, source).survey, settings)

@@ -9,8 +9,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.identifiers import LINE_TAX_ID_COLUMNS
 from tillvoice.operators.components import connected_components
 from tillvoice.operators.joins import lookup
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 ACCOUNT_PREFIX, TAX_PREFIX = "account:", "tax:"
 
@@ -57,8 +57,8 @@ def identity_groups(lines: DataFrame, profiles: DataFrame, settings: Settings) -
 
 @query
 def customer_identity_groups(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The accounts and tax ids that belong together, where one tax id would split a customer."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return identity_groups(sources.lines, sources.profiles, settings)

@@ -10,8 +10,8 @@ from tillvoice.functions.scoring import percent
 from tillvoice.operators.ranking import first_per_key
 from tillvoice.plans.core.orders import VALUE
 from tillvoice.plans.core.responses import RECENCY, customer_answers, latest_answers
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def transitions(survey: DataFrame) -> DataFrame:
@@ -78,16 +78,16 @@ def retention(
 
 @query
 def class_transitions(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How customers move between detractor, neutral and promoter from one answer to the next."""
-    return transitions(Sources(spark, source_dir).survey)
+    return transitions(Sources.of(spark, source).survey)
 
 
 @query
 def cohort_retention(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How long each class keeps buying, over the twelve months after a customer's first answer."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return retention(sources.survey, sources.lines, settings)

@@ -8,8 +8,8 @@ from tillvoice.functions.dates import month_of
 from tillvoice.functions.scoring import count_classes, nps, percent, sum_counts
 from tillvoice.plans.core.orders import line_buyer
 from tillvoice.plans.core.responses import clean, rated
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 LINE_DIMENSIONS = ("department", "payment_type")
 
@@ -65,17 +65,17 @@ def response_rates(survey: DataFrame, lines: DataFrame, settings: Settings) -> D
 
 @query
 def nps_by_department(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score by the departments bought from, and by how the surveyed order was paid."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return scores_by_line_label(rated(sources.survey, settings), sources.lines)
 
 
 @query
 def survey_response_rate(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The share of orders that get an answer, and the share that get one that the report counts."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return response_rates(sources.survey, sources.lines, settings)

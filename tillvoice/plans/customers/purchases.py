@@ -18,8 +18,8 @@ from tillvoice.operators.joins import lookup
 from tillvoice.operators.ranking import descending, top_per_key
 from tillvoice.operators.timelines import summarise_between
 from tillvoice.plans.core.orders import order_ids, purchases
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 CUSTOMER_DAY = ("customer_tax_id", "day")
@@ -174,26 +174,26 @@ def repurchase_rates(
 
 @query
 def spend_at_response(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """What each respondent spent in the year before answering, rather than before the run."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return spend_before_answers(sources.survey, sources.lines)
 
 
 @query
 def orphan_response_match(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The likely order of each response that matches none, which a chart by order date drops."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return likely_orders(sources.survey, sources.lines)
 
 
 @query
 def repurchase_after_response(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How often promoters, neutrals and detractors buy again within 90 days of answering."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return repurchase_rates(sources.survey, sources.lines, settings)

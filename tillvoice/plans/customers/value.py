@@ -10,8 +10,8 @@ from tillvoice.operators.ranking import top_per_key
 from tillvoice.operators.timelines import Timeline, total
 from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.responses import customer_answers, latest_answers, rated
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 QUINTILES = 5
@@ -73,19 +73,19 @@ def recovery_targets(
 
 @query
 def nps_by_spend_quintile(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score of light and of heavy spenders."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     spend = spend_by_customer(sources.lines, settings, "spending")
     return scores_by_quintile(rated(sources.survey, settings), spend)
 
 
 @query
 def detractor_recovery_list(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each store's 20 most valuable customers who last answered as detractors, to win them back."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     spend = spend_by_customer(sources.lines, settings, "spending")
     return recovery_targets(sources.survey, spend, settings)

@@ -14,8 +14,8 @@ from tillvoice.functions.scoring import count_classes, counts_or_zero, score_and
 from tillvoice.plans.core.calendar import report_days
 from tillvoice.plans.core.profiles import profile_traits
 from tillvoice.plans.core.responses import clean, in_report_range, reported
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 # The choices of the dashboard's age filter. No response is in the band ALL itself.
 GRID_BANDS = (*AGE_BANDS, "ALL", UNKNOWN_AGE_BAND)
@@ -76,17 +76,17 @@ def day_and_age_grid(responses: DataFrame, profiles: DataFrame, settings: Settin
 
 @query
 def nps_by_gender_age(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score by gender, by age band, by both and overall."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return gender_age_scores(reported(sources.survey, settings), sources.profiles, settings)
 
 
 @query
 def spine_coverage(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Response counts on the full grid of report days and age bands, so that charts show gaps."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return day_and_age_grid(clean(sources.survey, settings), sources.profiles, settings)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.scoring import CLASSES, count_classes
 from tillvoice.plans.core.report import publish_report, report_table
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -47,13 +47,13 @@ def publish_extract(spark: SparkSession, output_dir: str) -> DataFrame:
 @query
 def dashboard_extract(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     reuse_report: bool = False,
 ) -> DataFrame:
     """Publish the report, then an extract to filter by month, region, tier, gender and age."""
     output_dir = output_folder(spark, output_dir)
     if not reuse_report:
-        publish_report(Sources(spark, source_dir), output_dir, settings)
+        publish_report(Sources.checked(spark, source), output_dir, settings)
     return publish_extract(spark, output_dir)

@@ -8,8 +8,8 @@ from tillvoice.functions.scoring import count_classes, score_and_band, sum_count
 from tillvoice.plans.core.frequency import frequency_band
 from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.responses import reported
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 NO_ORDERS_BAND = "0x"
 
@@ -34,8 +34,8 @@ def frequency_scores(responses: DataFrame, lines: DataFrame, settings: Settings)
 
 @query
 def nps_by_purchase_frequency(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score of rare and of frequent buyers, with those who have stopped buying set apart."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return frequency_scores(reported(sources.survey, settings), sources.lines, settings)

@@ -14,8 +14,8 @@ from tillvoice.functions.scoring import (
 )
 from tillvoice.plans.core.calendar import report_months
 from tillvoice.plans.core.responses import reported
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def period_scores(responses: DataFrame) -> DataFrame:
@@ -51,14 +51,14 @@ def monthly_trend(responses: DataFrame, settings: Settings) -> DataFrame:
 
 
 @query
-def nps_period(spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN) -> DataFrame:
+def nps_period(spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW) -> DataFrame:
     """The headline score of each quarter, each year and the whole report range."""
-    return period_scores(reported(Sources(spark, source_dir).survey, settings))
+    return period_scores(reported(Sources.of(spark, source).survey, settings))
 
 
 @query
 def nps_monthly_trend(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The chain's monthly and year-to-date score, with months that lack data kept visible."""
-    return monthly_trend(reported(Sources(spark, source_dir).survey, settings), settings)
+    return monthly_trend(reported(Sources.of(spark, source).survey, settings), settings)

@@ -26,8 +26,8 @@ from tillvoice.plans.dashboard.stores import (
     tier_scores,
 )
 from tillvoice.plans.feedback.reasons import leading_reasons
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import materialize, output_folder
 
@@ -59,12 +59,12 @@ def dashboard_tables(sources: Sources, settings: Settings) -> dict[str, DataFram
 @query
 def dashboard_refresh(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish every dashboard figure from one cleaning of the survey; returns each table's size."""
-    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     sources.check()
     sizes = [
         Table(spark, f"{output_dir}/{name}")

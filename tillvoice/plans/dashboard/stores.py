@@ -19,8 +19,8 @@ from tillvoice.functions.scoring import (
 )
 from tillvoice.operators.ranking import top_per_key
 from tillvoice.plans.core.responses import reported
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -120,12 +120,12 @@ def _reported_counts(sources: Sources, settings: Settings) -> DataFrame:
 @query
 def nps_by_store_month(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the main aggregated table: the score and band of each store in each month."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.checked(spark, source)
     table = Table(spark, f"{output_folder(spark, output_dir)}/nps_by_store_month")
     return table.replace(store_months(reported(sources.survey, settings), sources.stores))
 
@@ -133,8 +133,8 @@ def nps_by_store_month(
 @query
 def nps_variance(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the aggregated table, then each store's change from month to month.
@@ -143,38 +143,38 @@ def nps_variance(
     two cannot disagree.
     """
     output_dir = output_folder(spark, output_dir)
-    months = nps_by_store_month(spark, source_dir, settings, output_dir)
+    months = nps_by_store_month(spark, source, settings, output_dir)
     return Table(spark, f"{output_dir}/nps_variance").replace(month_over_month(months))
 
 
 @query
 def nps_by_region_month(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score and band of each region in each month, and how it changed."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return region_months(store_months(reported(sources.survey, settings), sources.stores))
 
 
 @query
 def top_bottom_stores(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The ten best and the ten worst stores among those with at least ten responses."""
-    return store_extremes(_reported_counts(Sources(spark, source_dir), settings))
+    return store_extremes(_reported_counts(Sources.of(spark, source), settings))
 
 
 @query
 def nps_by_store_type(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score of each store tier."""
-    return tier_scores(_reported_counts(Sources(spark, source_dir), settings))
+    return tier_scores(_reported_counts(Sources.of(spark, source), settings))
 
 
 @query
 def nps_by_region_district(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The score of each district, with region subtotals and a chain total to drill down from."""
-    return regional_scores(_reported_counts(Sources(spark, source_dir), settings))
+    return regional_scores(_reported_counts(Sources.of(spark, source), settings))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.scoring import class_value
 from tillvoice.plans.core.responses import rated, survey_unit
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 _INTERVAL = "month date, responses long, units long, nps double, nps_low double, nps_high double"
 
@@ -51,7 +51,7 @@ def score_intervals(responses: DataFrame, resamples: int = 4000, seed: int = 0)
 
 @query
 def nps_bootstrap_interval(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN, seed: int = 0
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW, seed: int = 0
 ) -> DataFrame:
     """A 95% interval on each monthly score that allows for one survey giving several rows."""
-    return score_intervals(rated(Sources(spark, source_dir).survey, settings), seed=seed)
+    return score_intervals(rated(Sources.of(spark, source).survey, settings), seed=seed)

@@ -8,8 +8,8 @@ from tillvoice.functions.dates import month_number, month_of, seconds_between
 from tillvoice.functions.identifiers import line_tax_id
 from tillvoice.plans.core.orders import VALUE
 from tillvoice.plans.core.responses import customer_answers, each_id_once
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 # A HyperLogLog sketch with 2^14 registers takes 8 KB and has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -93,31 +93,31 @@ def dominant_tax_ids(lines: DataFrame, one_in: int = 1000) -> DataFrame:
 
 @query
 def approx_distinct_respondents(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """About how many different customers answered in each month and in the year up to it."""
-    return distinct_customers(Sources(spark, source_dir).survey)
+    return distinct_customers(Sources.of(spark, source).survey)
 
 
 @query
 def approx_ticket_quantiles(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The monthly spread of order totals, which the average ticket hides."""
-    return ticket_quantiles(Sources(spark, source_dir).lines)
+    return ticket_quantiles(Sources.of(spark, source).lines)
 
 
 @query
 def approx_answer_delay(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How long customers take to answer, per journey and order month, to place the cutoff."""
-    return delay_quantiles(Sources(spark, source_dir).survey)
+    return delay_quantiles(Sources.of(spark, source).survey)
 
 
 @query
 def heavy_tax_ids(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The tax ids with an implausible share of order lines, such as walk-in placeholders."""
-    return dominant_tax_ids(Sources(spark, source_dir).lines)
+    return dominant_tax_ids(Sources.of(spark, source).lines)

@@ -13,8 +13,8 @@ from tillvoice.functions.demographics import age_band, gender_group
 from tillvoice.functions.scoring import class_value
 from tillvoice.plans.core.profiles import profile_traits
 from tillvoice.plans.core.responses import rated
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 MARGINS = ("gender", "age_band")
 
@@ -73,7 +73,7 @@ def raked_scores(responses: DataFrame, profiles: DataFrame, settings: Settings)
 
 
 @query
-def raked_nps(spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN) -> DataFrame:
+def raked_nps(spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW) -> DataFrame:
     """The monthly score corrected for who answers, weighted to the customers' gender and age."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return raked_scores(rated(sources.survey, settings), sources.profiles, settings)

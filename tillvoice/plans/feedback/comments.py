@@ -8,8 +8,8 @@ from tillvoice.functions.dates import month_of
 from tillvoice.functions.scoring import CLASSES, is_class, is_rated
 from tillvoice.functions.text import has_letter, words
 from tillvoice.operators.ranking import top_per_key
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def telling_words(survey: DataFrame, per_class: int = 25, min_documents: int = 5) -> DataFrame:
@@ -65,15 +65,15 @@ def sample_comments(survey: DataFrame, per_stratum: int = 10, seed: int = 0) ->
 
 @query
 def comment_terms(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The 25 words that most set apart the comments of promoters, of neutrals and of detractors."""
-    return telling_words(Sources(spark, source_dir).survey)
+    return telling_words(Sources.of(spark, source).survey)
 
 
 @query
 def comment_review_sample(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN, seed: int = 0
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW, seed: int = 0
 ) -> DataFrame:
     """A fair and repeatable sample of ten comments per month and class, for managers to read."""
-    return sample_comments(Sources(spark, source_dir).survey, seed=seed)
+    return sample_comments(Sources.of(spark, source).survey, seed=seed)

@@ -12,8 +12,8 @@ from tillvoice.functions.scoring import is_class, percent
 from tillvoice.operators.baskets import co_occurrence
 from tillvoice.plans.core.reasons import distinct_reasons, known_groups, match_reasons
 from tillvoice.plans.core.responses import before_cutover, rated, reported
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 
@@ -139,32 +139,32 @@ def _rated_matches(sources: Sources, settings: Settings) -> DataFrame:
 
 @query
 def top_reasons(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The ten reasons that promoters, and that detractors, give most often in the report range."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return leading_reasons(reported(sources.survey, settings), sources.mapping, settings)
 
 
 @query
 def reason_group_impact(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How many points each reason group adds to and takes from each month's score."""
-    return group_points(_rated_matches(Sources(spark, source_dir), settings))
+    return group_points(_rated_matches(Sources.of(spark, source), settings))
 
 
 @query
 def taxonomy_shift(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The standardised reasons before and after the cutover, to check that trends survive it."""
-    return reasons_by_era(_rated_matches(Sources(spark, source_dir), settings), settings)
+    return reasons_by_era(_rated_matches(Sources.of(spark, source), settings), settings)
 
 
 @query
 def reason_pairs(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Which reason groups customers name together for the same order."""
-    return group_pairs(_rated_matches(Sources(spark, source_dir), settings))
+    return group_pairs(_rated_matches(Sources.of(spark, source), settings))

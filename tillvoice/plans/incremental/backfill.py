@@ -10,8 +10,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import checked_month, month_of, wall_time
 from tillvoice.plans.core.report import report_rows, report_table
 from tillvoice.plans.core.responses import clean
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import output_folder
 
 
@@ -51,8 +51,8 @@ def month_totals(report: DataFrame) -> DataFrame:
 @query
 def report_month_backfill(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     months: Sequence[date] = (date(2026, 11, 1), date(2026, 12, 1)),
     first_published: date = date(2026, 12, 1),
@@ -61,7 +61,7 @@ def report_month_backfill(
 
     If no report is stored yet, the one of the day `first_published` is published first.
     """
-    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     report = report_table(spark, output_dir)
     if report.latest() is None:
         publish_report_as_of(sources, output_dir, first_published, settings)

@@ -8,8 +8,8 @@ from tillvoice.operators.ranking import descending, first_per_key
 from tillvoice.operators.timelines import Timeline, greatest, least
 from tillvoice.plans.core.profiles import PROFILE_VALUES, version_time
 from tillvoice.plans.core.responses import clean, raw_keys
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -79,19 +79,19 @@ def profiles_when_answered(survey: DataFrame, profiles: DataFrame, settings: Set
 @query
 def profile_history(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish each account's periods of validity, to read a response against its day's profile."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/profile_history")
-    return table.replace(validity_periods(Sources(spark, source_dir).profiles))
+    return table.replace(validity_periods(Sources.checked(spark, source).profiles))
 
 
 @query
 def profile_at_response(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each respondent's gender and age as they stood when answering, rather than at the run."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return profiles_when_answered(sources.survey, sources.profiles, settings)

@@ -15,8 +15,8 @@ from tillvoice.plans.core.responses import (
     ref_date,
     store_rows,
 )
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def month_end_winners(survey: DataFrame, settings: Settings) -> DataFrame:
@@ -62,7 +62,7 @@ def restatements(survey: DataFrame, settings: Settings) -> DataFrame:
 
 @query
 def nps_restatement(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How far late and re-sent answers have moved each month's score since the month ended."""
-    return restatements(Sources(spark, source_dir).survey, settings)
+    return restatements(Sources.of(spark, source).survey, settings)

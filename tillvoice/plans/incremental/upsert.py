@@ -15,9 +15,9 @@ from tillvoice.plans.core.responses import (
     reason_key,
     store_rows,
 )
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.keyed import KeyedTable
-from tillvoice.sources.raw import Sources
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import materialize, output_folder
 
@@ -108,13 +108,13 @@ def _log_rows(responses: DataFrame, month: date, change: str) -> DataFrame:
 @query
 def clean_responses_upsert(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     first_batch: date = date(2026, 10, 1),
 ) -> DataFrame:
     """Keep the cleaned responses current by merging in monthly batches; returns the change log."""
-    survey = Sources(spark, source_dir).survey
+    survey = Sources.checked(spark, source).survey
     store = ResponseStore(spark, output_folder(spark, output_dir), settings)
     store.load(survey, before=first_batch)
     store.catch_up(survey)

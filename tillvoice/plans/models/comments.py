@@ -12,9 +12,9 @@ from tillvoice.functions.text import has_letter
 from tillvoice.operators.classifiers import fit_text_labels, with_text_label
 from tillvoice.plans.core.reasons import known_groups, match_reasons
 from tillvoice.plans.core.responses import clean, each_id_once
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.models import Model
-from tillvoice.sources.raw import Sources
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize, output_folder
 
 
@@ -58,14 +58,14 @@ def predict_groups(model: Model, comments: DataFrame) -> DataFrame:
 @query
 def comment_class_model(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
     reuse_model: bool = False,
 ) -> DataFrame:
     """Learn classes from comments and label later ones, to fill in or question their class."""
-    survey = Sources(spark, source_dir).survey
+    survey = Sources.checked(spark, source).survey
     is_past = F.col("survey_answered_at") < wall_time(train_before)
     path = f"{output_folder(spark, output_dir)}/comment_class_model"
     if not reuse_model:
@@ -77,14 +77,14 @@ def comment_class_model(
 @query
 def comment_reason_model(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
     reuse_model: bool = False,
 ) -> DataFrame:
     """Learn reason groups from comments, and assign one to later and to ungrouped responses."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.checked(spark, source)
     comments = materialize(
         grouped_comments(clean(sources.survey, settings), sources.mapping, settings)
     )

@@ -16,8 +16,8 @@ from tillvoice.operators.linear import conjugate_gradient
 from tillvoice.plans.core.reasons import known_groups, match_reasons
 from tillvoice.plans.core.responses import clean, each_id_once
 from tillvoice.plans.core.stores import with_store
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 _COEFFICIENTS = "region_id long, reason_group string, coefficient double, observations long"
@@ -148,16 +148,16 @@ def group_effects(observations: DataFrame, penalty: float = 1.0) -> DataFrame:
 
 @query
 def adjusted_store_scores(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each store's mean score, set apart from how strictly its customers score everywhere."""
-    return store_effects(store_visits(Sources(spark, source_dir).survey))
+    return store_effects(store_visits(Sources.of(spark, source).survey))
 
 
 @query
 def score_drivers(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Per region, how much naming a reason group moves the score, other groups held equal."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return group_effects(order_observations(clean(sources.survey, settings), sources, settings))

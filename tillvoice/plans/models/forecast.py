@@ -13,8 +13,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import add_months, checked_month, days_between
 from tillvoice.functions.scoring import class_value
 from tillvoice.plans.core.responses import rated, survey_unit
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 PEER_GROUPS = ("region_id", "store_type")
@@ -89,12 +89,12 @@ def forecast_scores(histories: DataFrame, stores: DataFrame) -> DataFrame:
 @query
 def store_nps_forecast(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     quarter: date = date(2026, 10, 1),
 ) -> DataFrame:
     """A forecast of each store's score for a quarter, fair even to stores with few answers."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     end = add_months(checked_month(quarter), 3)
     histories = store_histories(rated(sources.survey, settings), quarter, end)
     return forecast_scores(histories, sources.stores).select(

@@ -14,9 +14,9 @@ from tillvoice.functions.dates import add_months, checked_month, days_between, w
 from tillvoice.operators.classifiers import fit_probability, with_probability
 from tillvoice.plans.core.orders import VALUE, line_buyer
 from tillvoice.plans.core.responses import customer_answers, latest_answers
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.models import Model
-from tillvoice.sources.raw import Sources
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import output_folder
 
 # A customer has bought in the last 12 months, and lapses by not buying in the next 6.
@@ -88,14 +88,14 @@ def predict_lapse(model: Model, customers: DataFrame) -> DataFrame:
 @query
 def lapse_model(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
     reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from purchases and answers who stops buying, and score the customers of the day."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.checked(spark, source)
     earlier = add_months(train_before, -HORIZON_MONTHS)
     customers = customers_at(sources.lines, sources.survey, train_before)
     path = f"{output_folder(spark, output_dir)}/lapse_model"

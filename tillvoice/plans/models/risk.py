@@ -19,9 +19,9 @@ from tillvoice.operators.classifiers import fit_probability, with_probability
 from tillvoice.operators.joins import lookup
 from tillvoice.plans.core.orders import VALUE
 from tillvoice.plans.core.responses import each_id_once
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.models import Model
-from tillvoice.sources.raw import Sources
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize, output_folder
 
 FOLDS = 10
@@ -110,14 +110,14 @@ def predict_risk(model: Model, answers: DataFrame) -> DataFrame:
 @query
 def detractor_risk_model(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     train_before: date = date(2026, 7, 1),
     reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from purchase, store and past answers who turns detractor, and score later answers."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.checked(spark, source)
     answers = materialize(with_context(rated_answers(sources.survey), sources))
     is_past = F.col("survey_answered_at") < wall_time(train_before)
     path = f"{output_folder(spark, output_dir)}/detractor_risk_model"

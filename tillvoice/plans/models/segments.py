@@ -11,8 +11,8 @@ from tillvoice.functions.identifiers import response_tax_id
 from tillvoice.functions.scoring import count_classes, counts_or_zero, is_rated, nps, sum_counts
 from tillvoice.plans.core.orders import spend_totals, trailing_lines
 from tillvoice.plans.core.responses import each_id_once
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import materialize, output_folder
 
@@ -75,13 +75,13 @@ def segment_summary(customers: DataFrame, survey: DataFrame) -> DataFrame:
 @query
 def customer_segments(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Put customers into five segments by how they buy, and publish each segment's score."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.checked(spark, source)
     customers = segment(buying_habits(sources.lines, settings), seed=seed)
     summary = Table(spark, f"{output_folder(spark, output_dir)}/segment_summary")
     summary.replace(segment_summary(customers, sources.survey))

@@ -14,8 +14,8 @@ from tillvoice.functions.dates import month_of
 from tillvoice.functions.scoring import CLASSES, class_value, is_class, is_rated, percent
 from tillvoice.functions.text import has_letter, words
 from tillvoice.operators.communities import word_communities
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 LANGUAGES = ("english", "portuguese")
@@ -114,7 +114,7 @@ def monthly_topics(survey: DataFrame, vocabulary_size: int = 1500) -> DataFrame:
 
 @query
 def comment_topics(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The themes of the comments by month, with their typical words and those the reasons lack."""
-    return monthly_topics(Sources(spark, source_dir).survey)
+    return monthly_topics(Sources.of(spark, source).survey)

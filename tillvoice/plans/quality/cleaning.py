@@ -22,8 +22,8 @@ from tillvoice.plans.core.responses import (
     store_rows,
     within_cutoff,
 )
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 # The day of the following month that the cutoff is commonly said to fall on.
 NOMINAL_CUTOFF_DAY = 7
@@ -115,31 +115,31 @@ def scores_by_dedup_key(survey: DataFrame, settings: Settings) -> DataFrame:
 
 @query
 def journey_audit(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The journey labels that are kept and dropped each month, so that a renamed one is noticed."""
-    return journeys_by_month(Sources(spark, source_dir).survey, settings)
+    return journeys_by_month(Sources.of(spark, source).survey, settings)
 
 
 @query
 def answer_dating(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Why each answer is reported in its month, or not at all, for when a store disputes one."""
-    return date_rule_trace(Sources(spark, source_dir).survey, settings)
+    return date_rule_trace(Sources.of(spark, source).survey, settings)
 
 
 @query
 def cutoff_impact(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """What the cutoff removes from each order month, and whether late answers score differently."""
-    return cutoff_effects(Sources(spark, source_dir).survey, settings)
+    return cutoff_effects(Sources.of(spark, source).survey, settings)
 
 
 @query
 def dedup_key_reconciliation(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Monthly figures under other deduplication keys, to explain a table that doesn't match."""
-    return scores_by_dedup_key(Sources(spark, source_dir).survey, settings)
+    return scores_by_dedup_key(Sources.of(spark, source).survey, settings)

@@ -13,8 +13,8 @@ from tillvoice.plans.core.orders import order_ids, order_times
 from tillvoice.plans.core.profiles import current, demographics
 from tillvoice.plans.core.reasons import match_reasons
 from tillvoice.plans.core.responses import clean, in_report_range, raw_keys
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def date_basis_bridge(responses: DataFrame, lines: DataFrame) -> DataFrame:
@@ -131,24 +131,24 @@ def match_rates(sources: Sources, settings: Settings) -> DataFrame:
 
 @query
 def date_basis_reconciliation(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Why a chart by report date and a chart by order date show different monthly counts."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return date_basis_bridge(clean(sources.survey, settings), sources.lines)
 
 
 @query
 def report_fanout_audit(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The responses that the report holds more than once, and which lookup multiplied them."""
-    return multiplied_responses(Sources(spark, source_dir), settings)
+    return multiplied_responses(Sources.of(spark, source), settings)
 
 
 @query
 def enrichment_match_rates(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How many responses find their store, order and profile, and why profiles are missed."""
-    return match_rates(Sources(spark, source_dir), settings)
+    return match_rates(Sources.of(spark, source), settings)

@@ -10,8 +10,8 @@ from tillvoice.functions.text import normal_form, sentence_case, without_punctua
 from tillvoice.operators.joins import lookup
 from tillvoice.plans.core.reasons import STEPS, known_groups, mapping_entries, match_reasons
 from tillvoice.plans.core.responses import clean
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def reason_texts(survey: DataFrame) -> DataFrame:
@@ -103,43 +103,43 @@ def _matched(sources: Sources, settings: Settings) -> DataFrame:
 
 @query
 def reason_normal_forms(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Every raw reason text with its frequency and the forms in which the mapping compares it."""
-    return reason_texts(Sources(spark, source_dir).survey)
+    return reason_texts(Sources.of(spark, source).survey)
 
 
 @query
 def reason_coverage(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How many responses each step of the reason mapping resolves, per month and class."""
-    return step_coverage(_matched(Sources(spark, source_dir), settings))
+    return step_coverage(_matched(Sources.of(spark, source), settings))
 
 
 @query
 def mapping_conflicts(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The mapping entries that send one reason to several targets, and the responses they touch."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     entries = entry_usage(_matched(sources, settings), sources.mapping, settings)
     return entries.where(F.col("targets") > 1).drop("last_used")
 
 
 @query
 def mapping_usage(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How often and how recently each mapping entry was used, to find those that can be retired."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return entry_usage(_matched(sources, settings), sources.mapping, settings).drop("targets")
 
 
 @query
 def unmapped_reason_suggestions(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The reason texts that the mapping misses, each with the closest known wording."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return closest_wordings(_matched(sources, settings), sources.mapping, settings)

@@ -15,8 +15,8 @@ from tillvoice.plans.core.responses import (
     store_filters,
     store_rows,
 )
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -99,12 +99,12 @@ def funnel(survey: DataFrame, settings: Settings) -> DataFrame:
 @query
 def response_quarantine(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Set aside every raw response that cleaning drops, with the rule that dropped it."""
-    survey = Sources(spark, source_dir).survey
+    survey = Sources.checked(spark, source).survey
     return publish_quarantine(survey, output_folder(spark, output_dir), settings).select(
         F.col("id").alias("response_id"), "drop_reason", "superseded_by", "copies"
     )
@@ -112,7 +112,7 @@ def response_quarantine(
 
 @query
 def cleaning_funnel(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How many of each month's answers each cleaning rule removes, and how those would score."""
-    return funnel(Sources(spark, source_dir).survey, settings)
+    return funnel(Sources.of(spark, source).survey, settings)

@@ -8,8 +8,8 @@ from tillvoice.functions.dates import month_number
 from tillvoice.functions.identifiers import response_store_id
 from tillvoice.operators.ranking import commonest
 from tillvoice.plans.core.responses import clean, in_report_range, is_placeholder_store
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def spellings(survey: DataFrame) -> DataFrame:
@@ -102,26 +102,26 @@ def responses_by_store(responses: DataFrame, stores: DataFrame, settings: Settin
 
 @query
 def store_ref_profile(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The store references by kind of defect, and how many of them miss every known store."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return spellings_by_kind(sources.survey, sources.stores, settings)
 
 
 @query
 def store_ref_encodings(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How many different spellings each store has in the raw responses."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return spellings_by_store(sources.survey, sources.stores)
 
 
 @query
 def store_coverage(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The stores that the report hears little from, and those that it names but does not know."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return responses_by_store(clean(sources.survey, settings), sources.stores, settings)

@@ -9,8 +9,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.identifiers import COMPANY_ID_WIDTH, TAX_ID_WIDTH, line_tax_id
 from tillvoice.functions.scoring import class_of_score, has_valid_score, is_rated
 from tillvoice.plans.core.orders import VALUE
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -80,10 +80,10 @@ def validate(sources: Sources, settings: Settings) -> DataFrame:
 @query
 def source_validation(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Check the sources' schemas, and publish how many rows fail each data-quality check."""
-    results = validate(Sources(spark, source_dir), settings)
+    results = validate(Sources.checked(spark, source), settings)
     return Table(spark, f"{output_folder(spark, output_dir)}/source_validation").replace(results)

@@ -7,8 +7,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.scoring import COUNTS, count_classes, net_promoters, percent
 from tillvoice.plans.core.responses import rated
 from tillvoice.plans.dashboard.stores import store_counts
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 # Standard errors on either side of a 95% interval.
 Z_95 = 1.96
@@ -82,17 +82,17 @@ def staff_influence(responses: DataFrame, lines: DataFrame) -> DataFrame:
 
 @query
 def store_vs_region(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Which stores differ from the rest of their region by more than sampling noise."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return peer_comparison(store_counts(rated(sources.survey, settings), sources.stores))
 
 
 @query
 def employee_response_bias(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """How much answers from the chain's own staff move each store's score."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return staff_influence(rated(sources.survey, settings), sources.lines)

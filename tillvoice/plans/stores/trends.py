@@ -12,8 +12,8 @@ from tillvoice.functions.dates import month_number
 from tillvoice.functions.scoring import CRITICAL, class_value, count_classes, nps
 from tillvoice.plans.core.responses import rated, reported
 from tillvoice.plans.dashboard.stores import store_months
-from tillvoice.settings import CLOSING_RUN, Settings
-from tillvoice.sources.raw import Sources
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source, Sources
 
 
 def rolling_scores(responses: DataFrame, days: int = 90) -> DataFrame:
@@ -99,24 +99,24 @@ def mix_and_rate_effects(responses: DataFrame) -> DataFrame:
 
 @query
 def rolling_store_nps(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """Each store's score over a moving 90 days, which is steadier than its monthly figure."""
-    return rolling_scores(rated(Sources(spark, source_dir).survey, settings))
+    return rolling_scores(rated(Sources.of(spark, source).survey, settings))
 
 
 @query
 def critical_streaks(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The stores that stayed in the critical band for two or more months running."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.of(spark, source)
     return streaks(store_months(reported(sources.survey, settings), sources.stores), settings)
 
 
 @query
 def nps_mix_shift(
-    spark: SparkSession, source_dir: str, settings: Settings = CLOSING_RUN
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
 ) -> DataFrame:
     """The chain's monthly change, split into stores scoring differently and answers moving."""
-    return mix_and_rate_effects(rated(Sources(spark, source_dir).survey, settings))
+    return mix_and_rate_effects(rated(Sources.of(spark, source).survey, settings))

@@ -1,10 +1,13 @@
 """The business rules that a run depends on, gathered so that they can be changed in one place."""
 
+import os
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 CHAIN_TIME_ZONE = "America/Sao_Paulo"
+# A scheduler can name the moment that a run stands for here, to make its results reproducible.
+RUN_TIME_VARIABLE = "TILLVOICE_RUN_TIME"
 
 
 def chain_clock() -> datetime:
@@ -12,6 +15,12 @@ def chain_clock() -> datetime:
     return datetime.now(ZoneInfo(CHAIN_TIME_ZONE)).replace(microsecond=0, tzinfo=None)
 
 
+def default_run_time() -> datetime:
+    """Now on the chain's clock, unless the environment's `RUN_TIME_VARIABLE` names a moment."""
+    pinned = os.environ.get(RUN_TIME_VARIABLE)
+    return datetime.fromisoformat(pinned) if pinned else chain_clock()
+
+
 @dataclass(frozen=True)
 class Settings:
     """Parameters of one run. Nothing else in the library reads the clock to compute a figure.
@@ -29,7 +38,7 @@ class Settings:
         walk_in_tax_id: the tax id that tills enter for anonymous buyers.
     """
 
-    run_time: datetime = field(default_factory=chain_clock)
+    run_time: datetime = field(default_factory=default_run_time)
     report_start: date = date(2025, 1, 1)
     report_end: date = date(2026, 12, 31)
     cutover_date: date = date(2026, 6, 19)
@@ -58,5 +67,5 @@ class Settings:
         return self.run_time.date()
 
 
-# The run that closes the report range. Queries default to it, so their results are reproducible.
-CLOSING_RUN = Settings(run_time=datetime(2026, 12, 31, 12))
+# The default of every query, for which `query` puts in fresh `Settings` at each call.
+AS_OF_NOW = Settings()

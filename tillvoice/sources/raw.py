@@ -1,7 +1,7 @@
 """The five raw tables, read with declared schemas."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +43,33 @@ class Sources:
     Attributes:
         folder: holds each table as ``NAME.parquet``, be that a file or a directory.
         catalog: for tables that are in the session's catalog instead, their names there.
+        strict: whether to `check` each table before it is first read.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     catalog: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Sources":
+        return source if isinstance(source, cls) else cls(spark, source)
+
+    @classmethod
+    def checked(cls, spark: SparkSession, source: "Source") -> "Sources":
+        """The sources of a job that publishes, which must not do so from a broken table."""
+        sources = cls.of(spark, source)
+        return sources if sources.strict else replace(sources, strict=True)
 
     def path(self, table: str) -> str:
+        if self.folder is None:
+            raise SourceError(f"{table} has no name in the catalog, and there is no source folder")
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if self.strict and table not in self._checked:
+            self.check(table)
         if table in self.catalog:
             return self._as_stored(table).select(*DataType.fromDDL(SCHEMAS[table]).names)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
@@ -88,15 +105,17 @@ class Sources:
         """The hand-kept sheet that leads from old to new reason wording."""
         return self.read("reason_mapping")
 
-    def check(self) -> None:
-        """Raise a `SourceError` that lists every way in which the tables miss their schemas.
+    def check(self, *tables: str) -> None:
+        """Raise a `SourceError` that lists how the `tables`, or all five, miss their schemas.
 
         Reading with a declared schema fills an absent column with nulls, so a renamed column
         would otherwise empty a report without any error.
         """
-        problems = [problem for table in SCHEMAS for problem in self._problems(table)]
+        tables = tables or tuple(SCHEMAS)
+        problems = [problem for table in tables for problem in self._problems(table)]
         if problems:
-            raise SourceError(f"unusable sources in {self.folder}: " + "; ".join(problems))
+            raise SourceError("unusable sources: " + "; ".join(problems))
+        self._checked.update(tables)
 
     def _as_stored(self, table: str) -> DataFrame:
         if table in self.catalog:
@@ -115,6 +134,10 @@ class Sources:
         ]
 
 
+# What a query reads: a folder of raw tables, or `Sources` that may also name catalog tables.
+Source = str | Sources
+
+
 def _leaf_types(schema: StructType, prefix: str = "") -> dict[str, str]:
     types = {}
     for column in schema:

@@ -10,7 +10,8 @@ from tillvoice.operators.joins import lookup
 from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.responses import is_store_journey
 from tillvoice.plans.core.stores import with_store
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
+from tillvoice.sources.raw import Source
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import materialize, materialized
 from tillvoice.streaming.deduplication import first_deliveries
@@ -53,8 +54,8 @@ def alert_rows(detractors: DataFrame, stores: DataFrame, spend: DataFrame) -> Da
 @query
 def stream_detractor_alerts(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -62,7 +63,7 @@ def stream_detractor_alerts(
 
     Spending is computed once, when the job starts.
     """
-    job = StreamJob(spark, source_dir, output_dir, "stream_detractor_alerts", pace)
+    job = StreamJob(spark, source, output_dir, "stream_detractor_alerts", pace)
     spend = materialize(spend_by_customer(job.sources.lines, settings, "spending"))
     alerts = Table(spark, job.path)
 

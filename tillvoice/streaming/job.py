@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillvoice.operators.skew import HotKeys
 from tillvoice.sources.files import Location
 from tillvoice.sources.keyed import KeyedTable
-from tillvoice.sources.raw import SCHEMAS, SourceError, Sources
+from tillvoice.sources.raw import SCHEMAS, Source, SourceError, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
@@ -43,10 +43,10 @@ class StreamJob:
     """One streaming query, with its tables and its checkpoint in the folder `name`."""
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, output_dir: str | None, name: str, pace: Pace
+        self, spark: SparkSession, source: Source, output_dir: str | None, name: str, pace: Pace
     ):
         self.spark = spark
-        self.sources = Sources(spark, source_dir)
+        self.sources = Sources.of(spark, source)
         self.path = f"{output_folder(spark, output_dir)}/{name}"
         self._checkpoint = Location(spark, f"{self.path}/checkpoint")
         self._pace = pace

@@ -17,8 +17,9 @@ from tillvoice.plans.core.responses import (
     passes_date_rules,
     store_rows,
 )
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.keyed import KeyedTable
+from tillvoice.sources.raw import Source
 from tillvoice.streaming.job import CATCH_UP, Pace, StreamJob
 
 # Comments are left out, as they would make up most of the state.
@@ -45,8 +46,8 @@ def latest_per_key(stream: DataFrame, keys: list[str], order: list[str]) -> Data
 @query
 def stream_clean_responses(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -55,7 +56,7 @@ def stream_clean_responses(
     An answer that fails the date rules leaves the table but stays in the state, where it keeps out
     older answers that arrive after it.
     """
-    job = StreamJob(spark, source_dir, output_dir, "stream_clean_responses", pace)
+    job = StreamJob(spark, source, output_dir, "stream_clean_responses", pace)
     answers = keyed_responses(store_rows(job.feed("survey_responses"), settings), settings)
     winners = latest_per_key(
         answers.drop("comment"), list(QUESTION), ["survey_answered_at", "response_id"]
@@ -68,13 +69,13 @@ def stream_clean_responses(
 @query
 def stream_latest_profiles(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the latest version of each customer account, in whatever order the versions arrive."""
-    job = StreamJob(spark, source_dir, output_dir, "stream_latest_profiles", pace)
+    job = StreamJob(spark, source, output_dir, "stream_latest_profiles", pace)
     versions = job.feed("customer_profiles").select(
         "customer_id", version_time().alias("version_time"), *PROFILE_VALUES
     )

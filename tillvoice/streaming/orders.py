@@ -10,8 +10,9 @@ from tillvoice.functions.dates import month_of, seconds_between
 from tillvoice.functions.identifiers import line_tax_id
 from tillvoice.operators.skew import HotKeys
 from tillvoice.plans.core.orders import VALUE
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.keyed import KeyedTable
+from tillvoice.sources.raw import Source
 from tillvoice.streaming.deduplication import first_deliveries
 from tillvoice.streaming.job import CATCH_UP, Pace, StreamJob
 
@@ -93,13 +94,13 @@ def answer_order_pairs(
 @query
 def stream_customer_spend(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each customer's spending per month, so that trailing figures need no full scan."""
-    job = StreamJob(spark, source_dir, output_dir, "stream_customer_spend", pace)
+    job = StreamJob(spark, source, output_dir, "stream_customer_spend", pace)
     table = KeyedTable(spark, job.path, ["tax_id", "month"])
     return job.maintain(table, monthly_spend(job.feed("order_lines")), table.upsert)
 
@@ -107,13 +108,13 @@ def stream_customer_spend(
 @query
 def stream_response_order_match(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Pair answers with their orders while both arrive as streams, whichever comes first."""
-    job = StreamJob(spark, source_dir, output_dir, "stream_response_order_match", pace)
+    job = StreamJob(spark, source, output_dir, "stream_response_order_match", pace)
     pairs = answer_order_pairs(
         order_answers(job.feed("survey_responses")),
         job.feed("order_lines"),

@@ -14,8 +14,9 @@ from tillvoice.functions.identifiers import response_store_id
 from tillvoice.functions.scoring import count_classes, is_class, is_rated, nps, percent
 from tillvoice.operators.ranking import commonest
 from tillvoice.plans.core.responses import is_store_journey
-from tillvoice.settings import CLOSING_RUN, Settings
+from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.keyed import KeyedTable
+from tillvoice.sources.raw import Source
 from tillvoice.sources.tables import Table
 from tillvoice.streaming.deduplication import first_deliveries
 from tillvoice.streaming.job import CATCH_UP, Pace, StreamJob
@@ -59,13 +60,13 @@ def weekly_drops(journeys: DataFrame, settings: Settings) -> DataFrame:
 @query
 def stream_daily_store_nps(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep a live score per store and day."""
-    job = StreamJob(spark, source_dir, output_dir, "stream_daily_store_nps", pace)
+    job = StreamJob(spark, source, output_dir, "stream_daily_store_nps", pace)
     days = (
         store_answers(job.feed("survey_responses"), settings)
         .groupBy("store_id", F.to_date("survey_answered_at").alias("answer_date"))
@@ -79,8 +80,8 @@ def stream_daily_store_nps(
 @query
 def stream_detractor_bursts(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -88,7 +89,7 @@ def stream_detractor_bursts(
 
     It takes at least three detractors, and is withdrawn if later rows overturn their majority.
     """
-    job = StreamJob(spark, source_dir, output_dir, "stream_detractor_bursts", pace)
+    job = StreamJob(spark, source, output_dir, "stream_detractor_bursts", pace)
     windows = (
         store_answers(job.feed("survey_responses"), settings)
         .groupBy("store_id", F.window("survey_answered_at", BURST_WINDOW, "1 day"))
@@ -107,13 +108,13 @@ def stream_detractor_bursts(
 @query
 def stream_journey_monitor(
     spark: SparkSession,
-    source_dir: str,
-    settings: Settings = CLOSING_RUN,
+    source: Source,
+    settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch how much of each week the journey filter drops, to catch a renamed label."""
-    job = StreamJob(spark, source_dir, output_dir, "stream_journey_monitor", pace)
+    job = StreamJob(spark, source, output_dir, "stream_journey_monitor", pace)
     week_start = F.trunc(F.to_date("survey_answered_at"), "week").alias("week_start")
     answers = job.feed("survey_responses").select("id", week_start, "journey")
     counts = (
