@@ -2,13 +2,14 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
+from tillvoice.sources.files import CommitLog, Location
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import SourceError, Sources
 from tillvoice.sources.tables import Table
@@ -80,6 +81,40 @@ def test_replacing_partitions_keeps_the_others_and_drops_emptied_ones(spark, tmp
     assert spark.table("months").isEmpty() and spark.table("months").dtypes == table.read().dtypes
 
 
+def test_a_view_follows_every_write_until_it_is_given_to_another_table(spark, tmp_path):
+    table, other = (Table(spark, str(tmp_path / name), partition_by="id") for name in "ab")
+    rows = spark.range(3).withColumn("id", F.nullif("id", F.lit(0))).withColumn("value", F.lit(1))
+    table.replace(rows)
+    table.expose("default.following")
+    Table(spark, table.path, "id").replace_partitions(rows.withColumn("value", F.lit(2)), [2])
+    assert tuples(spark.table("following")) == [(None, 1), (1, 1), (2, 2)]
+
+    with patch.object(Table, "_point", side_effect=OSError), pytest.raises(OSError):
+        table.replace(rows)
+    assert table.latest().version == 3 and table.unused_folders() == []
+
+    other.replace(rows.limit(0))
+    other.expose("default.following")
+    table.replace(rows)
+    assert spark.table("following").isEmpty() and len(table.unused_folders()) == 3
+
+
+def test_many_appends_leave_few_folders_and_every_row_once(spark, tmp_path):
+    for number in range(18):
+        commit = Table(spark, str(tmp_path)).append(spark.range(number, number + 1, 1, 1))
+        assert commit.version == number + 1 and len(commit.folders) <= 8
+    assert len(commit.folders) == 4
+    assert tuples(Table(spark, str(tmp_path)).read()) == [(number,) for number in range(18)]
+
+
+def test_the_last_commit_is_found_in_a_few_looks(spark, tmp_path):
+    for version in range(1, 3001):
+        (tmp_path / f"{version:08d}.json").write_text(f'{{"version": {version}}}')
+    with patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as looks:
+        assert CommitLog(spark, str(tmp_path)).read() == {"version": 3000}
+    assert looks.call_count < 25
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")

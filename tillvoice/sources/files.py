@@ -14,13 +14,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
-        self._spark = spark
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
         self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = Location.__new__(Location)
+        child._fs, child._path = self._fs, self._path.suffix(f"/{name}")
+        child.uri = f"{self.uri}/{name}"
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -37,12 +39,8 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [status.getPath().getName() for status in matches]
 
     def fingerprint(self) -> str:
         """A text that changes when files are added, removed or rewritten here."""
@@ -68,9 +66,6 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
-
 
 class Scratch(Location):
     """A folder that is newly made in `parent`, and removed by the time the application ends."""
@@ -90,18 +85,37 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder)
+        self._known = 0
 
     def read(self, version: int | None = None) -> dict | None:
         """The entry of `version`, or else the last one; None if there is none yet."""
-        name = self._folder.last_name("*.json") if version is None else f"{version:08d}.json"
-        return json.loads((self._folder / name).read_text()) if name else None
+        version = version or self._last_version()
+        return json.loads(self._file(version).read_text()) if version else None
 
     def add(self, entry: dict) -> None:
         """Publish `entry` under its ``version``. Raises if another writer has taken that number."""
-        (self._folder / f"{entry['version']:08d}.json").create_text(json.dumps(entry, indent=1))
+        self._file(entry["version"]).create_text(json.dumps(entry, indent=1))
         log.info("published version %d in %s", entry["version"], self._folder.uri)
 
+    def _file(self, version: int) -> Location:
+        return self._folder / f"{version:08d}.json"
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so doubling and halving steps find the last without a listing."""
+        step = 1
+        while self._file(self._known + step).exists():
+            self._known, step = self._known + step, 2 * step
+        while step := step // 2:
+            if self._file(self._known + step).exists():
+                self._known += step
+        return self._known
+
 
 def unique_name(version: int) -> str:
     """A folder name for one attempt at writing `version`. Later versions' names sort after it."""
     return f"{version:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_of(name: str) -> int:
+    """The version that a `unique_name` was made for."""
+    return int(name.partition("-")[0])

@@ -47,6 +47,6 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, note: dict | None = None, keep: Column | None = None) -> None:
         """Store `rows`, one per key, in one step. A row that fails `keep` deletes its key."""
         present = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
-        commit = self._table.append(rows.withColumn(_PRESENT, present), note)
+        commit = self._table.append(rows.withColumn(_PRESENT, present), note, fold=False)
         if len(commit.folders) > self._compact_after:
             self._table.replace(self.read().withColumn(_PRESENT, F.lit(True)), note)

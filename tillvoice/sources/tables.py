@@ -5,22 +5,29 @@ new folder, and becomes visible only when a small numbered commit file names tha
 
     TABLE/data/write_id=00000002-3fa1c09e/month=2026-11-01/part-*.parquet
     TABLE/commits/00000002.json
+    TABLE/views/loyalty.consolidated_report
 
 A write that fails leaves no commit, so the previous version stays readable. Nothing is ever
 deleted or changed in place. A table takes one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillvoice.sources.files import CommitLog, Location, unique_name
+from tillvoice.sources.files import CommitLog, Location, unique_name, version_of
 
 # Names the write that a row came from; later writes have greater values.
 WRITE_ID = "write_id"
+# So many appends of one size are folded into one of the next size.
+_FOLD = 8
+# What Spark names the folder of a null partition.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,7 @@ class Table:
         self.partition_by = partition_by
         self._data = Location(spark, f"{path}/data")
         self._commits = CommitLog(spark, f"{path}/commits")
+        self._views = Location(spark, f"{path}/views")
 
     def latest(self) -> Commit | None:
         """The current version, or None before the first write."""
@@ -75,10 +83,23 @@ class Table:
         self._publish(commit)
         return stored
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> Commit:
-        """Add `rows` to the table."""
+    def append(self, rows: DataFrame, note: dict | None = None, fold: bool = True) -> Commit:
+        """Add `rows` to the table.
+
+        With `fold`, every 8th write takes in the seven before it, every 64th the 63 before it, and
+        so on. The number of folders, and of times that a row is rewritten, then grows only with
+        the logarithm of the number of appends.
+        """
         previous = self.latest()
-        kept = previous.folders if previous else []
+        if previous is None:
+            return self._publish(self._write(None, rows, [], note))
+        version, span = previous.version + 1, 1
+        while fold and version % (span * _FOLD) == 0:
+            span *= _FOLD
+        kept = [folder for folder in previous.folders if _written_in(folder) <= version - span]
+        if recent := previous.folders[len(kept) :]:
+            folded = self._rows_of(Commit(previous.version, recent, previous.schema, {}))
+            rows = rows.unionByName(folded).hint("rebalance")
         return self._publish(self._write(previous, rows, kept, note))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> Commit:
@@ -91,22 +112,11 @@ class Table:
         return self._publish(self._write(previous, rows, kept, None))
 
     def expose(self, view: str) -> None:
-        """Point the catalog's `view` at the current version, for SQL and dashboard tools."""
-        commit = self._published()
-        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(commit.schema)}
-
-        def select(constants: dict[str, str]) -> str:
-            values = {name: f"`{name}`" for name in types} | constants
-            return "SELECT " + ", ".join(f"CAST({values[n]} AS {types[n]}) `{n}`" for n in types)
-
-        # The first part has no rows, and gives the view its columns when the table has no folder.
-        parts = [f"{select(dict.fromkeys(types, 'NULL'))} WHERE false"]
-        for folder in commit.folders:
-            # A partition's value is in the name of its folder, and not in its files.
-            column, _, value = folder.rpartition("/")[2].partition("=")
-            source = f"parquet.`{self._data.uri}/{folder}`"
-            parts.append(f"{select({column: repr(value)})} FROM {source}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+        """Have the catalog's `view` show this version and each later one, for SQL and dashboards."""
+        commit, marker = self._published(), self._views / quote(view, safe="")
+        if not marker.exists():
+            marker.create_text(view)
+        self._point(view, commit)
 
     def folders(self) -> list[str]:
         """The folders that hold the current version, for readers other than this class."""
@@ -114,12 +124,44 @@ class Table:
         return [f"{self._data.uri}/{folder}" for folder in commit.folders] if commit else []
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, for a retention job to clear away."""
-        commit = self.latest()
-        used = {folder.partition("/")[0] for folder in commit.folders} if commit else set()
+        """The folders of replaced and failed writes, for a retention job to clear away.
+
+        A view lags behind if a run stopped just after its commit, so what views read is spared.
+        """
+        shown = (self.spark.table(view).inputFiles() for view in self._live_views())
+        used = {part for path in sum(shown, self.folders()) for part in path.split("/")}
         written = self._data.names(f"{WRITE_ID}=*")
         return [f"{self._data.uri}/{folder}" for folder in written if folder not in used]
 
+    def _live_views(self) -> list[str]:
+        """The exposed views, less those that were since dropped or given to another table."""
+        catalog = self.spark.catalog
+        views = [unquote(name) for name in self._views.names("*") if not name.endswith(".draft")]
+        existing = filter(catalog.tableExists, views)
+        return [view for view in existing if catalog.getTable(view).description == self._data.uri]
+
+    def _point(self, view: str, commit: Commit) -> None:
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(commit.schema)}
+
+        def select(value: str) -> str:
+            casts = (f"CAST({value.format(name)} AS {types[name]}) `{name}`" for name in types)
+            return "SELECT " + ", ".join(casts)
+
+        # Of an earlier write, only some partitions may still be part of the table.
+        conditions = defaultdict(list)
+        for folder in commit.folders:
+            write, _, partition = folder.partition("/")
+            column, _, value = partition.partition("=")
+            value = "NULL" if value == _NULL_PARTITION else repr(value)
+            conditions[write].append(f"string(`{column}`) <=> {value}" if partition else "true")
+        # The first part has no rows, and gives the view its columns when the table has no folder.
+        parts = [f"{select('NULL')} WHERE false"] + [
+            f"{select('`{}`')} FROM parquet.`{self._data.uri}/{write}` WHERE {' OR '.join(wanted)}"
+            for write, wanted in conditions.items()
+        ]
+        body = " UNION ALL ".join(parts)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {self._data.uri!r} AS {body}")
+
     def _published(self, version: int | None = None) -> Commit:
         entry = self._commits.read(version)
         if entry is None:
@@ -158,9 +200,15 @@ class Table:
 
     def _publish(self, commit: Commit) -> Commit:
         self._commits.add(asdict(commit))
+        for view in self._live_views():
+            self._point(view, commit)
         return commit
 
 
+def _written_in(folder: str) -> int:
+    return version_of(folder.removeprefix(f"{WRITE_ID}="))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame with the columns of `schema`."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
