@@ -5,19 +5,21 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import answer, profile, read_sources, write_rows
+from tests.support.rows import answer, line, profile, read_sources, write_rows
 from tillvoice.catalog import all_queries, standalone_sql
 from tillvoice.sources.raw import SCHEMAS, SourceError
 from tillvoice.sources.tables import Table
 from tillvoice.streaming.alerts import stream_detractor_alerts
-from tillvoice.streaming.job import Pace
+from tillvoice.streaming.job import STATE_PARTITIONS, Pace, state_partitions
 from tillvoice.streaming.latest import stream_clean_responses, stream_latest_profiles
+from tillvoice.streaming.orders import stream_response_order_match
 from tillvoice.streaming.scores import stream_detractor_bursts
 
 STREAMS = {name: job for name, job in all_queries().items() if name.startswith("stream_")}
@@ -105,6 +107,65 @@ def test_an_alert_is_not_repeated_after_a_stop_just_behind_its_write(inbox):
     assert tuples(inbox.run(stream_detractor_alerts), "response_id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("answers, times", [(600, 1), (1, 600)])
+def test_an_order_that_turns_hot_later_is_spread_over_tasks(at_scale, tmp_path, answers, times):
+    inbox = Inbox(at_scale, tmp_path)
+    inbox.deliver(survey_responses=[answer(0)], order_lines=[line("order-0")])
+    earlier = inbox.run(stream_response_order_match).inputFiles()
+    inbox.deliver(
+        survey_responses=[answer(1 + n, external_id="hot") for n in range(answers)],
+        order_lines=[line("hot", f"2026-03-09 12:{n // 60:02}:{n % 60:02}") for n in range(times)],
+    )
+    files = set(inbox.run(stream_response_order_match).inputFiles()).difference(earlier)
+    rows_per_task = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(rows_per_task) == 600 and max(rows_per_task) < 300
+
+
+def test_a_pair_is_stored_once_after_a_stop_between_its_two_writes(inbox):
+    inbox.deliver(survey_responses=[answer(1)], order_lines=[line("order-1"), line("order-2")])
+    with patch("tillvoice.streaming.orders.new_pairs", side_effect=RuntimeError):
+        with pytest.raises(StreamingQueryException):
+            inbox.run(stream_response_order_match)
+    inbox.deliver(survey_responses=[answer(1), answer(2)])
+    assert tuples(inbox.run(stream_response_order_match), "response_id") == [(1,), (2,)]
+
+
+def test_alerts_find_their_customers_in_the_parts_of_the_spending(inbox):
+    lines = [line("a", value=f"{n}.00", customer_cpf=f"{n:011}") for n in range(9)]
+    inbox.deliver(survey_responses=[detractor(n, customer_ref=str(n)) for n in (3, 5, 20)])
+    inbox.deliver(order_lines=lines)
+    with patch("tillvoice.streaming.alerts._LINE_BYTES_PER_PART", 500):
+        alerts = inbox.run(stream_detractor_alerts)
+    assert tuples(alerts, "response_id", "spending") == [(3, 3), (5, 5), (20, None)]
+
+
+def test_folders_without_a_file_give_empty_tables_and_can_fill_later(spark, tmp_path):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    for job in STREAMS.values():
+        assert job(spark, str(tmp_path), output_dir=f"{tmp_path}/out").isEmpty()
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(survey_responses=[answer(1)], order_lines=[line("order-1")])
+    assert inbox.run(stream_response_order_match).count() == 1
+
+
+def test_the_state_is_dealt_over_the_partitions_that_the_session_names(spark, inbox):
+    spark.conf.set(STATE_PARTITIONS, "3")
+    try:
+        inbox.run(stream_latest_profiles)
+    finally:
+        spark.conf.unset(STATE_PARTITIONS)
+    assert len(list(inbox.folder.glob("out/*/checkpoint/state/0/[0-9]*"))) == 3
+    assert state_partitions(spark) == 4
+
+
+def test_a_cluster_does_not_size_the_state_by_the_cores_it_starts_with():
+    cluster = Mock()
+    cluster.conf.get = lambda key, default="200": default
+    cluster.sparkContext.master, cluster.sparkContext.defaultParallelism = "yarn", 2
+    assert state_partitions(cluster) == 200
+
+
 def test_a_polling_job_picks_up_new_files_until_it_is_stopped(spark, inbox):
     options = {"output_dir": f"{inbox.folder}/out", "pace": Pace(interval="1 second")}
     with ThreadPoolExecutor(1) as pool:

@@ -1,12 +1,13 @@
 """One alert for each detractor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.identifiers import response_store_id, response_tax_id
 from tillvoice.functions.scoring import is_class
 from tillvoice.operators.joins import lookup
+from tillvoice.operators.skew import estimated_bytes
 from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.responses import is_store_journey
 from tillvoice.plans.core.stores import with_store
@@ -17,6 +18,10 @@ from tillvoice.sources.workspace import materialize, materialized
 from tillvoice.streaming.deduplication import first_deliveries
 from tillvoice.streaming.job import CATCH_UP, Pace, StreamJob
 
+# Spending is stored in one part for so many bytes of order lines, up to a number of parts.
+_LINE_BYTES_PER_PART = 256 << 20
+_MOST_PARTS = 4096
+
 
 def new_detractors(survey: DataFrame, settings: Settings) -> DataFrame:
     """Each detractor's answer to a store survey, when the stream first delivers it."""
@@ -51,6 +56,10 @@ def alert_rows(detractors: DataFrame, stores: DataFrame, spend: DataFrame) -> Da
     )
 
 
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.hash("customer_tax_id"), F.lit(parts))
+
+
 @query
 def stream_detractor_alerts(
     spark: SparkSession,
@@ -61,15 +70,21 @@ def stream_detractor_alerts(
 ) -> DataFrame:
     """Append one alert per detractor as it arrives, with the store and the customer's spending.
 
-    Spending is computed once, when the job starts.
+    Spending is computed once, when the job starts, and stored in parts by a hash of the tax id.
+    A batch reads only the parts that its customers are in.
     """
     job = StreamJob(spark, source, output_dir, "stream_detractor_alerts", pace)
-    spend = materialize(spend_by_customer(job.sources.lines, settings, "spending"))
+    lines = job.static("order_lines")
+    parts = min(estimated_bytes(lines) // _LINE_BYTES_PER_PART + 1, _MOST_PARTS)
+    spend = spend_by_customer(lines, settings, "spending").withColumn("part", _part_of(parts))
+    spend = materialize(spend.hint("rebalance", "part"), partition_by="part")
     alerts = Table(spark, job.path)
 
     def store(batch: DataFrame, note: dict) -> None:
         # The lookups read the batch more than once, and its stateful step should run only once.
         with materialized(batch) as detractors:
-            alerts.append(alert_rows(detractors, job.sources.stores, spend), note)
+            wanted = [part for (part,) in detractors.select(_part_of(parts)).distinct().collect()]
+            theirs = spend.where(F.col("part").isin(wanted))
+            alerts.append(alert_rows(detractors, job.static("dim_store"), theirs), note)
 
     return job.maintain(alerts, new_detractors(job.feed("survey_responses"), settings), store)

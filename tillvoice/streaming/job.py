@@ -1,21 +1,23 @@
 """What all streaming jobs share: their feeds, their checkpoint and exactly-once storing."""
 
-import json
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillvoice.operators.skew import HotKeys
 from tillvoice.sources.files import Location
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import SCHEMAS, Source, SourceError, Sources
-from tillvoice.sources.tables import Table
-from tillvoice.sources.workspace import output_folder
+from tillvoice.sources.tables import Table, no_rows
+from tillvoice.sources.workspace import is_local, output_folder
 
+# The session setting for the number of tasks that share a new stream's state, for all its life.
+STATE_PARTITIONS = "spark.tillvoice.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,26 +48,44 @@ class StreamJob:
         self, spark: SparkSession, source: Source, output_dir: str | None, name: str, pace: Pace
     ):
         self.spark = spark
-        self.sources = Sources.of(spark, source)
+        self._sources = replace(Sources.of(spark, source), strict=False)
         self.path = f"{output_folder(spark, output_dir)}/{name}"
         self._checkpoint = Location(spark, f"{self.path}/checkpoint")
         self._pace = pace
 
+    def static(self, table: str) -> DataFrame:
+        """A raw table as it stands now."""
+        self._check(table)
+        return self._sources.read(table)
+
     def feed(self, table: str) -> DataFrame:
         """A raw table as a stream. A folder is followed in place; a single file is replayed."""
-        folder = Location(self.spark, self.sources.path(table))
+        self._check(table)
+        reader = self.spark.readStream
+        if table in self._sources.catalog:
+            reader = reader.option("maxFilesPerTrigger", self._pace.max_files)
+            return reader.table(self._sources.catalog[table])
+        folder = Location(self.spark, self._sources.path(table))
         if not folder.is_folder():
             folder = self._in_parts(table, folder)
         files = min(folder.file_count() // self._pace.batches, self._pace.max_files)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", max(files, 1)).parquet(folder.uri)
+        reader = reader.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max(files, 1))
+        return reader.parquet(folder.uri)
+
+    def _check(self, table: str) -> None:
+        """Check a table's columns, unless it is a folder whose first file is yet to come."""
+        if table not in self._sources.catalog:
+            folder = Location(self.spark, self._sources.path(table))
+            if folder.exists() and folder.is_folder() and not folder.names("[!._]*"):
+                return
+        self._sources.check(table)
 
     def _in_parts(self, table: str, file: Location) -> Location:
         """The rows of `file`, unchanged, in several files, since a batch takes whole files."""
         parts = Table(self.spark, f"{self.path}/feeds/{table}")
         origin = {"file": file.fingerprint()}
         if parts.latest() is None:
-            rows = self.sources.read(table)
+            rows = self._sources.read(table)
             part_size = math.ceil(rows.count() / self._pace.batches)
             parts.replace(rows, origin, rows_per_file=part_size)
         elif parts.note() != origin:
@@ -73,16 +93,6 @@ class StreamJob:
         (folder,) = parts.folders()
         return Location(self.spark, folder)
 
-    def hot_keys(self, backlog: DataFrame, key: str) -> HotKeys:
-        """The values of `key` that were hot in `backlog` when the job first ran.
-
-        State is stored under the salted keys, so a restart must find the same ones.
-        """
-        file = Location(self.spark, f"{self.path}/hot_keys/{key}.json")
-        if not file.exists():
-            file.create_text(json.dumps(list(HotKeys.of(backlog, [key]).hashes.items())))
-        return HotKeys([key], dict(json.loads(file.read_text())))
-
     def maintain(
         self,
         table: Table | KeyedTable,
@@ -109,15 +119,20 @@ class StreamJob:
             if then:
                 then()
 
-        self.run(changes.writeStream.outputMode("update").foreachBatch(store_once))
+        self._run(changes.writeStream.outputMode("update").foreachBatch(store_once))
+        if not table.note():
+            # No file has come yet, and readers should find an empty table rather than none.
+            store(no_rows(self.spark, changes.schema), {"batch": -1})
+            if then:
+                then()
         return table.read()
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter) -> None:
         """Run the query from its checkpoint, for as long as the pace says."""
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint.uri)
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark):
             running = writer.start()
         try:
             running.awaitTermination()
@@ -125,22 +140,38 @@ class StreamJob:
             running.stop()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """`STATE_PARTITIONS`, or else the session's number of shuffle partitions.
+
+    Only a local session that names neither goes by its cores. A cluster may have few at the
+    moment when a stream first starts, and the checkpoint would keep that number for good.
+    """
+    named = spark.conf.get(STATE_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if not named and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(named or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open, while a starting query copies them."""
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the state's rows, for a metric alone, costs a read with every write.
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # Stateful stages are never coalesced, so Spark's fixed default suits no size of cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
+    before = {key: spark.conf.get(key, None) for key in (*defaults, _SHUFFLE_PARTITIONS)}
+    changes = {key: value for key, value in defaults.items() if before[key] is None}
+    if (partitions := str(state_partitions(spark))) != before[_SHUFFLE_PARTITIONS]:
+        changes[_SHUFFLE_PARTITIONS] = partitions
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

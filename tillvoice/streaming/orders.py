@@ -2,20 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of, seconds_between
 from tillvoice.functions.identifiers import line_tax_id
-from tillvoice.operators.skew import HotKeys
+from tillvoice.operators.joins import fan_out
 from tillvoice.plans.core.orders import VALUE
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import Source
+from tillvoice.sources.tables import Table
+from tillvoice.sources.workspace import materialized
 from tillvoice.streaming.deduplication import first_deliveries
 from tillvoice.streaming.job import CATCH_UP, Pace, StreamJob
 
+# An answer belongs to the times of its order that lie at most so many days before it.
+MATCH_DAYS = 38
+
 
 def monthly_spend(lines: DataFrame) -> DataFrame:
     """The running lines, spending and distinct orders of each tax id and month.
@@ -45,41 +50,43 @@ def monthly_spend(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_answers(survey: DataFrame) -> DataFrame:
-    """The raw rows that are dated and name an order."""
-    return survey.dropna(subset=["external_id", "survey_answered_at"]).select(
-        F.col("id").alias("response_id"),
+def order_events(survey: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each dated answer about an order and each time of an order, when it is first delivered.
+
+    Only answers have a `response_id`. `period` numbers the stretches of `MATCH_DAYS` days.
+    """
+    answers = survey.dropna(subset=["external_id", "survey_answered_at"]).select(
         F.col("external_id").alias("order_id"),
-        "survey_answered_at",
+        F.col("survey_answered_at").alias("time"),
+        F.col("id").alias("response_id"),
         "classification",
     )
+    times = lines.select("order_id", F.col("order_date").alias("time")).dropna()
+    return (
+        first_deliveries(answers, "response_id")
+        .unionByName(first_deliveries(times, *times.columns), allowMissingColumns=True)
+        .withColumn("period", F.floor(F.unix_date(F.to_date("time")) / MATCH_DAYS))
+    )
 
 
-def answer_order_pairs(
-    answered: DataFrame, lines: DataFrame, hot_orders: HotKeys, within_days: int = 38
-) -> DataFrame:
-    """Each of the `order_answers` with each time of its order at most `within_days` before it.
+def answer_order_pairs(answers: DataFrame, times: DataFrame) -> DataFrame:
+    """The matches between the answers among some `order_events` and the times among others.
 
-    Both sides are deduplicated first, so a pair is emitted once. The join is keyed by a period of
-    that many days as well as by the order, which spreads an order id that is used over and over.
-    An answer looks in its own period and the one before, so no pair is lost. The answers about
-    `hot_orders` are salted on top of that.
+    An answer looks in its own period and the one before, which spreads an order id that is used
+    over and over. Orders that are hot within a period, on either side, are cut up on top of that.
     """
-
-    def period(moment: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(moment)) / within_days)
-
-    own_period = period("survey_answered_at")
-    answers = first_deliveries(answered, "response_id").withColumn(
-        "period", F.explode(F.array(own_period, own_period - 1))
+    period, ordered_at = F.col("period"), F.col("order_date")
+    answers = (
+        answers.where(F.col("response_id").isNotNull())
+        .withColumn("period", F.explode(F.array(period, period - 1)))
+        .withColumnRenamed("time", "survey_answered_at")
+    )
+    times = times.where(F.isnull("response_id")).select(
+        "order_id", "period", F.col("time").alias("order_date")
     )
-    ordered = lines.select("order_id", "order_date").dropna()
-    times = first_deliveries(ordered, *ordered.columns).withColumn("period", period("order_date"))
-    ordered_at = F.col("order_date")
     return (
-        answers.withColumn("salt", hot_orders.one_piece(["response_id"]))
-        .join(times.withColumn("salt", hot_orders.every_piece()), ["order_id", "period", "salt"])
-        .where(F.col("survey_answered_at").between(ordered_at, ordered_at + timedelta(within_days)))
+        fan_out(answers, times, on=["order_id", "period"], spread_by="response_id")
+        .where(F.col("survey_answered_at").between(ordered_at, ordered_at + timedelta(MATCH_DAYS)))
         .select(
             "response_id",
             "order_date",
@@ -91,6 +98,17 @@ def answer_order_pairs(
     )
 
 
+def new_pairs(new: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
+    """The pairs that the `new` events of `batch` complete, among the `stored` ones up to it.
+
+    Only the periods next to those of the new events are read.
+    """
+    periods = [period for (period,) in new.select("period").distinct().collect()]
+    near = stored.where(F.col("period").isin({p + step for p in periods for step in (-1, 0, 1)}))
+    earlier = near.where(F.col("batch") < batch)
+    return answer_order_pairs(new, near).union(answer_order_pairs(earlier, new))
+
+
 @query
 def stream_customer_spend(
     spark: SparkSession,
@@ -113,14 +131,20 @@ def stream_response_order_match(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Pair answers with their orders while both arrive as streams, whichever comes first."""
+    """Pair answers with their orders while both arrive as streams, whichever comes first.
+
+    A join of two streams keeps its state by order, which cannot be dealt out anew when an order
+    turns hot. So events are stored in a table, and each batch finds the hot orders afresh.
+    """
     job = StreamJob(spark, source, output_dir, "stream_response_order_match", pace)
-    pairs = answer_order_pairs(
-        order_answers(job.feed("survey_responses")),
-        job.feed("order_lines"),
-        job.hot_keys(order_answers(job.sources.survey), "order_id"),
-    )
-    # Rows are only ever added, which Spark's own file sink does exactly once.
-    path = f"{job.path}/pairs"
-    job.run(pairs.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(pairs.schema).parquet(path)
+    events, pairs = Table(spark, f"{job.path}/events", "period"), Table(spark, job.path)
+
+    def store(batch: DataFrame, note: dict) -> None:
+        with materialized(batch.withColumn("batch", F.lit(note["batch"]).cast("long"))) as new:
+            # After a stop between the two writes, the events are there already.
+            if events.note() != note:
+                events.append(new, note)
+            pairs.append(new_pairs(new, events.read(), note["batch"]), note)
+
+    arrivals = order_events(job.feed("survey_responses"), job.feed("order_lines"))
+    return job.maintain(pairs, arrivals, store)
