@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.operators.skew import estimated_bytes
@@ -62,8 +62,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     The texts stay where they are as long as the keys pass Spark's size check for a broadcast.
     """
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(dropped.select("key"), "key", "left_anti").select("row.*")
+    return _wrapped(docs).join(dropped.select("key"), "key", "left_anti").select("row.*")
 
 
 def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -74,5 +73,10 @@ def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if keys.where("kept").isEmpty():
         return kept
     # Only now are the texts grouped. Which delivery stays must not depend on the order of tasks.
-    row = F.struct(*(kept[place] for place in range(len(kept.columns))))
-    return kept.groupBy(document_key()).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
+    first = F.min_by("row", F.to_json("row")).alias("row")
+    return _wrapped(kept).groupBy("key").agg(first).select("row.*")
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Each document's `key`, and its `row` as one struct, where no name can clash with another."""
+    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))

@@ -5,6 +5,7 @@ spellings, letters beyond ASCII, and entities that stand so close that a pattern
 """
 
 from collections.abc import Iterator
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def train_pii_model(annotated: DataFrame, epochs: int = 4, shards: int = 4) -> S
 def _after_epoch(model: SemiCRF, rows: DataFrame) -> SemiCRF:
     def improve(shard: pa.Table) -> pa.Table:
         excerpts = rows_of(shard.sort_by("turn").select(["text", "spans"]).to_batches())
-        examples = (one for text, spans in excerpts for one in _examples(decoded(text), spans or []))
+        examples = chain.from_iterable(starmap(_examples, excerpts))
         improved = model.improved(examples, _LEARNING_RATE)
         return pa.table({name: [part.ravel()] for name, part in improved._asdict().items()})
 
@@ -78,14 +79,15 @@ def _after_epoch(model: SemiCRF, rows: DataFrame) -> SemiCRF:
     return SemiCRF(*(mean.reshape(part.shape) for mean, part in zip(means, model)))
 
 
-def _examples(text: str, spans: list[dict]) -> Iterator[tuple[Lattice, list[Segment]]]:
-    kind_at = {(span["start"], span["end"]): KINDS.index(span["kind"]) for span in spans}
+def _examples(utf8: bytes, spans: list[dict] | None) -> Iterator[tuple[Lattice, list[Segment]]]:
+    text = decoded(utf8)
+    kind_at = {(span["start"], span["end"]): KINDS.index(span["kind"]) for span in spans or []}
     annotated = np.zeros(len(text), bool)
     for start, end in kind_at:
         annotated[start:end] = True
     for lattice, bounds in stretches(text):
         places = list(map(tuple, bounds.tolist()))
-        truth = [(number, kind_at[place]) for number, place in enumerate(places) if place in kind_at]
+        truth = [(n, kind_at[place]) for n, place in enumerate(places) if place in kind_at]
         explained = sum(places[number][1] - places[number][0] for number, _ in truth)
         # A stretch with a span that fits no candidate would teach that the span is no entity.
         if explained == annotated[bounds.min() : bounds.max()].sum():

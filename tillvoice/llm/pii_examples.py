@@ -11,7 +11,6 @@ import string
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillvoice.llm.batches import Batches, decoded, rows_of, utf8_text
 from tillvoice.llm.corpus import bounded_sample, lot

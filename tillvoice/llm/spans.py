@@ -29,7 +29,7 @@ def listed(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """`text` with ``[kind]`` in place of each of the ordered `spans`. Overlaps are masked as one."""
+    """`text` with ``[kind]`` in place of each of the ordered `spans`. Overlaps get one mask."""
 
     def state(masked: Column, end: Column) -> Column:
         return F.struct(masked.alias("masked"), end.alias("end"))

@@ -34,7 +34,8 @@ def remove_repeats(
         bucket_bytes: about how much text a task sorts at a time.
     """
     spans = repeated_spans(docs, window, phrase, bucket_bytes)
-    cuts = spans.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("cuts"))
+    bounds = F.flatten(F.collect_list(F.array("start", "end")))
+    cuts = spans.groupBy("key").agg(bounds.alias("cuts"))
     keyed = docs.select("doc_id", "text", document_key().alias("key"))
     cut = per_text(_without, "n_words long, n_removed long, text string", F.col("cuts"))
     # Hashing the cuts spares the texts a sort.

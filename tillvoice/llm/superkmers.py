@@ -160,7 +160,7 @@ class WindowRouter:
         content = pc.rank(words.strings(first, self.window), tiebreaker="dense").to_numpy()
         places = self._parts_of(runs, first, 1)
         first = first[places[_PLACE] != places.take(_earliest(places, content))[_PLACE]]
-        heads, windows = _consecutive(first, False)
+        heads, windows = _consecutive(first, np.isin(first, self._first_words(runs)))
         return self._parts_of(runs, first[heads], windows)
 
 
