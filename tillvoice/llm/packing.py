@@ -9,6 +9,7 @@ shrink by what they took, and the pieces that found none wait for the next pass.
 """
 
 import logging
+import math
 from functools import reduce
 
 import numpy as np
@@ -32,11 +33,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     All other columns are carried along, but for ones named like the two results. Repeated rows
     are each given a place. Raises if a length is null or not from 1 to `capacity`.
     """
-    row = F.struct("*").alias("row")
-    numbered = materialize(
-        pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("id"), row)
-    )
-    places = _places(numbered.select("id", F.col("row.length").cast("long").alias("size")), capacity)
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    numbered = materialize(rows.withColumn("id", F.monotonically_increasing_id()))
+    places = _places(numbered.selectExpr("id", "bigint(row.length) AS size"), capacity)
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
     offsets = places.withColumn("offset", F.sum("size").over(earlier) - F.col("size"))
     return numbered.join(offsets, "id").select("row.*", "sequence_id", "offset")
@@ -91,32 +90,33 @@ def _from_size_up(counts: np.ndarray) -> np.ndarray:
 
 
 def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray) -> int:
-    """How many more sequences any packing needs, so that opening them at once wastes none.
+    """How many more sequences the longest pieces need in any case, down to half their length.
 
     The pieces from each size up must fit the gaps from that size up, in volume and in number.
+    Shorter pieces open no sequence yet, as they are better spent on gaps.
     """
     capacity = len(waiting) - 1
-    volume = _from_size_up((waiting - gaps) * np.arange(capacity + 1)).max()
-    lacking = max(0, -(-volume // capacity))
+    volume_over = _from_size_up((waiting - gaps) * np.arange(capacity + 1))
     pieces_from, gaps_from = _from_size_up(waiting), _from_size_up(gaps)
-    for size in np.flatnonzero(waiting):
-        homeless = pieces_from[size] - gaps_from[size::size].sum()
-        lacking = max(lacking, -(-homeless // (capacity // size)))
-    return int(lacking)
+    sizes, lacking = np.flatnonzero(waiting), 0
+    for size in sizes[2 * sizes >= sizes[-1]]:
+        number_over = pieces_from[size] - gaps_from[size::size].sum()
+        lacking = max(lacking, volume_over[size] / capacity, number_over / (capacity // size))
+    return math.ceil(lacking)
 
 
 def _offers(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
     """The pieces, and each usable gap once for every piece that it is sure to hold.
 
-    A gap's further offers are for what the longest pieces would leave of it. So short pieces fill
-    a sequence in one pass, not in one pass each.
+    So short pieces fill a sequence in one pass, not in one pass each. No gap is offered more often
+    than it takes for all gaps together to hold all pieces.
     """
     shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
     offers_up_to = np.cumsum(_from_size_up(gaps)[longest::longest])
     enough = int(np.searchsorted(offers_up_to, waiting.sum())) + 1
     times = F.greatest(F.lit(1), F.least(F.lit(enough), F.floor(F.col("size") / longest)))
-    sizes = F.sequence("size", F.col("size") - (times - 1) * longest, F.lit(-longest).cast("long"))
-    return state.where(F.col("size") >= shortest).withColumn("size", F.explode(sizes))
+    usable = state.where(F.col("size") >= shortest)
+    return usable.withColumn("offer", F.explode(F.sequence(F.lit(1), times))).drop("offer")
 
 
 def _swept(offers: DataFrame) -> DataFrame:
