@@ -46,18 +46,10 @@ class TfIdf(NamedTuple):
     def weights(self, words: np.ndarray) -> np.ndarray:
         return self.idf.take(top_bits(words, _WORD_BITS))
 
-    def strides(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The column and signed weight of each word, in rows of which two make a passage."""
-        size = max(2, -(-len(words) // STRIDE)) * STRIDE
-        columns, values = np.zeros(size, np.int64), np.zeros(size, np.float32)
-        columns[: len(words)] = top_bits(words << np.uint64(1), _COLUMN_BITS)
-        values[: len(words)] = np.copysign(self.weights(words), words.view(np.int64))
-        return columns.reshape(-1, STRIDE), values.reshape(-1, STRIDE)
-
-    def passages(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and signed weights of the words of each passage, one passage per row."""
-        columns, values = self.strides(words)
-        return np.hstack([columns[:-1], columns[1:]]), np.hstack([values[:-1], values[1:]])
+    def entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The column of the matrix, and the signed weight, of each word."""
+        signed = np.copysign(self.weights(words), words.view(np.int64), dtype=np.float32)
+        return top_bits(words << np.uint64(1), _COLUMN_BITS), signed
 
 
 class LatentSpace(NamedTuple):
@@ -71,13 +63,19 @@ class LatentSpace(NamedTuple):
 
     def embed(self, words: np.ndarray) -> Iterator[np.ndarray]:
         """The unit vectors of all passages of `words` in order, a bounded number at a time."""
-        columns, values = self.tfidf.strides(words)
+        columns, values = map(_in_strides, self.tfidf.entries(words))
         for first in range(0, len(columns) - 1, _PASSAGES_AT_ONCE):
             part = slice(first, first + _PASSAGES_AT_ONCE + 1)
             halves = (values[part, None, :] @ self.basis.take(columns[part], axis=0))[:, 0]
             yield _unit_rows(halves[:-1] + halves[1:])
 
 
+def in_passages(per_word: np.ndarray) -> np.ndarray:
+    """The values of a text's words, one passage per row. Zeros fill up the last passage."""
+    strides = _in_strides(per_word)
+    return np.concatenate([strides[:-1], strides[1:]], axis=1)
+
+
 def count_words(texts: DataFrame) -> TfIdf:
     """The weights of words by how many of all `texts` hold them."""
 
@@ -115,7 +113,10 @@ def _gram_product(texts: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarr
 
     def add(total: np.ndarray, batches: Batches) -> None:
         read = WordReader()
-        rows = ((*tfidf.passages(read(text)), weight) for text, weight in rows_of(batches))
+        rows = (
+            (*map(in_passages, tfidf.entries(read(text))), weight)
+            for text, weight in rows_of(batches)
+        )
         for some in in_groups(rows, lambda row: len(row[0]), 64 * _PASSAGES_AT_ONCE):
             columns = np.vstack([columns for columns, _, _ in some])
             values = np.vstack([_unit_rows(values) * weight for _, values, weight in some])
@@ -126,5 +127,11 @@ def _gram_product(texts: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarr
     return array_sum(texts, add, directions.shape, np.float32).T
 
 
+def _in_strides(per_word: np.ndarray) -> np.ndarray:
+    strides = np.zeros((max(2, -(-len(per_word) // STRIDE)), STRIDE), per_word.dtype)
+    strides.ravel()[: len(per_word)] = per_word
+    return strides
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix) + 1e-20)[:, None]
