@@ -112,6 +112,12 @@ class WindowRouter:
         parts["windows"] = windows
         return parts
 
+    def _consecutive(self, runs: np.ndarray, first: np.ndarray, breaks=False) -> tuple:
+        """The first index and length of each stretch of adjacent windows within one of `runs`."""
+        apart = differs_from_previous(first - np.arange(len(first)))
+        heads = np.flatnonzero(apart | breaks | np.isin(first, self._first_words(runs)))
+        return heads, np.diff(heads, append=len(first))
+
     def _super_kmers(self, docs: np.ndarray, words: _Words, is_common: np.ndarray) -> tuple:
         phrases = self._phrases(words)
         phrases[is_common[top_bits(phrases, _COMMON_BITS)]] = _LAST
@@ -120,7 +126,7 @@ class WindowRouter:
         only_common = route == _LAST
         route[only_common] = words.hashes(first[only_common], self.window)
 
-        heads, windows = _consecutive(first, differs_from_previous(route))
+        heads, windows = self._consecutive(docs, first, differs_from_previous(route))
         strings = words.strings(first[heads], windows + self.window - 1)
         return self._parts_of(docs, first[heads], windows), route[heads], strings
 
@@ -160,7 +166,7 @@ class WindowRouter:
         content = pc.rank(words.strings(first, self.window), tiebreaker="dense").to_numpy()
         places = self._parts_of(runs, first, 1)
         first = first[places[_PLACE] != places.take(_earliest(places, content))[_PLACE]]
-        heads, windows = _consecutive(first, np.isin(first, self._first_words(runs)))
+        heads, windows = self._consecutive(runs, first)
         return self._parts_of(runs, first[heads], windows)
 
 
@@ -173,12 +179,6 @@ def _earliest(runs: np.ndarray, content: np.ndarray) -> np.ndarray:
     return earliest
 
 
-def _consecutive(numbers: np.ndarray, breaks: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
-    """The first index and the length of each run of consecutive `numbers` without `breaks`."""
-    heads = np.flatnonzero(differs_from_previous(numbers - np.arange(len(numbers))) | breaks)
-    return heads, np.diff(heads, append=len(numbers))
-
-
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
