@@ -53,9 +53,10 @@ class TfIdf(NamedTuple):
 
 
 class LatentSpace(NamedTuple):
-    """`basis` holds the right singular vectors, each divided by its singular value.
+    """`basis` holds the right singular vectors, each divided by its singular value if over one.
 
-    That division keeps the few strong directions, such as the language, from ruling the cosines.
+    That keeps the few directions that many passages share, such as the language, from ruling the
+    cosines, and yet blows up no weak one.
     """
 
     tfidf: TfIdf
@@ -104,7 +105,8 @@ def fit_space(texts: DataFrame, tfidf: TfIdf, rank: int) -> LatentSpace:
         product = _gram_product(rows, tfidf, frame)
     squares, rotation = np.linalg.eigh(frame.T @ product)
     strongest = np.flatnonzero(squares > 1e-5 * squares[-1])[-rank:]
-    return LatentSpace(tfidf, frame @ (rotation[:, strongest] / np.sqrt(squares[strongest])))
+    damping = np.sqrt(np.maximum(squares[strongest], 1))
+    return LatentSpace(tfidf, frame @ (rotation[:, strongest] / damping))
 
 
 def _gram_product(texts: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarray:
