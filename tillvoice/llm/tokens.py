@@ -1,20 +1,21 @@
 """Turning texts into token ids, in pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain, filterfalse, islice
+import struct
+from collections.abc import Iterator, Sequence
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillvoice.llm.batches import Batches, decoded, rows_of, utf8_text
-
-ID_TYPE = np.dtype("<u4")
+from tillvoice.llm.batches import Batches, decoded, in_groups, rows_of, utf8_text
 
+_ID_BYTES = 4
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -24,10 +25,12 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-_TEXTS_AT_ONCE = 64
-_WORDS_AT_ONCE = 256
-_REMEMBERED_WORDS = 700_000
-_SPACING_PROBE = " It's  two\twords,\r\nor 3.\x0b\x0cÉtude "
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_REMEMBERED_WORDS = 250_000
+_FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
+# The first bytes of the combining accents, which may merge with only one case of a letter.
+_COMBINING_MARKS = (b"\xcc", b"\xcd")
+_PROBE = " It's  TWO\twords,\r\nor 3.\v\fÉtude... e.g.,so".encode()
 
 
 def default_tokenizer() -> str:
@@ -45,12 +48,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     its own pieces, also if its id is null or repeated. Only this process reads `tokenizer_file`.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], ID_TYPE).tobytes()
+    end = _packed([end_id])
 
     def tokenize(batches: Batches) -> Batches:
-        encoder, rows = None, rows_of(batches)
-        while group := list(islice(rows, _TEXTS_AT_ONCE)):
-            encoder = encoder or _Encoder(definition)
+        encoder = None
+        for group in in_groups(rows_of(batches), lambda row: len(row[1]) + 1, _TEXT_BYTES_AT_ONCE):
+            encoder = encoder or Encoder(definition)
             doc_ids, texts = zip(*group)
             pieces = [
                 (doc_id, *piece)
@@ -65,14 +68,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 def _cut(ids: bytes, capacity: int) -> Iterator[tuple]:
-    size = capacity * ID_TYPE.itemsize
+    size = capacity * _ID_BYTES
     for number, first in enumerate(range(0, len(ids), size)):
         piece = ids[first : first + size]
-        yield number, number * capacity, len(piece) // ID_TYPE.itemsize, piece
+        yield number, number * capacity, len(piece) // _ID_BYTES, piece
+
 
+class Encoder:
+    """Gives a tokenizer's ids, but has it see each distinct word only once where that is the same.
 
-class _Encoder:
-    """A tokenizer that, if it drops white space, encodes each distinct word only once."""
+    It is the same for a tokenizer that ignores case and white space and parts words from their
+    punctuation, which a probe finds out.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -80,30 +87,57 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids: dict[bytes, bytes] = {}
-        whole, *words = self._encode_whole([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
-
-    def encode(self, texts: tuple[bytes, ...]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode_whole(list(map(decoded, texts)))
-        if len(self._ids) > _REMEMBERED_WORDS:
-            self._ids.clear()
-        words = [text.split() for text in texts]
-        new = iter(set(filterfalse(self._ids.__contains__, chain.from_iterable(words))))
-        while some := list(islice(new, _WORDS_AT_ONCE)):
-            self._learn(some)
-        return [b"".join(map(self._ids.__getitem__, of_text)) for of_text in words]
-
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            list(map(decoded, words)), is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        for word, start, end in zip(words, bounds.tolist(), bounds[1:].tolist()):
-            self._ids[word] = ids[start:end]
+        self._model = self._tokenizer.model
+        self._known: dict[bytes, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._case_matters = [*_COMBINING_MARKS, *(t.content.encode().lower() for t in added)]
+        self._by_word = self._word_by_word([_PROBE]) == [self._whole(_PROBE)]
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        plain = [
+            self._by_word and not any(map(text.lower().__contains__, self._case_matters))
+            for text in texts
+        ]
+        quick = iter(self._word_by_word(list(compress(texts, plain))))
+        return [next(quick) if own else self._whole(text) for text, own in zip(texts, plain)]
+
+    def _whole(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([decoded(text)], add_special_tokens=False)
+        return _packed(encoding.ids)
+
+    def _word_by_word(self, texts: list[bytes]) -> list[bytes]:
+        words, first_words = _split(texts)
+        words = words.dictionary_encode()
+        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._known.get
+        ids = pa.array([known(word) or self._new_word(word) for word in distinct], pa.binary())
+        by_text = pa.LargeListArray.from_arrays(first_words, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _new_word(self, word: bytes) -> bytes:
+        letters = word.lstrip()
+        # Most of a tokenizer's time goes to steps that leave a run of lower-case letters as it is.
+        if letters.isalpha():
+            ids = _packed([token.id for token in self._model.tokenize(letters.decode())])
+        else:
+            ids = self._whole(word)
+        # The first words to come are the common ones, and the ones worth remembering.
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known[word] = ids
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _split(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words and closing marks of `texts`, and the bounds of each text in them."""
+    data = b" ".join([b"", *texts]).translate(_FOLDED)
+    codes = np.frombuffer(data, np.uint8)
+    begins = codes == ord(" ")
+    marks = np.flatnonzero((codes == ord(".")) | (codes == ord(",")))
+    begins[marks] = (codes[marks - 1] >= ord("a")) & (codes[marks - 1] <= ord("z"))
+    offsets = np.append(np.flatnonzero(begins), len(data))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    bounds = np.searchsorted(offsets, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), bounds
