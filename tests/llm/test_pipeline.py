@@ -10,7 +10,9 @@ from tests.llm.support import ODD_ROWS, documents, prose, table
 from tests.support.compare import assert_same_rows, tuples
 from tillvoice.catalog import standalone_sql
 from tillvoice.llm import queries
+from tillvoice.llm.__main__ import main
 from tillvoice.llm.simhash import fingerprint
+from tillvoice.sources.tables import Table
 
 ITEM = prose("item", 40)
 CLEAN = [(n, prose(n, 100 + 40 * n)) for n in range(40)]
@@ -70,6 +72,12 @@ def test_an_empty_table_passes_every_stage(spark, corpus_dir):
     assert all(stage(spark, docs, corpus_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
+def test_the_command_line_stores_a_jobs_result(spark, corpus_dir, tmp_path):
+    options = ["--index-dir", f"{tmp_path}/index", "--save", f"{tmp_path}/result"]
+    main(["exact_dedup", "--source-dir", corpus_dir, *options])
+    assert Table(spark, f"{tmp_path}/result").read().where("NOT kept").count() == len(COPIES)
+
+
 @pytest.mark.parametrize("query", [queries.exact_dedup, queries.substring_dedup])
 def test_agrees_with_sql(spark, sample_dir, query):
     with duckdb.connect() as connection:

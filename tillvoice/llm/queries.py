@@ -13,7 +13,7 @@ from tillvoice.llm.corpus import document_key, is_held_out, read_table
 from tillvoice.llm.decontamination import find_leaks
 from tillvoice.llm.digests import DigestIndex
 from tillvoice.llm.language import language_of, train_language_model
-from tillvoice.llm.packing import pack
+from tillvoice.llm.packing import pack, sequences
 from tillvoice.llm.pii import personal_data, train_pii_model
 from tillvoice.llm.pii_examples import weak_annotations
 from tillvoice.llm.quality import PASS_MARK, quality_of, train_quality_model
@@ -44,9 +44,16 @@ def best_fit_packing(
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """The packed pieces of `docs`, each with the checksum of its ids in their place."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(
+    spark: SparkSession, source_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document begins."""
+    pieces = _pieces(read_table(spark, source_dir, "documents"), tokenizer_file)
+    return sequences(pack(pieces, SEQUENCE_TOKENS))
 
 
 def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,6 +133,11 @@ def simhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id")
 
 
+def _pieces(docs: DataFrame, tokenizer_file: str | None) -> DataFrame:
+    tokenizer_file = tokenizer_file or default_tokenizer()
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     return found.select(
         "doc_id",
