@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ TAX_ID = "00000000042"
 # The run that closes the report range, as of which all tests and SQL statements are written.
 CLOSING_RUN = Settings(run_time=datetime(2026, 12, 31, 12))
 
+_CLASSES = {"P": "promoter", "N": "neutral", "D": "detractor", "U": "unrated"}
+_IDS = count(1000)
+
 
 def at(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text) if text else None
@@ -38,6 +42,16 @@ def answer(id, answered="2026-03-10 12:00", ordered="2026-03-09 12:00", **change
     }
 
 
+def answers(classes: str, day="2026-03-10", store=7, **changes) -> list[dict]:
+    """An answer under a new id for each initial in `classes`, sent on the day of its order."""
+    changes = {"store_ref": str(store), **changes}
+    return [answer(next(_IDS), day, day, classification=_CLASSES[c], **changes) for c in classes]
+
+
+def store(store_id, region_id=1, **changes) -> dict:
+    return {"store_id": store_id, "region_id": region_id, **changes}
+
+
 def line(order_id, time="2026-03-09 12:00", value="10.00", **changes) -> dict:
     return {
         "order_id": order_id,

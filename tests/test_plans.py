@@ -1,11 +1,13 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.compare import plan_of
 from tests.support.rows import CLOSING_RUN
+from tillvoice.operators.sieves import SIEVE_WORDS, sifted
 from tillvoice.plans.core.orders import customer_spend_12m
 from tillvoice.plans.core.report import report_rows
 from tillvoice.plans.core.responses import clean, clean_responses
@@ -59,6 +61,23 @@ def test_the_report_broadcasts_nothing_that_fails_the_size_check(at_scale, odd_d
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+def test_the_report_samples_each_large_table_once(at_scale, odd_dir):
+    frame = type(at_scale.range(0))
+    with patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sampling:
+        report_plan(at_scale, odd_dir)
+    sampled = [file for call in sampling.call_args_list for file in call.args[0].inputFiles()]
+    assert len(sampled) == len(set(sampled)) == 3
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(at_scale):
+    session = at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SIEVE_WORDS, "20")
+    rows = session.range(10_000).selectExpr("nullif(id, 0) AS key")
+    kept = {row.key for row in sifted(rows, ["key"], rows.limit(100), ["key"]).collect()}
+    assert kept >= {None, *range(1, 100)} and len(kept) < 400
+
+
 @pytest.mark.parametrize("query", [orphan_response_match, profile_at_response])
 def test_the_walk_in_customer_is_cut_into_slices(at_scale, odd_dir, query):
     assert "_slice" in plan_of(query(at_scale, odd_dir))

@@ -36,3 +36,8 @@ def response_tax_id() -> Column:
 def line_tax_id() -> Column:
     """The buyer of an order line: the first tax id that the line carries."""
     return F.coalesce(*LINE_TAX_ID_COLUMNS)
+
+
+def profile_tax_id() -> Column:
+    """The tax id under which responses find a profile: the company's, or else the person's."""
+    return F.coalesce("customer_cnpj", "customer_cpf")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.skew import HotKeys, fits_broadcast
+from tillvoice.operators.skew import HotKeys, KeysLike, fits_broadcast
 
 
 def lookup(
@@ -18,7 +18,7 @@ def lookup(
     on: str | Sequence[str],
     spread_by: str | Sequence[str],
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: KeysLike = None,
 ) -> DataFrame:
     """Join `rows` to `tables` that have few rows per key, without sending a hot key to one task.
 
@@ -49,21 +49,28 @@ def fan_out(
     table: DataFrame,
     on: str | Sequence[str],
     spread_by: str | Sequence[str],
-    keys_like: DataFrame | None = None,
+    keys_like: KeysLike = None,
+    table_like: KeysLike = None,
 ) -> DataFrame:
     """A left `lookup` in a `table` of distinct rows, any number of which may share one key.
 
-    The table's own hot keys are cut into parts, and a row with such a key visits each part.
+    The table's own hot keys are cut into parts, and a row with such a key visits each part. They
+    are judged by `table_like` if given, which must not share a key with `rows` that `table` lacks.
     """
     keys = _as_list(on)
     table = table.dropna(subset=keys)
-    hot = HotKeys.of_distinct(table, keys)
+    if table_like is None:
+        hot = HotKeys.of_distinct(table, keys)
+    else:
+        hot = HotKeys.of(table, keys, table_like.transform(lambda like: like.dropna(subset=keys)))
     if not hot:
         return lookup(rows, table, on=keys, spread_by=spread_by, keys_like=keys_like)
 
+    def visiting(visitors: DataFrame) -> DataFrame:
+        return visitors.withColumn("_part", hot.every_piece())
+
     parts = table.withColumns({"_part": hot.one_piece(table.columns), "_matched": F.lit(True)})
-    visits = rows.withColumn("_part", hot.every_piece())
-    visits_like = None if keys_like is None else keys_like.withColumn("_part", hot.every_piece())
+    visits, visits_like = visiting(rows), keys_like and keys_like.transform(visiting)
     joined = lookup(visits, parts, on=[*keys, "_part"], spread_by=spread_by, keys_like=visits_like)
     # A key that was cut has matches, so a part that happens to be empty must not add a null row.
     return joined.where(F.col("_matched") | ~hot.is_hot()).drop("_part", "_matched")

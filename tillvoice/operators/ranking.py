@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.operators.joins import lookup
-from tillvoice.operators.skew import HotKeys
+from tillvoice.operators.skew import HotKeys, Sample
 
 
 def top_per_key(
@@ -42,7 +42,7 @@ def greatest_per_key(
     """
     tie = [*keys, by]
     rows = rows.dropna(subset=tie)
-    keys_like = None if keys_like is None else keys_like.dropna(subset=tie)
+    keys_like = Sample((keys_like or rows).select(*tie).dropna())
     if HotKeys.of(rows, tie, keys_like):
         best = rows.groupBy(*keys).agg(F.max(by).alias(by))
         kept = lookup(rows, best, on=tie, spread_by=spread_by, how="left_semi", keys_like=keys_like)

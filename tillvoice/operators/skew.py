@@ -5,12 +5,16 @@ are sent, never which rows there are, so results are the same whichever keys cou
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillvoice.sources.workspace import materialize
+
 log = logging.getLogger(__name__)
 
 # The session setting for the number of rows up to which a key is never worth cutting.
@@ -33,6 +37,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+class Sample:
+    """Stands in for `rows` in several searches for hot keys, so that they are scanned only once.
+
+    Nothing is read until the first search needs it.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.draw = cache(lambda: materialize(rows.sample(_share(rows), seed=0)))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Sample":
+        """The same sample after a `step` that treats each row by itself."""
+        derived = copy(self)
+        derived.draw = lambda: step(self.draw())
+        return derived
+
+
+# Rows that have about the key frequencies of some others, and are cheaper to compute.
+KeysLike = DataFrame | Sample | None
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the hot values of `keys`, by the number of pieces that they are cut into.
@@ -49,7 +73,7 @@ class HotKeys:
         cls,
         rows: DataFrame,
         keys: Sequence[str],
-        like: DataFrame | None = None,
+        like: KeysLike = None,
         piece: float = _PIECE,
     ) -> "HotKeys":
         """The hot keys of `rows`, judged by `like` if that has similar keys and is cheaper.
@@ -58,6 +82,8 @@ class HotKeys:
         """
         if fits_broadcast(rows):
             return cls(keys, {})
+        if isinstance(like, Sample):
+            return cls._in_sample(like.draw(), keys, piece)
         sample = (rows if like is None else like).select(*keys).sample(_share(rows), seed=0)
         return cls._in_sample(sample, keys, piece)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.demographics import age_band, age_in
+from tillvoice.functions.identifiers import profile_tax_id
 from tillvoice.operators.joins import lookup
 from tillvoice.operators.ranking import descending, first_per_key, greatest_per_key
 from tillvoice.plans.core.responses import clean, raw_keys
@@ -38,7 +39,7 @@ def current(profiles: DataFrame) -> DataFrame:
     per_cpf = first_per_key(profiles, ["customer_cpf"], [version_time().desc(), *tie_breaks])
     columns = [
         "customer_cpf",
-        F.coalesce("customer_cnpj", "customer_cpf").alias("tax_id"),
+        profile_tax_id().alias("tax_id"),
         "brand",
         "customer_id",
         "customer_gender",

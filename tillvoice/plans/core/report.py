@@ -1,5 +1,7 @@
 """The row-level report table that the dashboard reads."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of, wall_time
 from tillvoice.functions.scoring import CLASSES, band, band_order, class_value, is_class
 from tillvoice.operators.joins import fan_out, lookup
-from tillvoice.plans.core.orders import order_times, spend_by_customer
+from tillvoice.operators.skew import Sample, fits_broadcast
+from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.profiles import age_columns, demographics
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standardise
 from tillvoice.plans.core.responses import clean, in_report_range, raw_keys
@@ -18,7 +21,30 @@ from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
 
-def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+@dataclass(frozen=True)
+class Scope:
+    """The raw rows that the lookups of some responses need, or more.
+
+    Attributes:
+        keys: the `raw_keys` of the answers.
+        profiles: all versions that bear on their customers' current profiles.
+        customer_lines: the lines of their customers.
+        order_lines: the lines of their orders.
+    """
+
+    keys: DataFrame
+    profiles: DataFrame
+    customer_lines: DataFrame
+    order_lines: DataFrame
+
+    @classmethod
+    def whole(cls, sources: Sources) -> "Scope":
+        return cls(raw_keys(sources.survey), sources.profiles, sources.lines, sources.lines)
+
+
+def report_rows(
+    responses: DataFrame, sources: Sources, settings: Settings, scope: Scope | None = None
+) -> DataFrame:
     """Enrich the cleaned `responses` of the report range with reason, store, customer and order.
 
     A response has one row for each combination of its standard reasons, its customer's profiles
@@ -26,26 +52,38 @@ def report_rows(responses: DataFrame, sources: Sources, settings: Settings) -> D
     Each of those lookups is made distinct while it is narrow. Their product is then distinct too,
     and the wide rows, comments included, are never grouped.
     """
-    responses = in_report_range(responses, settings)
-    spend = spend_by_customer(sources.lines, settings, "avg_ticket", "spending")
-    times = order_times(sources.lines).withColumn("external_id", F.col("order_id"))
-    keys = raw_keys(sources.survey)
-
+    scope = scope or Scope.whole(sources)
+    keys = Sample(scope.keys)
     rows = lookup(
-        responses,
-        demographics(sources.profiles, settings),
-        spend,
+        in_report_range(responses, settings),
+        demographics(scope.profiles, settings),
+        spend_by_customer(scope.customer_lines, settings, "avg_ticket", "spending"),
         on="customer_tax_id",
         spread_by="response_id",
         keys_like=keys,
     )
-    rows = fan_out(rows, times, on="external_id", spread_by="response_id", keys_like=keys)
+    rows = _with_order_times(rows, scope, keys)
     # The small tables come last, so that their columns are not carried through the shuffles.
     rows = standardise(rows, sources.mapping, settings, keys_like=keys)
     rows = with_store(rows, sources.stores, keys_like=keys)
     return _report_columns(rows.withColumns(age_columns()), settings)
 
 
+def _with_order_times(rows: DataFrame, scope: Scope, keys: Sample) -> DataFrame:
+    order = "external_id"
+    lines = scope.order_lines.select(F.col("order_id").alias(order), "order_date")
+    lines = lines.dropna(subset=order)
+    sample = Sample(lines)
+    if not fits_broadcast(lines):
+        # Most orders are never surveyed. Their lines go no further than this one step.
+        surveyed = scope.keys.select(order).distinct()
+        lines = lookup(
+            lines, surveyed, on=order, spread_by="order_date", how="left_semi", keys_like=sample
+        )
+    times = lines.distinct().withColumn("order_id", F.col(order))
+    return fan_out(rows, times, order, spread_by="response_id", keys_like=keys, table_like=sample)
+
+
 def _report_columns(rows: DataFrame, settings: Settings) -> DataFrame:
     row_score = class_value().cast("double")
     has_profile = F.col("tax_id").isNotNull()

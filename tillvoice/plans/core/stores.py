@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tillvoice.operators.joins import lookup
+from tillvoice.operators.skew import KeysLike
 
 
 def with_store(
-    responses: DataFrame, stores: DataFrame, *columns: str, keys_like: DataFrame | None = None
+    responses: DataFrame, stores: DataFrame, *columns: str, keys_like: KeysLike = None
 ) -> DataFrame:
     """Add `columns` of each response's store, or all of them; null if the store is unknown.
 

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.dates import checked_month, month_of, wall_time
-from tillvoice.plans.core.report import report_rows, report_table
-from tillvoice.plans.core.responses import clean
+from tillvoice.functions.identifiers import line_tax_id, profile_tax_id
+from tillvoice.operators.sieves import sifted
+from tillvoice.plans.core.report import Scope, report_rows, report_table
+from tillvoice.plans.core.responses import (
+    QUESTION,
+    clean,
+    raw_keys,
+    reason_key,
+    ref_date,
+    store_rows,
+)
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
-from tillvoice.sources.workspace import output_folder
+from tillvoice.sources.workspace import materialize, output_folder
 
 
 def publish_report_as_of(sources: Sources, output_dir: str, day: date, settings: Settings) -> None:
@@ -23,17 +32,35 @@ def publish_report_as_of(sources: Sources, output_dir: str, day: date, settings:
 
 
 def backfill(sources: Sources, output_dir: str, months: Sequence[date], settings: Settings) -> None:
-    """Replace `months`, given as first days, in one step. No file of another month is touched.
-
-    All answers are deduplicated before the months are picked, since an answer that is reported in
-    another month may have displaced one of these.
-    """
+    """Replace `months`, given as first days, in one step. No file of another month is touched."""
     months = [checked_month(month) for month in months]
-    responses = clean(sources.survey, settings).where(month_of("ref_date").isin(*months))
-    rows = report_rows(responses, sources, settings)
+    rows = month_rows(Sources.checked(sources.spark, sources), months, settings)
     report_table(sources.spark, output_dir).replace_partitions(rows, months)
 
 
+def month_rows(sources: Sources, months: Sequence[date], settings: Settings) -> DataFrame:
+    """The report's rows of `months`. The sources are sifted by key before anything is shuffled.
+
+    They cannot be cut by date: an answer of another month may have displaced one of these, and an
+    order's times and a customer's spending lie in any month.
+    """
+    answers = store_rows(sources.survey, settings)
+    keys = raw_keys(answers.where(month_of(ref_date(settings)).isin(*months)))
+    keys = materialize(keys.withColumn("reason_key", reason_key()))
+    rivals = sifted(answers, ["external_id", reason_key()], keys, QUESTION)
+    responses = clean(rivals, settings).where(month_of("ref_date").isin(*months))
+
+    # A profile is current only if no later version under its cpf has another tax id.
+    theirs = sifted(sources.profiles, [profile_tax_id()], keys, ["customer_tax_id"])
+    scope = Scope(
+        keys,
+        profiles=sifted(sources.profiles, ["customer_cpf"], theirs, ["customer_cpf"]),
+        customer_lines=sifted(sources.lines, [line_tax_id()], keys, ["customer_tax_id"]),
+        order_lines=sifted(sources.lines, ["order_id"], keys, ["external_id"]),
+    )
+    return report_rows(responses, sources, settings, scope)
+
+
 def month_totals(report: DataFrame) -> DataFrame:
     """The rows, distinct responses and distinct detractors of each month of the report."""
     return (
