@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -274,13 +275,15 @@ def test_group_coefficients_equal_the_dense_solution(spark, request, tables):
         assert list(fitted.coefficient) == pytest.approx(expected)
 
 
-def test_topics_gather_subjects_and_leave_out_opinions(spark, large_dir):
+def test_topics_gather_subjects_and_set_opinions_apart(spark, large_dir):
     found = frame(comment_topics(spark, large_dir))
     assert not found.duplicated(["topic", "month"]).any() and found.share_pct.between(0, 100).all()
     themes = found.drop_duplicates("topic")
     topic_of = {w: t.topic for t in themes.itertuples() for w in t.typical_words.split(", ")}
     assert topic_of["parking"] == topic_of["trolley"] != topic_of["queue"] == topic_of["till"]
-    assert not {"excellent", "awful", "the", "honestly"} & set(topic_of)
+    assert not {"the", "honestly"} & set(topic_of)
+    subjects = {topic_of[word] for word in ("parking", "queue", "coupon", "refund", "locker")}
+    assert len(subjects) == 5 and not subjects & {topic_of.get("excellent"), topic_of.get("awful")}
     new_words = set(", ".join(themes.new_words).split(", "))
     assert "trolley" in new_words and "queue" not in new_words
 
@@ -302,3 +305,26 @@ def test_planted_themes_are_found_and_counted_once_per_survey(run_on):
     words = found.typical_words.str.split(", ").map(frozenset)
     assert dict(zip(zip(words, found.month), found.comments)) == expected
     assert set(", ".join(found.new_words).split(", ")) == {*themes[0], "coupon", "sale"}
+
+
+def test_large_one_sided_rare_and_wide_themes_are_all_found(at_scale, sources_of):
+    # The comments are made up for the test. The 1,600 lone words are each commoner than "ev".
+    lone = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)][:1600]
+    wide = [f"aisle{letter}" for letter in "abcdefghijklmn"]
+    comments = [
+        *[("The wifi password and signal", "promoter")] * 8000,
+        *[("A cockroach, toilet sewage!", "detractor")] * 100,
+        *[("EV charger", "neutral")] * 11,
+        *[(" ".join(wide[: 12 + n % 3]), "neutral") for n in range(90)],
+        *[(word, "neutral") for word in lone] * 15,
+    ]
+    rows = [answer(n, comment=text, classification=c) for n, (text, c) in enumerate(comments)]
+    rows.append(answer(-1, reason=" ".join(["Toilets", *wide[:13]])))
+
+    found = comment_topics(at_scale, sources_of(survey_responses=rows).folder)
+    assert tuples(found, "typical_words", "new_words", "word_count", "comments", "nps") == [
+        (", ".join(wide[:12]), "aislen", 14, 90, 0),
+        ("charger, ev", "charger, ev", 2, 11, 0),
+        ("cockroach, sewage, toilet", "cockroach, sewage", 3, 100, -100),
+        ("password, signal, wifi", "password, signal, wifi", 3, 8000, 100),
+    ]

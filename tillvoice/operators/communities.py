@@ -1,55 +1,75 @@
-"""Groups of words that tend to stand near each other."""
+"""Communities of a weighted graph, found by merging groups in parallel.
 
-from collections.abc import Sequence
+In each pass every group picks the one that it is most drawn to, if any, and all groups that these
+choices connect are merged, as in Bateni et al., "Affinity clustering" (2017). The groups that chose
+at least halve in number, so the passes are few. Each group has one choice, so a rare node cannot
+bridge two communities. Nodes and links stay tables throughout, and hubs are split in every join.
+"""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillvoice.operators.components import connected_components
+from tillvoice.operators.joins import lookup
+from tillvoice.operators.skew import KeysLike, Sample
+from tillvoice.sources.workspace import Passes
 
-def neighbour_counts(documents: DataFrame, vocabulary: Sequence[str], reach: int) -> DataFrame:
-    """How often word `b` is among the next `reach` after word `a`, counting only the `vocabulary`.
+# The square root of a count varies by about one half, so this is 3.5 standard deviations.
+_DOUBT = 1.75
+
+
+def neighbour_counts(documents: DataFrame, reach: int) -> DataFrame:
+    """How often the words `a` and `b` are within `reach` places of each other, in both orders.
 
     A word meets a fixed number of others, so the work grows only with the length of the `words`.
     """
-    listed = F.array_distinct(F.filter("words", lambda word: word.isin(*vocabulary)))
-    return (
-        documents.select(listed.alias("listed"))
-        .select("listed", F.posexplode("listed").alias("place", "a"))
-        .select("a", F.explode(F.slice("listed", F.col("place") + 2, reach)).alias("b"))
-        .groupBy("a", "b")
+    pairs = (
+        documents.select("words", F.posexplode("words").alias("place", "a"))
+        .select("a", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("b"))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .count()
     )
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select(F.inline(both_ways), "count")
 
 
-def word_communities(
-    documents: DataFrame, vocabulary: Sequence[str], reach: int = 4
-) -> list[list[str]]:
-    """The `vocabulary` in groups whose words are neighbours more often than chance would have it.
+def communities(links: DataFrame, min_lift: float, background: int = 0) -> DataFrame:
+    """Each `node` that belongs with others, and its `community`, named after one of its nodes.
 
-    Spark reduces the documents' `words` to a square matrix whose side is the vocabulary, as it does
-    for principal components. Groups, and the words in them, keep the order of the vocabulary.
+    Args:
+        links: the `count` of each pair of nodes `a` and `b`, in both orders.
+        min_lift: two groups are drawn to each other if they are linked, beyond doubt, so many
+            times as often as chance would have it. Chance allows for how common each is.
+        background: occasions on which there was nothing to link, which chance must allow for too.
     """
-    if not vocabulary:
-        return []
-    place = {word: number for number, word in enumerate(vocabulary)}
-    cells = neighbour_counts(documents, vocabulary, reach).toArrow().to_pandas()
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    rows, columns = (cells[side].map(place).to_numpy(int) for side in ("a", "b"))
-    together[rows, columns] = cells["count"]
-    return [[vocabulary[n] for n in group] for group in _by_modularity(together + together.T)]
-
-
-def _by_modularity(links: np.ndarray) -> list[list[int]]:
-    """Newman's method: merge the two groups whose link most exceeds chance, while any does."""
-    degrees = links.sum(axis=1)
-    surplus = links - np.outer(degrees, degrees) / max(degrees.sum(), 1)
-    np.fill_diagonal(surplus, -np.inf)
-    groups = {node: [node] for node in range(len(links))}
-    while True:
-        kept, merged = sorted(np.unravel_index(surplus.argmax(), surplus.shape))
-        if surplus[kept, merged] <= 0:
-            return [sorted(group) for group in groups.values()]
-        groups[kept] += groups.pop(merged)
-        surplus[kept] = surplus[:, kept] = surplus[kept] + surplus[merged]
-        surplus[merged] = surplus[:, merged] = -np.inf
+    graphs, choices, memberships = Passes(), Passes(), Passes()
+    links = graphs.store(links)
+    total = (links.select(F.sum("count")).first()[0] or 0) + background
+    members = links.select(F.col("a").alias("node"), F.col("a").alias("community")).limit(0)
+    while not (chosen := choices.store(_choices(links, total, min_lift))).isEmpty():
+        merged = connected_components(chosen)
+        moved = _renamed(members, "community", merged)
+        members = memberships.store(moved.union(merged).distinct())
+        sample = Sample(links)
+        links = _renamed(_renamed(links, "a", merged, sample), "b", merged, sample)
+        links = graphs.store(links.groupBy("a", "b").agg(F.sum("count").alias("count")))
+    return members
+
+
+def _choices(links: DataFrame, total: int, min_lift: float) -> DataFrame:
+    """For each group `a` that is drawn to any other, the one `b` that it is most drawn to."""
+    degrees = links.groupBy("a").agg(F.sum("count").cast("double"))
+    pairs = links.where((F.col("a") != F.col("b")) & (F.sqrt("count") > _DOUBT))
+    sample = Sample(links)
+    for end, other in "ab", "ba":
+        of_end = degrees.toDF(end, f"degree_{end}")
+        pairs = lookup(pairs, of_end, on=end, spread_by=other, how="inner", keys_like=sample)
+    lift = (F.sqrt("count") - _DOUBT) ** 2 * total / (F.col("degree_a") * F.col("degree_b"))
+    strongest = F.max(F.struct(lift, "b"))["b"].alias("b")
+    return pairs.where(lift >= min_lift).groupBy("a").agg(strongest)
+
+
+def _renamed(rows: DataFrame, column: str, merged: DataFrame, like: KeysLike = None) -> DataFrame:
+    names = merged.toDF(column, "merged")
+    named = lookup(rows, names, on=column, spread_by=rows.columns, keys_like=like)
+    return named.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)

@@ -1,37 +1,39 @@
 """The themes of the comments, and which of their words no reason on the form speaks of.
 
 Comments are a sentence or two, too short for a model that mixes topics within each. A theme is
-instead a group of words that keep turning up near each other. Only words that name a subject take
-part, or the groups would be moods and manners of speech.
+instead a group of words that keep turning up near each other. All words but stop words take part,
+however rare or common, and a common one counts for less by being expected more often. So there are
+themes of mood beside those of subject; a theme's score tells them apart.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of
-from tillvoice.functions.scoring import CLASSES, class_value, is_class, is_rated, percent
+from tillvoice.functions.scoring import class_value, percent
 from tillvoice.functions.text import has_letter, words
-from tillvoice.operators.communities import word_communities
+from tillvoice.operators.communities import communities, neighbour_counts
+from tillvoice.operators.joins import lookup
+from tillvoice.operators.ranking import top_per_key
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.workspace import materialize
 
 LANGUAGES = ("english", "portuguese")
-# The share of all comments that a subject is in. Below are typos, and above figures of speech.
-SUBJECT_SHARES = (0.0005, 0.1)
-# A word is an opinion if a class's share of its comments is this far from that of all comments.
-MAX_CLASS_TILT = 0.2
-# A reason on fewer than one in this many rows was typed by hand, and is not on the form.
-FORM_REASON_ONE_IN = 1000
-TYPICAL_WORDS = 12
-
-_THEMES = "topic int, typical_words string, new_words string, word string"
+# Words this near each other are mostly in the same sentence or the next.
+REACH = 12
+# Words belong together if they meet at least so many times as often as chance would have it.
+MIN_LIFT = 1.5
+# So many words of a theme are shown.
+SHOWN_WORDS = 12
 
 
 def comment_documents(survey: DataFrame) -> DataFrame:
     """The `words` of each worded comment, once per survey, with its answer's month and class."""
+    stop_words = sorted(set().union(*map(StopWordsRemover.loadDefaultStopWords, LANGUAGES)))
+    telling = F.filter(F.array_distinct(words(F.col("comment"))), lambda w: ~w.isin(stop_words))
     return (
         survey.where(has_letter(F.col("comment")))
         .groupBy("external_id", "survey_answered_at", "classification", "comment")
@@ -40,78 +42,78 @@ def comment_documents(survey: DataFrame) -> DataFrame:
             "document",
             month_of("survey_answered_at").alias("month"),
             "classification",
-            F.array_distinct(words(F.col("comment"))).alias("words"),
+            telling.alias("words"),
         )
     )
 
 
-def subject_words(documents: DataFrame, size: int, min_documents: int = 3) -> list[str]:
-    """The `size` commonest words that name a subject, in that order."""
-    stop_words = set().union(*map(StopWordsRemover.loadDefaultStopWords, LANGUAGES))
-    figures = [
-        F.count("*").alias("documents"),
-        *(F.avg(F.when(is_rated(), is_class(name).cast("int"))).alias(name) for name in CLASSES),
-    ]
-    overall = documents.select(*figures).first()
-    fewest, most = (share * overall.documents for share in SUBJECT_SHARES)
-    tilt = F.greatest(F.lit(0.0), *(F.abs(F.col(name) - F.lit(overall[name])) for name in CLASSES))
-    subjects = (
-        documents.withColumn("word", F.explode("words"))
-        .groupBy("word")
-        .agg(*figures)
-        .where(F.col("documents").between(max(fewest, min_documents), most))
-        .where((tilt < MAX_CLASS_TILT) & (F.length("word") > 2) & ~F.col("word").isin(stop_words))
-        .orderBy(F.desc("documents"), "word")
-        .limit(size)
+def theme_words(documents: DataFrame, survey: DataFrame) -> DataFrame:
+    """Every `word` of every `theme`, its number of `comments`, and whether it `is_new`.
+
+    A word is new if no reason in `survey` has it, with or without a plural s.
+    """
+    themes = communities(neighbour_counts(documents, REACH), MIN_LIFT, documents.count())
+    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    reason_words = survey.select("reason").distinct().select(F.explode(words(F.col("reason"))))
+    on_form = reason_words.toDF("word").select(_stem(), F.lit(False).alias("is_new")).distinct()
+    return (
+        themes.toDF("word", "theme")
+        .join(uses.toDF("word", "comments"), "word")
+        .select("*", _stem())
+        .join(on_form, "stem", "left")
+        .fillna({"is_new": True})
+        .drop("stem")
     )
-    return [row.word for row in subjects.collect()]
 
 
-def form_words(survey: DataFrame) -> set[str]:
-    """The words, without any plural s, of the at most `FORM_REASON_ONE_IN` reasons on the form."""
-    reasons = survey.where(F.col("reason").isNotNull()).groupBy("reason").count()
-    offered = F.col("count") * FORM_REASON_ONE_IN >= reasons.select(F.sum("count")).scalar()
-    texts = reasons.where(offered).select(words(F.col("reason"))).collect()
-    return {word.removesuffix("s") for (text,) in texts for word in text}
+def describe_themes(members: DataFrame) -> DataFrame:
+    """Per theme of the `theme_words`: its commonest word as `topic`, and its words in short.
 
+    `typical_words` shows the commonest of all its words, and `new_words` of all its new ones.
+    """
+    word, is_new = F.struct(-F.col("comments"), "word"), F.col("is_new")
 
-def find_themes(documents: DataFrame, survey: DataFrame, vocabulary_size: int) -> DataFrame:
-    """One row per `word` of each theme, with the theme's number and description.
+    def shown(entry: Column) -> Column:
+        commonest_first = F.sort_array(F.collect_list(entry))["word"]
+        return F.array_join(F.slice(commonest_first, 1, SHOWN_WORDS), ", ")
 
-    `typical_words` are the theme's commonest, and `new_words` those of them that the form lacks.
-    """
-    groups = word_communities(documents, subject_words(documents, vocabulary_size))
-    # A word that goes with no other subject belongs to a stock phrase, such as "nothing to add".
-    themes = [group for group in groups if len(group) > 1]
-    on_form = form_words(survey)
-    rows = []
-    for topic, theme in enumerate(themes, start=1):
-        typical = theme[:TYPICAL_WORDS]
-        new = [word for word in typical if word.removesuffix("s") not in on_form]
-        rows += [(topic, ", ".join(typical), ", ".join(new), word) for word in theme]
-    return survey.sparkSession.createDataFrame(rows, _THEMES)
-
-
-def monthly_topics(survey: DataFrame, vocabulary_size: int = 1500) -> DataFrame:
+    leading = top_per_key(members, ["theme", "is_new"], [F.desc("comments"), "word"], SHOWN_WORDS)
+    names = leading.groupBy("theme").agg(
+        F.min(word)["word"].alias("topic"),
+        shown(word).alias("typical_words"),
+        shown(F.when(is_new, word)).alias("new_words"),
+    )
+    sizes = members.groupBy("theme").agg(
+        F.count("*").alias("word_count"), F.count_if(is_new).alias("new_word_count")
+    )
+    return names.join(sizes, "theme")
+
+
+def monthly_topics(survey: DataFrame) -> DataFrame:
     """Per theme and month, the comments that use any of its words, their share and their score."""
     documents = materialize(comment_documents(survey))
-    themes = find_themes(documents, survey, vocabulary_size)
-    theme = ["topic", "typical_words", "new_words"]
+    members = materialize(theme_words(documents, survey))
+    themes = describe_themes(members)
     totals = documents.groupBy(F.col("month").alias("of_month")).count()
-    # The broadcasts have at most one row per word of the vocabulary, or one per month.
+    uses = documents.withColumn("word", F.explode("words")).drop("words")
     return (
-        documents.withColumn("word", F.explode("words"))
-        .join(F.broadcast(themes.select("word", "topic")), "word")
-        .select("topic", "month", "document", "classification")
+        lookup(uses, members.select("word", "theme"), on="word", spread_by="document", how="inner")
+        .select("theme", "month", "document", "classification")
         .distinct()
-        .groupBy("topic", "month")
+        .groupBy("theme", "month")
         .agg(F.count("*").alias("comments"), F.avg(class_value()).alias("nps"))
-        .join(F.broadcast(themes.select(*theme).distinct()), "topic")
+        .join(themes, "theme")
+        # The broadcast has one row per month.
         .join(F.broadcast(totals), F.col("month").eqNullSafe(F.col("of_month")))
-        .select(*theme, "month", "comments", percent("comments", "count").alias("share_pct"), "nps")
+        .withColumn("share_pct", percent("comments", "count"))
+        .select(*themes.columns[1:], "month", "comments", "share_pct", "nps")
     )
 
 
+def _stem() -> Column:
+    return F.regexp_replace("word", r"s\z", "").alias("stem")
+
+
 @query
 def comment_topics(
     spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
