@@ -2,7 +2,7 @@
 SELECT
     raw_text,
     upper(regexp_replace(
-        regexp_replace(translate(raw_text, chr(8203) || chr(8205) || chr(8288) || chr(65039), ''),
+        regexp_replace(regexp_replace(raw_text, '[\x{200B}\x{200D}\x{2060}\x{FE0F}]', '', 'g'),
                        '\s+', ' ', 'g'),
         '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS normal_text,
     translate(normal_text, '/,()', '') AS no_punct_text

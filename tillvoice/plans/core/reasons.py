@@ -19,6 +19,7 @@ from tillvoice.catalog import query
 from tillvoice.functions.scoring import class_score_band
 from tillvoice.functions.text import normal_form, sentence_case, without_punctuation
 from tillvoice.operators.joins import lookup
+from tillvoice.operators.skew import KeysLike
 from tillvoice.plans.core.responses import clean
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
@@ -31,24 +32,26 @@ NO_RESPONSE = "No response"
 _RESULT = "struct<reason: string, reason_score_band: string, reason_group: string>"
 
 
-def mapping_entries(mapping: DataFrame, settings: Settings) -> DataFrame:
+def sheet_offers(mapping: DataFrame, settings: Settings) -> DataFrame:
     """One row per sheet row and step: the `match_text` that it offers and its `target`."""
     old, new = normal_form(F.col("old_reason")), normal_form(F.col("new_reason"))
     texts = zip(STEPS, (old, without_punctuation(old), new))
     offers = (F.struct(F.lit(s).alias("match_step"), t.alias("match_text")) for s, t in texts)
-    return (
-        mapping.where(F.col("channel") == settings.mapping_channel)
-        .select(
-            F.lower("base_classification").alias("classification"),
-            F.inline(F.array(*offers)),
-            F.struct("new_reason", "score_band", "reason_group").alias("target"),
-        )
-        .dropna(subset=["classification", "match_text"])
+    return mapping.where(F.col("channel") == settings.mapping_channel).select(
+        F.lower("base_classification").alias("classification"),
+        "old_reason",
+        F.inline(F.array(*offers)),
+        F.struct("new_reason", "score_band", "reason_group").alias("target"),
     )
 
 
+def mapping_entries(mapping: DataFrame, settings: Settings) -> DataFrame:
+    """The `sheet_offers` that a response can hit."""
+    return sheet_offers(mapping, settings).dropna(subset=["classification", "match_text"])
+
+
 def match_reasons(
-    responses: DataFrame, mapping: DataFrame, settings: Settings, keys_like: DataFrame | None = None
+    responses: DataFrame, mapping: DataFrame, settings: Settings, keys_like: KeysLike = None
 ) -> DataFrame:
     """Add to each cleaned response how its reason was resolved, keeping one row per response.
 
@@ -64,7 +67,7 @@ def match_reasons(
             hits.select("classification", F.col("match_text").alias(text), *steps),
             on=["classification", text],
             spread_by="response_id",
-            keys_like=None if keys_like is None else _with_forms(keys_like),
+            keys_like=keys_like and keys_like.transform(_with_forms),
         )
 
     steps_with_hits = (F.when(F.col(step).isNotNull(), step) for step in STEPS)
@@ -126,7 +129,7 @@ def known_groups() -> Column:
 
 
 def standardise(
-    responses: DataFrame, mapping: DataFrame, settings: Settings, keys_like: DataFrame | None = None
+    responses: DataFrame, mapping: DataFrame, settings: Settings, keys_like: KeysLike = None
 ) -> DataFrame:
     """Replace each cleaned response's reason by `REASON_COLUMNS`, one row per distinct result."""
     kept = [column for column in responses.columns if column != "reason"]

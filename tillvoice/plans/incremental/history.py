@@ -1,13 +1,14 @@
 """Customer accounts as periods of validity, a slowly changing dimension."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
+from tillvoice.functions.identifiers import profile_tax_id, response_tax_id
 from tillvoice.operators.ranking import descending, first_per_key
 from tillvoice.operators.timelines import Timeline, greatest, least
 from tillvoice.plans.core.profiles import PROFILE_VALUES, version_time
-from tillvoice.plans.core.responses import clean, raw_keys
+from tillvoice.plans.core.responses import clean
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
@@ -44,34 +45,42 @@ def validity_periods(profiles: DataFrame) -> DataFrame:
 
 
 def profiles_when_answered(survey: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
-    """Each cleaned response with the version last saved under its cpf by the time of the answer.
+    """Each cleaned response with one of the `validity_periods` of its tax id that held just then.
 
-    This is an as-of join. Versions saved at the same time are told apart by the greatest account
-    and then the greatest values. The columns of the version are null if there was none yet.
+    The tax id is the report's: the cnpj, or else the cpf. Where several accounts share it, the
+    period that began last counts; if that one has ended, then the one that lasts longest. Ties go
+    to the later start and the greater account. The profile's columns are null if none held.
     """
     responses = clean(survey, settings).select(
         "response_id", "customer_tax_id", F.col("survey_answered_at").alias("time")
     )
     values = ["customer_id", "brand", "customer_gender"]
-    saved = F.struct(version_time().alias("version_time"), *values, "customer_birth_date")
-    versions = profiles.select(
-        F.col("customer_cpf").alias("customer_tax_id"),
-        version_time().alias("time"),
-        saved.alias("saved"),
-    ).dropna()
-    entries = responses.unionByName(versions.distinct(), allowMissingColumns=True)
-    keys = raw_keys(survey).unionByName(versions, allowMissingColumns=True)
-    # A version has no response id, so it sorts ahead of an answer of the same moment.
-    timeline = Timeline.of(entries, "customer_tax_id", ["time", "response_id"], keys_like=keys)
+    period = F.struct("valid_from", *values, "customer_birth_date", "valid_to").alias("period")
+    periods = validity_periods(profiles).select(
+        profile_tax_id().alias("customer_tax_id"),
+        F.col("valid_from").alias("time"),
+        F.struct("is_current", "valid_to", period).alias("until"),
+    )
+    entries = responses.unionByName(periods.dropna(), allowMissingColumns=True)
+    keys = survey.select(response_tax_id()).union(profiles.select(profile_tax_id()))
+    # A period has no response id, so it sorts ahead of an answer of the same moment.
+    timeline = Timeline.of(
+        entries, "customer_tax_id", ["time", "response_id"], keys.toDF("customer_tax_id")
+    ).look_back(latest=greatest(F.col("until.period")), longest=greatest(F.col("until")))
+
+    def unless_ended(begun: Column) -> Column:
+        return F.when(begun["valid_to"].isNull() | (F.col("time") < begun["valid_to"]), begun)
+
+    held = F.coalesce(unless_ended(F.col("latest")), unless_ended(F.col("longest.period")))
     return (
-        timeline.look_back(version=greatest(F.col("saved")))
-        .rows.where(F.col("response_id").isNotNull())
+        timeline.rows.where(F.col("response_id").isNotNull())
+        .withColumn("held", held)
         .select(
             "response_id",
             "customer_tax_id",
             F.col("time").alias("survey_answered_at"),
-            *(f"version.{name}" for name in ("version_time", *values)),
-            (F.year("time") - F.year("version.customer_birth_date")).alias("age"),
+            *(f"held.{name}" for name in ("valid_from", "valid_to", *values)),
+            (F.year("time") - F.year("held.customer_birth_date")).alias("age"),
         )
     )
 

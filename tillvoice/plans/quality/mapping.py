@@ -8,11 +8,19 @@ from tillvoice.functions.dates import month_of
 from tillvoice.functions.scoring import percent
 from tillvoice.functions.text import normal_form, sentence_case, without_punctuation
 from tillvoice.operators.joins import lookup
-from tillvoice.plans.core.reasons import STEPS, known_groups, mapping_entries, match_reasons
+from tillvoice.plans.core.reasons import (
+    STEPS,
+    known_groups,
+    mapping_entries,
+    match_reasons,
+    sheet_offers,
+)
 from tillvoice.plans.core.responses import clean
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 
+_OFFER = ["match_step", "classification", "match_text"]
+
 
 def reason_texts(survey: DataFrame) -> DataFrame:
     """Each reason as written, with its forms and how many `spellings` share its normal form."""
@@ -44,22 +52,48 @@ def step_coverage(matched: DataFrame) -> DataFrame:
     )
 
 
-def entry_usage(matched: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
-    """Each text that the sheet offers at a step, its `targets`, and the responses it resolves."""
-    entry = ["match_step", "classification", "match_text"]
-    offers = (
-        mapping_entries(mapping, settings)
-        .groupBy(*entry)
-        .agg(F.count_distinct("target").alias("targets"), F.count("*").alias("mapping_rows"))
-    )
+def text_uses(matched: DataFrame) -> DataFrame:
+    """The `responses` that each class's `match_text` resolved at each step, and the last day."""
     stripped = F.when(F.col("match_step") == "no_punct", F.col("no_punct_text"))
-    uses = (
+    return (
         matched.where(F.col("match_step").isin(*STEPS))
         .withColumn("match_text", stripped.otherwise(F.col("normal_text")))
-        .groupBy(*entry)
+        .groupBy(*_OFFER)
         .agg(F.count("*").alias("responses"), F.max("ref_date").alias("last_used"))
     )
-    return offers.join(uses, entry, "left").fillna({"responses": 0})
+
+
+def conflicts(matched: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
+    """Each text that leads to several `targets` at a step, and the responses that it resolves."""
+    return (
+        mapping_entries(mapping, settings)
+        .groupBy(*_OFFER)
+        .agg(F.count_distinct("target").alias("targets"), F.count("*").alias("mapping_rows"))
+        .where(F.col("targets") > 1)
+        .join(text_uses(matched).drop("last_used"), _OFFER, "left")
+        .fillna({"responses": 0})
+    )
+
+
+def entry_usage(matched: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
+    """Each distinct entry of the channel's sheet, with the responses it resolved at each step.
+
+    An entry without any `responses` can go without changing the report.
+    """
+    at_step = {step: F.when(F.col("match_step") == step, F.col("responses")) for step in STEPS}
+    return (
+        sheet_offers(mapping, settings)
+        .distinct()
+        .join(text_uses(matched), _OFFER, "left")
+        .select("*", "target.*")
+        .groupBy("classification", "old_reason", "new_reason", "score_band", "reason_group")
+        .agg(
+            *(F.sum(responses).alias(step) for step, responses in at_step.items()),
+            F.sum("responses").alias("responses"),
+            F.max("last_used").alias("last_used"),
+        )
+        .fillna(0)
+    )
 
 
 def closest_wordings(
@@ -123,8 +157,7 @@ def mapping_conflicts(
 ) -> DataFrame:
     """The mapping entries that send one reason to several targets, and the responses they touch."""
     sources = Sources.of(spark, source)
-    entries = entry_usage(_matched(sources, settings), sources.mapping, settings)
-    return entries.where(F.col("targets") > 1).drop("last_used")
+    return conflicts(_matched(sources, settings), sources.mapping, settings)
 
 
 @query
@@ -133,7 +166,7 @@ def mapping_usage(
 ) -> DataFrame:
     """How often and how recently each mapping entry was used, to find those that can be retired."""
     sources = Sources.of(spark, source)
-    return entry_usage(_matched(sources, settings), sources.mapping, settings).drop("targets")
+    return entry_usage(_matched(sources, settings), sources.mapping, settings)
 
 
 @query

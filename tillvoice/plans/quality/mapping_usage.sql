@@ -1,10 +1,14 @@
-SELECT o.match_step, o.classification, o.match_text, any_value(o.mapping_rows) AS mapping_rows,
-       count(DISTINCT h.response_id) AS responses, max(r.ref_date) AS last_used
+SELECT e.classification, e.old_reason, e.new_reason, e.score_band, e.reason_group,
+       count(DISTINCT response_id) FILTER (match_step = 'exact') AS exact,
+       count(DISTINCT response_id) FILTER (match_step = 'no_punct') AS no_punct,
+       count(DISTINCT response_id) FILTER (match_step = 'already_new') AS already_new,
+       count(DISTINCT response_id) AS responses, max(ref_date) AS last_used
 FROM (
-    SELECT match_step, classification, match_text, count(*) AS mapping_rows
-    FROM mapping_offers
-    GROUP BY ALL
-) o
-LEFT JOIN reason_hits h USING (match_step, classification, match_text)
-LEFT JOIN clean_responses r ON r.response_id = h.response_id
-GROUP BY o.match_step, o.classification, o.match_text
+    SELECT lower(base_classification) AS classification, *
+    FROM reason_mapping
+    WHERE channel = 'Physical Store'
+    UNION ALL BY NAME
+    SELECT * FROM reason_hits
+) e
+LEFT JOIN clean_responses USING (response_id)
+GROUP BY ALL
