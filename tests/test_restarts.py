@@ -1,24 +1,29 @@
 """The jobs that maintain tables can be stopped, repeated and resumed."""
 
+import inspect
 from datetime import date, timedelta
 from unittest.mock import patch
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import CLOSING_RUN, answer, line, profile
-from tillvoice.catalog import standalone_sql
+from tests.support.rows import CLOSING_RUN, answer, line, profile, write_rows
+from tillvoice.catalog import all_queries, standalone_sql
 from tillvoice.plans.core.frequency import frequency_table
 from tillvoice.plans.core.rebuild import rebuild
 from tillvoice.plans.core.report import consolidated_report, publish_report, report_table
-from tillvoice.plans.incremental.backfill import backfill, publish_report_as_of
+from tillvoice.plans.core.responses import clean, store_rows
+from tillvoice.plans.incremental.backfill import backfill, month_rows, publish_report_as_of
 from tillvoice.plans.incremental.upsert import ResponseStore
 from tillvoice.plans.quality.quarantine import ReconciliationError, publish_quarantine
 from tillvoice.settings import RUN_TIME_VARIABLE, chain_clock
 from tillvoice.sources.keyed import KeyedTable
-from tillvoice.sources.raw import SourceError, Sources
+from tillvoice.sources.raw import SCHEMAS, SourceError, Sources
 
 OCTOBER, NOVEMBER, DECEMBER = (date(2026, month, 1) for month in (10, 11, 12))
+PUBLISHERS = [q for q in all_queries().values() if "output_dir" in inspect.signature(q).parameters]
 
 
 class Stopped(Exception):
@@ -32,6 +37,30 @@ def test_a_rebuild_writes_nothing_if_a_source_is_unusable(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def with_renamed_column(sources: Sources, *tables: str) -> str:
+    for table in tables:
+        rows = pq.read_table(sources.path(table))
+        pq.write_table(rows.rename_columns({rows.column_names[4]: "renamed"}), sources.path(table))
+    return sources.folder
+
+
+@pytest.mark.parametrize("job", PUBLISHERS)
+def test_no_job_publishes_from_sources_with_a_renamed_column(spark, sources_of, tmp_path, job):
+    folder = with_renamed_column(sources_of(survey_responses=[answer(1)]), *SCHEMAS)
+    with pytest.raises(SourceError, match="is missing"):
+        job(spark, folder, output_dir=str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_the_previous_report_stays_whichever_source_breaks(spark, sources_of, tmp_path, table):
+    sources, report = sources_of(survey_responses=[answer(1)]), report_table(spark, str(tmp_path))
+    report.replace(spark.range(2).selectExpr("id", "current_date() AS month"))
+    with pytest.raises(SourceError, match=table):
+        consolidated_report(spark, with_renamed_column(sources, table), output_dir=str(tmp_path))
+    assert report.read().count() == 2
+
+
 def test_a_rebuild_that_stopped_between_its_tables_is_finished(spark, sources_of, tmp_path):
     out, known = str(tmp_path), {"customer_profiles": [profile(1)], "order_lines": [line("a")]}
     report, frequency = report_table(spark, out), frequency_table(spark, out)
@@ -83,6 +112,14 @@ def test_a_backfill_touches_no_file_of_another_month(spark, sources_of, tmp_path
     assert before and october_files() == before
 
 
+def test_a_backfill_from_sifted_sources_gives_the_rows_of_a_rebuild(at_scale, odd_dir):
+    months = [date(2026, 6, 1), NOVEMBER, DECEMBER]
+    report = run_sql(standalone_sql("consolidated_report"), odd_dir)
+    expected = report.filter(pc.field("month").isin(months))
+    assert 0 < expected.num_rows < report.num_rows
+    assert_same_rows(month_rows(Sources(at_scale, odd_dir), months, CLOSING_RUN), expected)
+
+
 def test_a_merge_survives_a_stop_a_repeat_and_a_month_that_fills(spark, sources_of, tmp_path):
     def survey(*rows):
         return sources_of(survey_responses=list(rows)).survey
@@ -107,6 +144,37 @@ def test_a_merge_survives_a_stop_a_repeat_and_a_month_that_fills(spark, sources_
     assert tuples(store.changes(), "response_id", "change") == [(1, "delete"), (4, "insert")]
 
 
+def test_late_rows_of_closed_months_are_merged_from_new_files_alone(spark, tmp_path):
+    def deliver(name, *rows):
+        write_rows(tmp_path / "survey_responses.parquet" / name, "survey_responses", list(rows))
+        return Sources(spark, str(tmp_path)).survey
+
+    def about(order, id, answered):
+        return answer(id, answered, "2026-10-01", external_id=order)
+
+    store = ResponseStore(spark, str(tmp_path / "out"), CLOSING_RUN)
+    survey = deliver("1", about("a", 1, "2026-10-02"), about("b", 2, "2026-11-20"))
+    store.load(survey, before=OCTOBER)
+    store.catch_up(survey)
+    # The first displaces a stored answer, the second stays out for one that came too late itself.
+    survey = deliver("2", *(about(order, id, "2026-10-31") for order, id in zip("abc", (3, 4, 5))))
+    log = [(OCTOBER, 1, "insert"), (NOVEMBER, 1, "delete")]
+    log += [(NOVEMBER, 3, "insert"), (NOVEMBER, 5, "insert")]
+
+    for taken_in in [2, 3, 4, 5], [2]:
+        with patch("tillvoice.plans.incremental.upsert.store_rows", wraps=store_rows) as reading:
+            store.catch_up(survey)
+        assert tuples(reading.call_args.args[0], "id") == list(zip(taken_in))
+        assert tuples(store.responses()) == tuples(clean(survey, CLOSING_RUN))
+        assert tuples(store.changes(), "batch_month", "response_id", "change") == log
+
+    survey = deliver("3", about("c", 6, "2026-10-31 09:00"))
+    store.merge(survey, OCTOBER)
+    store.catch_up(spark.createDataFrame(survey.collect(), survey.schema))
+    assert tuples(store.responses(), "response_id") == [(3,), (6,)]
+    assert tuples(store.changes(), "batch_month", "response_id", "change")[:-1] == log[:-1]
+
+
 def test_merging_every_month_ends_in_the_cleaned_responses(spark, sample_dir, tmp_path):
     survey = Sources(spark, sample_dir).survey
     store = ResponseStore(spark, str(tmp_path), CLOSING_RUN)

@@ -2,11 +2,13 @@
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.dates import checked_month, month_of, wall_time
+from tillvoice.operators.ranking import descending, top_per_key
 from tillvoice.plans.core.responses import (
     QUESTION,
     keyed_responses,
@@ -19,33 +21,40 @@ from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.keyed import KeyedTable
 from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
-from tillvoice.sources.workspace import materialize, output_folder
+from tillvoice.sources.workspace import materialized, output_folder
+
+# What the log says of a response that enters or leaves.
+_LOGGED = ("response_id", "ref_date", "classification")
+_MODIFIED = "file_modification_time"
 
 
 class ResponseStore:
     """The cleaned responses in `output_dir`, with a log of what each batch changed.
 
-    A batch is all answers of one calendar month so far, and batches come in order. Its latest
-    answer is therefore at least as new as any stored one, and replaces it without a comparison.
+    The table holds the latest answer for each order and reason, even one that is too late to
+    count, since it still keeps older ones out. A merged answer replaces it only if it is newer, so
+    rows may come in any order and any number of times.
 
-    The last month that was merged stays open, so that it can be merged again as it fills. In the
-    same commit as its rows, the table notes that month and the version from before it.
+    The last month that was merged stays open. What a late row of a closed month changes is logged
+    under the open month, so the log of a closed one is final. In the same commit as its rows, the
+    table notes that month and the version of the log that goes with them.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, settings: Settings):
         self._settings = settings
         self._table = KeyedTable(spark, f"{output_dir}/merged_responses", QUESTION)
         self._log = Table(spark, f"{output_dir}/response_changes", partition_by="batch_month")
+        self._seen = Table(spark, f"{output_dir}/merged_files")
 
     def responses(self) -> DataFrame:
-        return self._table.read().drop("reason_key")
+        return self._table.read().where(passes_date_rules(self._settings)).drop("reason_key")
 
     def changes(self) -> DataFrame:
         """The responses that entered (``insert``) and left (``delete``) with each batch."""
-        return self._log.read()
+        return self._log.read(self._table.note().get("log_version"))
 
     def open_month(self) -> date | None:
-        """The earliest month that can still be merged; None before the starting load."""
+        """The earliest month whose log can still change; None before the starting load."""
         month = self._table.note().get("open_month")
         return date.fromisoformat(month) if month else None
 
@@ -54,55 +63,84 @@ class ResponseStore:
         if self.open_month():
             return
         earlier = F.col("survey_answered_at") < wall_time(checked_month(before))
-        answers = self._winners(survey.where(earlier)).where(passes_date_rules(self._settings))
-        self._log.replace(_log_rows(answers.limit(0), before, "insert"))
-        self._table.upsert(answers, {"open_month": before.isoformat(), "version_before": 1})
+        answers = self._winners(survey.where(earlier))
+        if files := _files_of(survey):
+            self._seen.replace(files)
+        self._log.replace(_log_rows(answers.limit(0).withColumn("step", F.lit(1)), before))
+        self._store(answers, before)
 
     def merge(self, batch: DataFrame, month: date) -> None:
-        """Merge in the raw rows answered in `month`, unless a later month is in already."""
-        if checked_month(month) >= self.open_month():
-            self._apply(materialize(self._winners(batch)), month)
+        """Merge in raw rows as the batch of `month`, or of the open month if that is later."""
+        with materialized(self._winners(batch.dropna(subset="survey_answered_at"))) as winners:
+            self._apply(winners, max(checked_month(month), self.open_month()))
 
     def catch_up(self, survey: DataFrame) -> None:
-        """Merge each month of `survey` from the open one on. The raw table is scanned once."""
-        pending = store_rows(survey, self._settings).where(
-            F.col("survey_answered_at") >= wall_time(self.open_month())
-        )
-        batch = month_of("survey_answered_at")
+        """Merge each month of `survey` from the open one on, and the late rows of closed months.
+
+        Late rows are sought only in the files that have come since the last run, or in all rows
+        if `survey` is not read straight from files.
+        """
+        answered, open_month = F.col("survey_answered_at"), self.open_month()
+        if files := _files_of(survey):
+            unseen = files.exceptAll(self._seen.read()) if self._seen.latest() else files
+            (since,) = unseen.select(F.min(F.unix_micros(_MODIFIED))).first()
+            is_new = F.unix_micros(f"_metadata.{_MODIFIED}") >= F.lit(since)
+            is_open = answered >= wall_time(open_month)
+            survey = survey.where(is_open).union(survey.where(is_new & ~is_open))
+
+        batch = F.greatest(month_of(answered), F.lit(open_month))
+        pending = store_rows(survey.where(answered.isNotNull()), self._settings)
         winners = latest_answers(pending, ["external_id", reason_key(), batch])
-        batches = materialize(
-            keyed_responses(winners, self._settings).withColumn("batch", batch), "batch"
-        )
-        for (month,) in sorted(batches.select("batch").distinct().collect()):
-            self._apply(batches.where(F.col("batch") == month).drop("batch"), month)
+        winners = keyed_responses(winners, self._settings).withColumn("batch", batch)
+        with materialized(winners, partition_by="batch") as batches:
+            for (month,) in sorted(batches.select("batch").distinct().collect()):
+                self._apply(batches.where(F.col("batch") == month).drop("batch"), month)
+        if files and since is not None:
+            self._seen.replace(files)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keyed_responses(latest_answers(store_rows(rows, self._settings)), self._settings)
 
     def _apply(self, winners: DataFrame, month: date) -> None:
-        """Log what a month's latest answers change, and then store them.
+        """Log what a batch's latest answers change, and then store those that are newer.
 
-        After a stop between the two writes the table is still as it was, so the month is merged
-        again and its part of the log is replaced by the same rows.
+        After a stop between the two writes the table still names the log as it was, so the batch
+        is merged again and gives the same log.
         """
-        note = self._table.note()
-        if month != self.open_month():
-            note = {"open_month": month.isoformat(), "version_before": self._table.version()}
-        counts = passes_date_rules(self._settings)
-        entering = _log_rows(winners.where(counts), month, "insert")
-        displaced = self._table.read(note["version_before"], keys_in=winners)
-        self._log.replace_partitions(entering.union(_log_rows(displaced, month, "delete")), [month])
-        self._table.upsert(winners, note, keep=counts)
-
-
-def _log_rows(responses: DataFrame, month: date, change: str) -> DataFrame:
-    return responses.select(
-        F.lit(month).alias("batch_month"),
-        "response_id",
-        F.lit(change).alias("change"),
-        "ref_date",
-        "classification",
-    )
+        stored = self._table.read(keys_in=winners).withColumn("step", F.lit(-1))
+        rivals = winners.withColumn("step", F.lit(1)).unionByName(stored)
+        order = [*descending("survey_answered_at", "response_id"), "step"]
+        # An answer that is stored already comes second to itself, and so changes nothing.
+        overtaking = (F.col("step") == 1) == (F.col("position") == 1)
+        with materialized(top_per_key(rivals, QUESTION, order, 2).where(overtaking)) as moves:
+            steps = moves.where(passes_date_rules(self._settings)).select(*_LOGGED, "step")
+            if month == self.open_month():
+                so_far = self.changes().where(F.col("batch_month") == month)
+                step = F.when(F.col("change") == "insert", 1).otherwise(-1)
+                steps = steps.union(so_far.select(*_LOGGED, step))
+            self._log.replace_partitions(_log_rows(steps, month), [month])
+            self._store(moves.where("step = 1").drop("step", "position"), month)
+
+    def _store(self, answers: DataFrame, month: date) -> None:
+        note = {"open_month": month.isoformat(), "log_version": self._log.latest().version}
+        self._table.upsert(answers, note)
+
+
+def _log_rows(steps: DataFrame, month: date) -> DataFrame:
+    """The net effect of each response's steps into (1) and out of (-1) the table."""
+    change = F.when(F.col("net") > 0, "insert").otherwise("delete").alias("change")
+    net = steps.groupBy(*_LOGGED).agg(F.sum("step").alias("net")).where("net != 0")
+    return net.select(F.lit(month).alias("batch_month"), _LOGGED[0], change, *_LOGGED[1:])
+
+
+def _files_of(survey: DataFrame) -> DataFrame | None:
+    """The path, size and time of each file that `survey` is read from, if it is read from files."""
+    try:
+        file = survey.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    traits = (file[name].alias(name) for name in ("file_path", "file_size", _MODIFIED))
+    return survey.select(*traits).distinct()
 
 
 @query

@@ -112,7 +112,7 @@ class Table:
         return self._publish(self._write(previous, rows, kept, None))
 
     def expose(self, view: str) -> None:
-        """Have the catalog's `view` show this version and each later one, for SQL and dashboards."""
+        """Have the catalog's `view` show this version and all later ones, for dashboards."""
         commit, marker = self._published(), self._views / quote(view, safe="")
         if not marker.exists():
             marker.create_text(view)

@@ -40,11 +40,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, for applications that never end."""
     scratch = _scratch(rows.sparkSession)
     try:
-        yield _stored(rows, scratch)
+        yield _stored(rows, scratch, partition_by)
     finally:
         scratch.discard()
 
