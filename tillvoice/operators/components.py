@@ -8,11 +8,13 @@ A leaf, a node with one neighbour, simply follows that neighbour. Most nodes of
 leaves, so the tables that are joined in stay small, and a hub sheds all its leaves in one pass.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.joins import lookup
-from tillvoice.sources.workspace import materialize
+from tillvoice.sources.workspace import materialize, materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,16 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after any one of its nodes. A node without neighbours takes part by a link
     to itself. Nodes must not be null.
     """
-    return materialize(_components(materialize(_distinct_links(links)), seed=0))
-
-
-def _components(links: DataFrame, seed: int) -> DataFrame:
-    nodes = materialize(_lowest_neighbours(links, seed))
-    names = materialize(_new_names(nodes.where("is_inner"), seed))
-    contracted = materialize(_contract(links, names))
-    if not contracted.isEmpty():
-        merged = _with_name(names, "component", _components(contracted, seed + 1))
-        names = materialize(merged.select("node", F.coalesce("name", "component").alias("name")))
+    with ExitStack() as held:
+        distinct = held.enter_context(materialized(_distinct_links(links)))
+        return materialize(_components(distinct, held, seed=0))
+
+
+def _components(links: DataFrame, held: ExitStack, seed: int) -> DataFrame:
+    """The components of `links`, readable until the tables that they are `held` in are released."""
+    nodes = held.enter_context(materialized(_lowest_neighbours(links, seed)))
+    names = held.enter_context(materialized(_new_names(nodes.where("is_inner"), seed)))
+    with ExitStack() as deeper:
+        contracted = deeper.enter_context(materialized(_contract(links, names)))
+        if not contracted.isEmpty():
+            merged = _with_name(names, "component", _components(contracted, deeper, seed + 1))
+            renamed = merged.select("node", F.coalesce("name", "component").alias("name"))
+            names = held.enter_context(materialized(renamed))
 
     leader = F.when(F.col("is_inner"), F.col("node")).otherwise(F.col("neighbour"))
     # What follows no inner node is alone, or one of two leaves that have only each other.

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.sources.workspace import materialize
+from tillvoice.sources.workspace import Passes
 
 
 class ConvergenceError(RuntimeError):
@@ -34,11 +34,12 @@ def conjugate_gradient(
     """
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     diagonal, target = F.col("diagonal"), F.col("target")
-    state = materialize(system).withColumns(
+    passes = Passes()
+    state = passes.store(system).withColumns(
         {"solution": F.lit(0.0), "residual": target, "direction": target / diagonal}
     )
     for _ in range(max_steps):
-        state = materialize(multiply(state))
+        state = passes.store(multiply(state))
         error, curvature, mixed, squared = state.select(
             F.sum(residual * residual / diagonal),
             F.sum(direction * product),

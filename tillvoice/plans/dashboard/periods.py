@@ -11,6 +11,7 @@ from tillvoice.functions.scoring import (
     net_promoters,
     rounded_nps,
     score_and_band,
+    sum_counts,
 )
 from tillvoice.plans.core.calendar import report_months
 from tillvoice.plans.core.responses import reported
@@ -19,19 +20,25 @@ from tillvoice.sources.raw import Source, Sources
 
 
 def period_scores(responses: DataFrame) -> DataFrame:
-    """Score, stores and customers of each quarter (``2026-Q1``), each year and ``all``."""
-    year = F.col("year").cast("string")
-    period = F.coalesce(F.concat(year, F.lit("-Q"), "quarter"), year, F.lit("all"))
+    """Score, stores and customers of each quarter (``2026-Q1``), each year and ``all``.
+
+    Responses are first rolled up by quarter and store, and beside that by quarter and customer.
+    Only those rows are repeated for the longer periods.
+    """
+    year = F.year("start").cast("string")
+    periods = F.array(F.concat(year, F.lit("-Q"), F.quarter("start")), year, F.lit("all"))
+    who = ["store_id", "customer_tax_id"]
+    counted_once = (F.when(F.col("by_store"), F.col(name)).alias(name) for name in COUNTS)
     return (
-        responses.withColumns({"year": F.year("ref_date"), "quarter": F.quarter("ref_date")})
-        .rollup("year", "quarter")
-        .agg(
-            *count_classes(),
-            F.count_distinct("store_id").alias("stores"),
-            F.count_distinct("customer_tax_id").alias("customers"),
-        )
-        .where(F.col("responses") > 0)
-        .select(period.alias("period"), *COUNTS, *score_and_band(), "stores", "customers")
+        responses.withColumn("start", F.trunc("ref_date", "quarter"))
+        .groupingSets([["start", column] for column in who], "start", *who)
+        .agg(*count_classes(), (F.grouping("store_id") == 0).alias("by_store"))
+        .select(F.explode(periods).alias("period"), *who, *counted_once)
+        .groupBy("period", *who)
+        .agg(*sum_counts())
+        .groupBy("period")
+        .agg(*sum_counts(), F.count(who[0]).alias("stores"), F.count(who[1]).alias("customers"))
+        .select("period", *COUNTS, *score_and_band(), "stores", "customers")
     )
 
 

@@ -7,6 +7,8 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of
 from tillvoice.functions.scoring import class_value, percent
 from tillvoice.operators.joins import lookup
+from tillvoice.operators.ranking import first_per_key
+from tillvoice.operators.sieves import sifted
 from tillvoice.plans.core.responses import (
     clean,
     latest_answers,
@@ -18,7 +20,7 @@ from tillvoice.plans.core.responses import (
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
-from tillvoice.sources.workspace import output_folder
+from tillvoice.sources.workspace import materialized, output_folder
 
 
 class ReconciliationError(RuntimeError):
@@ -29,8 +31,10 @@ def verdicts(survey: DataFrame, settings: Settings) -> DataFrame:
     """Each raw id once, with its `copies` and the `drop_reason`, which is null if it is kept.
 
     The reason is the first cleaning rule that the row fails. A ``superseded`` row names the answer
-    that displaced it in `superseded_by`, even if the date rules then drop that one too.
+    that displaced it in `superseded_by`, even if the date rules then drop that one too. Columns
+    that no rule looks at are left out.
     """
+    survey = survey.drop("comment", "customer_ref", "score")
     question = F.struct("external_id", reason_key().alias("reason"))
     winners = latest_answers(store_rows(survey, settings)).select(
         question.alias("question"), F.col("id").alias("winner")
@@ -79,14 +83,18 @@ def publish_quarantine(survey: DataFrame, output_dir: str, settings: Settings) -
             )
 
     table = Table(survey.sparkSession, f"{output_dir}/response_quarantine")
-    return table.replace(verdicts(survey, settings).dropna(subset="drop_reason"), audit=reconcile)
+    decided = verdicts(survey, settings).select("id", "drop_reason", "superseded_by", "copies")
+    with materialized(decided.dropna(subset="drop_reason")) as decided:
+        # Only now are whole rows fetched, and few but the dropped ones reach the shuffle.
+        whole = first_per_key(sifted(survey, ["id"], decided, ["id"]), ["id"], ["id"])
+        return table.replace(whole.join(decided, "id"), audit=reconcile)
 
 
 def funnel(survey: DataFrame, settings: Settings) -> DataFrame:
     """Per answer month and `outcome`, the number, share and score of the raw responses."""
     month_total = F.sum("responses").over(Window.partitionBy("month"))
     return (
-        verdicts(survey.drop("comment", "customer_ref", "score"), settings)
+        verdicts(survey, settings)
         .groupBy(
             month_of("survey_answered_at").alias("month"),
             F.coalesce("drop_reason", F.lit("kept")).alias("outcome"),

@@ -14,8 +14,13 @@ from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
-# The tables that are checked for repeated rows.
-_MAY_REPEAT = ("survey_responses", "order_lines", "customer_profiles", "reason_mapping")
+# The tables that are checked for repeated rows, with the columns that tell their rows apart.
+_ROW_IDENTITY = {
+    "survey_responses": "id",
+    "order_lines": "*",
+    "customer_profiles": "*",
+    "reason_mapping": "*",
+}
 
 
 def row_checks(settings: Settings) -> dict[str, dict[str, Column]]:
@@ -48,14 +53,16 @@ def _is_digits(column: str, width: int) -> Column:
     return F.col(column).rlike(rf"\A[0-9]{{{width}}}\z")
 
 
-def count_failures(rows: DataFrame, checks: dict[str, Column], repeats: bool) -> DataFrame:
-    """The `failed_rows` of each check in one scan, and with `repeats` also of ``repeated_row``."""
-    if repeats:
+def count_failures(rows: DataFrame, checks: dict[str, Column], identity: str | None) -> DataFrame:
+    """The `failed_rows` of each check in one scan, and with an `identity` of ``repeated_row``."""
+    flags = [failed.alias(name) for name, failed in checks.items()]
+    if identity:
+        rows = rows.select(identity, *flags)
         rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     else:
-        rows = rows.withColumn("copies", F.lit(1))
-    failures = {name: F.when(failed, F.col("copies")) for name, failed in checks.items()}
-    if repeats:
+        rows = rows.select(*flags, F.lit(1).alias("copies"))
+    failures = {name: F.when(F.col(name), F.col("copies")) for name in checks}
+    if identity:
         failures["repeated_row"] = F.col("copies") - 1
     totals = {"total_rows": F.col("copies"), **failures}
     return (
@@ -69,7 +76,7 @@ def validate(sources: Sources, settings: Settings) -> DataFrame:
     """The result of every check on every table. Raises if a table misses its schema."""
     sources.check()
     results = (
-        count_failures(sources.read(table), checks, repeats=table in _MAY_REPEAT).select(
+        count_failures(sources.read(table), checks, _ROW_IDENTITY.get(table)).select(
             F.lit(table).alias("table_name"), "*"
         )
         for table, checks in row_checks(settings).items()
