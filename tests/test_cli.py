@@ -46,6 +46,14 @@ def test_a_job_publishes_to_its_output_folder(spark, sources_of, tmp_path, capsy
     assert tuples(Table(spark, f"{tmp_path}/dashboard_extract").read(), "responses") == [(1,)]
 
 
+def test_sources_are_taken_by_their_names_in_the_catalog(spark, sources_of, tmp_path):
+    sources_of(survey_responses=[answer(1)]).survey.createOrReplaceTempView("answers")
+    main(["clean_responses", "--table", "survey_responses=answers", "--save", str(tmp_path)])
+    assert tuples(Table(spark, str(tmp_path)).read(), "response_id") == [(1,)]
+    with pytest.raises(SystemExit, match="dim_store has no name in the catalog"):
+        main(["store_coverage", "--table", "survey_responses=answers"])
+
+
 def test_settings_come_from_a_file_and_a_result_can_be_saved(spark, sources_of, tmp_path):
     raw = sources_of(survey_responses=[answer(1), answer(2, journey="in_store_visit")]).folder
     rules, table = tmp_path / "rules.toml", str(tmp_path / "cleaned")

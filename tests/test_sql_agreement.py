@@ -45,4 +45,8 @@ def test_agrees_with_sql(results, inputs, name, tables):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in sql_files()])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_others_return_nothing_for_nothing(results, name, tables):
-    assert results[name, tables].result().num_rows == 0
+    found = results[name, tables].result()
+    if name == "catalog_refresh":
+        assert found["row_count"].to_pylist() == found["total"].to_pylist() == [0] * 5
+    else:
+        assert found.num_rows == 0

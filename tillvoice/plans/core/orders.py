@@ -22,14 +22,18 @@ def line_buyer() -> Column:
     return F.nullif(line_tax_id(), F.lit(""))
 
 
-def trailing_lines(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The lines with a value since the run date `trailing_months` ago, with their `tax_id`.
+def is_trailing(settings: Settings) -> Column:
+    """Whether a line has a value and is dated since the run date `trailing_months` ago.
 
     There is no upper bound: a line dated after the run counts.
     """
     start = F.add_months(wall_time(settings.run_date), -settings.trailing_months)
-    recent = F.col("order_date") >= start.cast("timestamp_ntz")
-    return lines.where(recent & F.col(VALUE).isNotNull()).withColumn("tax_id", line_tax_id())
+    return (F.col("order_date") >= start.cast("timestamp_ntz")) & F.col(VALUE).isNotNull()
+
+
+def trailing_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The lines that count towards trailing figures, with their `tax_id`."""
+    return lines.where(is_trailing(settings)).withColumn("tax_id", line_tax_id())
 
 
 def spend_totals() -> list[Column]:

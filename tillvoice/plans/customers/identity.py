@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
@@ -13,17 +13,17 @@ from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 
 ACCOUNT_PREFIX, TAX_PREFIX = "account:", "tax:"
+PROFILE_TAX_ID_COLUMNS = ("customer_cpf", "customer_cnpj")
 
 
-def identifier_links(rows: DataFrame, tax_columns: Sequence[str], settings: Settings) -> DataFrame:
-    """Links from the first identifier on each row to the others, or to itself if it stands alone.
+def identifying(tax_column: str, settings: Settings) -> Column:
+    """A tax id, unless it is empty or the walk-in id, which would join strangers into one group."""
+    return F.when(~F.col(tax_column).isin("", settings.walk_in_tax_id), F.col(tax_column))
 
-    Empty text and the walk-in id identify nobody, and would join strangers into one group.
-    """
-    tax_ids = (
-        F.when(~F.col(column).isin("", settings.walk_in_tax_id), F.col(column)).alias(f"tax_{n}")
-        for n, column in enumerate(tax_columns)
-    )
+
+def identifier_links(rows: DataFrame, tax_columns: Sequence[str], settings: Settings) -> DataFrame:
+    """Links from the first identifier on each row to the others, or to itself if it is alone."""
+    tax_ids = (identifying(name, settings).alias(f"tax_{n}") for n, name in enumerate(tax_columns))
     distinct = rows.select("customer_id", *tax_ids).distinct()
     identifiers = [
         F.concat(F.lit(ACCOUNT_PREFIX), "customer_id"),
@@ -44,7 +44,7 @@ def identifier_links(rows: DataFrame, tax_columns: Sequence[str], settings: Sett
 def identity_groups(lines: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
     """Each identifier with its group: all that rows tie it to, in chains of any length."""
     links = identifier_links(lines, LINE_TAX_ID_COLUMNS, settings).union(
-        identifier_links(profiles, ["customer_cpf", "customer_cnpj"], settings)
+        identifier_links(profiles, PROFILE_TAX_ID_COLUMNS, settings)
     )
     members = connected_components(links).withColumnRenamed("node", "identifier")
     groups = members.groupBy("component").agg(

@@ -56,20 +56,33 @@ def dashboard_tables(sources: Sources, settings: Settings) -> dict[str, DataFram
     }
 
 
+def publish_named(
+    output_dir: str, database: str, name: str, rows: DataFrame, partition_by: str | None = None
+) -> DataFrame:
+    """Replace the table `name` by `rows`, and expose it under that name in `database`, if any."""
+    table = Table(rows.sparkSession, f"{output_dir}/{name}", partition_by)
+    stored = table.replace(rows)
+    if database:
+        table.expose(f"{database}.{name}")
+    return stored
+
+
 @query
 def dashboard_refresh(
     spark: SparkSession,
     source: Source,
     settings: Settings = AS_OF_NOW,
     output_dir: str | None = None,
+    database: str = "",
 ) -> DataFrame:
-    """Publish every dashboard figure from one cleaning of the survey; returns each table's size."""
+    """Publish every dashboard figure from one cleaning of the survey; returns each table's size.
+
+    If a `database` is named, the tables can from then on be read there under their own names.
+    """
     sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     sources.check()
     sizes = [
-        Table(spark, f"{output_dir}/{name}")
-        .replace(rows)
-        .select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        publish_named(output_dir, database, name, rows).select(F.lit(name), F.count("*"))
         for name, rows in dashboard_tables(sources, settings).items()
     ]
-    return reduce(DataFrame.union, sizes)
+    return reduce(DataFrame.union, sizes).toDF("table_name", "row_count")

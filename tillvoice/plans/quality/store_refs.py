@@ -1,13 +1,21 @@
 """The state of the free-text store references, and which stores they reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.dates import month_number
 from tillvoice.functions.identifiers import response_store_id
+from tillvoice.operators.joins import lookup
 from tillvoice.operators.ranking import commonest
-from tillvoice.plans.core.responses import clean, in_report_range, is_placeholder_store
+from tillvoice.plans.core.responses import (
+    clean,
+    in_report_range,
+    is_placeholder_store,
+    latest_answers,
+    passes_date_rules,
+    store_rows,
+)
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 
@@ -100,6 +108,34 @@ def responses_by_store(responses: DataFrame, stores: DataFrame, settings: Settin
     )
 
 
+def proposed_stores(responses: DataFrame, stores: DataFrame) -> DataFrame:
+    """For each `response_id`, the stores that its `store_ref` may mean, and the one if it is alone.
+
+    The first number anywhere in the text is tried as a code, and then the whole text as a name.
+    """
+
+    def plain(text: str) -> Column:
+        return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"(?U)[+\s]+", " "))), F.lit(""))
+
+    number = F.regexp_substr("store_ref", F.lit("[0-9]+")).try_cast("bigint")
+    rules = {"code": (number, F.col("store_id")), "name": (plain("store_ref"), plain("store_name"))}
+    store = F.when(F.count("*") == 1, F.min(F.struct("store_id", "store_name", "region_id")))
+    hit = F.struct(F.count("*").alias("candidates"), store.alias("store"))
+    for rule, (given, known) in rules.items():
+        hits = stores.groupBy(known.alias("clue")).agg(hit.alias(rule))
+        responses = lookup(
+            responses.withColumn("clue", given), hits, on="clue", spread_by="response_id"
+        )
+    with_hit = (F.when(F.col(rule).isNotNull(), rule) for rule in rules)
+    return responses.withColumn("hit", F.coalesce(*rules)).select(
+        "response_id",
+        "store_ref",
+        F.coalesce(*with_hit, F.lit("none")).alias("matched_by"),
+        F.zeroifnull("hit.candidates").alias("candidates"),
+        "hit.store.*",
+    )
+
+
 @query
 def store_ref_profile(
     spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
@@ -125,3 +161,14 @@ def store_coverage(
     """The stores that the report hears little from, and those that it names but does not know."""
     sources = Sources.of(spark, source)
     return responses_by_store(clean(sources.survey, settings), sources.stores, settings)
+
+
+@query
+def store_ref_recovery(
+    spark: SparkSession, source: Source, settings: Settings = AS_OF_NOW
+) -> DataFrame:
+    """The likely store of each cleaned response whose reference yields no store id."""
+    sources = Sources.of(spark, source)
+    answers = latest_answers(store_rows(sources.survey, settings))
+    lost = answers.where(passes_date_rules(settings) & response_store_id().isNull())
+    return proposed_stores(lost.selectExpr("id AS response_id", "store_ref"), sources.stores)
