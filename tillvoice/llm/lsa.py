@@ -23,7 +23,7 @@ _COLUMN_BITS = 14
 _RARE = 0.001
 _PASSAGES_AT_ONCE = 128
 _OVERSAMPLING = 8
-_PASSES = 3
+_POWER_STEPS = 2
 
 
 class WordReader:
@@ -44,7 +44,7 @@ class TfIdf(NamedTuple):
     idf: np.ndarray
 
     def weights(self, words: np.ndarray) -> np.ndarray:
-        return self.idf.take(top_bits(words, _WORD_BITS))
+        return self.idf.take(top_bits(words, _WORD_BITS)).astype(np.float32)
 
     def entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The column of the matrix, and the signed weight, of each word."""
@@ -88,7 +88,7 @@ def count_words(texts: DataFrame) -> TfIdf:
 
     counts = array_sum(texts.select(utf8_text()), add, ((1 << _WORD_BITS) + 1,), np.int64)
     shares = np.maximum((counts[:-1] + 1) / (counts[-1] + 1), _RARE)
-    return TfIdf((1 - np.log(shares)).astype(np.float32))
+    return TfIdf((1 - np.log(shares)).astype(np.float16))
 
 
 def fit_space(texts: DataFrame, tfidf: TfIdf, rank: int) -> LatentSpace:
@@ -99,9 +99,11 @@ def fit_space(texts: DataFrame, tfidf: TfIdf, rank: int) -> LatentSpace:
     """
     rows = texts.select(utf8_text(), "weight")
     shape = (1 << _COLUMN_BITS, rank + _OVERSAMPLING)
-    product = np.random.default_rng(0).standard_normal(shape, np.float32)
-    for _ in range(_PASSES):
-        frame = np.linalg.qr(product)[0]
+    # What is sent to the tasks is as compact as it can be: random signs, then half precision.
+    frame = np.random.default_rng(0).choice(np.array([-1, 1], np.int8), shape)
+    product = _gram_product(rows, tfidf, frame)
+    for _ in range(_POWER_STEPS):
+        frame = np.linalg.qr(product)[0].astype(np.float16)
         product = _gram_product(rows, tfidf, frame)
     squares, rotation = np.linalg.eigh(frame.T @ product)
     strongest = np.flatnonzero(squares > 1e-5 * squares[-1])[-rank:]
@@ -111,10 +113,9 @@ def fit_space(texts: DataFrame, tfidf: TfIdf, rank: int) -> LatentSpace:
 
 def _gram_product(texts: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarray:
     """AᵀA times `frame`."""
-    directions = frame.T.copy()
 
     def add(total: np.ndarray, batches: Batches) -> None:
-        read = WordReader()
+        read, directions = WordReader(), np.ascontiguousarray(frame.T, np.float32)
         rows = (
             (*map(in_passages, tfidf.entries(read(text))), weight)
             for text, weight in rows_of(batches)
@@ -126,7 +127,7 @@ def _gram_product(texts: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarr
                 along = np.einsum("pw,pw->p", direction.take(columns), values)
                 into += np.bincount(columns.ravel(), (values * along[:, None]).ravel(), len(into))
 
-    return array_sum(texts, add, directions.shape, np.float32).T
+    return array_sum(texts, add, frame.T.shape, np.float32).T
 
 
 def _in_strides(per_word: np.ndarray) -> np.ndarray:
