@@ -23,6 +23,7 @@ _PLACE = ["id", "text_hash", "start"]
 
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _PACKED_BYTES_PER_DISPATCH = 32 << 20
+_ZSTD_LEVEL = 5
 _COMMON_BITS = 24
 _LAST = np.iinfo(np.uint64).max
 
@@ -143,7 +144,7 @@ class WindowRouter:
 
         order = np.argsort(bucket, kind="stable")
         heads = np.flatnonzero(differs_from_previous(bucket[order]))
-        zipped = zstandard.ZstdCompressor(level=1).compress
+        zipped = zstandard.ZstdCompressor(level=_ZSTD_LEVEL).compress
         parcels = {"bucket": bucket[order[heads]], "runs": [], "known": [], "words": []}
         for members in np.split(order, heads[1:]):
             sent = members[travels[members]]
