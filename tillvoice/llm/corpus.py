@@ -13,13 +13,18 @@ NO_ID = 2**63 - 1
 
 _SMALL_FILE_BYTES = 64 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of `source_dir`.
 
     A lone small file is mostly one row group, which only one task can read, so it is dealt out.
+    Unless the session says otherwise, Python workers from now on get batches of a few megabytes:
+    Spark's default suits short rows, and a worker keeps the memory that its largest batch took.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     rows = spark.read.parquet(f"{source_dir}/{name}.parquet")
     size = estimated_bytes(rows)
     if size > _SMALL_FILE_BYTES or len(rows.inputFiles()) != 1:
