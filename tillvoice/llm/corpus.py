@@ -43,9 +43,9 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def lot() -> Column:
-    """A number from 0 to 1 that is random across documents, but the same in every attempt."""
-    return F.xxhash64(document_key()) / 2.0**64 + 0.5
+def lot(of: str | None = None) -> Column:
+    """A number from 0 to 1, the same in every attempt, for each document or value `of` a column."""
+    return F.xxhash64(of or document_key()) / 2.0**64 + 0.5
 
 
 def is_held_out() -> Column:

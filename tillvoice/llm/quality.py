@@ -24,7 +24,6 @@ from tillvoice.llm.batches import (
 )
 from tillvoice.llm.corpus import bounded_sample, lot
 from tillvoice.llm.svm import fit_hinge, platt_scaling, sigmoid, unit_row
-from tillvoice.operators.joins import lookup
 from tillvoice.sources.workspace import materialized
 
 # The score from which a text counts as good.
@@ -89,23 +88,29 @@ def quality_of(model: QualityModel) -> Column:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labels: int = 1_000_000,
+    max_examples: int = 10_000,
+    cost: float = 1.0,
 ) -> QualityModel:
     """Learn from the `docs` that `labels` give a `quality` of 0 or 1 by their `doc_id`.
 
-    The ratios are counted over all such documents. The machine is fitted on at most `max_examples`
-    of them, drawn by lot: once per fold, so that its scores are calibrated on unseen rows.
-
     Null ids and other labels are ignored, and of conflicting labels the lower holds. A repeated
     document counts each time. With no bad example nothing is known to be bad, and every score is 1.
+
+    Args:
+        max_labels: the ratios are counted over at most so many labels, drawn by lot. That bounds
+            their broadcast, so the corpus is never shuffled to meet them.
+        max_examples: the machine is fitted on at most so many of those documents: once per fold,
+            so that its scores can be calibrated on rows that it has not seen.
     """
-    valid = labels.where(F.col("quality").isin(0, 1))
-    marks = valid.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.min("quality").cast("int").alias("good")
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), utf8_text(), lot().alias("lot"))
-    with materialized(marks) as marks:
-        examples = lookup(texts, marks, on="doc_id", spread_by="lot", how="inner")
+    valid = labels.where(F.col("quality").isin(0, 1)).selectExpr("bigint(doc_id)", "quality")
+    marks = valid.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    marks = bounded_sample(marks.withColumn("lot", lot("doc_id")), max_labels, valid.count())
+    with materialized(marks.drop("lot")) as marks:
+        texts = docs.select("doc_id", utf8_text(), lot().alias("lot"))
+        examples = texts.join(F.broadcast(marks), "doc_id")
         counts = array_sum(examples.select("text", "good"), _count, (2, _SLOTS + 1), np.int64)
         counts, (bad, good) = counts[:, :-1], counts[:, -1].tolist()
         if not bad or not good:
@@ -133,7 +138,8 @@ def _count(counts: np.ndarray, examples: Batches) -> None:
 
 
 def _fit(sample: DataFrame, counts: np.ndarray, cost: float) -> QualityModel:
-    folds = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS))))).groupBy("fold")
+    folds = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS)))))
+    folds = folds.repartitionById(_FOLDS, "fold").groupBy("fold")
     fits = folds.applyInArrow(
         lambda rows: _fit_fold(rows, counts, cost),
         "fold int, weights array<double>, margins array<double>, good array<int>",
