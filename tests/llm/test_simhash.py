@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, nulls_last, prose, stored_rows
 from tests.support.compare import plan_of, tuples
+from tests.support.graphs import groups_of
 from tillvoice.llm.bktree import BKTree
 from tillvoice.llm.queries import simhash_near_dedup
 from tillvoice.llm.simhash import fingerprint, near_duplicate_groups, spanning_links
@@ -29,17 +30,10 @@ def near_pairs(values, radius: int) -> set[tuple[int, int]]:
     return {(a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= radius}
 
 
-def groups_of(values, pairs) -> dict[int, frozenset]:
-    group = {value: frozenset([value]) for value in values}
-    for a, b in pairs:
-        if b not in group[a]:
-            group.update(dict.fromkeys(merged := group[a] | group[b], merged))
-    return group
-
-
 def expected_groups(rows: list[tuple]) -> Counter:
     prints = [plain_fingerprint(text) for _, text in rows]
-    group, leader = groups_of(prints, near_pairs(set(prints), 2)), {}
+    group = {own: linked for linked in groups_of(near_pairs(set(prints), 2)) for own in linked}
+    leader = {}
     for (doc_id, _), own in sorted(zip(rows, prints), key=lambda pair: nulls_last(pair[0][0])):
         leader.setdefault(group[own], doc_id)
     return Counter((doc_id, own, leader[group[own]]) for (doc_id, _), own in zip(rows, prints))
@@ -65,7 +59,7 @@ def test_crowded_cells_are_cut_without_losing_a_link(request, session):
     frame = request.getfixturevalue(session).createDataFrame(zip(values), "fingerprint long")
     links = spanning_links(frame, radius=2, cell_size=24)
     assert ("BroadcastHashJoin" in plan_of(links)) == (session == "spark")
-    assert groups_of(values, tuples(links)) == groups_of(values, near_pairs(values, 2))
+    assert groups_of([*tuples(links), *zip(values)]) == groups_of(near_pairs(values, 2))
 
 
 def test_odd_rows_and_a_hot_group_of_near_copies(at_scale):

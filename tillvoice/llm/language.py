@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are tournaments of one-versus-one linear support vector machines on character n-grams.
-A machine that only has to tell two close relatives apart can spend its weights on their few
-differences, and a text meets only the machines of its own family.
+Both steps use linear support vector machines on character n-grams: one for each family against the
+rest, and then one for each pair of that family's languages. A machine that only has to tell two
+close relatives apart can spend its weights on their few differences.
 """
 
 from collections import defaultdict
@@ -53,38 +53,44 @@ def profile(text: bytes) -> SparseRow:
     return unit_row(slots, np.sqrt(counts, dtype=np.float32))
 
 
-class Tournament(NamedTuple):
-    """One column of `weights`, the bias last, for each pair of `classes` in their natural order."""
+class Machines(NamedTuple):
+    """The machines that choose among `classes`: a column of `weights` each, with the bias last."""
 
     classes: list[str]
     weights: np.ndarray
 
-    def winner(self, row: SparseRow) -> tuple[str, float]:
-        """The class with the most wins, the likelier one on a tie, and its likelihood."""
+    def one_versus_rest(self, row: SparseRow) -> tuple[str, float]:
+        """With a machine per class: the class with the widest margin, and its likelihood."""
+        odds = np.exp(self._log_odds(row))
+        return self.classes[odds.argmax()], float(odds.max() / odds.sum())
+
+    def one_versus_one(self, row: SparseRow) -> tuple[str, float]:
+        """With a machine per pair: the class with the most wins, the likelier one on a tie."""
         sides = len(self.classes)
-        if sides == 1:
-            return self.classes[0], 1.0
-        duels = row.values @ self.weights.take(row.slots, axis=0) + self.weights[-1]
-        margins = np.zeros((sides, sides))
-        margins[~np.tri(sides, dtype=bool)] = duels
-        margins -= margins.T
-        likelihood = 1 / np.exp(-_LOG_ODDS_PER_MARGIN * margins).sum(axis=1)
-        best = np.argmax((margins > 0).sum(axis=1) + likelihood)
+        duels = np.zeros((sides, sides))
+        duels[~np.tri(sides, dtype=bool)] = self._log_odds(row)
+        duels -= duels.T
+        likelihood = 1 / np.exp(-duels).sum(axis=1)
+        best = np.argmax((duels > 0).sum(axis=1) + likelihood)
         return self.classes[best], float(likelihood[best])
 
+    def _log_odds(self, row: SparseRow) -> np.ndarray:
+        margins = row.values @ self.weights.take(row.slots, axis=0) + self.weights[-1]
+        return _LOG_ODDS_PER_MARGIN * margins
+
 
 class LanguageModel(NamedTuple):
-    """The tournament of the `families`, and that of the languages `within` each."""
+    """The machines of the `families`, and those of the languages `within` each."""
 
-    families: Tournament
-    within: dict[str, Tournament]
+    families: Machines
+    within: dict[str, Machines]
 
     def predict(self, text: bytes) -> tuple[str, float, str | None]:
         row = profile(text)
         if not len(row.slots) or not self.within:
             return UNDETERMINED, 0.0, None
-        family, of_family = self.families.winner(row)
-        language, in_family = self.within[family].winner(row)
+        family, of_family = self.families.one_versus_rest(row)
+        language, in_family = self.within[family].one_versus_one(row)
         return language, of_family * in_family, family
 
 
@@ -106,20 +112,21 @@ def train_language_model(
     """Learn from the rows of `docs` that have a `lang` and a letter in their `text`.
 
     Each machine is fitted by a task of its own, on the whole texts of at most `examples_per_class`
-    documents per side, drawn by lot. The languages of a family share that number evenly.
+    documents per side, drawn by lot. The languages of a side share that number evenly.
     """
     with materialized(_examples(docs, examples_per_class)) as examples:
         family_of = {code: name for name, codes in families.items() for code in codes}
+        languages = {row.lang for row in examples.select("lang").distinct().collect()}
         members = defaultdict(list)
-        for (language,) in sorted(examples.select("lang").distinct().collect()):
+        for language in sorted(languages):
             members[family_of.get(language, language)].append(language)
 
-        # Each tournament's classes, as the languages that they stand for.
-        fields = [members, *({code: [code] for code in codes} for codes in members.values())]
-        duels = [list(combinations(field.values(), 2)) for field in fields]
+        against_rest = [(own, sorted(languages.difference(own))) for own in members.values()]
+        duels = [against_rest, *(list(combinations(zip(own), 2)) for own in members.values())]
         weights = _fit_machines(examples, sum(duels, []), examples_per_class, cost)
     shares = np.split(weights, np.cumsum([len(own) for own in duels[:-1]], dtype=int))
-    top, *within = (Tournament(list(field), own.T.copy()) for field, own in zip(fields, shares))
+    classes = [list(members), *members.values()]
+    top, *within = (Machines(names, own.T.copy()) for names, own in zip(classes, shares))
     return LanguageModel(top, dict(zip(members, within)))
 
 
@@ -155,8 +162,11 @@ def _fit_machines(examples: DataFrame, duels: list, per_side: int, cost: float)
         for sign, side in zip((1, -1), duel)
         for language in side
     ]
-    entries = F.broadcast(examples.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
-    entered = examples.join(entries, "lang").where("rank <= quota")
-    for row in entered.groupBy("duel").applyInArrow(fit, "duel long, weights binary").collect():
+    entries = examples.sparkSession.createDataFrame(
+        pa.Table.from_pylist(entries), "duel int, lang string, sign int, quota int"
+    )
+    entered = examples.join(F.broadcast(entries), "lang").where("rank <= quota")
+    machines = entered.repartitionById(len(duels), "duel").groupBy("duel")
+    for row in machines.applyInArrow(fit, "duel int, weights binary").collect():
         weights[row.duel] = np.frombuffer(row.weights, np.float32)
     return weights

@@ -55,12 +55,12 @@ def train_pii_model(annotated: DataFrame, epochs: int = 4, shards: int = 4) -> S
     In each epoch every shard of the rows improves the model in a task of its own, and the results
     are averaged (McDonald et al., 2010). Spans that no candidate fits exactly are left out.
     """
-    shard = F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")
-    rows = annotated.select(shard, F.hash("text", "spans").alias("turn"), utf8_text(), "spans")
+    shard = F.pmod(F.hash("text"), F.lit(shards)).alias("shard")
+    rows = annotated.select(shard, F.xxhash64("text", "spans").alias("turn"), utf8_text(), "spans")
     model = SemiCRF.untrained(FEATURE_SLOTS, len(KINDS))
     with materialized(rows) as rows:
         for _ in range(epochs):
-            model = _after_epoch(model, rows)
+            model = _after_epoch(model, rows.repartitionById(shards, "shard"))
     return model
 
 

@@ -68,7 +68,7 @@ def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame
     """Whether each document holds benchmark items, how many, and the one that it holds most of."""
     docs = read_table(spark, source_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, source_dir, "benchmark"))
-    evidence = F.struct("lcs_share", "answer_found", "cosine", "item_id")
+    evidence = F.struct("lcs_share", "answer_found", "item_id")
     worst = leaks.groupBy("key", "item_id").agg(F.max(evidence).alias("worst"))
     worst = worst.groupBy("key").agg(F.count("*").alias("n_items"), F.max("worst").alias("worst"))
     keys = docs.select("doc_id", document_key().alias("key"))
