@@ -15,6 +15,7 @@ from tillvoice.llm.superkmers import WindowRouter
 # How often the sample should show a phrase that is just common enough to crowd a bucket.
 _TIMES_SEEN = 20
 _MOST_COMMON_PHRASES = 1 << 20
+_MOST_BUCKETS_PER_TASK = 32
 
 
 def remove_repeats(
@@ -49,7 +50,8 @@ def repeated_spans(docs: DataFrame, window: int, phrase: int, bucket_bytes: int)
         raise ValueError("phrase must be from 1 to the length of the window")
     packed_bytes = text_bytes(docs) * (1 + 2 * (window - 1) / (window - phrase + 2))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(packed_bytes / bucket_bytes), 2 * partitions)
+    tasks = max(partitions, math.ceil(packed_bytes / bucket_bytes / _MOST_BUCKETS_PER_TASK))
+    buckets = tasks * max(math.ceil(packed_bytes / bucket_bytes / tasks), 1)
     router = WindowRouter(window, phrase, buckets)
     # A phrase brings up to two windows of six-byte words to its bucket, and may fill half of it.
     crowding = packed_bytes / buckets / 2 / (2 * window * 6)
@@ -58,7 +60,10 @@ def repeated_spans(docs: DataFrame, window: int, phrase: int, bucket_bytes: int)
     parcels = _keyed(docs).mapInArrow(
         router.scatter, "bucket long, runs binary, known binary, words binary"
     )
-    spans = parcels.groupBy("bucket").applyInArrow(
+    # Hashing would give some tasks several times their share of the buckets.
+    dealt = parcels.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    by_bucket = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+    spans = by_bucket.applyInArrow(
         lambda bucket: router.repeats(bucket), "id long, text_hash long, start int, end int"
     )
     return spans.select(F.struct("id", "text_hash").alias("key"), "start", "end")
