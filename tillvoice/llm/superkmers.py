@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,7 +23,7 @@ _RUN = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("window
 _PLACE = ["id", "text_hash", "start"]
 
 _TEXT_BYTES_AT_ONCE = 1 << 19
-_PACKED_BYTES_PER_DISPATCH = 32 << 20
+_BYTES_PER_DISPATCH = 32 << 20
 _ZSTD_LEVEL = 5
 _COMMON_BITS = 24
 _LAST = np.iinfo(np.uint64).max
@@ -42,9 +43,9 @@ class _Words:
     def hashes(self, first: np.ndarray, count: int) -> np.ndarray:
         return self._hasher(self._bytes, self._offsets[first], self._offsets[first + count])
 
-    def strings(self, first: np.ndarray, count: int | np.ndarray) -> pa.Array:
+    def strings(self, first: np.ndarray, count: int | np.ndarray) -> list[bytes]:
         bounds = zip(self._offsets[first].tolist(), self._offsets[first + count].tolist())
-        return pa.array([self._data[start:end] for start, end in bounds], pa.large_binary())
+        return [self._data[start:end] for start, end in bounds]
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,9 @@ class WindowRouter:
         is_common = np.zeros(1 << _COMMON_BITS, bool)
         is_common[top_bits(self.common.view(np.uint64), _COMMON_BITS)] = True
         cut = (self._super_kmers(*chunk, is_common) for chunk in self._chunks(docs))
-        for parts in in_groups(cut, lambda part: part[2].nbytes, _PACKED_BYTES_PER_DISPATCH):
-            runs, routes, strings = zip(*parts)
-            yield self._parcels(np.concatenate(runs), np.concatenate(routes), strings)
+        for parts in in_groups(cut, lambda part: sum(map(len, part[2])), _BYTES_PER_DISPATCH):
+            yield self._parcels(*map(np.concatenate, zip(*parts)))
+            parts.clear()
 
     def repeats(self, parcels: pa.Table) -> pa.Table:
         """The stretches of words, `start` to `end`, that the later windows of a bucket cover."""
@@ -129,12 +130,10 @@ class WindowRouter:
 
         heads, windows = self._consecutive(docs, first, differs_from_previous(route))
         strings = words.strings(first[heads], windows + self.window - 1)
-        return self._parts_of(docs, first[heads], windows), route[heads], strings
+        return self._parts_of(docs, first[heads], windows), route[heads], np.array(strings, object)
 
-    def _parcels(self, runs: np.ndarray, routes: np.ndarray, parts: tuple) -> pa.RecordBatch:
-        strings = pa.concat_arrays(parts)
-        content = strings.dictionary_encode().indices.to_numpy()
-        earliest = _earliest(runs, content)
+    def _parcels(self, runs: np.ndarray, routes: np.ndarray, strings: np.ndarray) -> pa.RecordBatch:
+        earliest = _earliest(runs, pd.factorize(strings)[0])
         # Of equal super-k-mers only the earliest travels. The rest are known to be repeats, and
         # are spread by their place, so a passage that many documents share crowds no bucket.
         travels = earliest == np.arange(len(runs))
@@ -150,7 +149,7 @@ class WindowRouter:
             sent = members[travels[members]]
             parcels["runs"].append(zipped(runs.take(sent).tobytes()))
             parcels["known"].append(zipped(runs.take(members[known[members]]).tobytes()))
-            parcels["words"].append(zipped(_joined(strings.take(sent))))
+            parcels["words"].append(zipped(b"".join(strings[sent])))
         return pa.record_batch(parcels)
 
     def _later_windows(self, runs: np.ndarray, words: _Words) -> np.ndarray:
@@ -164,7 +163,8 @@ class WindowRouter:
         _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         first = first[counts[group] > 1]
 
-        content = pc.rank(words.strings(first, self.window), tiebreaker="dense").to_numpy()
+        strings = pa.array(words.strings(first, self.window), pa.large_binary())
+        content = pc.rank(strings, tiebreaker="dense").to_numpy()
         places = self._parts_of(runs, first, 1)
         first = first[places[_PLACE] != places.take(_earliest(places, content))[_PLACE]]
         heads, windows = self._consecutive(runs, first)
@@ -188,10 +188,5 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _joined(strings: pa.Array) -> bytes:
-    as_one_list = pa.LargeListArray.from_arrays([0, len(strings)], strings)
-    return pc.binary_join(as_one_list, pa.scalar(b"", strings.type))[0].as_py()
-
-
 def _unzipped(parcels: pa.ChunkedArray) -> bytes:
     return b"".join(map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist()))
