@@ -32,14 +32,15 @@ def as_batch(texts: list[str]) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "text_hash": ids, "text": [t.encode() for t in texts]})
 
 
-def cut_by(router: WindowRouter, texts: list[str]) -> list[set[int]]:
+def cut_by(router: WindowRouter, texts: list[str], room: int = 10**6) -> list[set[int]]:
     """Both ends of the shuffle, with each half of the texts read by a task of its own."""
     docs, cut = as_batch(texts), [set() for _ in texts]
     halves = docs[len(texts) // 2 :], docs[: len(texts) // 2]
     if parcels := [parcel for half in halves for parcel in router.scatter([half])]:
         parcels = pa.Table.from_batches(parcels)
         for bucket in parcels["bucket"].unique():
-            for span in router.repeats(parcels.filter(pc.field("bucket") == bucket)).to_pylist():
+            own = parcels.filter(pc.field("bucket") == bucket).to_batches()
+            for span in pa.Table.from_batches(router.repeats(own, room)).to_pylist():
                 cut[span["id"]].update(range(span["start"], span["end"]))
     return cut
 
@@ -50,7 +51,8 @@ def test_any_window_minimiser_and_common_phrases_give_the_same_cuts(texts, windo
     router = WindowRouter(window, data.draw(st.integers(1, window)), buckets=3)
     phrases = [p for counts in router.count_phrases([as_batch(texts)]) for p in counts[0].tolist()]
     common = np.array([phrase for phrase in phrases if data.draw(st.booleans())], np.int64)
-    found = cut_by(WindowRouter(window, router.phrase, 3, common), texts)
+    room = data.draw(st.integers(0, 300))
+    found = cut_by(WindowRouter(window, router.phrase, 3, common), texts, room)
     assert found == list(repeated_words(list(enumerate(texts)), window).values())
 
 

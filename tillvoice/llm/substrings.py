@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import decoded, per_text, utf8_text
+from tillvoice.llm.batches import Batches, decoded, per_text, utf8_text
 from tillvoice.llm.corpus import document_key, lot, text_bytes
 from tillvoice.llm.superkmers import WindowRouter
 
@@ -57,15 +57,16 @@ def repeated_spans(docs: DataFrame, window: int, phrase: int, bucket_bytes: int)
     crowding = packed_bytes / buckets / 2 / (2 * window * 6)
     router = replace(router, common=_common_phrases(docs, router, crowding))
 
+    def repeats(bucket: Batches) -> Batches:
+        return router.repeats(bucket, room=2 * bucket_bytes)
+
     parcels = _keyed(docs).mapInArrow(
         router.scatter, "bucket long, runs binary, known binary, words binary"
     )
     # Hashing would give some tasks several times their share of the buckets.
     dealt = parcels.withColumn("task", (F.col("bucket") % tasks).cast("int"))
     by_bucket = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
-    spans = by_bucket.applyInArrow(
-        lambda bucket: router.repeats(bucket), "id long, text_hash long, start int, end int"
-    )
+    spans = by_bucket.applyInArrow(repeats, "id long, text_hash long, start int, end int")
     return spans.select(F.struct("id", "text_hash").alias("key"), "start", "end")
 
 

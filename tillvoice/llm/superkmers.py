@@ -43,9 +43,9 @@ class _Words:
     def hashes(self, first: np.ndarray, count: int) -> np.ndarray:
         return self._hasher(self._bytes, self._offsets[first], self._offsets[first + count])
 
-    def strings(self, first: np.ndarray, count: int | np.ndarray) -> list[bytes]:
+    def strings(self, first: np.ndarray, count: int | np.ndarray) -> np.ndarray:
         bounds = zip(self._offsets[first].tolist(), self._offsets[first + count].tolist())
-        return [self._data[start:end] for start, end in bounds]
+        return np.array([self._data[start:end] for start, end in bounds], object)
 
 
 @dataclass(frozen=True)
@@ -77,13 +77,29 @@ class WindowRouter:
             yield self._parcels(*map(np.concatenate, zip(*parts)))
             parts.clear()
 
-    def repeats(self, parcels: pa.Table) -> pa.Table:
-        """The stretches of words, `start` to `end`, that the later windows of a bucket cover."""
-        runs, known = (np.frombuffer(_unzipped(parcels[name]), _RUN) for name in ("runs", "known"))
-        words = _Words(_unzipped(parcels["words"]), SpanHasher())
-        found = np.concatenate([known, self._later_windows(runs, words)])
-        end = found["start"] + found["windows"] + (self.window - 1)
-        return pa.table({**{name: found[name] for name in _PLACE}, "end": end})
+    def repeats(self, parcels: Batches, room: int) -> Batches:
+        """The stretches of words, `start` to `end`, that the later windows of a bucket cover.
+
+        A passage that very many documents share still comes once from every task. Such copies are
+        weeded out whenever the bucket's text outgrows `room` bytes.
+        """
+        runs, data = np.empty(0, _RUN), b""
+        for batch in parcels:
+            yield self._spans(np.frombuffer(_unzipped(batch["known"]), _RUN))
+            runs = np.append(runs, np.frombuffer(_unzipped(batch["runs"]), _RUN))
+            data += _unzipped(batch["words"])
+            if len(data) > room:
+                lengths = runs["windows"] + (self.window - 1)
+                strings = _Words(data, SpanHasher()).strings(self._first_words(runs), lengths)
+                stays, known = _first_and_later_copies(runs, strings)
+                yield self._spans(runs[known])
+                runs, data = runs[stays], b"".join(strings[stays])
+                room = max(room, 2 * len(data))
+        yield self._spans(self._later_windows(runs, _Words(data, SpanHasher())))
+
+    def _spans(self, runs: np.ndarray) -> pa.RecordBatch:
+        end = runs["start"] + runs["windows"] + (self.window - 1)
+        return pa.record_batch({**{name: runs[name] for name in _PLACE}, "end": end})
 
     def _chunks(self, docs: Batches) -> Iterator[tuple[np.ndarray, _Words]]:
         """A few documents at a time, each as one run of all its windows, and their words."""
@@ -130,14 +146,12 @@ class WindowRouter:
 
         heads, windows = self._consecutive(docs, first, differs_from_previous(route))
         strings = words.strings(first[heads], windows + self.window - 1)
-        return self._parts_of(docs, first[heads], windows), route[heads], np.array(strings, object)
+        return self._parts_of(docs, first[heads], windows), route[heads], strings
 
     def _parcels(self, runs: np.ndarray, routes: np.ndarray, strings: np.ndarray) -> pa.RecordBatch:
-        earliest = _earliest(runs, pd.factorize(strings)[0])
         # Of equal super-k-mers only the earliest travels. The rest are known to be repeats, and
         # are spread by their place, so a passage that many documents share crowds no bucket.
-        travels = earliest == np.arange(len(runs))
-        known = runs[_PLACE] != runs.take(earliest)[_PLACE]
+        travels, known = _first_and_later_copies(runs, strings)
         routes[known] = (runs["id"] ^ runs["text_hash"])[known].view(np.uint64)
         bucket = top_bits(mixed(routes), 40) % self.buckets
 
@@ -171,6 +185,12 @@ class WindowRouter:
         return self._parts_of(runs, first[heads], windows)
 
 
+def _first_and_later_copies(runs: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks one run for each of the distinct `strings`, and those at a later place than it."""
+    earliest = _earliest(runs, pd.factorize(strings)[0])
+    return earliest == np.arange(len(runs)), runs[_PLACE] != runs.take(earliest)[_PLACE]
+
+
 def _earliest(runs: np.ndarray, content: np.ndarray) -> np.ndarray:
     """For each run, the index of the one at the earliest place among those of equal `content`."""
     order = np.lexsort([*(runs[name] for name in reversed(_PLACE)), content])
