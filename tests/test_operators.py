@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import by_key, plan_of, tuples
 from tests.support.graphs import groups_of
 from tillvoice.operators.baskets import co_occurrence
-from tillvoice.operators.communities import word_communities
+from tillvoice.operators.communities import communities, neighbour_counts
 from tillvoice.operators.components import connected_components
 from tillvoice.operators.joins import fan_out, lookup
 from tillvoice.operators.linear import ConvergenceError, conjugate_gradient
@@ -193,7 +193,8 @@ def test_co_occurrence_counts_every_pair_and_margin(spark, draw):
 
 def test_words_that_stand_together_form_a_community(spark, draw):
     fruit, tools = ["apple", "pear", "plum", "fig"], ["saw", "nail", "drill"]
-    texts = [draw.sample(draw.choice([fruit, tools]), 2) + ["unlisted"] for _ in range(200)]
+    texts = [draw.sample(draw.choice([fruit, tools]), 2) for _ in range(200)]
     texts += [["fig", "saw"], ["lonely"], []]
     documents = spark.createDataFrame([(text,) for text in texts], "words array<string>")
-    assert word_communities(documents, [*fruit, *tools, "lonely"]) == [fruit, tools, ["lonely"]]
+    found = communities(neighbour_counts(documents, reach=4), min_lift=1.5, background=len(texts))
+    assert groups_of(tuples(found)) == {frozenset(fruit), frozenset(tools)}

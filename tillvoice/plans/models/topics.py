@@ -50,12 +50,14 @@ def comment_documents(survey: DataFrame) -> DataFrame:
 def theme_words(documents: DataFrame, survey: DataFrame) -> DataFrame:
     """Every `word` of every `theme`, its number of `comments`, and whether it `is_new`.
 
-    A word is new if no reason in `survey` has it, with or without a plural s.
+    A word is new if no reason in `survey` has it, with or without a plural s. What follows a colon,
+    as in "Other: the trolley bay", was typed by the customer and is no reason on the form.
     """
     themes = communities(neighbour_counts(documents, REACH), MIN_LIFT, documents.count())
     uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    reason_words = survey.select("reason").distinct().select(F.explode(words(F.col("reason"))))
-    on_form = reason_words.toDF("word").select(_stem(), F.lit(False).alias("is_new")).distinct()
+    offered = survey.select(F.substring_index("reason", ":", 1).alias("reason")).distinct()
+    on_form = offered.select(F.explode(words(F.col("reason"))).alias("word"))
+    on_form = on_form.select(_stem(), F.lit(False).alias("is_new")).distinct()
     return (
         themes.toDF("word", "theme")
         .join(uses.toDF("word", "comments"), "word")
