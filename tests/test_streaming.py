@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -50,6 +51,15 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
+@contextmanager
+def partitions_of_state(session, number: int):
+    session.conf.set(STATE_PARTITIONS, number)
+    try:
+        yield
+    finally:
+        session.conf.unset(STATE_PARTITIONS)
+
+
 def detractor(id, **changes) -> dict:
     return answer(id, classification="detractor", **changes)
 
@@ -116,9 +126,10 @@ def test_an_order_that_turns_hot_later_is_spread_over_tasks(at_scale, tmp_path,
         survey_responses=[answer(1 + n, external_id="hot") for n in range(answers)],
         order_lines=[line("hot", f"2026-03-09 12:{n // 60:02}:{n % 60:02}") for n in range(times)],
     )
-    files = set(inbox.run(stream_response_order_match).inputFiles()).difference(earlier)
+    with partitions_of_state(at_scale, 12):
+        files = set(inbox.run(stream_response_order_match).inputFiles()).difference(earlier)
     rows_per_task = [pq.read_metadata(file).num_rows for file in files]
-    assert sum(rows_per_task) == 600 and max(rows_per_task) < 300
+    assert sum(rows_per_task) == 600 and max(rows_per_task) < 150
 
 
 def test_a_pair_is_stored_once_after_a_stop_between_its_two_writes(inbox):
@@ -150,11 +161,8 @@ def test_folders_without_a_file_give_empty_tables_and_can_fill_later(spark, tmp_
 
 
 def test_the_state_is_dealt_over_the_partitions_that_the_session_names(spark, inbox):
-    spark.conf.set(STATE_PARTITIONS, "3")
-    try:
+    with partitions_of_state(spark, 3):
         inbox.run(stream_latest_profiles)
-    finally:
-        spark.conf.unset(STATE_PARTITIONS)
     assert len(list(inbox.folder.glob("out/*/checkpoint/state/0/[0-9]*"))) == 3
     assert state_partitions(spark) == 4
 

@@ -65,6 +65,7 @@ def catalog_refresh(
     """
     sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     sources.check()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     if months:
         backfill(sources, output_dir, months, settings)
     else:
