@@ -73,7 +73,7 @@ def test_odd_rows_neither_teach_nor_fail(at_scale):
 
 def test_the_end_of_a_long_text_counts(spark):
     model = trained(spark, [(1, texts[0], lang) for lang, texts in SENTENCES.items()])
-    text = " ".join([SENTENCES["en"][0]] * 500 + [SENTENCES["pt"][0]] * 5000)
+    text = " ".join([SENTENCES["en"][0]] * 8000 + [SENTENCES["pt"][0]] * 80_000)
     assert model.predict(text.encode())[0] == "pt"
 
 

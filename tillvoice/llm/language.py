@@ -7,6 +7,7 @@ close relatives apart can spend its weights on their few differences.
 
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -36,6 +37,7 @@ FAMILIES = {
 
 _LONGEST_NGRAM = 4
 _SLOT_BITS = 16
+_CHARACTERS_AT_ONCE = 1 << 18
 _MOST_LANGUAGES = 256
 # A margin of one then stands for odds of about 20 to 1.
 _LOG_ODDS_PER_MARGIN = 3.0
@@ -43,14 +45,21 @@ _LOG_ODDS_PER_MARGIN = 3.0
 
 def profile(text: bytes) -> SparseRow:
     """The square roots of a text's hashed n-gram counts. All between letters is one space."""
-    codes = code_points(f" {decoded(text).lower()} ")
+    lowered = decoded(text).lower()
+    starts = range(0, len(lowered) + 1, _CHARACTERS_AT_ONCE)
+    parts = (lowered[start : start + _CHARACTERS_AT_ONCE] for start in starts)
+    counts = reduce(np.add, map(_ngram_counts, parts))
+    slots = np.flatnonzero(counts > 0)
+    return unit_row(slots, np.sqrt(counts[slots], dtype=np.float32))
+
+
+def _ngram_counts(text: str) -> np.ndarray:
+    codes = code_points(f" {text} ")
     is_letter = np.strings.isalpha(codes.view("U1"))
     needed = is_letter | np.roll(is_letter, 1)
     needed[0] = is_letter.any()
-    symbols = (codes * is_letter)[needed].astype(np.uint64)
-    slots = top_bits(ngram_hashes(symbols, _LONGEST_NGRAM), _SLOT_BITS).astype(np.int32)
-    slots, counts = np.unique(slots, return_counts=True)
-    return unit_row(slots, np.sqrt(counts, dtype=np.float32))
+    hashes = ngram_hashes((codes * is_letter)[needed].astype(np.uint64), _LONGEST_NGRAM)
+    return np.bincount(top_bits(hashes, _SLOT_BITS), minlength=1 << _SLOT_BITS)
 
 
 class Machines(NamedTuple):
