@@ -61,6 +61,7 @@ def segmentations(model: SemiCRF, lattice: Lattice, at: int = 0, last: int = -1)
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 50) + " façade über") for n in range(30)] + ODD_ROWS
+    rows.append((99, "12 345 " * 50_000))
     return train_pii_model(weak_annotations(documents(spark, rows)))
 
 

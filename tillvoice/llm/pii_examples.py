@@ -88,8 +88,14 @@ _EXCERPTS = pa.schema(
 )
 
 
-def weak_annotations(docs: DataFrame, max_documents: int = 2000) -> DataFrame:
-    """Excerpts as `text` and `spans`, from at most `max_documents` of `docs`, drawn by lot."""
+def weak_annotations(
+    docs: DataFrame, max_documents: int = 2000, max_excerpts: int = 4, max_length: int = 1000
+) -> DataFrame:
+    """Excerpts as `text` and `spans`, from at most `max_documents` of `docs`, drawn by lot.
+
+    Each gives at most `max_excerpts` real ones of at most `max_length` characters, so that no
+    table of numbers outweighs the rest. A null or empty text gives only invented ones.
+    """
     total = docs.count()
     sample = bounded_sample(docs.select(utf8_text(), lot().alias("lot")), max_documents, total)
     per_document = -(-_FEWEST_INVENTED // max(min(total, max_documents), 1))
@@ -97,7 +103,9 @@ def weak_annotations(docs: DataFrame, max_documents: int = 2000) -> DataFrame:
     def annotate(batches: Batches) -> Batches:
         for text, seed in rows_of(batches):
             text, draw = decoded(text), random.Random(seed)
-            real = (text[start:end] for start, end in neighbourhoods(text))
+            real = [text[start:end] for start, end in neighbourhoods(text)]
+            real = [excerpt for excerpt in real if len(excerpt) <= max_length]
+            real = draw.sample(real, min(len(real), max_excerpts))
             excerpts = [(excerpt, pattern_spans(excerpt)) for excerpt in real]
             words = re.findall(r"[^\W\d_]{1,20}", text) or ["and"]
             excerpts += [_invented(words, draw) for _ in range(per_document)]

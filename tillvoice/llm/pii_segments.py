@@ -17,9 +17,11 @@ from tillvoice.llm.semicrf import Lattice
 
 FEATURE_SLOTS = 1 << 16
 
+_FEATURES = 11
 _MOST_TOKENS = 16
 _CHARACTERS = range(6, 129)
 _CONTEXT_CHARACTERS = 32
+# A digit or an at sign, which may be spelled out as in "ann [at] example [dot] org".
 _ANCHOR = re.compile(r"[0-9@\[(](?:(?<=[0-9@])|[aA][tT][\])])")
 _TOKEN = re.compile(r"[\[(](at|dot|\.)[\])]|([^\W_]+)|\S", re.IGNORECASE)
 _MAILBOX = re.compile(r"w(?:[._%+-]w)*@w(?:-w)*(?:\.w(?:-w)*)+")
@@ -129,9 +131,6 @@ def _candidates(tokens: list[_Token], first: int, stop: int) -> Iterator[tuple[i
                 yield start, last + 1, shape, text
 
 
-_FEATURES = 11
-
-
 def _features(tokens: list[_Token], start: int, end: int, shape: str, text: str) -> list[str]:
     outline = _WORD_SHAPE.sub("w", shape)
     digits = digits_of(text)
