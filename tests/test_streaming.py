@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.rows import answer, line, profile, read_sources, write_rows
 from tillvoice.catalog import all_queries, standalone_sql
-from tillvoice.sources.raw import SCHEMAS, SourceError
+from tillvoice.sources.raw import SCHEMAS, SourceError, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.streaming.alerts import stream_detractor_alerts
 from tillvoice.streaming.job import STATE_PARTITIONS, Pace, state_partitions
@@ -160,6 +160,12 @@ def test_folders_without_a_file_give_empty_tables_and_can_fill_later(spark, tmp_
     assert inbox.run(stream_response_order_match).count() == 1
 
 
+def test_a_feed_can_be_a_table_of_the_catalog(spark, sources_of):
+    sources_of(customer_profiles=[profile(1)]).profiles.write.saveAsTable("saved_profiles")
+    named = Sources(spark, catalog={"customer_profiles": "saved_profiles"})
+    assert tuples(stream_latest_profiles(spark, named), "customer_id") == [(1,)]
+
+
 def test_the_state_is_dealt_over_the_partitions_that_the_session_names(spark, inbox):
     with partitions_of_state(spark, 3):
         inbox.run(stream_latest_profiles)

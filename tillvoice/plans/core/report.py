@@ -9,7 +9,7 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of, wall_time
 from tillvoice.functions.scoring import CLASSES, band, band_order, class_value, is_class
 from tillvoice.operators.joins import fan_out, lookup
-from tillvoice.operators.skew import Sample, fits_broadcast
+from tillvoice.operators.skew import HotKeys, Sample, fits_broadcast
 from tillvoice.plans.core.orders import spend_by_customer
 from tillvoice.plans.core.profiles import age_columns, demographics
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standardise
@@ -75,11 +75,11 @@ def _with_order_times(rows: DataFrame, scope: Scope, keys: Sample) -> DataFrame:
     lines = lines.dropna(subset=order)
     sample = Sample(lines)
     if not fits_broadcast(lines):
-        # Most orders are never surveyed. Their lines go no further than this one step.
+        # Most orders are never surveyed, and their lines go no further than this one join. Those
+        # of a hot order pass it by, to be thinned out before any shuffle.
+        is_hot = HotKeys.of(lines, [order], sample).is_hot()
         surveyed = scope.keys.select(order).distinct()
-        lines = lookup(
-            lines, surveyed, on=order, spread_by="order_date", how="left_semi", keys_like=sample
-        )
+        lines = lines.where(~is_hot).join(surveyed, order, "left_semi").union(lines.where(is_hot))
     times = lines.distinct().withColumn("order_id", F.col(order))
     return fan_out(rows, times, order, spread_by="response_id", keys_like=keys, table_like=sample)
 

@@ -22,7 +22,7 @@ from tillvoice.plans.customers.identity import (
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
-from tillvoice.sources.workspace import output_folder
+from tillvoice.sources.workspace import materialize, output_folder
 
 _TRAITS = ("customer_gender", "customer_birth_date")
 
@@ -61,9 +61,13 @@ def customer_records(members: DataFrame, sources: Sources, settings: Settings) -
         )
     )
     trailing = (F.when(is_trailing(settings), F.col(n)).alias(n) for n in ("order_id", VALUE))
-    lines = sources.lines.select(first_identifier(LINE_TAX_ID_COLUMNS), "order_date", *trailing)
+    orders = materialize(
+        sources.lines.select(first_identifier(LINE_TAX_ID_COLUMNS), "order_date", *trailing)
+        .groupBy("identifier", "order_id")
+        .agg(F.sum(VALUE).alias(VALUE), F.max("order_date").alias("order_date"))
+    )
     purchases = (
-        lookup(lines, groups, on="identifier", spread_by=["order_id", "order_date"], how="inner")
+        lookup(orders, groups, on="identifier", spread_by="order_id", how="inner")
         .groupBy("group_id")
         .agg(*spend_totals(), F.max("order_date").alias("last_order_at"))
     )
