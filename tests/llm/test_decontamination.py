@@ -66,6 +66,25 @@ def test_the_randomised_svd_agrees_with_the_exact_one(spark):
     assert found[:20] == pytest.approx(exact[:20], rel=0.02)
 
 
+def test_every_document_shapes_the_space(spark):
+    texts = [f"term{n}" for n in range(1200)]
+    docs = documents(spark, list(enumerate(texts)))
+    space = shared_space(docs, benchmark(spark, ITEMS[:3]))
+    columns, _ = space.tfidf.entries(WordReader()(" ".join(texts).encode()))
+    assert np.linalg.norm(space.basis[columns], axis=1).min() > 0.01
+
+
+def test_a_text_longer_than_a_block_counts_each_passage_once(spark):
+    rows = [(1, "ab " * 16 * 40_001), (2, "cd " * 16 * 10), (3, None), (4, "cd")]
+    docs = documents(spark, rows).withColumn("weight", F.lit(0.5))
+    space = fit_space(docs, None, rank=4)
+    # A passage of one word 32 times over has a squared length of 32.
+    squares = np.sort(np.linalg.norm(space.basis, axis=0) ** -2)
+    assert squares == pytest.approx([(9 * 32 + 1) / 4, 40_000 * 32 / 4], rel=1e-3)
+    weights = space.tfidf.weights(WordReader()(b"ab cd ef"))
+    assert weights == pytest.approx(1 - np.log([2 / 5, 3 / 5, 1 / 5]), rel=1e-3)
+
+
 def test_the_search_finds_what_checking_every_place_finds(space):
     items = [(n, text.encode(), None) for n, text, _ in ITEMS]
     texts = [planted(n, reworded(text, s))[1] for n, text, _ in ITEMS for s in (0, 0.2, 0.4)]
@@ -78,6 +97,18 @@ def test_the_search_finds_what_checking_every_place_finds(space):
     assert found <= exhaustive and len(found) >= 0.97 * len(exhaustive) > 100
 
 
+def test_texts_that_are_searched_together_keep_their_own_leaks(space):
+    finder = LeakFinder(space, [(n, text.encode(), None) for n, text, _ in ITEMS], LeakRules())
+    texts = [
+        some.encode()
+        for n, text, _ in ITEMS
+        for some in (text[: len(text) // 2], text[len(text) // 2 :], "", planted(n, text)[1])
+    ]
+    together, alone = list(finder.leaks_of_each(texts)), list(map(finder.leaks, texts))
+    assert together == [[pytest.approx(leak, abs=1e-5) for leak in leaks] for leaks in alone]
+    assert all(together[3::4]) and not any(together[2::4])
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(space):
     item_id, text, answer = ITEMS[20]
     loose = " ".join(w if n % 5 < 2 else "other" for n, w in enumerate(text.split()))

@@ -1,6 +1,7 @@
 """Running NumPy code over the Arrow batches of a DataFrame."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,11 +53,16 @@ def in_groups(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
 
 def per_text(function: Callable, result_type: str, *others: Column) -> Column:
     """A column of `function` applied to each text's bytes and to the row's `others`."""
+    return over_texts(partial(map, function), result_type, *others)
+
+
+def over_texts(function: Callable, result_type: str, *others: Column) -> Column:
+    """`per_text` for a `function` that takes an iterator per column, and yields a value per row."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *map(values_of, columns))), arrow_type)
+        return pa.array(list(function(*map(values_of, columns))), arrow_type)
 
     return F.arrow_udf(apply, spark_type)(utf8_text(), *others)
 

@@ -6,32 +6,35 @@ its answer. Search and checks run in the task that reads the document, so no tex
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import per_text, utf8_text
-from tillvoice.llm.corpus import bounded_sample, document_key, lot, text_bytes
+from tillvoice.llm.batches import in_groups, over_texts, utf8_text
+from tillvoice.llm.corpus import document_key, text_bytes
 from tillvoice.llm.lsa import (
     PASSAGE_WORDS,
     STRIDE,
     LatentSpace,
     WordReader,
-    count_words,
     fit_space,
     in_passages,
+    in_strides,
 )
-from tillvoice.sources.workspace import materialize, materialized
+from tillvoice.sources.workspace import materialize
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_found: boolean>>"
 # An item without an answer is taken as a text to complete, of which so many words are the answer.
 _CLOSING_WORDS = 5
 _PAIRS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -88,30 +91,25 @@ def find_leaks(
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        leaks = per_text(LeakFinder(space, rows, rules).leaks, _LEAKS)
+        leaks = over_texts(LeakFinder(space, rows, rules).leaks_of_each, _LEAKS)
         leaks = docs.select("doc_id", document_key().alias("key"), F.inline(leaks))
         found.append(materialize(leaks))
     return reduce(DataFrame.union, found)
 
 
-def shared_space(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 192, max_documents: int = 500
-) -> LatentSpace:
-    """A space for both, fitted on all of `benchmark` and at most `max_documents` drawn by lot.
+def shared_space(docs: DataFrame, benchmark: DataFrame, rank: int = 192) -> LatentSpace:
+    """A space for both, whose word weights and directions come from every text of either.
 
-    The weights of words are counted over all `docs`. The drawn ones are scaled down to weigh no
-    more than the benchmark, whose passages the space must above all tell apart.
+    Together the `docs` are scaled down to weigh no more than the benchmark, whose passages the
+    space must above all tell apart.
     """
-    tfidf = count_words(docs.select("text").union(benchmark.select("text")))
-    sample = bounded_sample(docs.select("text", lot().alias("lot")), max_documents, docs.count())
-    with materialized(sample) as sample:
-        weight = min(1.0, math.sqrt(text_bytes(benchmark) / max(text_bytes(sample), 1)))
-        texts = sample.select("text", F.lit(weight).alias("weight"))
-        return fit_space(texts.union(benchmark.select("text", F.lit(1.0))), tfidf, rank)
+    weight = min(1.0, math.sqrt(text_bytes(benchmark) / max(text_bytes(docs), 1)))
+    texts = docs.select("text", F.lit(weight).alias("weight"))
+    return fit_space(texts.union(benchmark.select("text", F.lit(1.0))), tfidf=None, rank=rank)
 
 
 class LeakFinder:
-    """Seeks a block of items, given as their id, text and answer, in one text at a time."""
+    """Seeks a block of items, given as their id, text and answer, in texts."""
 
     def __init__(self, space: LatentSpace, items: Iterable[tuple], rules: LeakRules):
         self._space, self._rules, self._read = space, rules, WordReader()
@@ -134,8 +132,16 @@ class LeakFinder:
 
     def leaks(self, text: bytes) -> list[tuple]:
         """The id, cosine, share and answer check of the best place of each item in `text`."""
-        words, best = self._read(text), {}
-        for (number, aligned), cosine in self._candidates(words).items():
+        return next(self.leaks_of_each([text]))
+
+    def leaks_of_each(self, texts: Iterable[bytes]) -> Iterator[list[tuple]]:
+        """The `leaks` of each text. Short ones are searched together, in larger matrix products."""
+        for some in in_groups(map(self._read, texts), len, _WORDS_AT_ONCE):
+            yield from map(self._confirmed, some, self._candidates(some))
+
+    def _confirmed(self, words: np.ndarray, candidates: dict) -> list[tuple]:
+        best = {}
+        for (number, aligned), cosine in candidates.items():
             item = self._items[number]
             # A paraphrase may be longer than the item, and its answer may follow it.
             slack = PASSAGE_WORDS + len(item.words) // 4
@@ -147,13 +153,18 @@ class LeakFinder:
             for number, (share, answer_found, cosine) in best.items()
         ]
 
-    def _candidates(self, words: np.ndarray) -> dict[tuple[int, int], float]:
-        """The cosine by item and by the word at which that item would begin."""
-        candidates = {}
-        for passage, other, cosine in self._close_passages(words):
-            item, number = self._origins[other]
-            place = item, (passage - number) * STRIDE
-            candidates[place] = max(candidates.get(place, -1.0), min(cosine, 1.0))
+    def _candidates(self, texts: list[np.ndarray]) -> list[dict[tuple[int, int], float]]:
+        """For each text's words, the cosine by item and by the word at which it would begin."""
+        strides = list(map(in_strides, texts))
+        starts = list(accumulate(map(len, strides), initial=0))
+        candidates = [{} for _ in texts]
+        for passage, other, cosine in self._close_passages(np.concatenate(strides).ravel()):
+            text = bisect_right(starts, passage) - 1
+            # What begins at a text's last stride runs into the next text, and is no passage.
+            if passage + 1 < starts[text + 1]:
+                item, number = self._origins[other]
+                place = item, (passage - starts[text] - number) * STRIDE
+                candidates[text][place] = max(candidates[text].get(place, -1.0), min(cosine, 1.0))
         return candidates
 
     def _close_passages(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:

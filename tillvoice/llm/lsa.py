@@ -2,17 +2,20 @@
 
 A passage is 32 words, and one begins every 16. Words are hashed, with a sign, to the columns of the
 matrix, so there is no vocabulary and no word is left out. The SVD follows Halko, Martinsson and
-Tropp, "Finding structure with randomness" (2011).
+Tropp, "Finding structure with randomness" (2011), and ends in a Nyström step over all its products.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillvoice.llm.arrays import SpanHasher, code_points, top_bits, true_runs
-from tillvoice.llm.batches import Batches, array_sum, decoded, in_groups, rows_of, utf8_text
+from tillvoice.llm.batches import Batches, array_sum, decoded, in_groups, per_text, rows_of
+from tillvoice.operators.skew import estimated_bytes
+from tillvoice.sources.workspace import materialized
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -21,7 +24,12 @@ _WORD_BITS = 20
 _COLUMN_BITS = 14
 # Words that are rarer than this share of the texts weigh alike, however large the corpus is.
 _RARE = 0.001
-_PASSAGES_AT_ONCE = 128
+_PASSAGES_AT_ONCE = 256
+_STRIDES_IN_BLOCK = 32768
+# So many rows of a narrow matrix stay in the processor's cache.
+_PICKS_AT_ONCE = 512
+# A task shuffles a whole narrow matrix however little it has read, so it should read much more.
+_TASK_BYTES = 128 << 20
 _OVERSAMPLING = 8
 _POWER_STEPS = 2
 
@@ -47,9 +55,9 @@ class TfIdf(NamedTuple):
         return self.idf.take(top_bits(words, _WORD_BITS)).astype(np.float32)
 
     def entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The column of the matrix, and the signed weight, of each word."""
+        """The column of the matrix, and the signed weight, of each word. Zeros weigh nothing."""
         signed = np.copysign(self.weights(words), words.view(np.int64), dtype=np.float32)
-        return top_bits(words << np.uint64(1), _COLUMN_BITS), signed
+        return top_bits(words << np.uint64(1), _COLUMN_BITS), signed * (words != 0)
 
 
 class LatentSpace(NamedTuple):
@@ -64,73 +72,180 @@ class LatentSpace(NamedTuple):
 
     def embed(self, words: np.ndarray) -> Iterator[np.ndarray]:
         """The unit vectors of all passages of `words` in order, a bounded number at a time."""
-        columns, values = map(_in_strides, self.tfidf.entries(words))
+        columns, values = map(in_strides, self.tfidf.entries(words))
         for first in range(0, len(columns) - 1, _PASSAGES_AT_ONCE):
             part = slice(first, first + _PASSAGES_AT_ONCE + 1)
-            halves = (values[part, None, :] @ self.basis.take(columns[part], axis=0))[:, 0]
+            halves = _weighted_sums(self.basis, columns[part], values[part])
             yield _unit_rows(halves[:-1] + halves[1:])
 
 
 def in_passages(per_word: np.ndarray) -> np.ndarray:
     """The values of a text's words, one passage per row. Zeros fill up the last passage."""
-    strides = _in_strides(per_word)
+    strides = in_strides(per_word)
     return np.concatenate([strides[:-1], strides[1:]], axis=1)
 
 
 def count_words(texts: DataFrame) -> TfIdf:
     """The weights of words by how many of all `texts` hold them."""
+    return _count_packed(texts.select(_packed_words()))
 
+
+def fit_space(texts: DataFrame, tfidf: TfIdf | None, rank: int) -> LatentSpace:
+    """The space of the `rank` strongest directions among all passages of all `texts`.
+
+    Each passage is a unit row of the matrix A, times the `weight` of its text. A stays spread over
+    the tasks, which multiply AᵀA by a narrow matrix, and only that product is collected. The texts
+    are split into words once, and those are stored in four bytes each until the fit ends. Without
+    a `tfidf`, the weights are those of `count_words`.
+    """
+    shape = (1 << _COLUMN_BITS, rank + _OVERSAMPLING)
+    # What is sent to the tasks is as compact as it can be: random signs, then half precision.
+    frames = [np.random.default_rng(0).choice(np.array([-1, 1], np.int8), shape)]
+    with materialized(texts.select(_packed_words(), "weight")) as rows:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(cores, math.ceil(estimated_bytes(rows) / _TASK_BYTES)))
+        tfidf = tfidf or _count_packed(rows.select("words"))
+        products = [_gram_product(rows, tfidf, frames[0])]
+        while len(products) < _POWER_STEPS:
+            frames.append(np.linalg.qr(products[-1])[0].astype(np.float16))
+            products.append(_gram_product(rows, tfidf, frames[-1]))
+    squares, vectors = _eigenpairs(frames, products, rank)
+    vectors /= np.sqrt(np.maximum(squares, 1))
+    return LatentSpace(tfidf, vectors)
+
+
+def _eigenpairs(
+    frames: list[np.ndarray], products: list[np.ndarray], rank: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `rank` greatest eigenvalues of AᵀA and their vectors, from its `products` with `frames`.
+
+    With the frames side by side as X and the products as Y, AᵀA is close to Y (XᵀY)⁺ Yᵀ. That takes
+    no further pass over A.
+    """
+    core = outer = lengths = 0
+    for first in range(0, len(frames[0]), _PICKS_AT_ONCE):
+        part = slice(first, first + _PICKS_AT_ONCE)
+        x, y = (np.hstack([m[part] for m in some], dtype=float) for some in (frames, products))
+        core, outer, lengths = core + x.T @ y, outer + y.T @ y, lengths + (x * x).sum(axis=0)
+    to_unit = lengths[:, None] ** -0.5
+    values, vectors = _strong_eigenpairs(to_unit * (core + core.T) / 2 * to_unit.T)
+    inverse_root = to_unit * vectors / np.sqrt(values)
+    squares, rotation = _strong_eigenpairs(inverse_root.T @ outer @ inverse_root)
+    mixture = (inverse_root @ rotation / np.sqrt(squares))[:, -rank:]
+    return squares[-rank:], np.hstack(products) @ mixture.astype(np.float32)
+
+
+def _strong_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of a symmetric `matrix` that are more than rounding errors, the greatest last."""
+    values, vectors = np.linalg.eigh(matrix)
+    strong = values > 1e-5 * values.max(initial=0)
+    return values[strong], vectors[:, strong]
+
+
+def _packed_words() -> Column:
+    """The upper half of each word's hash, which fixes its entry. Zeros fill up the strides."""
+    read = WordReader()
+
+    def pack(text: bytes) -> bytes:
+        return in_strides(top_bits(read(text), 32).astype(np.uint32) | 1).tobytes()
+
+    return per_text(pack, "binary").alias("words")
+
+
+def _count_packed(rows: DataFrame) -> TfIdf:
     def add(counts: np.ndarray, batches: Batches) -> None:
-        read = WordReader()
-        for (text,) in rows_of(batches):
-            counts[top_bits(read(text), _WORD_BITS)] += 1
+        for (packed,) in rows_of(batches):
+            words = np.frombuffer(packed, np.uint32)
+            counts[(words[words != 0] >> (32 - _WORD_BITS)).astype(np.intp)] += 1
             counts[-1] += 1
 
-    counts = array_sum(texts.select(utf8_text()), add, ((1 << _WORD_BITS) + 1,), np.int64)
+    counts = array_sum(rows, add, ((1 << _WORD_BITS) + 1,), np.int64)
     shares = np.maximum((counts[:-1] + 1) / (counts[-1] + 1), _RARE)
     return TfIdf((1 - np.log(shares)).astype(np.float16))
 
 
-def fit_space(texts: DataFrame, tfidf: TfIdf, rank: int) -> LatentSpace:
-    """The space of the `rank` strongest directions among the passages of `texts`.
-
-    Each passage is a unit row of the matrix A, times the `weight` of its text. A stays spread over
-    the tasks, which multiply AᵀA by a narrow matrix, and only that product is collected.
-    """
-    rows = texts.select(utf8_text(), "weight")
-    shape = (1 << _COLUMN_BITS, rank + _OVERSAMPLING)
-    # What is sent to the tasks is as compact as it can be: random signs, then half precision.
-    frame = np.random.default_rng(0).choice(np.array([-1, 1], np.int8), shape)
-    product = _gram_product(rows, tfidf, frame)
-    for _ in range(_POWER_STEPS):
-        frame = np.linalg.qr(product)[0].astype(np.float16)
-        product = _gram_product(rows, tfidf, frame)
-    squares, rotation = np.linalg.eigh(frame.T @ product)
-    strongest = np.flatnonzero(squares > 1e-5 * squares[-1])[-rank:]
-    damping = np.sqrt(np.maximum(squares[strongest], 1))
-    return LatentSpace(tfidf, frame @ (rotation[:, strongest] / damping))
-
-
-def _gram_product(texts: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarray:
+class _Block(NamedTuple):
+    """Some rows of A. Row i holds the entries of strides i and i + 1, times its scale."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    scales: np.ndarray
+
+    def add_gram_product(self, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add the block's share of AᵀA times `matrix` to `total`."""
+        by_stride, carried = _weighted_sums(matrix, self.columns, self.values), 0
+        # Each stride's own product gives way to the sum of those of the two rows that it is in.
+        for first in range(0, len(self.scales), _PASSAGES_AT_ONCE):
+            halves = by_stride[first : first + _PASSAGES_AT_ONCE + 1]
+            along = halves[:-1] + halves[1:]
+            along *= self.scales[first : first + _PASSAGES_AT_ONCE] ** 2
+            np.add(along[:-1], along[1:], out=halves[1:-1])
+            halves[0], carried = carried + along[0], along[-1]
+        by_stride[-1] = carried
+
+        order = np.argsort(self.columns.ravel().astype(np.uint16), kind="stable")
+        strides, values = order // STRIDE, self.values.take(order)
+        counts = np.bincount(self.columns.ravel())
+        starts = np.cumsum(counts) - counts
+        # Columns with equally many entries form a rectangle, and are summed together.
+        for count in np.unique(counts[counts > 0]):
+            columns = np.flatnonzero(counts == count)
+            places = starts[columns, None] + np.arange(count)
+            total[columns] += _weighted_sums(by_stride, strides.take(places), values.take(places))
+
+
+def _blocks(batches: Batches, tfidf: TfIdf) -> Iterator[_Block]:
+    """The rows of A for packed words and their weights, a bounded number at a time."""
+
+    def parts() -> Iterator[tuple[np.ndarray, float]]:
+        for packed, weight in rows_of(batches):
+            strides = np.frombuffer(packed, np.uint32).reshape(-1, STRIDE)
+            for first in range(0, len(strides) - 1, _PASSAGES_AT_ONCE):
+                yield strides[first : first + _PASSAGES_AT_ONCE + 1], weight
+
+    for some in in_groups(parts(), lambda part: len(part[0]), _STRIDES_IN_BLOCK):
+        strides, weights = zip(*some)
+        words, lengths = np.concatenate(strides), list(map(len, strides))
+        columns, values = tfidf.entries(words.astype(np.uint64) << np.uint64(32))
+        weights = np.repeat(np.array(weights, np.float32), lengths)
+        # No passage begins at the last stride of a part.
+        weights[np.cumsum(lengths) - 1] = 0
+        squares = np.einsum("ij,ij->i", values, values)
+        scales = weights[:-1] / np.sqrt(squares[:-1] + squares[1:] + 1e-20)
+        yield _Block(columns, values, scales[:, None])
+
+
+def _gram_product(rows: DataFrame, tfidf: TfIdf, frame: np.ndarray) -> np.ndarray:
     """AᵀA times `frame`."""
 
     def add(total: np.ndarray, batches: Batches) -> None:
-        read, directions = WordReader(), np.ascontiguousarray(frame.T, np.float32)
-        rows = (
-            (*map(in_passages, tfidf.entries(read(text))), weight)
-            for text, weight in rows_of(batches)
-        )
-        for some in in_groups(rows, lambda row: len(row[0]), 64 * _PASSAGES_AT_ONCE):
-            columns = np.vstack([columns for columns, _, _ in some])
-            values = np.vstack([_unit_rows(values) * weight for _, values, weight in some])
-            for direction, into in zip(directions, total):
-                along = np.einsum("pw,pw->p", direction.take(columns), values)
-                into += np.bincount(columns.ravel(), (values * along[:, None]).ravel(), len(into))
-
-    return array_sum(texts, add, frame.T.shape, np.float32).T
-
-
-def _in_strides(per_word: np.ndarray) -> np.ndarray:
+        # Signs are quicker to fetch as bytes, whereas half precision is slow to convert.
+        directions = np.ascontiguousarray(frame, np.int8 if frame.dtype == np.int8 else np.float32)
+        for block in _blocks(batches, tfidf):
+            block.add_gram_product(directions, total)
+
+    return array_sum(rows, add, frame.shape, np.float32)
+
+
+def _weighted_sums(matrix: np.ndarray, picks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of `picks`, the sum of those rows of `matrix` times their `weights`."""
+    sums = np.empty((len(picks), 1, matrix.shape[1]), np.float32)
+    step = max(_PICKS_AT_ONCE // picks.shape[1], 1)
+    for start in range(0, picks.shape[1], _PICKS_AT_ONCE):
+        across = slice(start, start + _PICKS_AT_ONCE)
+        some, factors = picks[:, across], weights[:, None, across]
+        for first in range(0, len(picks), step):
+            part = slice(first, first + step)
+            picked = matrix.take(some[part], axis=0)
+            if start:
+                sums[part] += factors[part] @ picked
+            else:
+                np.matmul(factors[part], picked, out=sums[part])
+    return sums[:, 0]
+
+
+def in_strides(per_word: np.ndarray) -> np.ndarray:
+    """The values of a text's words, half a passage per row and filled up with zeros."""
     strides = np.zeros((max(2, -(-len(per_word) // STRIDE)), STRIDE), per_word.dtype)
     strides.ravel()[: len(per_word)] = per_word
     return strides
