@@ -1,6 +1,7 @@
 """Each stage of the pipeline removes what it is there for. The corpus is made up for the tests."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -9,7 +10,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, prose, table
 from tests.support.compare import assert_same_rows, tuples
 from tillvoice.catalog import standalone_sql
-from tillvoice.llm import queries
+from tillvoice.llm import decontamination, queries
 from tillvoice.llm.__main__ import main
 from tillvoice.llm.simhash import fingerprint
 from tillvoice.sources.tables import Table
@@ -48,6 +49,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(at_scale, corpus_dir,
         assert Counter(tuples(docs, "doc_id", "text")) == Counter(sum(REMOVED[number:], CLEAN))
 
 
+def test_leaks_are_sought_in_a_space_fitted_on_every_document(spark, corpus_dir):
+    clean = [(n, prose(n, 12)) for n in range(100, 1300)]
+    docs = documents(spark, clean + LEAKS)
+    with patch.object(decontamination, "fit_space", wraps=decontamination.fit_space) as fit:
+        kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, corpus_dir)
+    texts = sorted([(ITEM,), *((text,) for _, text in clean + LEAKS)])
+    assert tuples(fit.call_args.args[0], "text") == texts
+    assert tuples(kept, "doc_id", "text") == clean
+
+
 def test_a_run_packs_the_clean_documents(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir)
     assert tuples(packed.where("piece = 0"), "doc_id") == [(n,) for n, _ in CLEAN]
