@@ -1,9 +1,14 @@
 """The data-quality audits on rows that are few enough to work out by hand."""
 
+import re
 from datetime import date
 
-from tests.support.compare import tuples
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support.compare import plan_of, tuples
 from tests.support.rows import answer, answers, line, mapped, profile, store
+from tillvoice.operators.skew import HOT_KEY_ROWS
 from tillvoice.plans.quality.cleaning import answer_dating, dedup_key_reconciliation
 from tillvoice.plans.quality.enrichment import enrichment_match_rates
 from tillvoice.plans.quality.mapping import mapping_conflicts, mapping_usage, reason_coverage
@@ -13,7 +18,7 @@ from tillvoice.plans.quality.store_refs import (
     store_ref_encodings,
     store_ref_profile,
 )
-from tillvoice.plans.quality.validation import source_validation
+from tillvoice.plans.quality.validation import COMPARED_ROWS, count_failures, source_validation
 
 FEBRUARY, MARCH = date(2026, 2, 1), date(2026, 3, 1)
 SHEET = [
@@ -36,6 +41,24 @@ def giving(*reasons) -> list[dict]:
     return [answer(id, f"2026-03-{id + 1:02}", reason=text) for id, text in enumerate(reasons)]
 
 
+@pytest.mark.parametrize("size, tasks", [(600, 6), (2400, 24)])
+def test_rows_are_compared_in_more_tasks_as_they_grow_and_hot_ones_first(spark, size, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_KEY_ROWS, "1")
+    session.conf.set(COMPARED_ROWS, "100")
+    # A third of the rows are null, and the others come in pairs.
+    rows = session.range(size).selectExpr("if(id % 3 = 0, NULL, id div 3) AS value")
+    found = count_failures(rows, {"no_value": F.isnull("value")}, "*")
+    plan = plan_of(found)
+    assert re.search(rf"Exchange hashpartitioning\(.*, {tasks}\).*\n(?!.*Aggregate)", plan)
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_count", plan)
+    assert tuples(found) == [
+        ("no_value", size, size // 3),
+        ("repeated_row", size, size - size // 3 - 1),
+    ]
+
+
 def test_checks_count_repeated_rows_each_time_and_nulls_only_where_they_say_so(run_on):
     found = run_on(
         source_validation,

@@ -1,5 +1,6 @@
 """Row-level checks of the five sources, to run before a rebuild."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.identifiers import COMPANY_ID_WIDTH, TAX_ID_WIDTH, line_tax_id
 from tillvoice.functions.scoring import class_of_score, has_valid_score, is_rated
+from tillvoice.operators.skew import HotKeys
 from tillvoice.plans.core.orders import VALUE
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
 from tillvoice.sources.tables import Table
 from tillvoice.sources.workspace import output_folder
 
+# The session setting for about how many rows one task compares in the search for repeated ones.
+COMPARED_ROWS = "spark.tillvoice.comparedRows"
+_DEFAULT_COMPARED_ROWS = "250000"
 # The tables that are checked for repeated rows, with the columns that tell their rows apart.
 _ROW_IDENTITY = {
     "survey_responses": "id",
@@ -53,12 +58,27 @@ def _is_digits(column: str, width: int) -> Column:
     return F.col(column).rlike(rf"\A[0-9]{{{width}}}\z")
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `copies`, in as many tasks as there are rows to fill.
+
+    Nearly all rows differ, so combining them before the shuffle would only have a task hold all
+    that it reads. That is done just for the few rows with too many copies to send to one task.
+    """
+    conf, copies = rows.sparkSession.conf, F.count("*").alias("copies")
+    tasks = math.ceil(rows.count() / int(conf.get(COMPARED_ROWS, _DEFAULT_COMPARED_ROWS)))
+    if tasks <= 1:
+        return rows.groupBy(*rows.columns).agg(copies)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    hot = HotKeys.of(rows, rows.columns, piece=partitions / tasks)
+    parts = rows.where(~hot.is_hot()).repartition(tasks, *rows.columns), rows.where(hot.is_hot())
+    return reduce(DataFrame.union, (part.groupBy(*rows.columns).agg(copies) for part in parts))
+
+
 def count_failures(rows: DataFrame, checks: dict[str, Column], identity: str | None) -> DataFrame:
-    """The `failed_rows` of each check in one scan, and with an `identity` of ``repeated_row``."""
+    """The `failed_rows` of each check, and with an `identity` of ``repeated_row``."""
     flags = [failed.alias(name) for name, failed in checks.items()]
     if identity:
-        rows = rows.select(identity, *flags)
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        rows = count_copies(rows.select(identity, *flags))
     else:
         rows = rows.select(*flags, F.lit(1).alias("copies"))
     failures = {name: F.when(F.col(name), F.col("copies")) for name in checks}
