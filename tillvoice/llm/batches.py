@@ -1,5 +1,7 @@
 """Running NumPy code over the Arrow batches of a DataFrame."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -16,6 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 64
 _SLICES = 512
+_SLICE_BYTES_AT_ONCE = 256 << 10
 
 
 def utf8_text() -> Column:
@@ -51,6 +54,28 @@ def in_groups(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
         yield group
 
 
+def release_memory() -> None:
+    """Hand back to the system what this process has freed.
+
+    Spark reuses its Python workers, and Arrow and the C library each keep what was freed. A worker
+    would otherwise hold the peaks of all the steps that it has ever run.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` whose tasks neither inherit nor leave behind unused memory."""
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def per_text(function: Callable, result_type: str, *others: Column) -> Column:
     """A column of `function` applied to each text's bytes and to the row's `others`."""
     return over_texts(partial(map, function), result_type, *others)
@@ -62,7 +87,9 @@ def over_texts(function: Callable, result_type: str, *others: Column) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(function(*map(values_of, columns))), arrow_type)
+        values = pa.array(list(function(*map(values_of, columns))), arrow_type)
+        release_memory()
+        return values
 
     return F.arrow_udf(apply, spark_type)(utf8_text(), *others)
 
@@ -76,24 +103,25 @@ def array_sum(
     fixed `shape` is collected however many tasks there are.
     """
 
-    def as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = pa.array([values.tobytes() for values in slices.values()], pa.binary())
-        return pa.record_batch({"slice": pa.array(list(slices), pa.int32()), "cells": cells})
+    def as_batches(slices: Iterable[tuple[int, np.ndarray]]) -> Batches:
+        for some in map(dict, in_groups(slices, lambda pair: pair[1].nbytes, _SLICE_BYTES_AT_ONCE)):
+            cells = pa.array([values.tobytes() for values in some.values()], pa.binary())
+            yield pa.record_batch({"slice": pa.array(list(some), pa.int32()), "cells": cells})
 
     def of_task(batches: Batches) -> Batches:
         total = np.zeros(shape, dtype)
         add(total, batches)
         slices = enumerate(np.array_split(total.ravel(), _SLICES))
-        yield as_batch({number: values for number, values in slices if values.any()})
+        yield from as_batches((number, values) for number, values in slices if values.any())
 
     def of_slices(batches: Batches) -> Batches:
         totals: dict[int, np.ndarray] = {}
         for number, cells in rows_of(batches):
             totals[number] = totals.get(number, 0) + np.frombuffer(cells, dtype)
-        yield as_batch(totals)
+        yield from as_batches(totals.items())
 
     schema = "slice int, cells binary"
-    summed = rows.mapInArrow(of_task, schema).repartition("slice").mapInArrow(of_slices, schema)
+    summed = map_batches(map_batches(rows, of_task, schema).repartition("slice"), of_slices, schema)
     result = np.zeros(shape, dtype)
     slices = np.array_split(result.ravel(), _SLICES)
     for number, cells in summed.collect():

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillvoice.llm.batches import Batches, decoded, in_groups, rows_of, utf8_text
+from tillvoice.llm.batches import Batches, decoded, in_groups, map_batches, rows_of, utf8_text
 
 _ID_BYTES = 4
 _PIECES = pa.schema(
@@ -62,9 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             ]
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), utf8_text()).mapInArrow(
-        tokenize, "doc_id long, piece int, start long, length long, ids binary"
-    )
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), utf8_text()), tokenize, schema)
 
 
 def _cut(ids: bytes, capacity: int) -> Iterator[tuple]:
