@@ -1,5 +1,7 @@
 """The quality classifier, on texts that it has not seen. The junk is made up for the tests."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, table
 from tests.support.compare import frame, tuples
+from tillvoice.llm import quality
 from tillvoice.llm.quality import (
     PASS_MARK,
     NgramReader,
@@ -51,6 +54,21 @@ def test_ratios_count_every_labelled_text_and_unseen_junk_is_rejected(at_scale):
     assert [dict(found)[n] >= PASS_MARK for n in range(200, 260)] == [True, False] * 30
 
 
+def test_texts_beyond_one_shard_train_and_calibrate_the_model_too(at_scale):
+    rows = [(n, f"{text_of(n)} only{n}") for n in range(150)]
+    labels = [(n, 1 - n % 2) for n in range(150)]
+    # At so low a cost every text is a support vector, and gives weight to the word that is its own.
+    with patch.object(quality, "platt_scaling", wraps=quality.platt_scaling) as calibration:
+        model = trained(at_scale, rows, labels, max_examples=30, cost=0.01)
+
+    read = NgramReader()
+    slots = [read(text.encode()) for _, text in rows]
+    texts_with = np.bincount(np.concatenate(slots))
+    assert sum(model.weights[own[texts_with[own] == 1]].any() for own in slots) == 150
+    _, is_good, times = calibration.call_args.args
+    assert (times[is_good].sum(), times[~is_good].sum()) == (75, 75)
+
+
 def test_a_ratio_leans_to_the_class_that_has_the_ngram_more_often():
     ratios = log_count_ratios(np.array([[9, 0, 1, 0], [0, 90, 10, 0]]))
     assert ratios[0] < -1 and ratios[1] > 1 and abs(ratios[2]) < 0.1 and ratios[3] == 0

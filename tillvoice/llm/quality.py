@@ -5,10 +5,12 @@ the log ratio of its frequencies in good and in bad texts. The n-grams are of wo
 shapes, so that shouting, tables or stutter are recognised whichever words they are made of.
 """
 
+import math
+from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ from tillvoice.llm.batches import (
     Batches,
     array_sum,
     decoded,
+    in_groups,
     per_text,
     rows_of,
     utf8_text,
-    values_of,
 )
-from tillvoice.llm.corpus import bounded_sample, lot
+from tillvoice.llm.corpus import lot
 from tillvoice.llm.svm import fit_hinge, platt_scaling, sigmoid, unit_row
+from tillvoice.operators.sieves import sifted
 from tillvoice.sources.workspace import materialized
 
 # The score from which a text counts as good.
@@ -33,6 +36,9 @@ _WORD_BITS, _LONGEST_WORD_NGRAM = 18, 2
 _SHAPE_BITS, _LONGEST_SHAPE_NGRAM = 16, 4
 _SLOTS = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
 _FOLDS = 3
+_NGRAMS_IN_SHARD = 1 << 22
+# Margins are summed in narrow bins, so that calibration takes the same room for any number of them.
+_MARGIN_BINS = 1 << 14
 # The bits of a word's shape. Each of the higher ones stands for some punctuation marks.
 _LOWER, _UPPER, _DIGIT, _ENDS_LINE, _REPEATED = (np.uint64(1 << bit) for bit in range(5))
 
@@ -88,35 +94,34 @@ def quality_of(model: QualityModel) -> Column:
 
 
 def train_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_labels: int = 1_000_000,
-    max_examples: int = 10_000,
-    cost: float = 1.0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, cost: float = 1.0
 ) -> QualityModel:
-    """Learn from the `docs` that `labels` give a `quality` of 0 or 1 by their `doc_id`.
+    """Learn from all the `docs` that `labels` give a `quality` of 0 or 1 by their `doc_id`.
+
+    The ratios are counted over all of them. Then they are dealt into shards, each shard is fitted
+    once per fold, and the model is the mean of those machines. Its scores are calibrated on every
+    document's margin by the machine of its shard that has not seen it.
 
     Null ids and other labels are ignored, and of conflicting labels the lower holds. A repeated
     document counts each time. With no bad example nothing is known to be bad, and every score is 1.
 
     Args:
-        max_labels: the ratios are counted over at most so many labels, drawn by lot. That bounds
-            their broadcast, so the corpus is never shuffled to meet them.
-        max_examples: the machine is fitted on at most so many of those documents: once per fold,
-            so that its scores can be calibrated on rows that it has not seen.
+        max_examples: the most documents in one shard. More documents make more shards.
     """
     valid = labels.where(F.col("quality").isin(0, 1)).selectExpr("bigint(doc_id)", "quality")
-    marks = valid.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
-    marks = bounded_sample(marks.withColumn("lot", lot("doc_id")), max_labels, valid.count())
-    with materialized(marks.drop("lot")) as marks:
-        texts = docs.select("doc_id", utf8_text(), lot().alias("lot"))
-        examples = texts.join(F.broadcast(marks), "doc_id")
-        counts = array_sum(examples.select("text", "good"), _count, (2, _SLOTS + 1), np.int64)
+    marks = valid.dropna().groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    with materialized(marks) as marks:
+        texts = docs.select(F.col("doc_id").cast("long"), utf8_text())
+        tasks = max(math.ceil(marks.count() / max_examples), 1)
+        # Few texts without a label are shuffled, and the join needs no shuffle of texts of its own.
+        dealt = sifted(texts, ["doc_id"], marks, ["doc_id"]).repartition(tasks, "doc_id")
+        examples = dealt.join(marks, "doc_id").select("text", "good", lot().alias("lot"))
+        counts = array_sum(examples.drop("lot"), _count, (2, _SLOTS + 1), np.int64)
         counts, (bad, good) = counts[:, :-1], counts[:, -1].tolist()
         if not bad or not good:
             certain = np.append(np.zeros(_SLOTS), -np.inf if bad else np.inf)
             return QualityModel(np.zeros(_SLOTS), certain)
-        return _fit(bounded_sample(examples, max_examples, bad + good), counts, cost)
+        return _fit(examples.sortWithinPartitions("lot").drop("lot"), counts, max_examples, cost)
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
@@ -137,42 +142,49 @@ def _count(counts: np.ndarray, examples: Batches) -> None:
         counts[good, -1] += 1
 
 
-def _fit(sample: DataFrame, counts: np.ndarray, cost: float) -> QualityModel:
-    folds = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS)))))
-    folds = folds.repartitionById(_FOLDS, "fold").groupBy("fold")
-    fits = folds.applyInArrow(
-        lambda rows: _fit_fold(rows, counts, cost),
-        "fold int, weights array<double>, margins array<double>, good array<int>",
-    )
-    fits = fits.toArrow().sort_by("fold")
-    weights, margins, good = (
-        fits[name].combine_chunks().flatten().to_numpy() for name in ("weights", "margins", "good")
-    )
-    slope, offset = platt_scaling(margins, good == 1)
-    weights = slope * weights.reshape(-1, _SLOTS + 1).sum(axis=0) / _FOLDS
+def _fit(examples: DataFrame, counts: np.ndarray, max_examples: int, cost: float) -> QualityModel:
+    def parts(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sum of the weights, and by class and bin the number of margins and their sum."""
+        return total[: _SLOTS + 1], *total[_SLOTS + 1 :].reshape(2, 2, _MARGIN_BINS)
+
+    def add(total: np.ndarray, batches: Batches) -> None:
+        weights, times, sums = parts(total)
+        for shard in _shards(batches, max_examples):
+            for fold in range(_FOLDS):
+                model = _fit_fold(shard, fold, counts, cost)
+                weights += len(shard) * model.weights
+                for slots, good in shard[fold::_FOLDS]:
+                    margin = model.margin(slots)
+                    place = good, int(sigmoid(margin) * (_MARGIN_BINS - 1))
+                    times[place] += 1
+                    sums[place] += margin
+
+    weights, times, sums = parts(array_sum(examples, add, (_SLOTS + 1 + 4 * _MARGIN_BINS,), float))
+    filled = np.nonzero(times)
+    slope, offset = platt_scaling(sums[filled] / times[filled], filled[0] == 1, times[filled])
+    weights = slope * weights / (_FOLDS * times.sum())
     weights[-1] += offset
     return QualityModel(log_count_ratios(counts), weights.astype(np.float32))
 
 
-def _fit_fold(sample: pa.Table, counts: np.ndarray, cost: float) -> pa.Table:
-    """Fit without one fold, which leaves the counts too, and give that fold's margins."""
-    sample = sample.sort_by([("good", "ascending"), ("lot", "ascending")])
-    fold = sample["fold"][0].as_py()
-    known = list(zip(map(NgramReader(), values_of(sample["text"])), sample["good"].to_pylist()))
-    unseen = known[fold::_FOLDS]
-    del known[fold::_FOLDS]
+def _shards(examples: Batches, max_examples: int) -> Iterator[list[tuple]]:
+    """All `examples` as slots and class, bad ones first in a shard. Long texts fill one sooner."""
 
-    counts = counts.copy()
-    for slots, good in unseen:
+    def room(example: tuple) -> float:
+        return max(len(example[0]) * max_examples / _NGRAMS_IN_SHARD, 1)
+
+    read = NgramReader()
+    known = ((read(text), good) for text, good in rows_of(examples))
+    for shard in in_groups(known, room, max_examples):
+        yield sorted(shard, key=itemgetter(1))
+
+
+def _fit_fold(shard: list[tuple], fold: int, counts: np.ndarray, cost: float) -> QualityModel:
+    """Fit without one `fold` of the `shard`, which leaves the counts too."""
+    known, counts = shard.copy(), counts.copy()
+    del known[fold::_FOLDS]
+    for slots, good in shard[fold::_FOLDS]:
         counts[good][slots] -= 1
     ratios = log_count_ratios(counts)
     rows = [unit_row(slots, ratios.take(slots)) for slots, _ in known]
-    model = QualityModel(ratios, fit_hinge(rows, [2 * good - 1 for _, good in known], _SLOTS, cost))
-    return pa.table(
-        {
-            "fold": sample["fold"][:1],
-            "weights": [model.weights],
-            "margins": [np.array([model.margin(slots) for slots, _ in unseen], np.float64)],
-            "good": [np.array([good for _, good in unseen], np.int32)],
-        }
-    )
+    return QualityModel(ratios, fit_hinge(rows, [2 * good - 1 for _, good in known], _SLOTS, cost))

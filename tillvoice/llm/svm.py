@@ -53,19 +53,24 @@ def sigmoid(logit):
     return 0.5 + 0.5 * np.tanh(logit / 2)
 
 
-def platt_scaling(margins: np.ndarray, is_positive: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn held-out `margins` into log odds (Platt, 1999)."""
-    positives, negatives = is_positive.sum(), (~is_positive).sum()
+def platt_scaling(
+    margins: np.ndarray, is_positive: np.ndarray, times: np.ndarray
+) -> tuple[float, float]:
+    """The slope and offset that turn held-out `margins` into log odds (Platt, 1999).
+
+    Each margin counts so many `times`.
+    """
+    positives, negatives = times[is_positive].sum(), times[~is_positive].sum()
     targets = np.where(is_positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design = np.column_stack([margins, np.ones(len(margins))])
 
     def loss(line: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
+        return times @ (np.logaddexp(0, design @ line) - targets * (design @ line))
 
     line = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chance = sigmoid(design @ line)
-        curvature = (design.T * chance * (1 - chance)) @ design + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - chance))
+        curvature = (design.T * times * chance * (1 - chance)) @ design + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (times * (targets - chance)))
         line = min((line + step / 2**halvings for halvings in range(6)), key=loss)
     return float(line[0]), float(line[1])
