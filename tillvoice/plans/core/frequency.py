@@ -32,12 +32,12 @@ def latest_classes(report: DataFrame) -> DataFrame:
     return latest.select("tax_id", "classification")
 
 
-def customer_frequencies(report: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+def customer_frequencies(report: DataFrame, spend: DataFrame) -> DataFrame:
     """Each customer of the report with their latest class, trailing orders and frequency band."""
     orders = F.coalesce("order_count", F.lit(0))
     return (
         latest_classes(report)
-        .join(trailing_spend(lines, settings), "tax_id", "left")
+        .join(spend, "tax_id", "left")
         .select(
             "tax_id",
             "classification",
@@ -72,7 +72,7 @@ def publish_frequency(
     """Replace the frequency table by one built from the stored report, and return it."""
     report = report_table(sources.spark, output_dir).read()
     lines = Sources.checked(sources.spark, sources).lines
-    rows = frequency_distribution(customer_frequencies(report, lines, settings))
+    rows = frequency_distribution(customer_frequencies(report, trailing_spend(lines, settings)))
     return frequency_table(sources.spark, output_dir).replace(rows, note)
 
 
@@ -103,5 +103,5 @@ def customer_frequency_bands(
     responses = in_report_range(clean(sources.survey, settings), settings).withColumnsRenamed(
         {"customer_tax_id": "tax_id", "ref_date": "date_modified"}
     )
-    customers = customer_frequencies(responses, sources.lines, settings)
+    customers = customer_frequencies(responses, trailing_spend(sources.lines, settings))
     return customers.join(current(sources.profiles).select("tax_id").distinct(), "tax_id", "semi")

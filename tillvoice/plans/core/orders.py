@@ -56,7 +56,12 @@ def trailing_spend(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def spend_by_customer(lines: DataFrame, settings: Settings, *columns: str) -> DataFrame:
     """`columns` of `trailing_spend`, under the name `customer_tax_id` that responses use."""
-    spend = trailing_spend(lines, settings).where(F.col("tax_id").isNotNull())
+    return by_customer(trailing_spend(lines, settings), *columns)
+
+
+def by_customer(spend: DataFrame, *columns: str) -> DataFrame:
+    """`spend_by_customer` from a `trailing_spend` that is at hand."""
+    spend = spend.where(F.col("tax_id").isNotNull())
     return spend.select(F.col("tax_id").alias("customer_tax_id"), *columns)
 
 

@@ -65,12 +65,16 @@ def profile_traits(profiles: DataFrame, settings: Settings) -> DataFrame:
 
 
 def demographics(profiles: DataFrame, settings: Settings) -> DataFrame:
+    """The `distinct_traits` of the current `profiles`."""
+    return distinct_traits(profile_traits(profiles, settings))
+
+
+def distinct_traits(traits: DataFrame) -> DataFrame:
     """The distinct `profile_traits`.
 
     `tax_id` repeats the key, so that after a left join it is null where no profile matched.
     """
-    traits = profile_traits(profiles, settings).distinct()
-    return traits.withColumn("tax_id", F.col("customer_tax_id"))
+    return traits.distinct().withColumn("tax_id", F.col("customer_tax_id"))
 
 
 def age_columns() -> dict[str, Column]:

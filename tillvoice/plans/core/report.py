@@ -10,8 +10,9 @@ from tillvoice.functions.dates import month_of, wall_time
 from tillvoice.functions.scoring import CLASSES, band, band_order, class_value, is_class
 from tillvoice.operators.joins import fan_out, lookup
 from tillvoice.operators.skew import HotKeys, Sample, fits_broadcast
-from tillvoice.plans.core.orders import spend_by_customer
-from tillvoice.plans.core.profiles import age_columns, demographics
+from tillvoice.plans.core.customers import Customers
+from tillvoice.plans.core.orders import by_customer
+from tillvoice.plans.core.profiles import age_columns, distinct_traits
 from tillvoice.plans.core.reasons import REASON_COLUMNS, standardise
 from tillvoice.plans.core.responses import clean, in_report_range, raw_keys
 from tillvoice.plans.core.stores import with_store
@@ -23,23 +24,22 @@ from tillvoice.sources.workspace import output_folder
 
 @dataclass(frozen=True)
 class Scope:
-    """The raw rows that the lookups of some responses need, or more.
+    """The rows that the lookups of some responses need, or more.
 
     Attributes:
         keys: the `raw_keys` of the answers.
-        profiles: all versions that bear on their customers' current profiles.
-        customer_lines: the lines of their customers.
+        customers: the traits and the spending of their customers.
         order_lines: the lines of their orders.
     """
 
     keys: DataFrame
-    profiles: DataFrame
-    customer_lines: DataFrame
+    customers: Customers
     order_lines: DataFrame
 
     @classmethod
-    def whole(cls, sources: Sources) -> "Scope":
-        return cls(raw_keys(sources.survey), sources.profiles, sources.lines, sources.lines)
+    def whole(cls, sources: Sources, settings: Settings, customers: Customers | None) -> "Scope":
+        customers = customers or Customers.of(sources.profiles, sources.lines, settings)
+        return cls(raw_keys(sources.survey), customers, sources.lines)
 
 
 def report_rows(
@@ -52,12 +52,12 @@ def report_rows(
     Each of those lookups is made distinct while it is narrow. Their product is then distinct too,
     and the wide rows, comments included, are never grouped.
     """
-    scope = scope or Scope.whole(sources)
+    scope = scope or Scope.whole(sources, settings, customers=None)
     keys = Sample(scope.keys)
     rows = lookup(
         in_report_range(responses, settings),
-        demographics(scope.profiles, settings),
-        spend_by_customer(scope.customer_lines, settings, "avg_ticket", "spending"),
+        distinct_traits(scope.customers.traits),
+        by_customer(scope.customers.spend, "avg_ticket", "spending"),
         on="customer_tax_id",
         spread_by="response_id",
         keys_like=keys,
@@ -127,11 +127,16 @@ def report_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def publish_report(
-    sources: Sources, output_dir: str, settings: Settings | None = None, note: dict | None = None
+    sources: Sources,
+    output_dir: str,
+    settings: Settings | None = None,
+    note: dict | None = None,
+    customers: Customers | None = None,
 ) -> DataFrame:
     """Replace the stored report and return it. Without `settings`, the run time is now."""
     sources, settings = Sources.checked(sources.spark, sources), settings or Settings()
-    rows = report_rows(clean(sources.survey, settings), sources, settings)
+    scope = Scope.whole(sources, settings, customers)
+    rows = report_rows(clean(sources.survey, settings), sources, settings, scope)
     return report_table(sources.spark, output_dir).replace(rows, note)
 
 

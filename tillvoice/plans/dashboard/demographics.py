@@ -21,13 +21,12 @@ from tillvoice.sources.raw import Source, Sources
 GRID_BANDS = (*AGE_BANDS, "ALL", UNKNOWN_AGE_BAND)
 
 
-def gender_age_scores(responses: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
+def gender_age_scores(responses: DataFrame, traits: DataFrame) -> DataFrame:
     """The score by gender and age band, by either, and in total, told apart by `level`."""
     counts = responses.groupBy("customer_tax_id").agg(*count_classes())
-    traits = profile_traits(profiles, settings).distinct()
     cells = _cells(F.col("customer_gender"), age_band(F.col("age")))
     return (
-        counts.join(traits, "customer_tax_id", "left")
+        counts.join(traits.distinct(), "customer_tax_id", "left")
         .select(*counts.columns, F.inline(cells))
         .distinct()
         .groupBy("level", "customer_gender", "age_band")
@@ -49,13 +48,9 @@ def _cells(gender: Column, band: Column) -> Column:
     return F.array(*(F.struct(F.lit(name), *by).cast(cell_type) for name, by in levels.items()))
 
 
-def day_and_age_grid(responses: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
+def day_and_age_grid(responses: DataFrame, traits: DataFrame, settings: Settings) -> DataFrame:
     """Every report day and age band, with the counts of the cleaned `responses` that fall in it."""
-    bands = (
-        profile_traits(profiles, settings)
-        .select("customer_tax_id", age_band(F.col("age")).alias("age_band"))
-        .distinct()
-    )
+    bands = traits.select("customer_tax_id", age_band(F.col("age")).alias("age_band")).distinct()
     counts = (
         in_report_range(responses, settings)
         .groupBy("customer_tax_id", "ref_date")
@@ -80,7 +75,8 @@ def nps_by_gender_age(
 ) -> DataFrame:
     """The score by gender, by age band, by both and overall."""
     sources = Sources.of(spark, source)
-    return gender_age_scores(reported(sources.survey, settings), sources.profiles, settings)
+    traits = profile_traits(sources.profiles, settings)
+    return gender_age_scores(reported(sources.survey, settings), traits)
 
 
 @query
@@ -89,4 +85,5 @@ def spine_coverage(
 ) -> DataFrame:
     """Response counts on the full grid of report days and age bands, so that charts show gaps."""
     sources = Sources.of(spark, source)
-    return day_and_age_grid(clean(sources.survey, settings), sources.profiles, settings)
+    traits = profile_traits(sources.profiles, settings)
+    return day_and_age_grid(clean(sources.survey, settings), traits, settings)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.scoring import count_classes, score_and_band, sum_counts
 from tillvoice.plans.core.frequency import frequency_band
-from tillvoice.plans.core.orders import spend_by_customer
+from tillvoice.plans.core.orders import by_customer, trailing_spend
 from tillvoice.plans.core.responses import reported
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
@@ -14,7 +14,7 @@ from tillvoice.sources.raw import Source, Sources
 NO_ORDERS_BAND = "0x"
 
 
-def frequency_scores(responses: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+def frequency_scores(responses: DataFrame, spend: DataFrame) -> DataFrame:
     """The score per band of trailing orders; the null band is for responses without a tax id.
 
     The frequency table counts customers without orders among its most frequent buyers. That would
@@ -25,7 +25,7 @@ def frequency_scores(responses: DataFrame, lines: DataFrame, settings: Settings)
     return (
         responses.groupBy("customer_tax_id")
         .agg(*count_classes())
-        .join(spend_by_customer(lines, settings, "order_count"), "customer_tax_id", "left")
+        .join(by_customer(spend, "order_count"), "customer_tax_id", "left")
         .groupBy(F.when(F.col("customer_tax_id").isNotNull(), band).alias("frequency_band"))
         .agg(F.count("customer_tax_id").alias("customers"), *sum_counts())
         .select("*", *score_and_band())
@@ -38,4 +38,5 @@ def nps_by_purchase_frequency(
 ) -> DataFrame:
     """The score of rare and of frequent buyers, with those who have stopped buying set apart."""
     sources = Sources.of(spark, source)
-    return frequency_scores(reported(sources.survey, settings), sources.lines, settings)
+    spend = trailing_spend(sources.lines, settings)
+    return frequency_scores(reported(sources.survey, settings), spend)

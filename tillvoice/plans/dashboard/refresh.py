@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillvoice.catalog import query
 from tillvoice.functions.dates import month_of
 from tillvoice.functions.scoring import is_rated
+from tillvoice.plans.core.customers import Customers
 from tillvoice.plans.core.responses import clean, in_report_range
 from tillvoice.plans.dashboard.demographics import day_and_age_grid, gender_age_scores
 from tillvoice.plans.dashboard.frequency import frequency_scores
@@ -34,7 +35,9 @@ from tillvoice.sources.workspace import materialize, output_folder
 _NEEDED = ("response_id", "ref_date", "store_id", "customer_tax_id", "classification", "reason")
 
 
-def dashboard_tables(sources: Sources, settings: Settings) -> dict[str, DataFrame]:
+def dashboard_tables(
+    sources: Sources, customers: Customers, settings: Settings
+) -> dict[str, DataFrame]:
     """The rows of each dashboard table, under the name of the query that gives it alone."""
     cleaned = materialize(in_report_range(clean(sources.survey, settings), settings)[_NEEDED])
     rated = cleaned.where(is_rated()).withColumn("month", month_of("ref_date"))
@@ -49,9 +52,9 @@ def dashboard_tables(sources: Sources, settings: Settings) -> dict[str, DataFram
         "top_bottom_stores": store_extremes(stores),
         "nps_by_store_type": tier_scores(stores),
         "nps_by_region_district": regional_scores(stores),
-        "nps_by_gender_age": gender_age_scores(rated, sources.profiles, settings),
-        "spine_coverage": day_and_age_grid(cleaned, sources.profiles, settings),
-        "nps_by_purchase_frequency": frequency_scores(rated, sources.lines, settings),
+        "nps_by_gender_age": gender_age_scores(rated, customers.traits),
+        "spine_coverage": day_and_age_grid(cleaned, customers.traits, settings),
+        "nps_by_purchase_frequency": frequency_scores(rated, customers.spend),
         "top_reasons": leading_reasons(rated, sources.mapping, settings),
     }
 
@@ -81,8 +84,9 @@ def dashboard_refresh(
     """
     sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     sources.check()
+    customers = Customers.of(sources.profiles, sources.lines, settings)
     sizes = [
         publish_named(output_dir, database, name, rows).select(F.lit(name), F.count("*"))
-        for name, rows in dashboard_tables(sources, settings).items()
+        for name, rows in dashboard_tables(sources, customers, settings).items()
     ]
     return reduce(DataFrame.union, sizes).toDF("table_name", "row_count")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.catalog import query
 from tillvoice.functions.scoring import is_rated
+from tillvoice.plans.core.customers import Customers
 from tillvoice.plans.core.frequency import customer_frequencies, frequency_distribution
 from tillvoice.plans.core.report import publish_report, report_table
 from tillvoice.plans.dashboard.extract import extract_rows
@@ -17,14 +18,14 @@ from tillvoice.plans.dashboard.stores import month_over_month, store_months
 from tillvoice.plans.incremental.backfill import backfill
 from tillvoice.settings import AS_OF_NOW, Settings
 from tillvoice.sources.raw import Source, Sources
-from tillvoice.sources.workspace import output_folder
+from tillvoice.sources.workspace import materialize, output_folder
 
 
-def publish_derived(sources: Sources, output_dir: str, database: str, settings: Settings) -> None:
+def publish_derived(sources: Sources, spend: DataFrame, output_dir: str, database: str) -> None:
     """Replace the tables that follow from the report, which is read by its name in `database`."""
     publish = partial(publish_named, output_dir, database)
     report = sources.spark.table(f"{database}.consolidated_report")
-    customers = customer_frequencies(report, sources.lines, settings)
+    customers = customer_frequencies(report, spend)
     publish("purchase_frequency", frequency_distribution(customers))
     publish("dashboard_extract", extract_rows(report), partition_by="month")
     rated = report.where(is_rated()).select("response_id", "store_id", "month", "classification")
@@ -66,14 +67,17 @@ def catalog_refresh(
     sources, output_dir = Sources.checked(spark, source), output_folder(spark, output_dir)
     sources.check()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    traits, spend = Customers.of(sources.profiles, sources.lines, settings)
+    # Whatever several tables need is worked out once.
+    customers = Customers(traits if skip_figures else materialize(traits), materialize(spend))
     if months:
         backfill(sources, output_dir, months, settings)
     else:
-        publish_report(sources, output_dir, settings)
+        publish_report(sources, output_dir, settings, customers=customers)
     report_table(spark, output_dir).expose(f"{database}.consolidated_report")
-    publish_derived(sources, output_dir, database, settings)
+    publish_derived(sources, customers.spend, output_dir, database)
     if not skip_figures:
-        for name, rows in dashboard_tables(sources, settings).items():
+        for name, rows in dashboard_tables(sources, customers, settings).items():
             if name not in ("nps_by_store_month", "nps_variance"):
                 publish_named(output_dir, database, name, rows)
     return control_totals(spark, database)

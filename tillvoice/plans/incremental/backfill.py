@@ -10,6 +10,7 @@ from tillvoice.catalog import query
 from tillvoice.functions.dates import checked_month, month_of, wall_time
 from tillvoice.functions.identifiers import line_tax_id, profile_tax_id
 from tillvoice.operators.sieves import sifted
+from tillvoice.plans.core.customers import Customers
 from tillvoice.plans.core.report import Scope, report_rows, report_table
 from tillvoice.plans.core.responses import (
     QUESTION,
@@ -54,8 +55,11 @@ def month_rows(sources: Sources, months: Sequence[date], settings: Settings) ->
     theirs = sifted(sources.profiles, [profile_tax_id()], keys, ["customer_tax_id"])
     scope = Scope(
         keys,
-        profiles=sifted(sources.profiles, ["customer_cpf"], theirs, ["customer_cpf"]),
-        customer_lines=sifted(sources.lines, [line_tax_id()], keys, ["customer_tax_id"]),
+        Customers.of(
+            sifted(sources.profiles, ["customer_cpf"], theirs, ["customer_cpf"]),
+            sifted(sources.lines, [line_tax_id()], keys, ["customer_tax_id"]),
+            settings,
+        ),
         order_lines=sifted(sources.lines, ["order_id"], keys, ["external_id"]),
     )
     return report_rows(responses, sources, settings, scope)
